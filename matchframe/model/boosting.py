@@ -29,7 +29,7 @@ from matchframe.settings import TreeSettings
 NO_FOLD = -1
 
 # Bin edges are placed by about this many rows of a group; every row is then binned and fitted.
-ROWS_FOR_EDGES = 50_000
+ROWS_FOR_EDGES = 10_000
 # Large groups share passes this many at a time, which bounds what a pass sends and returns.
 GROUPS_PER_WAVE = 16
 ROWS_PER_PARTITION = 2_000_000
@@ -124,12 +124,8 @@ class _Fit:
     def in_passes(self, rows: DataFrame, by: str, sizes: dict[object, tuple[int, int]]) -> dict[object, Forest]:
         rows = rows.where(F.col(by).isin(*sizes))
         limits = F.map_from_arrays(F.lit(list(sizes)), F.lit([_highest_edge_lot(size) for size, _ in sizes.values()]))
-        edges = rows.where(F.col("lot") <= limits[F.col(by)]).groupBy(by)
-        blanks = edges.applyInPandas(
-            lambda sample: pd.DataFrame([{by: sample[by].iloc[0], **self._blank_forest(sample).to_record()}]),
-            f"{by} {rows.schema[by].dataType.simpleString()}, {FOREST_SCHEMA}",
-        )
-        forests = {record[by]: Forest.from_record(record) for record in blanks.take(len(sizes))}
+        samples = rows.where(F.col("lot") <= limits[F.col(by)]).toArrow().to_pandas()
+        forests = {key: self._blank_forest(samples[samples[by] == key]) for key in sizes}
 
         # Lost blocks are rebuilt from the stored rows and the finished trees, both of which are fixed.
         cached = [self._blocks(rows, by, forests, sizes).persist(StorageLevel.MEMORY_AND_DISK)]
@@ -137,11 +133,12 @@ class _Fit:
         try:
             for pass_no in range(self.growth.passes):
                 pending = range(applied, self.growth.finished(pass_no))
-                blocks = cached[-1].map(partial(_apply_trees, forests, pending))
+                recent = {key: forest.section(applied, pass_no + 1) for key, forest in forests.items()}
+                blocks = cached[-1].map(partial(_apply_trees, recent, pending))
                 if len(pending) == TREES_PER_REFRESH:
                     cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
                     applied = pending.stop
-                histograms = blocks.map(partial(self._histograms, forests, pass_no))
+                histograms = blocks.map(partial(_histograms, self.growth, recent, pass_no))
                 for key, sums in _total(histograms).items():
                     self.growth.deepen(forests[key], sums, pass_no)
                 while len(cached) > 1:
@@ -174,10 +171,6 @@ class _Fit:
 
         return spread.mapInPandas(pack, "block binary").rdd.map(lambda row: pickle.loads(row["block"]))
 
-    def _histograms(self, forests: dict, pass_no: int, keyed_block: tuple) -> dict:
-        key, arrays = keyed_block
-        return {key: self.growth.histograms(forests[key], Block(*arrays), pass_no)}
-
 
 def _highest_edge_lot(size: int) -> int:
     """The highest ``lot`` among the rows that place a group's bin edges."""
@@ -189,6 +182,11 @@ def _apply_trees(forests: dict, trees: range, keyed_block: tuple) -> tuple:
     return key, tuple(forests[key].applied(Block(*arrays), trees))
 
 
+def _histograms(growth: Growth, forests: dict, pass_no: int, keyed_block: tuple) -> dict:
+    key, arrays = keyed_block
+    return {key: growth.histograms(forests[key], Block(*arrays), pass_no)}
+
+
 def _total(histograms: RDD) -> dict:
     """Sum per group. Beyond a few dozen partitions, executors combine partial sums among themselves first."""
 

@@ -20,7 +20,7 @@ from matchframe.settings import TreeSettings
 
 FOREST_SCHEMA = "edges array<array<double>>, shape array<int>, feature array<int>, cut array<int>, leaf array<double>"
 
-# Slopes, curvatures and leaves are multiples of this, so their sums are exact in any order.
+# Slopes, curvatures and leaves are multiples of this, so billions of them sum exactly, in any order.
 GRAIN = 2.0**-20
 
 
@@ -42,6 +42,7 @@ class Forest:
     feature: np.ndarray
     cut: np.ndarray
     leaf: np.ndarray
+    first_tree: int = 0
 
     @classmethod
     def blank(cls, edges: list[np.ndarray], members: int, settings: TreeSettings) -> "Forest":
@@ -65,13 +66,17 @@ class Forest:
     def depth(self) -> int:
         return self.leaf.shape[2].bit_length() - 1
 
+    def section(self, start: int, stop: int) -> "Forest":
+        """Only some of the trees, under their own numbers: all that a task needs to be sent."""
+        return Forest([], self.feature[start:stop], self.cut[start:stop], self.leaf[start:stop], start)
+
     def bins_of(self, values: Sequence[np.ndarray]) -> np.ndarray:
         return np.stack([np.searchsorted(edges, column).astype(np.uint8) for edges, column in zip(self.edges, values)])
 
     def nodes_at(self, bins: np.ndarray, tree: int, level: int) -> np.ndarray:
         """Per member and row, which node of a level the row reaches, counted from the left."""
-        above = slice(2**level - 1)
-        goes_right = bins[self.feature[tree, :, above]] > self.cut[tree, :, above, None]
+        above = (tree - self.first_tree, slice(None), slice(2**level - 1))
+        goes_right = bins[self.feature[above]] > self.cut[above][..., None]
         node = np.zeros((self.leaf.shape[1], bins.shape[1]), np.uint8)
         for width in (2**passed for passed in range(level)):
             turn = np.zeros(node.shape, bool)
@@ -84,7 +89,7 @@ class Forest:
         """For each of ``trees`` in turn, what it adds to every member's margin of every row."""
         for tree in trees:
             nodes = self.nodes_at(bins, tree, self.depth)
-            yield np.stack([leaves.take(reached) for leaves, reached in zip(self.leaf[tree], nodes)])
+            yield np.stack([leaves.take(reached) for leaves, reached in zip(self.leaf[tree - self.first_tree], nodes)])
 
     def scores(self, values: Sequence[np.ndarray]) -> np.ndarray:
         """Each member's uncalibrated draw score of each row."""
@@ -111,22 +116,28 @@ class Growth:
         return max(0, pass_no - self.settings.max_depth + 1)
 
     def histograms(self, forest: Forest, block: Block, pass_no: int) -> np.ndarray:
-        """Slope and curvature summed per sampled feature, node, member and bin, for the trees of a pass."""
+        """Sums per sampled feature, node, member and bin for the trees of a pass.
+
+        Slope and curvature are the real and imaginary part of one number, so one sweep adds both.
+        """
         chance = logistic(block.margin)
-        slope = _to_grain(block.weight * (chance - block.label))
-        curvature = _to_grain(block.weight * chance * (1 - chance))
+        amounts = np.empty(chance.shape, np.complex128)
+        amounts.real = _to_grain(block.weight * (chance - block.label))
+        amounts.imag = _to_grain(block.weight * chance * (1 - chance))
         members, bins = len(chance), self.settings.bins
-        sums = np.zeros((2, self.features.shape[1], 2**forest.depth - 1, members, bins))
+        # Rows that a tree doesn't see go to one extra node, which is dropped.
+        unseen = 2**forest.depth - 1
+        sums = np.zeros((self.features.shape[1], unseen + 1, members, bins), np.complex128)
+        offset, cells = np.empty((2, *chance.shape), np.intp)
         for tree, level, nodes in self._growing(pass_no):
-            rows = np.flatnonzero(block.lot * self.multipliers[tree] <= int(self.settings.row_share * 2**64) - 1)
-            sample = block.bins.take(rows, axis=1)
-            offset = (forest.nodes_at(sample, tree, level).astype(np.intp) * members + np.arange(members)[:, None]) * bins
-            amounts = [amount.take(rows, axis=1).ravel() for amount in (slope, curvature)]
-            for place, feature in enumerate(self.features[tree]):
-                cells = (offset + sample[feature].astype(np.intp)).ravel()
-                for total, amount in zip(sums[:, place, nodes], amounts):
-                    total[:] = np.bincount(cells, amount, total.size).reshape(total.shape)
-        return sums
+            skipped = block.lot * self.multipliers[tree] >= int(self.settings.row_share * 2**64)
+            node = np.maximum(forest.nodes_at(block.bins, tree, level) + nodes.start, skipped * np.uint8(unseen))
+            np.multiply(node, members * bins, out=offset, dtype=np.intp)
+            offset += np.arange(members)[:, None] * bins
+            for total, feature in zip(sums, self.features[tree]):
+                np.add(offset, block.bins[feature].astype(np.intp), out=cells)
+                np.add.at(total.ravel(), cells.ravel(), amounts.ravel())
+        return sums[:, :unseen]
 
     def deepen(self, forest: Forest, sums: np.ndarray, pass_no: int) -> None:
         """Write the best splits of a pass into ``forest``, given the histograms of all rows.
@@ -136,8 +147,8 @@ class Growth:
         penalty = self.settings.leaf_penalty
         left = sums.cumsum(axis=-1)
         right = left[..., -1:] - left
-        worth = left[0] ** 2 / (left[1] + penalty) + right[0] ** 2 / (right[1] + penalty)
-        too_light = np.minimum(left[1], right[1]) < self.settings.min_leaf_curvature
+        worth = left.real**2 / (left.imag + penalty) + right.real**2 / (right.imag + penalty)
+        too_light = np.minimum(left.imag, right.imag) < self.settings.min_leaf_curvature
         too_light[..., -1] = False
         worth[too_light] = -np.inf
         node, member = np.indices(worth.shape[1:3])
@@ -148,8 +159,9 @@ class Growth:
             forest.cut[tree, :, nodes] = cut[nodes].T
             if level == forest.depth - 1:
                 for turn, side in enumerate((left, right)):
-                    slope, curvature = side[:, place, node, member, cut][:, nodes]
-                    forest.leaf[tree, :, turn::2] = _to_grain(-self.settings.learning_rate * slope / (curvature + penalty)).T
+                    total = side[place, node, member, cut][nodes].T
+                    step = -total.real / (total.imag + penalty)
+                    forest.leaf[tree, :, turn::2] = _to_grain(self.settings.learning_rate * step)
 
     def _growing(self, pass_no: int) -> Iterator[tuple[int, int, slice]]:
         for level in range(self.settings.max_depth):

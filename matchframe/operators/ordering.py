@@ -24,16 +24,14 @@ def first_rows(rows: DataFrame, by: Sequence[str], order: Order, count: int, nam
 
 def with_position(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 within each group, or overall. ``order`` must leave no ties."""
-    if by:
-        counted = with_running_sums(rows.withColumn(name, F.lit(1)), order, [name], by)
-        return counted.withColumn(name, F.col(f"{name}_so_far")).drop(f"{name}_so_far", f"{name}_total")
-    # Generated ids are consecutive within a slice, which spares a second shuffle.
-    ordered = _sliced(rows, order).sortWithinPartitions(*order)
+    # Generated ids are consecutive within a slice, so a position is the id plus a shift per slice and group.
+    ordered = _sliced(rows, [*by, *order]).sortWithinPartitions(*by, *order)
     sliced = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
-    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max(name).alias("last_id"))
-    shifts = sizes.selectExpr("_slice", "sum(size) OVER (ORDER BY _slice) - last_id AS _shift")
-    shifted = sliced.join(F.broadcast(shifts), "_slice")
-    return shifted.withColumn(name, F.expr(f"{name} + _shift")).drop("_slice", "_shift")
+    sizes = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("size"), F.max(name).alias("last_id"))
+    last_position = F.sum("size").over(Window.partitionBy(*by).orderBy("_slice"))
+    shifts = materialize(sizes.select(_piece(by), (last_position - F.col("last_id")).alias("_shift")))
+    shifted = sliced.select("*", _piece(by)).join(shifts, "_piece")
+    return shifted.select(*rows.columns, F.expr(f"{name} + _shift AS {name}"))
 
 
 def with_running_sums(rows: DataFrame, order: Order, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -52,6 +50,11 @@ def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
+def _piece(by: Sequence[str]) -> Column:
+    """The part of a group that lies in one slice. As a struct it also joins groups whose key is null."""
+    return F.struct("_slice", *by).alias("_piece")
+
+
 def _accumulate(
     rows: DataFrame,
     order: Order,
@@ -61,7 +64,6 @@ def _accumulate(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     sliced = materialize(_sliced(rows, [*by, *order]))
-    piece = F.struct("_slice", *by).alias("_piece")
 
     across = Window.partitionBy(*by).orderBy("_slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -70,7 +72,7 @@ def _accumulate(
         sliced.groupBy(*by, "_slice")
         .agg(*(aggregate(name).alias(name) for name in columns))
         .select(
-            piece,
+            _piece(by),
             F.count("*").over(whole_group).alias("_slices"),
             *(aggregate(name).over(earlier).alias(f"_{name}_earlier") for name in columns),
             *(aggregate(name).over(whole_group).alias(f"_{name}_group") for name in columns),
@@ -85,5 +87,5 @@ def _accumulate(
     for name in columns:
         results.append(combine(aggregate(name).over(so_far), F.col(f"_{name}_earlier")).alias(f"{name}_so_far"))
         results.append(F.coalesce(f"_{name}_group", aggregate(name).over(whole_piece)).alias(f"{name}_total"))
-    corrected = sliced.select("*", piece).join(F.broadcast(corrections), "_piece", "left")
+    corrected = sliced.select("*", _piece(by)).join(F.broadcast(corrections), "_piece", "left")
     return corrected.select(*rows.columns, *results)

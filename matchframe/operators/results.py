@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.dates import result_date
+from matchframe.functions.evaluation import once
 from matchframe.functions.football import ODDS_COLUMNS, OUTCOMES, draw_label, outcome_of, pair_key
 from matchframe.functions.numbers import finite
 from matchframe.operators.ordering import with_position
@@ -23,7 +24,7 @@ def clean_matches(records: DataFrame) -> DataFrame:
 
     Names stay exactly as given, repeats stay, and odds that are not finite become null.
     """
-    dated = records.withColumn("match_date", result_date(F.col("date_text"))).drop("date_text")
+    dated = records.withColumn("match_date", once(result_date(F.col("date_text")))).drop("date_text")
     kept = dated.where(f"{HAS_TEAMS} AND {HAS_GOALS} AND match_date IS NOT NULL")
     odds = {name: finite(F.col(name)) for name in ODDS_COLUMNS}
     return kept.withColumns({**odds, "is_draw": draw_label(F.col("outcome"))})

@@ -1,7 +1,7 @@
 """League positions as they stood before each match.
 
 Listing every team on every match day would multiply a large league by its calendar. Instead each
-result is logged as a move: one team leaves a standing and one team takes another. A position is
+day's results are logged as moves: a team leaves one standing and enters another. A position is
 then 1 plus the net moves, on earlier days, into better standings. "Earlier days" is covered by
 spans of 1, 2, 4, ... match days, as in a Fenwick tree, so the work grows with the number of games
 times the logarithm of the number of days, whatever the number of teams.
@@ -14,81 +14,81 @@ from matchframe.operators.history import team_games, with_both_sides
 from matchframe.operators.ordering import with_running_sums
 from matchframe.session import materialize
 
-TABLE = ["league", "season"]
-TABLE_DAY = [*TABLE, "match_date"]
+TABLE_DAY = ["table_id", "day_no"]
 # What orders a table, most important first, and what one game adds to each.
 STANDING = {"points": "points", "goal_difference": "bigint(gf) - ga", "goals": "gf"}
 
 
-def with_table_positions(matches: DataFrame) -> DataFrame:
-    """Add ``table_size``, both teams' positions and their gap to the matches that have a league and a season.
+def table_positions(matches: DataFrame) -> DataFrame:
+    """For each match with a league and a season: the size of its table, both teams' positions and their gap.
 
     A table lists only teams that have played in it. Equal teams share a position, and an unlisted
     team has none.
     """
-    in_tables = matches.where("league IS NOT NULL AND season IS NOT NULL")
-    team_days = materialize(_team_days(in_tables))
-    days = materialize(_table_days(team_days))
-    numbered = team_days.join(days.drop("table_size"), TABLE_DAY)
-    positions = numbered.where("listed").join(_positions(numbered).hint("merge"), [*TABLE, "day_no", *STANDING])
-    sized = in_tables.join(days.select(*TABLE_DAY, "table_size"), TABLE_DAY)
-    placed = with_both_sides(sized, positions.select("team", *TABLE_DAY, "position").hint("merge"), TABLE_DAY)
-    return placed.withColumn("position_gap", F.expr("abs(home_position - away_position)"))
+    numbered = materialize(_with_table_day(matches.where("league IS NOT NULL AND season IS NOT NULL")))
+    team_days = materialize(_team_days(numbered))
+    debuts = team_days.groupBy(*TABLE_DAY).agg(F.expr("count_if(previous_day IS NULL) AS debuts"))
+    sizes = debuts.selectExpr(*TABLE_DAY, "sum(debuts) OVER (PARTITION BY table_id ORDER BY day_no) - debuts AS size")
+    placed = with_both_sides(numbered, materialize(_positions(team_days)).hint("merge"), TABLE_DAY)
+    return placed.join(sizes.hint("merge"), TABLE_DAY).selectExpr(
+        "match_id",
+        "int(size) AS table_size",
+        "home_position",
+        "away_position",
+        "abs(home_position - away_position) AS position_gap",
+    )
+
+
+def _with_table_day(matches: DataFrame) -> DataFrame:
+    """Give each match a ``table_id``, the ``day_no`` of its day in that table, and the ``bits`` those numbers need."""
+    day = ["league", "season", "match_date"]
+    table = Window.partitionBy("league", "season")
+    days = matches.groupBy(*day).agg(F.min("match_id").alias("lowest_id"))
+    numbers = days.select(
+        *day,
+        F.min("lowest_id").over(table).alias("table_id"),
+        (F.row_number().over(table.orderBy("match_date")) - 1).alias("day_no"),
+        F.length(F.bin(F.count("*").over(table) - 1)).alias("bits"),
+    )
+    results = matches.select("match_id", *day, "home", "away", "home_goals", "away_goals")
+    return results.join(numbers.hint("merge"), day).drop("league", "season")
 
 
 def _team_days(matches: DataFrame) -> DataFrame:
-    """Per table, team and day played: the standing that morning, and that evening as ``next_*``."""
-    gains = team_games(matches, *TABLE).groupBy(*TABLE_DAY, "team")
+    """Per table, team and day played: its standing that morning and that evening, and the days it played around it."""
+    gains = team_games(matches, *TABLE_DAY, "bits").groupBy(*TABLE_DAY, "bits", "team")
     daily = gains.agg(*(F.expr(f"sum({gain}) AS {name}") for name, gain in STANDING.items()))
-    to_date = "OVER (PARTITION BY league, season, team ORDER BY match_date ROWS UNBOUNDED PRECEDING)"
+    in_order = "PARTITION BY table_id, team ORDER BY day_no"
     return daily.selectExpr(
         *TABLE_DAY,
+        "bits",
         "team",
-        f"count(*) {to_date} > 1 AS listed",
-        *(f"sum({name}) {to_date} AS next_{name}" for name in STANDING),
-        *(f"sum({name}) {to_date} - {name} AS {name}" for name in STANDING),
-    )
-
-
-def _table_days(team_days: DataFrame) -> DataFrame:
-    """Per table and match day: its number from 0, the last such number, and the teams listed that morning."""
-    debuts = team_days.groupBy(*TABLE_DAY).agg(F.expr("count_if(NOT listed) AS debuts"))
-    in_order = Window.partitionBy(*TABLE).orderBy("match_date")
-    return debuts.select(
-        *TABLE_DAY,
-        (F.row_number().over(in_order) - 1).alias("day_no"),
-        (F.count("*").over(Window.partitionBy(*TABLE)) - 1).alias("last_day_no"),
-        (F.sum("debuts").over(in_order) - F.col("debuts")).cast("int").alias("table_size"),
+        f"lag(day_no) OVER ({in_order}) AS previous_day",
+        f"lead(day_no) OVER ({in_order}) AS next_day",
+        *(f"sum({name}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS evening_{name}" for name in STANDING),
+        *(f"sum({name}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - {name} AS morning_{name}" for name in STANDING),
     )
 
 
 def _positions(team_days: DataFrame) -> DataFrame:
-    """The position that goes with each standing that some team has on the morning of its match.
+    """The position of each listed team on the morning of each day on which it plays.
 
     One day is earlier than another exactly if, at the highest bit where their numbers differ, it
     has a 0. So a move is filed under its day's 0 bits and a question under its day's 1 bits, each
-    with the bits above; every earlier move then meets the question in exactly one span.
+    with the bits above; every earlier move then meets the question in exactly one span. Entering
+    and leaving a standing within one span cancel out, and neither is filed.
     """
-    morning, evening = ", ".join(STANDING), ", ".join(f"next_{name}" for name in STANDING)
-    entries = team_days.selectExpr(
-        *TABLE,
-        "day_no",
-        "last_day_no",
-        "listed",
-        f"stack(3, 1, {evening}, -1, {morning}, 0, {morning}) AS (moves, {morning})",
-    ).where("listed OR moves = 1")
-    filed = entries.selectExpr("*", "explode(sequence(0, length(bin(last_day_no)) - 1)) AS bit").where(
-        "getbit(day_no, bit) = IF(moves = 0, 1, 0)"
-    )
-    span = [*TABLE, "bit", "upper_bits"]
-    per_standing = (
-        filed.withColumn("upper_bits", F.expr("shiftright(day_no, bit + 1)"))
-        .groupBy(*span, *STANDING, F.expr("CASE WHEN moves = 0 THEN day_no END AS asked_on"))
-        .agg(F.sum("moves").alias("moves"))
-        .where("moves <> 0 OR asked_on IS NOT NULL")
+    morning, evening = (", ".join(f"{time}_{name}" for name in STANDING) for time in ("morning", "evening"))
+    asks = "is_one AND previous_day IS NOT NULL"
+    leaves = "NOT is_one AND previous_day >> bit <> day_no >> bit"
+    enters = "NOT is_one AND NOT (next_day >> bit <=> day_no >> bit)"
+    kinds = f"stack(3, {asks}, 0, {morning}, {leaves}, -1, {morning}, {enters}, 1, {evening})"
+    entries = (
+        team_days.selectExpr("*", "explode(sequence(0, bits - 1)) AS bit")
+        .selectExpr("*", "getbit(day_no, bit) = 1 AS is_one", "day_no >> (bit + 1) AS upper_bits")
+        .selectExpr(*TABLE_DAY, "team", "bit", "upper_bits", f"{kinds} AS (filed, moves, {', '.join(STANDING)})")
     )
     # A question precedes the moves of its own standing, so that only better standings count.
-    best_first = [*map(F.desc, STANDING), F.asc_nulls_last("asked_on")]
-    answers = with_running_sums(per_standing, best_first, ["moves"], span).where("asked_on IS NOT NULL")
-    per_question = answers.groupBy(*TABLE, F.col("asked_on").alias("day_no"), *STANDING)
-    return per_question.agg(F.expr("int(1 + sum(moves_so_far)) AS position"))
+    best_first = [*map(F.desc, STANDING), F.abs("moves"), "team", "day_no"]
+    counted = with_running_sums(entries.where("filed"), best_first, ["moves"], ["table_id", "bit", "upper_bits"])
+    return counted.where("moves = 0").groupBy(*TABLE_DAY, "team").agg(F.expr("int(1 + sum(moves_so_far)) AS position"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.functions.football import market_draw_probability, overround, usable_odds
 from matchframe.operators import results, team_graph
 from matchframe.operators.features import MARKET_FEATURE
-from matchframe.operators.standings import with_table_positions
+from matchframe.operators.standings import table_positions
 from matchframe.queries import inputs
 from matchframe.sources.store import set_aside
 from matchframe.sources.tables import read_table
@@ -61,8 +61,7 @@ def approx_archive_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_position_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' places in their league table on the morning of each match."""
-    placed = with_table_positions(inputs.matches(spark, data_dir))
-    return placed.select("match_id", "table_size", "home_position", "away_position", "position_gap")
+    return table_positions(inputs.matches(spark, data_dir))
 
 
 def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
