@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matchframe.model.trees import FOREST_SCHEMA, Block, Forest, Growth, bin_edges
 from matchframe.operators.skew import in_lanes
-from matchframe.session import materialize, task_count
+from matchframe.session import local_rows, materialize, task_count
 from matchframe.settings import TreeSettings
 
 # A member that leaves out this fold is fitted on all rows.
@@ -60,7 +60,7 @@ def fit_forests(
     for wave in batched(large.toLocalIterator(), GROUPS_PER_WAVE):
         fitted = fit.in_passes(rows, by, {key: (size, draws) for key, size, draws in wave})
         records = [{by: key, **forest.to_record()} for key, forest in fitted.items()]
-        forests.append(materialize(spark.createDataFrame(records, schema).coalesce(1)))
+        forests.append(materialize(local_rows(spark, records, schema)))
     return reduce(DataFrame.union, forests)
 
 

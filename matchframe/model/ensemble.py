@@ -11,8 +11,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.model.boosting import as_one_group, fit_forests, with_group_output
@@ -21,7 +20,6 @@ from matchframe.operators.isotonic import fit_isotonic
 from matchframe.operators.metrics import tally_by_probability
 from matchframe.session import materialize
 from matchframe.settings import FeatureSettings, ModelSettings
-from matchframe.sources.store import StoredTable
 
 MODEL_SCHEMA = (
     f"{FOREST_SCHEMA}, step_member array<int>, step_lowest array<double>, step_highest array<double>, "
@@ -45,26 +43,14 @@ class DrawModel:
         settings = FeatureSettings(**json.loads(record["feature_settings"]))
         return cls(Forest.from_record(record), steps, list(record["features"]), settings)
 
-    @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> "DrawModel":
-        """The model last saved in a folder. Nothing else is needed."""
-        table = StoredTable(spark, model_dir)
-        if not table.exists():
-            raise FileNotFoundError(f"No saved model at {model_dir}; train one first.")
-        try:
-            return cls.from_record(table.read().first())
-        except (AnalysisException, TypeError, ValueError) as error:
-            raise ValueError(f"The model at {model_dir} is incomplete; train it again.") from error
-
-    def save(self, spark: SparkSession, model_dir: str) -> None:
-        """Make this the folder's model. Until that has fully succeeded, the earlier one is loaded."""
-        record = {
+    def to_record(self) -> dict:
+        """The model as a row of ``MODEL_SCHEMA``."""
+        return {
             **self.forest.to_record(),
             **{f"step_{name}": values.tolist() for name, values in self.steps.items()},
             "features": self.features,
             "feature_settings": json.dumps(asdict(self.feature_settings)),
         }
-        StoredTable(spark, model_dir).overwrite(spark.createDataFrame([record], MODEL_SCHEMA).coalesce(1))
 
     def member_probabilities(self, rows: pd.DataFrame) -> np.ndarray:
         """Per member, the calibrated probability of each row. Features are taken by name and gaps are filled."""

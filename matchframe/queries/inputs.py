@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.model.dataset import Dataset
+from matchframe.model.saving import save_model
 from matchframe.operators.features import fixture_features, with_market
 from matchframe.operators.fixtures import accepted_fixtures, rated_fixtures
 from matchframe.operators.picks import as_picks
@@ -62,5 +63,5 @@ def documents_folder(spark: SparkSession, data_dir: str, table: str) -> str:
 def model_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder holding the model of the stored results."""
     folder = scratch_folder(spark, "model")
-    Dataset.of(matches(spark, data_dir)).fit().save(spark, folder)
+    save_model(spark, Dataset.of(matches(spark, data_dir)).fit(), folder)
     return folder

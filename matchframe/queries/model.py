@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchframe.model import studies
 from matchframe.model.boosting import fit_forest, forest_score
 from matchframe.model.dataset import Dataset
-from matchframe.model.ensemble import DrawModel
+from matchframe.model.saving import load_model, save_model
 from matchframe.operators import features, splits
 from matchframe.operators.thresholds import tune_thresholds
 from matchframe.plans import training
@@ -80,8 +80,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted fixture's probability before the model is saved and after it is loaded again."""
     matches, folder = inputs.matches(spark, data_dir), scratch_folder(spark, "model")
     fitted = Dataset.of(matches).fit()
-    fitted.save(spark, folder)
-    loaded = DrawModel.load(spark, folder)
+    save_model(spark, fitted, folder)
+    loaded = load_model(spark, folder)
     rows = features.fixture_features(features.with_market(inputs.accepted(spark, data_dir)), matches)
     before = fitted.transform(rows).withColumnRenamed("raw_probability", "probability_before")
     return loaded.transform(before).select(
@@ -115,8 +115,8 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the saved model's test score suffers when each feature is shuffled."""
     dataset, folder = _dataset(spark, data_dir), scratch_folder(spark, "model")
-    dataset.fit().save(spark, folder)
-    return studies.permutation_importance(dataset, DrawModel.load(spark, folder))
+    save_model(spark, dataset.fit(), folder)
+    return studies.permutation_importance(dataset, load_model(spark, folder))
 
 
 def tune_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -51,6 +54,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def local_rows(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
+    """A few records as a DataFrame. They go through Arrow, so reading them starts no Python workers."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a step that is heavy on computation, however few bytes it reads."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

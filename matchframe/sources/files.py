@@ -9,15 +9,21 @@ import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe.session import local_rows
+
 # Schemes that Arrow spells differently from Hadoop.
 ARROW_SCHEMES = {"s3a": "s3"}
 
+# Spark skips files whose names start like this. They are stored behind a prefix that no encoding produces.
+HIDDEN_PREFIXES = ("_", ".")
+VISIBLE_PREFIX = "%-"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -43,7 +49,7 @@ class Location:
         return [
             entry
             for entry in entries
-            if entry.is_file and entry.base_name.endswith(suffix) and not entry.base_name.startswith(("_", "."))
+            if entry.is_file and entry.base_name.endswith(suffix) and not entry.base_name.startswith(HIDDEN_PREFIXES)
         ]
 
     def create_folder(self) -> None:
@@ -69,15 +75,12 @@ def glob_literal(path: str) -> str:
 def stored_name(name: str) -> str:
     """Percent-encode a name so that it can neither leave its folder nor be hidden from Spark."""
     encoded = quote(name, safe="")
-    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith(("_", ".")) else encoded
+    return VISIBLE_PREFIX + encoded if encoded.startswith(HIDDEN_PREFIXES) else encoded
 
 
 def source_name() -> Column:
     """The name of the file that a row was read from, with Spark's encoding and ``stored_name`` undone."""
-    name = F.col("_metadata.file_name")
-    for _ in range(2):
-        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-    return name
+    return _original_name(_percent_decoded(F.col("_metadata.file_name")))
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -94,9 +97,8 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 def empty_files(spark: SparkSession, listing: list[fs.FileInfo]) -> DataFrame:
     """The ``file_name`` of each listed file that has no bytes, since Spark's readers skip those silently."""
-    names = "\0".join(unquote(entry.base_name) for entry in listing if entry.size == 0)
-    listed = spark.range(1 if names else 0, numPartitions=1)
-    return listed.select(F.explode(F.split(F.lit(names), "\0")).alias("file_name"))
+    stored = local_rows(spark, [{"name": entry.base_name} for entry in listing if entry.size == 0], "name string")
+    return stored.select(_original_name(F.col("name")).alias("file_name"))
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
@@ -113,3 +115,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         files = texts.select(source_name().alias("file_name"), F.col("value").alias("json_text")).union(files)
     boards = files.selectExpr("try_cast(replace(file_name, '.json') AS bigint) AS board_id", "json_text")
     return boards.where("board_id IS NOT NULL")
+
+
+def _original_name(stored: Column) -> Column:
+    return _percent_decoded(F.regexp_replace(stored, f"^{VISIBLE_PREFIX}", ""))
+
+
+def _percent_decoded(text: Column) -> Column:
+    """A plus stays a plus, and text that is no valid encoding stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
