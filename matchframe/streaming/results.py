@@ -50,7 +50,7 @@ def follow_downloads(downloads: DataFrame, folder: str) -> DataStreamWriter:
 def followed_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The matches kept by ``follow_downloads``, with the ids that ingesting the same files would give."""
     files, matches = (StoredTable(spark, f"{folder}/{name}").read() for name in ("files", "matches"))
-    return with_match_ids(matches, files.select("file_name", "last_line_no")).select(*ARCHIVE_COLUMNS)
+    return with_match_ids(matches, files.select("file_name", "line_count")).select(*ARCHIVE_COLUMNS)
 
 
 def follow_team_state(

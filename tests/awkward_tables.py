@@ -43,7 +43,7 @@ def result_files() -> list[dict]:
     plain = f"{HEADER}\n10/08/2024,A,B,1,1,D,2,3,4\n10/08/2024,A,B,1,1,D,2,3,4\n17/08/24,B,A,2.0,0,H,NA,,x\n"
     messy = "\r\n".join(
         [
-            '﻿AwayTeam,"Date",Notes,HomeTeam,FTAG,FTHG,,Date',
+            '\ufeffAwayTeam,"Date",Notes,HomeTeam,FTAG,FTHG,,Date',
             '"Old ""B"", Boys",2024-09-01,"a,b", A ,0, 3 ,x,junk',
             "",
             ",,,,,",
