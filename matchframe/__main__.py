@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.plans import archive, release, training
 from matchframe.plans.matchday import run_matchday
-from matchframe.session import build_session
+from matchframe.session import build_session, temporary_stages
 from matchframe.settings import TierPlan
 from matchframe.sources.store import StoredTable
 
@@ -97,7 +97,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("matchframe").setLevel(logging.INFO)
-    args.job(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_stages(spark):
+        args.job(spark, args)
 
 
 def _matches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

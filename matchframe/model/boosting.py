@@ -9,7 +9,7 @@ The forest is the same, bit for bit, however the rows are spread.
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
@@ -87,12 +87,19 @@ def forest_score(forest: Forest, features: Sequence[str]) -> Column:
     return score(F.struct(*features))
 
 
-def with_group_output(rows: DataFrame, models: DataFrame, by: str, name: str, output) -> DataFrame:
+def with_group_output(
+    rows: DataFrame,
+    models: DataFrame,
+    by: str,
+    row_id: str,
+    name: str,
+    output: Callable[[Mapping, pd.DataFrame], np.ndarray],
+) -> DataFrame:
     """Add the array ``name``, given by ``output(model record, rows)``, to the rows whose group has a model.
 
     A large group is dealt over lanes, each of which receives one copy of its model.
     """
-    dealt, copied = in_lanes(rows, models, [by], "match_id")
+    dealt, copied = in_lanes(rows.where(f"{by} IS NOT NULL"), models, [by], row_id)
     schema = rows.withColumn(name, F.lit(None).cast("array<double>")).schema
 
     def apply(lane: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
@@ -153,10 +160,15 @@ class _Fit:
         return Forest.blank(bin_edges(sample[self.features].to_numpy().T, settings.bins), len(self.left_out), settings)
 
     def _block(self, rows: pd.DataFrame, forest: Forest, size: int, draws: int) -> Block:
-        label = rows["is_draw"].to_numpy(np.uint8)
-        weight = np.where(label, (size - draws) / max(draws, 1), 1.0) * np.not_equal.outer(self.left_out, rows["fold"].to_numpy())
-        bins = forest.bins_of(rows[self.features].to_numpy().T)
-        return Block(bins, label, rows["lot"].to_numpy().astype(np.uint64), weight, np.zeros(weight.shape))
+        used = np.not_equal.outer(self.left_out, rows["fold"].to_numpy())
+        return Block(
+            bins=forest.bins_of(rows[self.features].to_numpy().T),
+            label=rows["is_draw"].to_numpy(np.uint8),
+            lot=rows["lot"].to_numpy().astype(np.uint64),
+            used=used,
+            margin=np.zeros(used.shape),
+            draw_weight=(size - draws) / max(draws, 1),
+        )
 
     def _blocks(self, rows: DataFrame, by: str, forests: dict, sizes: dict) -> RDD:
         """The rows as ``(group, block)`` pairs, spread by hash so that all partitions weigh the same."""

@@ -83,7 +83,7 @@ def fit_ensembles(training: DataFrame, by: str, features: Sequence[str], setting
     def scores(record: Mapping, rows: pd.DataFrame) -> np.ndarray:
         return Forest.from_record(record).scores(rows[list(features)].to_numpy().T)
 
-    unseen = with_group_output(training, forests, by, "scores", scores).selectExpr(
+    unseen = with_group_output(training, forests, by, "match_id", "scores", scores).selectExpr(
         by, "fold AS member", "scores[fold] AS draw_prob", "is_draw"
     )
     steps = fit_isotonic(tally_by_probability(unseen, [by, "member"]), [by, "member"])
@@ -104,13 +104,19 @@ def fit_ensemble(training: DataFrame, features: Sequence[str], settings: ModelSe
     return DrawModel.from_record(record)
 
 
-def score_by_group(rows: DataFrame, models: DataFrame, by: str) -> DataFrame:
+def feature_settings_of(models: DataFrame) -> FeatureSettings:
+    """The settings that a table's models share."""
+    record = models.select("feature_settings").first()
+    return FeatureSettings(**json.loads(record[0])) if record else FeatureSettings()
+
+
+def score_by_group(rows: DataFrame, models: DataFrame, by: str, row_id: str = "match_id") -> DataFrame:
     """Like ``DrawModel.transform``, with each group's own model. Rows of a group without one are left out."""
 
     def members(record: Mapping, lane: pd.DataFrame) -> np.ndarray:
         return DrawModel.from_record(record).member_probabilities(lane)
 
-    return _with_mean(with_group_output(rows, models, by, "members", members))
+    return _with_mean(with_group_output(rows, models, by, row_id, "members", members))
 
 
 def _with_mean(rows: DataFrame) -> DataFrame:

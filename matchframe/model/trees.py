@@ -30,8 +30,9 @@ class Block(NamedTuple):
     bins: np.ndarray  # per feature
     label: np.ndarray
     lot: np.ndarray  # a hash of the row, which decides the trees that see it
-    weight: np.ndarray  # per member; 0 where the member leaves the row out
+    used: np.ndarray  # per member; false where the member leaves the row out
     margin: np.ndarray  # per member; the log-odds given by the trees applied so far
+    draw_weight: float
 
 
 @dataclass(frozen=True)
@@ -121,9 +122,10 @@ class Growth:
         Slope and curvature are the real and imaginary part of one number, so one sweep adds both.
         """
         chance = logistic(block.margin)
+        weight = np.where(block.label, block.draw_weight, 1.0) * block.used
         amounts = np.empty(chance.shape, np.complex128)
-        amounts.real = _to_grain(block.weight * (chance - block.label))
-        amounts.imag = _to_grain(block.weight * chance * (1 - chance))
+        amounts.real = _to_grain(weight * (chance - block.label))
+        amounts.imag = _to_grain(weight * chance * (1 - chance))
         members, bins = len(chance), self.settings.bins
         # Rows that a tree doesn't see go to one extra node, which is dropped.
         unseen = 2**forest.depth - 1

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.dates import iso_date
-from matchframe.operators.history import fixture_sides, team_games, team_states, with_team_state
+from matchframe.operators.history import fixture_sides, team_games, team_states, with_both_sides, with_team_state
 from matchframe.operators.results import HAS_TEAMS
+from matchframe.session import materialize
 from matchframe.settings import FeatureSettings
 
 IS_RATED = "coalesce(status = 'ok' AND feed_prob BETWEEN 0 AND 1, false)"
@@ -40,6 +41,14 @@ def require_valid(fixtures: DataFrame) -> None:
         raise ValueError(f"Invalid fixture ({status}): {home!r} against {away!r} on {date_text!r}.")
 
 
+def with_league(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add the ``league`` in which both teams last played; null if they differ in it or one has none."""
+    sides = fixture_sides(matches.where("league IS NOT NULL"), "match_id", "league")
+    latest = sides.groupBy("team").agg(F.expr("max(struct(match_date, match_id, league)).league AS league"))
+    placed = with_both_sides(fixtures, materialize(latest), [])
+    return placed.select(*fixtures.columns, F.expr("IF(home_league = away_league, home_league, NULL) AS league"))
+
+
 def side_states(fixtures: DataFrame, matches: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Two rows per fixture, each with one team's form and totals on the fixture's day."""
     sides = fixture_sides(fixtures, "fixture_id")

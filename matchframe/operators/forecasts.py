@@ -21,7 +21,7 @@ def valid_forecasts(forecasts: DataFrame) -> DataFrame:
 
 def settle(forecasts: DataFrame, matches: DataFrame, *carried: str) -> DataFrame:
     """Give each forecast the day and label of its match; those without a match are left out."""
-    return forecasts.join(matches.select("match_id", "match_date", "is_draw", *carried).hint("merge"), "match_id")
+    return forecasts.join(matches.select("match_id", "match_date", "is_draw", *carried), "match_id")
 
 
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from matchframe.operators.ordering import with_running_max
 
-STEP_COLUMNS = ("lowest", "highest", "forecasts", "draws")
+# The lowest and highest probability of a step, and its forecasts and draws.
 Step = tuple[float, float, int, int]
 STEPS_PER_BATCH = 10_000
 

@@ -63,7 +63,7 @@ def audit_tiers(tiers: DataFrame) -> DataFrame:
 
 def settle_picks(tiers: DataFrame, matches: DataFrame) -> DataFrame:
     """Mark each pick a 'hit', a 'miss' or still 'open', going by the last record of its match to arrive."""
-    picks = pick_rows(tiers, ["home", "away", "date_text"]).where("pick_no > 0")
+    picks = pick_rows(tiers, ["home", "away", "date_text", "draw_probability"]).where("pick_no > 0")
     dated = picks.withColumn("match_date", iso_date(F.col("date_text")))
     settled = dated.join(records_per_match(matches).hint("merge"), ["match_date", "home", "away"], "left")
     return settled.selectExpr(
@@ -73,4 +73,17 @@ def settle_picks(tiers: DataFrame, matches: DataFrame) -> DataFrame:
         "last_match_id AS match_id",
         "home_goals",
         "away_goals",
+        "draw_probability",
+    )
+
+
+def track_record(settled: DataFrame) -> DataFrame:
+    """Per tier of ``settle_picks``: how often its settled picks hit, beside the probability they were given."""
+    decided = "FILTER (WHERE verdict <> 'open')"
+    return settled.groupBy("tier").agg(
+        F.expr("count(*) AS picks"),
+        F.expr(f"count(*) {decided} AS settled"),
+        F.expr("count_if(verdict = 'hit') AS hits"),
+        F.expr(f"avg(int(verdict = 'hit')) {decided} AS hit_rate"),
+        F.expr(f"avg(draw_probability) {decided} AS mean_probability"),
     )

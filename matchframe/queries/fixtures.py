@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import features, fixtures, history
 from matchframe.operators.season_preview import season_preview
-from matchframe.operators.team_names import link_names
+from matchframe.operators.team_names import link_names, respell
 from matchframe.plans.release import screen_fixtures
 from matchframe.queries import inputs
 from matchframe.sources import fixture_files
@@ -81,6 +81,13 @@ def link_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_names(inputs.accepted(spark, data_dir), inputs.matches(spark, data_dir))
 
 
+def linked_fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of every accepted fixture once its team names are respelt by ``link_team_names``."""
+    accepted, matches = inputs.accepted(spark, data_dir), inputs.matches(spark, data_dir)
+    rows = features.fixture_features(respell(accepted, link_names(accepted, matches)), matches)
+    return rows.select("fixture_id", "home", "away", "match_date", *features.FEATURE_COLUMNS)
+
+
 def _reporting_unusable(documents: DataFrame) -> DataFrame:
     reports_dir = inputs.reports_folder(documents.sparkSession)
     set_aside(fixture_files.unusable_files(documents), reports_dir, "unusable_fixture_files")

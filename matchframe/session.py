@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them."""
@@ -43,17 +48,41 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder, and read it in their session or in ``spark``.
+    """Compute ``rows`` once into a Parquet table in the shared folder, read in their session or in ``spark``.
 
     The copy survives the loss of any executor. Unlike a row checkpoint it lets readers prune
-    columns, and gives the optimizer a measured size in place of an estimate.
+    columns, and it has a measured size, so Spark broadcasts it only if it really is small.
     """
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    folder = _stage_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Have ``materialize`` write to a new folder, and remove that folder when the block ends.
+
+    For work whose results are stored elsewhere: DataFrames built inside may be unreadable afterwards.
+    """
+    folder = scratch_folder(spark, "stages")
+    outer = _stage_folder.set(folder)
+    try:
+        yield
+    finally:
+        _stage_folder.reset(outer)
+        system, path = hadoop_path(spark, folder)
+        system.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that Spark uses for a path, and the path in full."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(given)
+
+
 def local_rows(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
     """A few records as a DataFrame. They go through Arrow, so reading them starts no Python workers."""
     struct = StructType.fromDDL(schema)
@@ -68,5 +97,5 @@ def task_count(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submit independent Spark jobs together and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.session import local_rows
+from matchframe.session import hadoop_path, local_rows
 
 # Schemes that Arrow spells differently from Hadoop.
 ARROW_SCHEMES = {"s3a": "s3"}
@@ -34,8 +34,7 @@ class Location:
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> "Location":
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        uri = given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toUri()
+        uri = hadoop_path(spark, path)[1].toUri()
         scheme = uri.getScheme()
         address = f"{ARROW_SCHEMES.get(scheme, scheme)}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
         return cls(*fs.FileSystem.from_uri(address))

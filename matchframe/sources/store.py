@@ -70,6 +70,10 @@ class StoredTable:
             rows = rows.alias("old").join(newest.alias("new"), F.expr(outdated), "left_anti")
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that share a key with ``wanted``. If that is small, the table is filtered as it is read."""
+        return self.read().join(wanted.select(*self.key).distinct(), self.key, "left_semi")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         manifest = self._manifest()

@@ -22,36 +22,43 @@ def follow_forecast_losses(forecasts: DataFrame, records: DataFrame, folder: str
     between the two, so what has been seen of both streams is kept in ``forecasts`` and ``results``.
     """
     spark = forecasts.sparkSession
-    seen_forecasts, seen_results = StoredTable(spark, f"{folder}/forecasts"), StoredTable(spark, f"{folder}/results")
+    seen_forecasts = StoredTable(spark, f"{folder}/forecasts", ["forecast_id"])
+    seen_results = StoredTable(spark, f"{folder}/results")
     months = StoredTable(spark, f"{folder}/months", MONTH_KEY)
     results = clean_matches(records).select("match_id", "match_date", "is_draw")
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         new_results = arrivals.where("is_draw IS NOT NULL").select(*results.columns)
         new_forecasts = valid_forecasts(arrivals.select(*forecasts.columns))
-        old_forecasts, old_results = _stored_or_empty(seen_forecasts, new_forecasts), _stored_or_empty(seen_results, new_results)
-        new_forecasts = materialize(new_forecasts.join(old_forecasts, "forecast_id", "left_anti"))
-        if not months.holds(batch):
-            settled = settle(new_forecasts, old_results.union(new_results)).unionByName(settle(old_forecasts, new_results))
-            months.upsert(_updated_months(settled, months), batch)
-        seen_forecasts.append(new_forecasts, batch)
         seen_results.append(new_results, batch)
+        if seen_forecasts.exists():
+            repeats = seen_forecasts.lookup(new_forecasts)
+            new_forecasts = materialize(new_forecasts.join(repeats, "forecast_id", "left_anti"))
+        settled = settle(new_forecasts, seen_results.read())
+        if seen_forecasts.exists():
+            settled = settled.unionByName(settle(seen_forecasts.read(), new_results))
+        months.upsert(_updated_months(settled, months), batch)
+        seen_forecasts.append(new_forecasts, batch)
 
     return each_batch(forecasts.unionByName(results, allowMissingColumns=True), folder, apply)
 
 
-def _stored_or_empty(table: StoredTable, like: DataFrame) -> DataFrame:
-    return table.read().select(*like.columns) if table.exists() else like.limit(0)
-
-
 def _updated_months(settled: DataFrame, months: StoredTable) -> DataFrame:
     """The months that newly settled forecasts fall in, with those forecasts added to their sums."""
     stated, label = F.col("draw_prob"), F.col("is_draw")
-    terms = (F.lit(1), label, log_loss(stated, label), squared_error(stated, label))
-    by_month = settled.groupBy("forecaster", F.trunc("match_date", "month").alias("month_start"))
-    added = materialize(by_month.agg(*(F.sum(term).alias(name) for name, term in zip(SUMS, terms))))
-    earlier = _stored_or_empty(months, added).join(added, MONTH_KEY, "left_semi")
-    totals = added.unionByName(earlier).groupBy(*MONTH_KEY).agg(*(F.sum(name).alias(name) for name in SUMS))
+    totals = settled.groupBy("forecaster", F.trunc("match_date", "month").alias("month_start")).agg(
+        F.count("*").alias("forecasts"),
+        F.sum(label).alias("draws"),
+        F.sum(log_loss(stated, label)).alias("log_loss_sum"),
+        F.sum(squared_error(stated, label)).alias("squared_error_sum"),
+    )
+    if months.exists():
+        added = materialize(totals)
+        both = added.union(months.lookup(added).select(*added.columns))
+        totals = both.groupBy(*MONTH_KEY).agg(*(F.sum(name).alias(name) for name in SUMS))
     return totals.selectExpr(
-        "*", "draws / forecasts AS base_rate", "log_loss_sum / forecasts AS log_loss", "squared_error_sum / forecasts AS brier"
+        "*",
+        "draws / forecasts AS base_rate",
+        "log_loss_sum / forecasts AS log_loss",
+        "squared_error_sum / forecasts AS brier",
     )

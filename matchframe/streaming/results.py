@@ -28,7 +28,7 @@ def follow_downloads(downloads: DataFrame, folder: str) -> DataStreamWriter:
     def apply(arrivals: DataFrame, batch: int) -> None:
         newer = current_downloads(arrivals).select("file_name", "fetched_at", "download_id")
         if files.exists():
-            standing = files.read().selectExpr("file_name", "struct(fetched_at, download_id) AS standing")
+            standing = files.lookup(arrivals).selectExpr("file_name", "struct(fetched_at, download_id) AS standing")
             compared = newer.join(standing, "file_name", "left")
             newer = compared.where("standing IS NULL OR struct(fetched_at, download_id) > standing").drop("standing")
         newer = materialize(newer)
@@ -67,7 +67,7 @@ def follow_team_state(
         games = team_games(arrivals).select("team", *GAME_COLUMNS)
         amounts = games.selectExpr("team", *(f"IF({in_span}, {add}, 0) AS {name}" for name, add in TOTAL_MEASURES.items()))
         if teams.exists():
-            earlier = materialize(teams.read().join(games.select("team").distinct(), "team", "left_semi"))
+            earlier = materialize(teams.lookup(games))
             games = games.unionByName(earlier.selectExpr("team", "inline(last_games)"))
             amounts = amounts.unionByName(earlier.select(*amounts.columns))
         latest = first_rows(games, ["team"], latest_first(), settings.form_games, "place").groupBy("team")
