@@ -9,10 +9,11 @@ The forest is the same, bit for bit, however the rows are spread.
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,58 +21,81 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.functions.evaluation import once
 from matchframe.model.trees import FOREST_SCHEMA, Block, Forest, Growth, bin_edges
-from matchframe.operators.skew import in_lanes
 from matchframe.session import local_rows, materialize, task_count
 from matchframe.settings import TreeSettings
 
 # A member that leaves out this fold is fitted on all rows.
 NO_FOLD = -1
+# The grouping column of a fit over all rows.
+EVERYTHING = "everything"
 
 # Bin edges are placed by about this many rows of a group; every row is then binned and fitted.
 ROWS_FOR_EDGES = 10_000
 # Large groups share passes this many at a time, which bounds what a pass sends and returns.
 GROUPS_PER_WAVE = 16
-ROWS_PER_PARTITION = 2_000_000
+MAX_ROWS_PER_PARTITION = 2_000_000
 # Cached margins are brought up to date after this many trees; passes in between add the missing trees.
 TREES_PER_REFRESH = 12
 
 
+class GroupSize(NamedTuple):
+    rows: int
+    draws: int
+
+    @property
+    def draw_weight(self) -> float:
+        """The weight at which the draws count as much as all other rows together."""
+        return (self.rows - self.draws) / max(self.draws, 1)
+
+    @property
+    def highest_edge_lot(self) -> int:
+        """The highest ``lot`` among the rows that place the bin edges."""
+        return min(2**64 * ROWS_FOR_EDGES // self.rows, 2**64 - 1) - 2**63
+
+
 def fit_forests(
-    rows: DataFrame, by: str, features: Sequence[str], left_out: Sequence[int], settings: TreeSettings
+    rows: DataFrame,
+    by: str,
+    features: Sequence[str],
+    left_out: Sequence[int],
+    settings: TreeSettings,
+    min_class_rows: int = 0,
 ) -> DataFrame:
-    """One forest per value of ``by``, with a member for each fold in ``left_out``.
+    """One forest per value of ``by`` that has enough rows of both classes, with a member per fold in ``left_out``.
 
     ``rows`` are training rows with ``match_id``, ``is_draw``, ``fold`` and the features, and are read
-    several times. A group's draws weigh its non-draws divided by its draws, in every member alike.
+    several times. All members of a forest use the class weight of the whole group.
     """
     spark = rows.sparkSession
     fit = _Fit(list(features), list(left_out), Growth(len(features), settings))
     schema = f"{by} {rows.schema[by].dataType.simpleString()}, {FOREST_SCHEMA}"
     rows = rows.selectExpr(by, *features, "is_draw", "fold", f"xxhash64('lot', {settings.seed}, match_id) AS lot")
-    sizes = materialize(rows.groupBy(by).agg(F.count("*").alias("size"), F.sum("is_draw").alias("draws")))
-    large = sizes.where(f"size > {settings.rows_per_task}")
+    sizes = rows.groupBy(by).agg(F.count("*").alias("size"), F.sum("is_draw").alias("draws"))
+    sizes = materialize(sizes.where(f"{by} IS NOT NULL AND least(draws, size - draws) >= {min_class_rows}"))
+    is_small = F.col("size") <= settings.rows_per_task
 
     def fit_alone(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([{by: group[by].iloc[0], **fit.in_one_task(group).to_record()}])
 
-    small_groups = rows.join(large, by, "left_anti").repartition(task_count(spark), by).groupBy(by)
+    small_groups = rows.join(sizes.where(is_small), by, "left_semi").repartition(task_count(spark), by).groupBy(by)
     forests = [materialize(small_groups.applyInPandas(fit_alone, schema))]
-    for wave in batched(large.toLocalIterator(), GROUPS_PER_WAVE):
-        fitted = fit.in_passes(rows, by, {key: (size, draws) for key, size, draws in wave})
+    for wave in batched(sizes.where(~is_small).toLocalIterator(), GROUPS_PER_WAVE):
+        fitted = _fit_in_passes(fit, rows, by, {key: GroupSize(size, draws) for key, size, draws in wave})
         records = [{by: key, **forest.to_record()} for key, forest in fitted.items()]
         forests.append(materialize(local_rows(spark, records, schema)))
     return reduce(DataFrame.union, forests)
 
 
 def as_one_group(rows: DataFrame) -> DataFrame:
-    """Put all rows into one group, named in the column ``everything``."""
-    return rows.withColumn("everything", F.lit(0))
+    """Add the column ``EVERYTHING``. It is hidden from constant folding, so that joins on it stay hash joins."""
+    return rows.withColumn(EVERYTHING, once(F.lit(0)))
 
 
 def fit_forest(rows: DataFrame, features: Sequence[str], settings: TreeSettings, left_out: int = NO_FOLD) -> Forest:
     """One forest of one member over all of ``rows``."""
-    record = fit_forests(as_one_group(rows), "everything", features, [left_out], settings).first()
+    record = fit_forests(as_one_group(rows), EVERYTHING, features, [left_out], settings).first()
     if record is None:
         raise ValueError("There are no training rows to fit trees on.")
     return Forest.from_record(record)
@@ -87,79 +111,19 @@ def forest_score(forest: Forest, features: Sequence[str]) -> Column:
     return score(F.struct(*features))
 
 
-def with_group_output(
-    rows: DataFrame,
-    models: DataFrame,
-    by: str,
-    row_id: str,
-    name: str,
-    output: Callable[[Mapping, pd.DataFrame], np.ndarray],
-) -> DataFrame:
-    """Add the array ``name``, given by ``output(model record, rows)``, to the rows whose group has a model.
-
-    A large group is dealt over lanes, each of which receives one copy of its model.
-    """
-    dealt, copied = in_lanes(rows.where(f"{by} IS NOT NULL"), models, [by], row_id)
-    schema = rows.withColumn(name, F.lit(None).cast("array<double>")).schema
-
-    def apply(lane: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if lane.empty or model.empty:
-            return pd.DataFrame()
-        return lane.drop(columns="lane").assign(**{name: list(output(model.iloc[0], lane).T)})
-
-    tasks = task_count(rows.sparkSession)
-    lanes, copies = (side.repartition(tasks, by, "lane").groupBy(by, "lane") for side in (dealt, copied))
-    return lanes.cogroup(copies).applyInPandas(apply, schema)
-
-
 @dataclass(frozen=True)
 class _Fit:
-    """What all groups of one fit have in common."""
+    """What all groups of one fit have in common, and what tasks do with it."""
 
     features: list[str]
     left_out: list[int]
     growth: Growth
 
-    def in_one_task(self, group: pd.DataFrame) -> Forest:
-        forest = self._blank_forest(group[group["lot"] <= _highest_edge_lot(len(group))])
-        block = self._block(group, forest, len(group), int(group["is_draw"].sum()))
-        for pass_no in range(self.growth.passes):
-            self.growth.deepen(forest, self.growth.histograms(forest, block, pass_no), pass_no)
-            block = forest.applied(block, range(self.growth.finished(pass_no), self.growth.finished(pass_no + 1)))
-        return forest
-
-    def in_passes(self, rows: DataFrame, by: str, sizes: dict[object, tuple[int, int]]) -> dict[object, Forest]:
-        rows = rows.where(F.col(by).isin(*sizes))
-        limits = F.map_from_arrays(F.lit(list(sizes)), F.lit([_highest_edge_lot(size) for size, _ in sizes.values()]))
-        samples = rows.where(F.col("lot") <= limits[F.col(by)]).toArrow().to_pandas()
-        forests = {key: self._blank_forest(samples[samples[by] == key]) for key in sizes}
-
-        # Lost blocks are rebuilt from the stored rows and the finished trees, both of which are fixed.
-        cached = [self._blocks(rows, by, forests, sizes).persist(StorageLevel.MEMORY_AND_DISK)]
-        applied = 0
-        try:
-            for pass_no in range(self.growth.passes):
-                pending = range(applied, self.growth.finished(pass_no))
-                recent = {key: forest.section(applied, pass_no + 1) for key, forest in forests.items()}
-                blocks = cached[-1].map(partial(_apply_trees, recent, pending))
-                if len(pending) == TREES_PER_REFRESH:
-                    cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-                    applied = pending.stop
-                histograms = blocks.map(partial(_histograms, self.growth, recent, pass_no))
-                for key, sums in _total(histograms).items():
-                    self.growth.deepen(forests[key], sums, pass_no)
-                while len(cached) > 1:
-                    cached.pop(0).unpersist()
-        finally:
-            for blocks in cached:
-                blocks.unpersist()
-        return forests
-
-    def _blank_forest(self, sample: pd.DataFrame) -> Forest:
+    def blank_forest(self, sample: pd.DataFrame) -> Forest:
         settings = self.growth.settings
         return Forest.blank(bin_edges(sample[self.features].to_numpy().T, settings.bins), len(self.left_out), settings)
 
-    def _block(self, rows: pd.DataFrame, forest: Forest, size: int, draws: int) -> Block:
+    def block(self, rows: pd.DataFrame, forest: Forest, size: GroupSize) -> Block:
         used = np.not_equal.outer(self.left_out, rows["fold"].to_numpy())
         return Block(
             bins=forest.bins_of(rows[self.features].to_numpy().T),
@@ -167,26 +131,62 @@ class _Fit:
             lot=rows["lot"].to_numpy().astype(np.uint64),
             used=used,
             margin=np.zeros(used.shape),
-            draw_weight=(size - draws) / max(draws, 1),
+            draw_weight=size.draw_weight,
         )
 
-    def _blocks(self, rows: DataFrame, by: str, forests: dict, sizes: dict) -> RDD:
-        """The rows as ``(group, block)`` pairs, spread by hash so that all partitions weigh the same."""
-        total = sum(size for size, _ in sizes.values())
-        busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / self.growth.settings.rows_per_task))
-        spread = rows.repartition(max(busy, math.ceil(total / ROWS_PER_PARTITION)), "lot").sortWithinPartitions(by)
-
-        def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                blocks = ((key, self._block(part, forests[key], *sizes[key])) for key, part in batch.groupby(by))
-                yield pd.DataFrame({"block": [pickle.dumps((key, tuple(block))) for key, block in blocks]})
+    def in_one_task(self, rows: pd.DataFrame) -> Forest:
+        size = GroupSize(len(rows), int(rows["is_draw"].sum()))
+        forest = self.blank_forest(rows[rows["lot"] <= size.highest_edge_lot])
+        block = self.block(rows, forest, size)
+        for pass_no in range(self.growth.passes):
+            self.growth.deepen(forest, self.growth.histograms(forest, block, pass_no), pass_no)
+            block = forest.applied(block, range(self.growth.finished(pass_no), self.growth.finished(pass_no + 1)))
+        return forest
 
-        return spread.mapInPandas(pack, "block binary").rdd.map(lambda row: pickle.loads(row["block"]))
 
+def _fit_in_passes(fit: _Fit, rows: DataFrame, by: str, sizes: dict[Hashable, GroupSize]) -> dict[Hashable, Forest]:
+    """Fit the groups in ``sizes`` with one Spark job per pass.
 
-def _highest_edge_lot(size: int) -> int:
-    """The highest ``lot`` among the rows that place a group's bin edges."""
-    return min(2**64 * ROWS_FOR_EDGES // size, 2**64 - 1) - 2**63
+    The blocks are an RDD because they are numpy arrays that are cached and revisited hundreds of
+    times. Lost ones are rebuilt from the stored rows and the finished trees, neither of which changes.
+    """
+    rows = rows.where(F.col(by).isin(*sizes))
+    limits = F.map_from_arrays(F.lit(list(sizes)), F.lit([size.highest_edge_lot for size in sizes.values()]))
+    samples = rows.where(F.col("lot") <= limits[F.col(by)]).toArrow().to_pandas()
+    forests = {key: fit.blank_forest(samples[samples[by] == key]) for key in sizes}
+
+    cached = _blocks(fit, rows, by, forests, sizes).persist(StorageLevel.MEMORY_AND_DISK)
+    cached_trees = 0
+    try:
+        for pass_no in range(fit.growth.passes):
+            missing = range(cached_trees, fit.growth.finished(pass_no))
+            recent = {key: forest.section(cached_trees, pass_no + 1) for key, forest in forests.items()}
+            blocks = cached.map(partial(_apply_trees, recent, missing))
+            if len(missing) == TREES_PER_REFRESH:
+                blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            for key, sums in _total(blocks.map(partial(_histograms, fit.growth, recent, pass_no))).items():
+                fit.growth.deepen(forests[key], sums, pass_no)
+            if blocks.is_cached:
+                cached.unpersist()
+                cached, cached_trees = blocks, missing.stop
+    finally:
+        cached.unpersist()
+    return forests
+
+
+def _blocks(fit: _Fit, rows: DataFrame, by: str, forests: dict, sizes: dict[Hashable, GroupSize]) -> RDD:
+    """The rows as ``(group, block)`` pairs, spread by hash so that all partitions weigh the same."""
+    total = sum(size.rows for size in sizes.values())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(total / fit.growth.settings.rows_per_task))
+    spread = rows.repartition(max(worthwhile, math.ceil(total / MAX_ROWS_PER_PARTITION)), "lot")
+
+    def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            blocks = ((key, fit.block(part, forests[key], sizes[key])) for key, part in batch.groupby(by))
+            yield pd.DataFrame({"block": [pickle.dumps((key, tuple(block))) for key, block in blocks]})
+
+    return spread.sortWithinPartitions(by).mapInPandas(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
 
 
 def _apply_trees(forests: dict, trees: range, keyed_block: tuple) -> tuple:

@@ -6,7 +6,7 @@ table row, and a set of models, such as one per league, is a table.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -14,11 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.model.boosting import as_one_group, fit_forests, with_group_output
+from matchframe.model.boosting import EVERYTHING, as_one_group, fit_forests
 from matchframe.model.trees import FOREST_SCHEMA, Forest
 from matchframe.operators.isotonic import fit_isotonic
 from matchframe.operators.metrics import tally_by_probability
-from matchframe.session import materialize
+from matchframe.operators.skew import in_lanes
+from matchframe.session import task_count
 from matchframe.settings import FeatureSettings, ModelSettings
 
 MODEL_SCHEMA = (
@@ -75,16 +76,14 @@ class DrawModel:
 def fit_ensembles(training: DataFrame, by: str, features: Sequence[str], settings: ModelSettings) -> DataFrame:
     """A table with a model for each value of ``by`` whose rows put a draw and a non-draw into every fold."""
     folds = settings.split.folds
-    smaller_class = F.expr("least(count_if(is_draw = 1), count_if(is_draw = 0)) AS smaller_class")
-    too_small = materialize(training.groupBy(by).agg(smaller_class).where(f"smaller_class < {folds}"))
-    training = training.join(too_small, by, "left_anti").select(by, "match_id", "is_draw", "fold", *features)
-    forests = fit_forests(training, by, features, range(folds), settings.trees)
+    training = training.select(by, "match_id", "is_draw", "fold", *features)
+    forests = fit_forests(training, by, features, range(folds), settings.trees, min_class_rows=folds)
 
     def scores(record: Mapping, rows: pd.DataFrame) -> np.ndarray:
         return Forest.from_record(record).scores(rows[list(features)].to_numpy().T)
 
-    unseen = with_group_output(training, forests, by, "match_id", "scores", scores).selectExpr(
-        by, "fold AS member", "scores[fold] AS draw_prob", "is_draw"
+    unseen = _with_members(training, forests, by, "match_id", scores).selectExpr(
+        by, "fold AS member", "members[fold] AS draw_prob", "is_draw"
     )
     steps = fit_isotonic(tally_by_probability(unseen, [by, "member"]), [by, "member"])
     maps = steps.groupBy(by).agg(F.sort_array(F.collect_list(F.struct(*STEP_FIELDS))).alias("steps"))
@@ -98,7 +97,7 @@ def fit_ensembles(training: DataFrame, by: str, features: Sequence[str], setting
 
 def fit_ensemble(training: DataFrame, features: Sequence[str], settings: ModelSettings = ModelSettings()) -> DrawModel:
     """One model over all training rows."""
-    record = fit_ensembles(as_one_group(training), "everything", features, settings).first()
+    record = fit_ensembles(as_one_group(training), EVERYTHING, features, settings).first()
     if record is None:
         raise ValueError(f"Training needs at least {settings.split.folds} draws and as many other matches.")
     return DrawModel.from_record(record)
@@ -116,7 +115,27 @@ def score_by_group(rows: DataFrame, models: DataFrame, by: str, row_id: str = "m
     def members(record: Mapping, lane: pd.DataFrame) -> np.ndarray:
         return DrawModel.from_record(record).member_probabilities(lane)
 
-    return _with_mean(with_group_output(rows, models, by, row_id, "members", members))
+    return _with_mean(_with_members(rows, models, by, row_id, members))
+
+
+def _with_members(
+    rows: DataFrame, models: DataFrame, by: str, row_id: str, output: Callable[[Mapping, pd.DataFrame], np.ndarray]
+) -> DataFrame:
+    """Add the array ``members``, given by ``output(model record, rows)``, to the rows whose group has a model.
+
+    A large group is dealt over lanes, each of which receives one copy of its model.
+    """
+    dealt, copied = in_lanes(rows.where(f"{by} IS NOT NULL"), models, [by], row_id)
+    schema = rows.withColumn("members", F.lit(None).cast("array<double>")).schema
+
+    def apply(lane: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if lane.empty or model.empty:
+            return pd.DataFrame()
+        return lane.drop(columns="lane").assign(members=list(output(model.iloc[0], lane).T))
+
+    tasks = task_count(rows.sparkSession)
+    lanes, copies = (side.repartition(tasks, by, "lane").groupBy(by, "lane") for side in (dealt, copied))
+    return lanes.cogroup(copies).applyInPandas(apply, schema)
 
 
 def _with_mean(rows: DataFrame) -> DataFrame:

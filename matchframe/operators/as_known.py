@@ -8,19 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.dates import utc_date
-from matchframe.operators.features import with_features
-from matchframe.operators.history import TOTAL_MEASURES, form_of, latest_first, pair_records, team_games
+from matchframe.operators.features import feature_columns
+from matchframe.operators.history import (
+    TOTAL_MEASURES,
+    Timeline,
+    form_of,
+    latest_first,
+    team_games,
+    with_both_sides,
+)
 from matchframe.operators.ordering import first_rows
 from matchframe.settings import FeatureSettings
 
 
 def features_as_known(matches: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """Add the features known at 00:00 UTC of each match's day, and ``unseen_games``, the earlier games still missing."""
+    """Add the features known at 00:00 UTC of each match's day, and the number of earlier ``unseen_games``."""
     arrivals = matches.withColumn("known_on", F.greatest("match_date", utc_date(F.col("loaded_at"))))
     games = team_games(arrivals, "known_on")
     states = _with_known_form(_known_totals(games, settings), games, settings)
-    records = pair_records(arrivals.withColumn("match_date", F.col("known_on")), matches, settings)
-    return with_features(matches, states, records, "home_unseen + away_unseen AS unseen_games")
+    with_record = Timeline.of(arrivals.withColumn("match_date", F.col("known_on")), matches, settings).pair_records()
+    return with_both_sides(with_record, states.hint("merge"), ["match_date"]).selectExpr(
+        *(f"`{name}`" for name in matches.columns), *feature_columns(), "home_unseen + away_unseen AS unseen_games"
+    )
 
 
 def _known_totals(games: DataFrame, settings: FeatureSettings) -> DataFrame:

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.football import ODDS_COLUMNS, market_draw_probability
-from matchframe.operators.history import (
-    fixture_sides,
-    pair_records,
-    team_games,
-    team_states,
-    with_both_sides,
-    with_pair_record,
-)
+from matchframe.operators.history import PLAYED_COLUMNS, STATE_COLUMNS, Timeline, fixture_sides
 from matchframe.session import materialize
 from matchframe.settings import FeatureSettings
 
@@ -39,29 +32,41 @@ TRAINING_COLUMNS = ("match_id", "match_date", *FEATURE_COLUMNS, "is_draw", MARKE
 NARROWING_BYTES = 8 << 20
 
 
-def with_features(rows: DataFrame, states: DataFrame, records: DataFrame, *extras: str) -> DataFrame:
-    """Add the ten feature columns, and any further SQL ``extras``, from team states and pair records."""
-    joined = with_both_sides(with_pair_record(rows, records), states.hint("merge"), ["match_date"])
-    return joined.selectExpr(
-        *(f"`{name}`" for name in rows.columns),
-        *(f"{definition} AS {name}" for name, definition in HISTORY_FEATURES.items()),
-        "least(home_games_played, away_games_played) AS min_games_played",
-        *extras,
-    )
+def feature_columns() -> list[str]:
+    """The ten feature columns, as SQL over both teams' states and their head-to-head record."""
+    definitions = {**HISTORY_FEATURES, "min_games_played": "least(home_games_played, away_games_played)"}
+    return [f"{definition} AS {name}" for name, definition in definitions.items()]
 
 
 def match_features(matches: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Add the features to played matches, which are their own history."""
-    states = team_states(team_games(matches), settings=settings)
-    return with_features(matches, states, pair_records(matches, settings=settings))
+    return _with_features(Timeline.of(matches, settings=settings), matches.columns, ["match_id"])
 
 
 def fixture_features(
-    fixtures: DataFrame, matches: DataFrame, settings: FeatureSettings = FeatureSettings()
+    fixtures: DataFrame,
+    matches: DataFrame,
+    settings: FeatureSettings = FeatureSettings(),
+    key: Sequence[str] = ("fixture_id",),
 ) -> DataFrame:
-    """Add the features to any rows with ``home``, ``away`` and ``match_date``. Unknown teams get the priors."""
-    states = team_states(team_games(matches), fixture_sides(fixtures), settings)
-    return with_features(fixtures, states, pair_records(matches, fixtures, settings))
+    """Add the features to rows with a unique ``key``, ``home``, ``away`` and ``match_date``.
+
+    Unknown teams and pairs get the priors.
+    """
+    return _with_features(Timeline.of(matches, fixtures, settings), fixtures.columns, list(key))
+
+
+def _with_features(timeline: Timeline, columns: list[str], key: list[str]) -> DataFrame:
+    """Bring each row's two sides and its pair's record together by its key, which can't be skewed."""
+    states = (
+        F.expr(f"max({name}) FILTER (WHERE venue = '{venue}') AS {side}_{name}")
+        for side, venue in (("home", "H"), ("away", "A"))
+        for name in STATE_COLUMNS
+    )
+    # A row's two sides are rarely in one task, so combining them before the shuffle would only widen it.
+    both_sides = timeline.team_states(*key).repartition(*key).groupBy(*key).agg(*states)
+    joined = timeline.pair_records().join(both_sides.hint("merge"), key)
+    return joined.selectExpr(*(f"`{name}`" for name in columns), *feature_columns())
 
 
 def relevant_history(matches: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -95,7 +100,8 @@ def training_table(
     matches: DataFrame, settings: FeatureSettings = FeatureSettings(), carried: Sequence[str] = ()
 ) -> DataFrame:
     """Features, label and market probability of the matches past the warm-up. The others still count as history."""
-    return past_warmup(match_features(with_market(matches), settings), settings).select(*TRAINING_COLUMNS, *carried)
+    priced = with_market(matches).select(*PLAYED_COLUMNS, MARKET_FEATURE, *carried)
+    return past_warmup(match_features(priced, settings), settings).select(*TRAINING_COLUMNS, *carried)
 
 
 def model_features(table: DataFrame) -> list[str]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.dates import iso_date
-from matchframe.operators.history import fixture_sides, team_games, team_states, with_both_sides, with_team_state
+from matchframe.operators.history import fixture_sides, with_both_sides
 from matchframe.operators.results import HAS_TEAMS
 from matchframe.session import materialize
 from matchframe.settings import FeatureSettings
@@ -25,7 +25,8 @@ def accepted_fixtures(fixtures: DataFrame) -> DataFrame:
 
 def rated_fixtures(fixtures: DataFrame) -> DataFrame:
     """The accepted fixtures whose supplier gave a usable estimate, which becomes their ``raw_probability``."""
-    return accepted_fixtures(fixtures).where("feed_prob BETWEEN 0 AND 1").withColumnRenamed("feed_prob", "raw_probability")
+    rated = accepted_fixtures(fixtures).where("feed_prob BETWEEN 0 AND 1")
+    return rated.withColumnRenamed("feed_prob", "raw_probability")
 
 
 def rejected_fixtures(fixtures: DataFrame) -> DataFrame:
@@ -49,14 +50,8 @@ def with_league(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
     return placed.select(*fixtures.columns, F.expr("IF(home_league = away_league, home_league, NULL) AS league"))
 
 
-def side_states(fixtures: DataFrame, matches: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """Two rows per fixture, each with one team's form and totals on the fixture's day."""
-    sides = fixture_sides(fixtures, "fixture_id")
-    return with_team_state(sides, team_states(team_games(matches), sides, settings))
-
-
 def cold_start_report(sides: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """From ``side_states``, the teams that would be scored on less history than training asks for.
+    """From the fixtures' team states, the teams that would be scored on less history than training asks for.
 
     A side is unknown without any past, dormant without a recent game, and thin with fewer recent
     games than the warm-up.

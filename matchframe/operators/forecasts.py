@@ -52,13 +52,15 @@ def hit_rates_by_confidence(settled: DataFrame, thresholds: RuleThresholds = Rul
     label = confidence(F.col("draw_prob"), thresholds).alias("confidence")
     base_rate = "sum(draws) OVER (PARTITION BY forecaster) / sum(forecasts) OVER (PARTITION BY forecaster)"
     tallies = settled.groupBy("forecaster", label).agg(*map(F.expr, TALLY))
-    return tallies.selectExpr("*", "draws / forecasts AS hit_rate", f"try_divide(draws / forecasts, {base_rate}) AS lift")
+    rates = tallies.selectExpr("*", "draws / forecasts AS hit_rate")
+    return rates.selectExpr("*", f"try_divide(hit_rate, {base_rate}) AS lift")
 
 
 def backtest_tiers(latest: DataFrame, plan: TierPlan = TierPlan()) -> DataFrame:
     """Replay a daily release over each forecaster's settled latest forecasts, and tally every tier."""
-    latest = materialize(latest.selectExpr("forecaster", "match_date", "match_id", "is_draw", "draw_prob AS raw_probability"))
-    picks = first_rows(with_draw_probability(latest), ["forecaster", "match_date"], best_first("match_id"), plan.picks, "rank")
+    release = ["forecaster", "match_date"]
+    latest = materialize(latest.selectExpr(*release, "match_id", "is_draw", "draw_prob AS raw_probability"))
+    picks = first_rows(with_draw_probability(latest), release, best_first("match_id"), plan.picks, "rank")
     tiers = picks.groupBy("forecaster", tier_of("rank", plan).alias("tier")).agg(
         F.count_if(F.col("rank").isin(plan.first_ranks)).alias("match_days"),
         F.count("*").alias("picks"),

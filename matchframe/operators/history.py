@@ -1,14 +1,20 @@
 """What was known about a team, or a pair of teams, at the start of a day.
 
-Games are first reduced to a few rows per team and day, on the map side. The windows that follow
-run over days rather than games, so the calendar bounds them however many games one team plays.
+Matches, and the fixtures that ask about them, are put on one timeline per team and answered by
+windows, which takes a single shuffle. A team too busy for one task is split off first. Its timeline
+is condensed, on the map side, to a few rows per day, so that the calendar bounds it; the same
+windows run over those rows, and the answers are joined back by day. Pairs are treated alike.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.football import pair_key, points
 from matchframe.operators.ordering import first_rows
+from matchframe.operators.skew import HEAVY_KEYS, heavy_keys
+from matchframe.session import materialize
 from matchframe.settings import FeatureSettings
 
 # Each form figure, and the measure of a game that it averages.
@@ -16,7 +22,10 @@ FORM_MEASURES = {"ppg_recent": "points", "gf_recent": "gf", "ga_recent": "ga"}
 # Each total, and what one game adds to it.
 TOTAL_MEASURES = {"season_points": "bigint(points)", "season_gd": "bigint(gf) - ga", "games_played": "1L"}
 STATE_COLUMNS = (*FORM_MEASURES, *TOTAL_MEASURES)
+RECORD_COLUMNS = ("meetings", "draws", "h2h_draw_rate", "last_meeting")
 
+PLAYED_COLUMNS = ("match_id", "match_date", "home", "away", "home_goals", "away_goals", "is_draw")
+GAME_COLUMNS = ("match_date", "match_id", "venue", "points", "gf", "ga")
 TEAM_DAY = ["team", "match_date"]
 PAIR_DAY = ["first_team", "second_team", "match_date"]
 
@@ -49,67 +58,6 @@ def form_of(last_games: str, settings: FeatureSettings) -> list[str]:
     ]
 
 
-def team_states(
-    games: DataFrame, lookups: DataFrame | None = None, settings: FeatureSettings = FeatureSettings()
-) -> DataFrame:
-    """Form and trailing totals per ``(team, match_date)``, from strictly earlier games only.
-
-    The days are those of ``lookups``, or else every day on which a team played. Form has no age
-    limit, so a dormant team keeps it while its totals fall to zero.
-    """
-    additions = [f"{measure} AS {name}" for name, measure in TOTAL_MEASURES.items()]
-    days = _daily_sums(games.selectExpr(*TEAM_DAY, *additions), lookups, TEAM_DAY)
-    closing_games = first_rows(games, TEAM_DAY, latest_first(), settings.form_games, "from_end")
-    timeline = days.join(closing_games.hint("merge"), TEAM_DAY, "left").repartition("team")
-
-    # Days without games take no place among a team's last games, so they get a window of their own.
-    apart = [] if lookups is None else [F.isnull("from_end")]
-    in_order = Window.partitionBy("team", *apart).orderBy("match_date", F.desc("from_end"))
-    last_games = in_order.rowsBetween(1 - settings.form_games, Window.currentRow)
-    evenings = timeline.select(
-        *days.columns,
-        "from_end",
-        F.nullif(F.count("from_end").over(last_games), F.lit(0)).alias("form_games"),
-        *(F.avg(measure).over(last_games).alias(name) for name, measure in FORM_MEASURES.items()),
-    ).where("coalesce(from_end, 1) = 1")
-
-    past, expired = _days_before("team", 1), _days_before("team", settings.span_days + 1)
-    mornings = evenings.selectExpr(
-        *TEAM_DAY,
-        "wanted",
-        f"int(coalesce(last(form_games, true) {past}, 0)) AS form_games",
-        *(f"coalesce(last({name}, true) {past}, {settings.form_prior}D) AS {name}" for name in FORM_MEASURES),
-        *(f"nvl(sum({name}) {past}, 0) - nvl(sum({name}) {expired}, 0) AS {name}" for name in TOTAL_MEASURES),
-    )
-    return mornings.where("wanted").drop("wanted")
-
-
-def pair_records(
-    matches: DataFrame, lookups: DataFrame | None = None, settings: FeatureSettings = FeatureSettings()
-) -> DataFrame:
-    """The head-to-head record per pair of teams and day, from strictly earlier meetings at either venue.
-
-    The pairs and days are those of the fixtures in ``lookups``, or else those of the matches.
-    """
-    meetings = matches.select(*pair_key(), "match_date", F.lit(1).alias("meetings"), F.col("is_draw").alias("draws"))
-    wanted = None if lookups is None else lookups.select(*pair_key(), "match_date")
-    past = _days_before("first_team, second_team", 1)
-    records = _daily_sums(meetings, wanted, PAIR_DAY).selectExpr(
-        *PAIR_DAY,
-        "wanted",
-        f"coalesce(sum(meetings) {past}, 0) AS meetings",
-        f"coalesce(sum(draws) {past}, 0) AS draws",
-        f"max(CASE WHEN meetings > 0 THEN match_date END) {past} AS last_meeting",
-    )
-    rate = F.expr(f"coalesce(try_divide(draws, meetings), {settings.h2h_prior}D)")
-    return records.where("wanted").drop("wanted").withColumn("h2h_draw_rate", rate)
-
-
-def with_team_state(sides: DataFrame, states: DataFrame) -> DataFrame:
-    """Give each row the state of its ``team`` on its ``match_date``."""
-    return sides.join(states.hint("merge"), TEAM_DAY, "left")
-
-
 def with_both_sides(rows: DataFrame, per_team: DataFrame, on: list[str]) -> DataFrame:
     """Join a table keyed by ``team`` and ``on`` once for each side, as ``home_*`` and ``away_*`` columns."""
     values = [name for name in per_team.columns if name not in ("team", *on)]
@@ -119,19 +67,105 @@ def with_both_sides(rows: DataFrame, per_team: DataFrame, on: list[str]) -> Data
     return rows
 
 
-def with_pair_record(rows: DataFrame, records: DataFrame) -> DataFrame:
-    """Give each row the head-to-head record of its two teams on its ``match_date``."""
-    joined = rows.select("*", *pair_key()).join(records.hint("merge"), PAIR_DAY, "left")
-    return joined.drop("first_team", "second_team")
+@dataclass(frozen=True)
+class Timeline:
+    """Played matches together with the rows to be answered, which ``asks`` marks.
 
+    ``crowded`` is a stored copy of the rows in which one of the ``busy_teams`` takes part.
+    """
 
-def _daily_sums(amounts: DataFrame, lookups: DataFrame | None, key: list[str]) -> DataFrame:
-    """Sum the other columns per key. Keys of ``lookups`` are added if need be, and only they are ``wanted``."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in amounts.columns if name not in key]
-    if lookups is None:
-        return amounts.groupBy(*key).agg(*sums, F.expr("true AS wanted"))
-    both = amounts.unionByName(lookups.selectExpr(*key, "true AS wanted"), allowMissingColumns=True)
-    return both.groupBy(*key).agg(*sums, F.expr("max(wanted) AS wanted"))
+    rows: DataFrame
+    busy_teams: list[str]
+    crowded: DataFrame | None
+    settings: FeatureSettings
+
+    @classmethod
+    def of(
+        cls, matches: DataFrame, fixtures: DataFrame | None = None, settings: FeatureSettings = FeatureSettings()
+    ) -> "Timeline":
+        """The timeline that answers ``fixtures``, or without them the matches themselves."""
+        rows = (matches if fixtures is None else fixtures).withColumn("asks", F.lit(True))
+        rows = rows.withColumn("played", F.lit(fixtures is None))
+        if fixtures is not None:
+            history = matches.selectExpr(*PLAYED_COLUMNS, "false AS asks", "true AS played")
+            rows = rows.unionByName(history, allowMissingColumns=True)
+        busy = [row["team"] for row in heavy_keys(fixture_sides(rows), ["team"]).take(HEAVY_KEYS)]
+        crowded = materialize(rows.where(F.col("home").isin(busy) | F.col("away").isin(busy))) if busy else None
+        return cls(rows, busy, crowded, settings)
+
+    def team_states(self, *key: str) -> DataFrame:
+        """Per asking row and side: the row's ``key``, and that team's form and totals from strictly earlier games.
+
+        Form has no age limit, so a dormant team keeps it while its totals fall to zero.
+        """
+        answers = ["form_games", *STATE_COLUMNS]
+        columns = [*key, "venue", *TEAM_DAY, *answers]
+        is_busy = F.col("team").isin(self.busy_teams)
+        ordinary = self._team_windows(_sides(self.rows, key).where(~is_busy)).select(*columns)
+        if self.crowded is None:
+            return ordinary
+        sides = _sides(self.crowded, key).where(is_busy)
+        # Only a day's closing games can count towards later form, and only its sums towards totals.
+        games = sides.where("played").select("team", "played", *GAME_COLUMNS)
+        closing = first_rows(games, TEAM_DAY, latest_first(), self.settings.form_games, "from_end")
+        sums = _daily_sums(sides, TEAM_DAY, [f"gain_{name}" for name in TOTAL_MEASURES])
+        days = self._team_windows(closing.unionByName(sums, allowMissingColumns=True))
+        return ordinary.union(sides.where("asks").join(days.select(*TEAM_DAY, *answers), TEAM_DAY).select(*columns))
+
+    def pair_records(self) -> DataFrame:
+        """The asking rows, each with the record of its two teams' strictly earlier meetings at either venue."""
+        is_busy = F.col("home").isin(self.busy_teams) & F.col("away").isin(self.busy_teams)
+        ordinary = self._pair_windows(_meetings(self.rows.where(~is_busy)))
+        if self.crowded is None:
+            return ordinary
+        meetings = _meetings(self.crowded.where(is_busy))
+        days = self._pair_windows(_daily_sums(meetings, PAIR_DAY, ["met", "drawn"]))
+        return ordinary.unionByName(meetings.where("asks").join(days.select(*PAIR_DAY, *RECORD_COLUMNS), PAIR_DAY))
+
+    def _team_windows(self, sides: DataFrame) -> DataFrame:
+        """Form is worked out after every game, and an asking row takes that of the last game of an earlier day."""
+        form_games, prior = self.settings.form_games, self.settings.form_prior
+        in_order = "PARTITION BY team, played ORDER BY match_date, match_id, venue DESC"
+        last_games = f"OVER ({in_order} ROWS {form_games - 1} PRECEDING)"
+        after_games = sides.repartition("team").selectExpr(
+            "*",
+            f"CASE WHEN played THEN row_number() OVER ({in_order}) END AS game_no",
+            *(f"avg({measure}) {last_games} AS after_{name}" for name, measure in FORM_MEASURES.items()),
+        )
+        past, expired = _days_before("team", 1), _days_before("team", self.settings.span_days + 1)
+        return after_games.selectExpr(
+            "*",
+            f"least(nvl(max(game_no) {past}, 0), {form_games}) AS form_games",
+            *(f"nvl(max_by(after_{name}, game_no) {past}, {prior}D) AS {name}" for name in FORM_MEASURES),
+            *(
+                f"nvl(sum(gain_{name}) {past}, 0) - nvl(sum(gain_{name}) {expired}, 0) AS {name}"
+                for name in TOTAL_MEASURES
+            ),
+        ).where("asks")
+
+    def _pair_windows(self, meetings: DataFrame) -> DataFrame:
+        past = _days_before("first_team, second_team", 1)
+        records = meetings.selectExpr(
+            "*",
+            f"nvl(sum(met) {past}, 0) AS meetings",
+            f"nvl(sum(drawn) {past}, 0) AS draws",
+            f"max(CASE WHEN met > 0 THEN match_date END) {past} AS last_meeting",
+        )
+        rate = F.expr(f"nvl(try_divide(draws, meetings), {self.settings.h2h_prior}D)")
+        return records.where("asks").withColumn("h2h_draw_rate", rate)
+
+
+def _sides(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    sides = team_games(rows, "asks", "played", *(name for name in key if name not in GAME_COLUMNS))
+    return sides.selectExpr("*", *(f"IF(played, {gain}, 0) AS gain_{name}" for name, gain in TOTAL_MEASURES.items()))
+
+
+def _meetings(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "int(played) AS met", "IF(played, is_draw, 0) AS drawn").select("*", *pair_key())
+
+
+def _daily_sums(rows: DataFrame, day: list[str], amounts: list[str]) -> DataFrame:
+    return rows.groupBy(*day).agg(F.max("asks").alias("asks"), *(F.sum(name).alias(name) for name in amounts))
 
 
 def _days_before(owner: str, days: int) -> str:

@@ -44,9 +44,8 @@ def reliability(rows: DataFrame, by: Sequence[str] = (), bins: int = 10) -> Data
 
 def precision_recall_curve(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision and recall of flagging from each distinct probability upwards, then a point that flags nothing."""
-    running = with_running_sums(
-        tally_by_probability(rows, by).withColumn("points", F.lit(1)), ["draw_prob"], ["points", "forecasts", "draws"], by
-    )
+    tallies = tally_by_probability(rows, by).withColumn("points", F.lit(1))
+    running = with_running_sums(tallies, ["draw_prob"], ["points", "forecasts", "draws"], by)
     own_point = """struct(points_so_far AS point_no, draw_prob AS threshold,
         forecasts_total - forecasts_so_far + forecasts AS flagged, draws_total - draws_so_far + draws AS hits)"""
     final_point = "struct(points_total + 1 AS point_no, double(NULL) AS threshold, 0L AS flagged, 0L AS hits)"

@@ -17,7 +17,8 @@ def season_preview(matches: DataFrame, last_season: str, opening_day: date) -> D
     """The fixtures among each league's teams of ``last_season``, with their features on ``opening_day``."""
     last = matches.where(F.col("season") == last_season).where("league IS NOT NULL")
     teams = fixture_sides(last, "league").select("league", "team").distinct()
-    return fixture_features(materialize(round_robin(teams).withColumn("match_date", F.lit(opening_day))), matches)
+    pairings = materialize(round_robin(teams))
+    return fixture_features(pairings.withColumn("match_date", F.lit(opening_day)), matches, key=pairings.columns)
 
 
 def round_robin(teams: DataFrame, teams_per_tile: int = TEAMS_PER_TILE) -> DataFrame:
@@ -27,7 +28,8 @@ def round_robin(teams: DataFrame, teams_per_tile: int = TEAMS_PER_TILE) -> DataF
     no join key yields more than ``teams_per_tile`` squared rows, however large a league is.
     """
     counted = with_running_sums(teams.withColumn("teams", F.lit(1)), ["team"], ["teams"], ["league"])
-    own, every = f"(teams_so_far - 1) DIV {teams_per_tile}", f"explode(sequence(0, (teams_total - 1) DIV {teams_per_tile}))"
+    own = f"(teams_so_far - 1) DIV {teams_per_tile}"
+    every = f"explode(sequence(0, (teams_total - 1) DIV {teams_per_tile}))"
     hosts = counted.selectExpr("league", "team AS home", f"{own} AS tile_row", f"{every} AS tile_column")
     guests = counted.selectExpr("league", "team AS away", f"{own} AS tile_column", f"{every} AS tile_row")
     tile = ["league", "tile_row", "tile_column"]

@@ -1,4 +1,4 @@
-"""A join that stays even when one key holds much of a table.
+"""Finding the keys that hold too many rows for one task, and joining on them evenly.
 
 Adaptive execution splits a skewed join only if both sides are shuffled for it and the next step
 doesn't reuse its partitioning. Joining a group's rows to a summary of that group fails both tests.
@@ -9,24 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_LANE = 20_000
+from matchframe.session import task_count
 
-# Keys beyond the heaviest this many hold under 1/10,000 of the rows each, and keep a single lane.
-SPLIT_KEYS = 10_000
+ROWS_PER_LANE = 50_000
 
+# Keys beyond the heaviest this many hold under 1/10,000 of the rows each, and are treated as ordinary.
+HEAVY_KEYS = 10_000
+FIRST_COPIES = 256
 
-def in_lanes(
-    rows: DataFrame, summaries: DataFrame, on: Sequence[str], row_id: str, rows_per_lane: int = ROWS_PER_LANE
-) -> tuple[DataFrame, DataFrame]:
+
+def heavy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys whose rows fill more than one lane, each with its number of ``_lanes``."""
+    lanes = rows.groupBy(*on).agg(F.expr(f"ceil(count(*) / {ROWS_PER_LANE}) AS _lanes")).where("_lanes > 1")
+    return lanes.orderBy(F.desc("_lanes"), *on).limit(HEAVY_KEYS)
+
+
+def in_lanes(rows: DataFrame, summaries: DataFrame, on: Sequence[str], row_id: str) -> tuple[DataFrame, DataFrame]:
     """Add a ``lane`` to both tables: a heavy key's rows are dealt over lanes and its summaries copied to each."""
-    lanes = rows.groupBy(*on).agg(F.expr(f"ceil(count(*) / {rows_per_lane}) AS _lanes")).where("_lanes > 1")
-    heavy = F.broadcast(lanes.orderBy(F.desc("_lanes"), *on).limit(SPLIT_KEYS))
-    dealt = F.expr(f"pmod(xxhash64('lane', {row_id}), coalesce(_lanes, 1))")
-    copied = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
-    return (
-        rows.join(heavy, list(on), "left").withColumn("lane", dealt).drop("_lanes"),
-        summaries.join(heavy, list(on), "left").withColumn("lane", copied).drop("_lanes"),
+    heavy = F.broadcast(heavy_keys(rows, on))
+    rows, summaries = (side.join(heavy, list(on), "left").fillna(1, ["_lanes"]) for side in (rows, summaries))
+    dealt = rows.withColumn("lane", F.expr(f"pmod(xxhash64('lane', {row_id}), _lanes)"))
+    # Copies are made in two steps, so that no single task has to write all those of one key.
+    copied = (
+        summaries.withColumn("lane", F.expr(f"explode(sequence(0, least(_lanes, {FIRST_COPIES}) - 1))"))
+        .repartition(task_count(rows.sparkSession), *on, "lane")
+        .withColumn("lane", F.expr(f"explode(sequence(lane, _lanes - 1, {FIRST_COPIES}))"))
     )
+    return dealt.drop("_lanes"), copied.drop("_lanes")
 
 
 def salted_join(rows: DataFrame, summaries: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:

@@ -42,7 +42,9 @@ def stage_summary(features: DataFrame, settings: ModelSettings = ModelSettings()
         *(f"count_if({condition} AND is_draw = 1) AS {stage}_draws" for stage, condition in conditions.items()),
     )
     usable = counts.selectExpr(
-        "*", "IF(priced > 0, priced, warmed_up) AS usable", "IF(priced > 0, priced_draws, warmed_up_draws) AS usable_draws"
+        "*",
+        "IF(priced > 0, priced, warmed_up) AS usable",
+        "IF(priced > 0, priced_draws, warmed_up_draws) AS usable_draws",
     )
     sizes = _with_test_sizes(usable, settings.split).selectExpr(
         "*", "usable - test AS train", "usable_draws - test_draws AS train_draws"

@@ -34,8 +34,7 @@ def season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the two teams of each match had met and drawn before."""
-    matches = inputs.matches(spark, data_dir)
-    with_record = history.with_pair_record(matches, history.pair_records(matches))
+    with_record = history.Timeline.of(inputs.matches(spark, data_dir)).pair_records()
     return with_record.select("match_id", "meetings", "draws", "h2h_draw_rate")
 
 
@@ -75,6 +74,5 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _games_with(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
-    games = history.team_games(inputs.matches(spark, data_dir))
-    with_state = history.with_team_state(games, history.team_states(games))
+    with_state = history.Timeline.of(inputs.matches(spark, data_dir)).team_states("match_id")
     return with_state.select("match_id", "venue", "team", "match_date", *figures)

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.operators import features, fixtures, history
+from matchframe.operators import features, fixtures
+from matchframe.operators.history import RECORD_COLUMNS, Timeline
 from matchframe.operators.season_preview import season_preview
 from matchframe.operators.team_names import link_names, respell
 from matchframe.plans.release import screen_fixtures
@@ -40,15 +41,12 @@ def validate_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' form and totals on each fixture's day."""
-    sides = fixtures.side_states(inputs.accepted(spark, data_dir), inputs.matches(spark, data_dir))
-    return sides.select("fixture_id", "venue", "team", "match_date", *history.STATE_COLUMNS)
+    return _timeline(spark, data_dir).team_states("fixture_id").drop("form_games")
 
 
 def h2h_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The head-to-head record of each fixture's teams on its day."""
-    accepted = inputs.accepted(spark, data_dir)
-    with_record = history.with_pair_record(accepted, history.pair_records(inputs.matches(spark, data_dir), accepted))
-    return with_record.select("fixture_id", "meetings", "draws", "h2h_draw_rate", "last_meeting")
+    return _timeline(spark, data_dir).pair_records().select("fixture_id", *RECORD_COLUMNS)
 
 
 def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +70,7 @@ def round_robin_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams whose fixtures would be scored on priors or on very little history."""
-    sides = fixtures.side_states(inputs.accepted(spark, data_dir), inputs.matches(spark, data_dir))
-    return fixtures.cold_start_report(sides)
+    return fixtures.cold_start_report(_timeline(spark, data_dir).team_states())
 
 
 def link_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +85,10 @@ def linked_fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("fixture_id", "home", "away", "match_date", *features.FEATURE_COLUMNS)
 
 
+def _timeline(spark: SparkSession, data_dir: str) -> Timeline:
+    return Timeline.of(inputs.matches(spark, data_dir), inputs.accepted(spark, data_dir))
+
+
 def _reporting_unusable(documents: DataFrame) -> DataFrame:
     reports_dir = inputs.reports_folder(documents.sparkSession)
     set_aside(fixture_files.unusable_files(documents), reports_dir, "unusable_fixture_files")

@@ -8,8 +8,8 @@ from matchframe.model.dataset import Dataset
 from matchframe.model.saving import save_model
 from matchframe.operators.features import fixture_features, with_market
 from matchframe.operators.fixtures import accepted_fixtures, rated_fixtures
-from matchframe.operators.picks import as_picks
-from matchframe.operators.results import baseline_draw_rate, clean_matches
+from matchframe.operators.picks import as_picks, with_draw_probability
+from matchframe.operators.results import MATCH_COLUMNS, baseline_draw_rate, clean_matches
 from matchframe.plans.archive import land_downloads
 from matchframe.session import scratch_folder
 from matchframe.sources.files import write_documents
@@ -20,7 +20,7 @@ NOON = datetime(2025, 6, 1, 12, tzinfo=UTC)
 
 
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_matches(read_table(spark, data_dir, "match_results"))
+    return clean_matches(read_table(spark, data_dir, "match_results")).select(*MATCH_COLUMNS, "loaded_at")
 
 
 def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rated_fixtures(read_table(spark, data_dir, "fixtures"))
+    return with_draw_probability(rated_fixtures(read_table(spark, data_dir, "fixtures")))
 
 
 def boards(spark: SparkSession, data_dir: str) -> DataFrame:

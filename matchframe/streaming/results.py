@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matchframe.operators.features import training_table
-from matchframe.operators.history import TOTAL_MEASURES, form_of, latest_first, team_games
+from matchframe.operators.history import GAME_COLUMNS, TOTAL_MEASURES, form_of, latest_first, team_games
 from matchframe.operators.ordering import first_rows
 from matchframe.operators.results import MATCH_COLUMNS, clean_matches
 from matchframe.plans.archive import ARCHIVE_COLUMNS, file_matches
@@ -18,12 +18,11 @@ from matchframe.sources.result_files import ResultFiles, current_downloads, text
 from matchframe.sources.store import StoredTable
 from matchframe.streaming.batches import each_batch
 
-GAME_COLUMNS = ("match_date", "match_id", "venue", "points", "gf", "ga")
-
 
 def follow_downloads(downloads: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``files``, the download that stands for each file name, and ``matches``, what those files hold."""
-    files, matches = (StoredTable(downloads.sparkSession, f"{folder}/{name}", ["file_name"]) for name in ("files", "matches"))
+    files = StoredTable(downloads.sparkSession, f"{folder}/files", ["file_name"])
+    matches = StoredTable(downloads.sparkSession, f"{folder}/matches", ["file_name"])
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         newer = current_downloads(arrivals).select("file_name", "fetched_at", "download_id")
@@ -62,16 +61,18 @@ def follow_team_state(
     """
     teams = StoredTable(records.sparkSession, f"{folder}/teams", ["team"])
     in_span = f"match_date >= date_sub(DATE '{matchday}', {settings.span_days})"
+    gains = [f"IF({in_span}, {gain}, 0) AS {name}" for name, gain in TOTAL_MEASURES.items()]
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         games = team_games(arrivals).select("team", *GAME_COLUMNS)
-        amounts = games.selectExpr("team", *(f"IF({in_span}, {add}, 0) AS {name}" for name, add in TOTAL_MEASURES.items()))
+        amounts = games.selectExpr("team", *gains)
         if teams.exists():
             earlier = materialize(teams.lookup(games))
             games = games.unionByName(earlier.selectExpr("team", "inline(last_games)"))
             amounts = amounts.unionByName(earlier.select(*amounts.columns))
         latest = first_rows(games, ["team"], latest_first(), settings.form_games, "place").groupBy("team")
-        form = latest.agg(F.max("match_date").alias("last_played"), F.collect_list(F.struct(*GAME_COLUMNS)).alias("last_games"))
+        last_games = F.collect_list(F.struct(*GAME_COLUMNS)).alias("last_games")
+        form = latest.agg(F.max("match_date").alias("last_played"), last_games)
         totals = amounts.groupBy("team").agg(*(F.sum(name).alias(name) for name in TOTAL_MEASURES))
         teams.upsert(form.selectExpr("*", *form_of("last_games", settings)).join(totals.hint("merge"), "team"), batch)
 

@@ -20,7 +20,8 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 START = datetime(2025, 1, 1, tzinfo=UTC)
-ODD_NAMES = [" Team 1", "TEAM 1", 'Old "B", Boys', "two\nlines", "cr\rlf\r\n", "back\\slash", "Sø 蹴球団 ", "NA", '"', "#1"]
+ODD_NAMES = [" Team 1", "TEAM 1", 'Old "B", Boys', "back\\slash", "Sø 蹴球団 ", "NA", "#1", '"', '""', " "]
+ODD_NAMES += ["two\nlines", "cr\rlf\r\n", "lone\rreturn", "nul\0"]
 ODD_DATES = [None, "", "TBC", "31/02/2024", "1/8/24", " 2024-08-01 ", "2024-8-1", "01/08/69", "01/08/70", "01/08/202"]
 EDGE_DATES = ["31/12/1677", "01/01/1678", "2261-12-31", "2262-01-01", "01/08/2024\n", "29/02/2024", "29/02/23"]
 HEADER = "Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR,B365H,B365D,B365A"
@@ -72,8 +73,14 @@ def result_files() -> list[dict]:
         *((name, 1, 200, plain) for name in ("../up/é [1]*+%41:_0102.csv", "_hidden_2425.csv", "NORTH_2425.csv")),
     ]
     return [
-        {"download_id": n, "file_name": name, "fetched_at": START + timedelta(hours), "http_status": status, "csv_text": text}
-        for n, (name, hours, status, text) in enumerate(files)
+        {
+            "download_id": n,
+            "file_name": name,
+            "fetched_at": START + timedelta(days),
+            "http_status": status,
+            "csv_text": text,
+        }
+        for n, (name, days, status, text) in enumerate(files)
     ]
 
 
@@ -104,7 +111,8 @@ def fixture_files() -> list[dict]:
         return {"home": home, "away": away, "date": day}
 
     def listed(name: str | None, status: str | None = "SCHEDULED") -> dict:
-        return {"utcDate": "2025-04-19T15:00:00Z", "status": status, "homeTeam": {"name": name}, "awayTeam": {"name": "B"}}
+        teams = {"homeTeam": {"name": name}, "awayTeam": {"name": "B"}}
+        return {"utcDate": "2025-04-19T15:00:00Z", "status": status, **teams}
 
     long_list = json.dumps([entry(f"Team {number % 9}") for number in range(14)], indent=2)
     texts = [
@@ -122,12 +130,13 @@ def fixture_files() -> list[dict]:
 def forecasts() -> list[dict]:
     chance = random.Random(2)
     match_ids = [record["match_id"] for record in match_results()] + [None, 999_999]
+    edge_cases = [0.0, 1.0, 0.3, 0.38, 0.7, None, math.nan, 2.0]
     rows = [
         {
             "forecast_id": forecast_id,
             "match_id": match_ids[0] if chance.random() < 0.1 else chance.choice(match_ids),
             "forecaster": chance.choice(["owl"] * 5 + ["Owl", "", None, f"tipster {chance.randrange(25)}"]),
-            "draw_prob": chance.choice([chance.random(), chance.choice([0.0, 1.0, 0.3, 0.38, 0.7, None, math.nan, 2.0])]),
+            "draw_prob": chance.choice([chance.random(), chance.choice(edge_cases)]),
             "issued_at": START + timedelta(chance.randrange(3)),
         }
         for forecast_id in range(600)

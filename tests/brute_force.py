@@ -55,7 +55,8 @@ def isotonic(points: list[tuple[float, int, int]]) -> dict[float, float]:
     def share(start: int, stop: int) -> float:
         return sum(point[2] for point in points[start:stop]) / sum(point[1] for point in points[start:stop])
 
-    return {
-        point[0]: max(min(share(start, stop) for stop in range(place + 1, len(points) + 1)) for start in range(place + 1))
-        for place, point in enumerate(points)
-    }
+    def fit(place: int) -> float:
+        stops = range(place + 1, len(points) + 1)
+        return max(min(share(start, stop) for stop in stops) for start in range(place + 1))
+
+    return {point[0]: fit(place) for place, point in enumerate(points)}

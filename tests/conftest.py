@@ -45,5 +45,6 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
     """Keep small test data spread over several tasks, as large data would be."""
-    with spark_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}):
+    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    with spark_conf(spark, conf):
         yield

@@ -7,12 +7,14 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, time, timedelta
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchframe.operators.results import clean_matches
+from matchframe.queries import plain_sql
 from matchframe.settings import ModelSettings, TreeSettings
 from matchframe.sources.tables import SCHEMAS
 
@@ -33,6 +35,14 @@ def matches_of(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
     return clean_matches(frame(spark, "match_results", records))
 
 
+def by_sql(name: str, data_dir: str) -> pa.Table:
+    """The result of a plain SQL definition over a folder of input tables."""
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        return connection.sql(plain_sql.definition(name)).to_arrow_table()
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
@@ -105,6 +115,7 @@ def random_results(count: int, seed: int = 0, teams: int = 9) -> list[dict]:
     """Complete but awkward results: one team in a third of them, a crowded day, self-matches and late arrivals."""
     chance = random.Random(seed)
     names = [f"Team {number}" for number in range(teams)]
+    unusable_odds = [None, 0.0, -1.0, math.nan, math.inf]
     records = []
     for match_id in chance.sample(range(-count, 10 * count), count):
         day = date(2023, 9, 1) + timedelta(200 if chance.random() < 0.15 else 5 * chance.randrange(130))
@@ -115,6 +126,6 @@ def random_results(count: int, seed: int = 0, teams: int = 9) -> list[dict]:
         record["outcome"] = chance.choice([record["outcome"]] * 12 + [None, "", " d", "D"])
         record["loaded_at"] += timedelta(hours=chance.choice([0, 0, 0, 2, -48, 98, 24 * 40, 24 * 299, 24 * 400]))
         for odds in ("odds_home", "odds_draw", "odds_away"):
-            record[odds] = chance.choice([round(chance.uniform(1.5, 6), 2)] * 20 + [None, 0.0, -1.0, math.nan, math.inf])
+            record[odds] = chance.choice([round(chance.uniform(1.5, 6), 2)] * 20 + unusable_odds)
         records.append(record)
     return records

@@ -18,7 +18,8 @@ TALLIES = "forecaster string, draw_prob double, forecasts bigint, draws bigint"
 
 
 def test_a_worked_example_of_the_metrics(spark):
-    rows = frame(spark, "draw_prob double, is_draw int", zip([0.9, 0.8, 0.7, 0.6, 0.6, 0.4, 0.2, 0.1], [1, 0, 0, 1, 0, 1, 0, 0]))
+    stated, drawn = [0.9, 0.8, 0.7, 0.6, 0.6, 0.4, 0.2, 0.1], [1, 0, 0, 1, 0, 1, 0, 0]
+    rows = frame(spark, "draw_prob double, is_draw int", zip(stated, drawn))
     assert tuples(metrics.losses(rows)) == [pytest.approx((8, 0.375, 0.698835, 0.25875), abs=1e-6)]
     assert tuples(metrics.precision_at_recall(rows)) == [(0.7, 1 / 3, 1 / 3, 0.375)], "ties go to the lowest threshold"
 
@@ -28,7 +29,10 @@ def test_a_sure_forecast_that_fails_has_a_finite_loss(spark):
     assert metrics.losses(rows).first()["log_loss"] == pytest.approx(52 * np.log(2))
 
 
-@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4)).filter(any), min_size=1, max_size=12), st.integers(0, 12))
+@given(
+    outcomes=st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4)).filter(any), min_size=1, max_size=12),
+    cut=st.integers(0, 12),
+)
 def test_pooling_two_parts_and_then_their_steps_is_the_isotonic_fit(outcomes, cut):
     steps = [(place, place, draws + others, draws) for place, (draws, others) in enumerate(outcomes)]
     pooled = pool_violators(pool_violators(steps[:cut]) + pool_violators(steps[cut:]))
@@ -48,7 +52,8 @@ def test_distributed_maps_equal_brute_force_and_interpolate(spark, many_partitio
     expected = [("newcomer", number, p, None) for number, p in enumerate(asked)]
     for name, own in points.items():
         fitted = brute_force.isotonic(own)
-        expected += [(name, n, p, float(np.interp(p, list(fitted), list(fitted.values())))) for n, p in enumerate(asked)]
+        levels = np.interp(asked, list(fitted), list(fitted.values())).tolist()
+        expected += [(name, number, p, levels[number]) for number, p in enumerate(asked)]
     rows = frame(spark, "forecaster string, id int, draw_prob double", [row[:3] for row in expected])
     assert_same_rows(with_calibrated(rows, fit_isotonic(tallies, ["forecaster"]), ["forecaster"], ["id"]), expected)
 

@@ -1,9 +1,10 @@
 import random
 from datetime import UTC, date, datetime, timedelta
+from itertools import permutations
 
 import pytest
 
-from matchframe.operators import features
+from matchframe.operators import features, skew
 from matchframe.operators.as_known import features_as_known
 from matchframe.operators.features import FEATURE_COLUMNS, HISTORY_FEATURES, fixture_features, match_features
 from matchframe.operators.season_preview import round_robin
@@ -18,15 +19,21 @@ SETTINGS = [FeatureSettings(), FeatureSettings(form_games=2, span_days=40, form_
 RECORDS = random_results(300)
 
 
+@pytest.fixture(params=[10_000, 110, 1], ids=["no busy team", "some busy teams", "only busy teams"])
+def busy_teams(request, monkeypatch) -> None:
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", request.param)
+
+
 def random_fixtures(count: int) -> list[dict]:
     """Fixtures before, among and long after the results, some between unknown teams."""
     chance = random.Random(1)
+    edges = [200, 201, 500, 501]
     return [
         {
             "fixture_id": number,
             "home": f"Team {chance.randrange(11)}",
             "away": f"Team {chance.randrange(11)}",
-            "match_date": date(2023, 9, 1) + timedelta(chance.choice([200, 201, 500, 501, chance.randrange(-20, 1100)])),
+            "match_date": date(2023, 9, 1) + timedelta(chance.choice([*edges, chance.randrange(-20, 1100)])),
         }
         for number in range(count)
     ]
@@ -43,21 +50,22 @@ def test_a_worked_example(spark):
         result(7, "2023-05-01", "A", "C", 1, 0),
         result(8, "2023-10-29", "B", "A", 0, 0),
     ]
-    rows = {row[0]: row[1:] for row in tuples(match_features(matches_of(spark, records)).select("match_id", *FEATURE_COLUMNS))}
+    computed = match_features(matches_of(spark, records)).select("match_id", *FEATURE_COLUMNS)
+    rows = {row[0]: row[1:] for row in tuples(computed)}
     assert rows[1] == (0, 0, 0, 2, 0, 0, 1, 1, 0.25, 0), "without a past, the priors stand in"
     assert rows[5] == (0.5, 1, 0.5, 2, 1, 3, 1.5, 2, 0, 2), "the other match of the same day is not seen"
     assert rows[8] == pytest.approx((0.35, 0.3, 0.25, 2.7, 4, 0, 1.25, 1.6, 1 / 3, 3)), "300 days count and 301 don't"
 
 
 @pytest.mark.parametrize("settings", SETTINGS)
-def test_match_features_equal_brute_force(spark, many_partitions, settings):
+def test_match_features_equal_brute_force(spark, many_partitions, busy_teams, settings):
     actual = match_features(matches_of(spark, RECORDS), settings).select("match_id", *FEATURE_COLUMNS)
     expected = [(match["match_id"], *brute_force.features(RECORDS, match, settings)) for match in RECORDS]
     assert sorted(tuples(actual)) == sorted(expected)
 
 
 @pytest.mark.parametrize("settings", SETTINGS)
-def test_fixture_features_equal_brute_force(spark, many_partitions, settings):
+def test_fixture_features_equal_brute_force(spark, many_partitions, busy_teams, settings):
     fixtures = random_fixtures(300)
     actual = fixture_features(frame(spark, FIXTURE, fixtures), matches_of(spark, RECORDS), settings)
     expected = [(fixture["fixture_id"], *brute_force.features(RECORDS, fixture, settings)) for fixture in fixtures]
@@ -65,8 +73,9 @@ def test_fixture_features_equal_brute_force(spark, many_partitions, settings):
 
 
 @pytest.mark.parametrize("settings", SETTINGS)
-def test_features_as_known_equal_brute_force(spark, many_partitions, settings):
-    actual = features_as_known(matches_of(spark, RECORDS), settings).select("match_id", *FEATURE_COLUMNS, "unseen_games")
+def test_features_as_known_equal_brute_force(spark, many_partitions, busy_teams, settings):
+    known = features_as_known(matches_of(spark, RECORDS), settings)
+    actual = known.select("match_id", *FEATURE_COLUMNS, "unseen_games")
     expected = [(match["match_id"], *brute_force.features_as_known(RECORDS, match, settings)) for match in RECORDS]
     assert sorted(tuples(actual)) == sorted(expected)
 
@@ -90,7 +99,8 @@ def test_history_is_narrowed_only_while_the_teams_are_few(spark, monkeypatch):
 
 
 def test_the_market_is_a_feature_once_one_warmed_up_row_has_odds(spark):
-    records = [result(day, f"2024-01-{day:02d}", "A", "B", 1, 0, odds_draw=3.0 if day == 1 else None) for day in range(1, 7)]
+    records = [result(day, f"2024-01-{day:02d}", "A", "B", 1, 0) for day in range(1, 7)]
+    records[0]["odds_draw"] = 3.0
     usable, chosen = features.usable_rows(matches_of(spark, records))
     assert (usable.count(), chosen) == (3, list(HISTORY_FEATURES))
     usable, chosen = features.usable_rows(matches_of(spark, [*records[:-1], {**records[-1], "odds_draw": 3.0}]))
@@ -106,7 +116,8 @@ def test_an_updated_training_table_equals_a_rebuilt_one(spark, tmp_path):
         {row[0]: row for row in tuples(store_training_table(frame(spark, "match_results", records), folder))}
         for records, folder in ((early, f"{tmp_path}/kept"), (everything, f"{tmp_path}/rebuilt"))
     )
-    expected = [(key, "update" if key in old else "insert", *row[1:]) for key, row in new.items() if old.get(key) != row]
+    changed = [row for key, row in new.items() if old.get(key) != row]
+    expected = [(key, "update" if key in old else "insert", *values) for key, *values in changed]
     assert 9004 in new.keys() - old.keys(), "a late result lifts a match past the warm-up"
 
     def update():
@@ -119,5 +130,5 @@ def test_an_updated_training_table_equals_a_rebuilt_one(spark, tmp_path):
 
 def test_a_round_robin_is_whole_however_it_is_tiled(spark):
     teams = [("big", f"T{number}") for number in range(8)] + [("small", "T0"), ("small", "X"), ("alone", "Y")]
-    expected = [(league, home, away) for league, home in teams for other, away in teams if league == other and home != away]
+    expected = [(one, home, away) for (one, home), (other, away) in permutations(teams, 2) if one == other]
     assert_same_rows(round_robin(frame(spark, "league string, team string", teams), teams_per_tile=3), expected)

@@ -68,7 +68,7 @@ def test_rounding_agrees_with_python_on_every_apparent_tie(spark, places):
 
 def test_numbers_in_text(spark):
     assert_maps(spark, numbers.whole_number, "string", {" 2.0 ": 2, "-1": -1, "2.5": None, "3e9": None, "2d": None})
-    assert_maps(spark, numbers.finite_number, "string", {".5": 0.5, "1e999": None, "NaN": None, "0x1p3": None, "": None})
+    assert_maps(spark, numbers.finite_number, "string", {".5": 0.5, **dict.fromkeys(["1e999", "NaN", "0x1p3", ""])})
     assert_maps(spark, numbers.whole_percent, "double", {0.125: 13, -0.125: -13, 0.285: 28, 1e300: None})
 
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from matchframe.operators import skew
 from matchframe.operators.ordering import first_rows, with_position, with_running_max, with_running_sums
-from matchframe.operators.skew import in_lanes
 from tests.support import assert_same_rows, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -16,7 +16,10 @@ def rows(spark):
     """Half of the rows are in one group, and half of all have one score."""
     chance = random.Random(0)
     groups = ["hot"] * 6 + [None, None, "", "a", "b", "z"]
-    values = [(n, chance.choice(groups), chance.choice([5, chance.randrange(9)]), chance.randrange(-3, 99)) for n in range(600)]
+    values = [
+        (number, chance.choice(groups), chance.choice([5, chance.randrange(9)]), chance.randrange(-3, 99))
+        for number in range(600)
+    ]
     return frame(spark, "id int, grp string, score int, amount int", values)
 
 
@@ -29,7 +32,8 @@ def test_sliced_windows_equal_plain_windows(rows, by):
         with_running_sums(rows, order, ["amount"], by),
         rows.select("*", F.sum("amount").over(window), F.sum("amount").over(Window.partitionBy(*by))),
     )
-    assert_same_rows(with_running_max(rows, order, "amount", by), rows.withColumn("amount", F.max("amount").over(window)))
+    greatest_so_far = rows.withColumn("amount", F.max("amount").over(window))
+    assert_same_rows(with_running_max(rows, order, "amount", by), greatest_so_far)
 
 
 def test_first_rows_are_cut_before_the_shuffle(rows, capsys):
@@ -38,9 +42,11 @@ def test_first_rows_are_cut_before_the_shuffle(rows, capsys):
     assert "WindowGroupLimit" in before_shuffle
 
 
-def test_lanes_split_a_hot_key_and_lose_no_pair(spark, rows):
+def test_lanes_split_a_hot_key_and_lose_no_pair(spark, rows, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 60)
+    monkeypatch.setattr(skew, "FIRST_COPIES", 2)
     summaries = frame(spark, "grp string, note int", [("hot", 1), ("hot", 2), ("a", 3), ("unused", 4)])
-    dealt, copied = in_lanes(rows, summaries, ["grp"], "id", rows_per_lane=60)
+    dealt, copied = skew.in_lanes(rows, summaries, ["grp"], "id")
     assert_same_rows(dealt.join(copied, ["grp", "lane"]).drop("lane"), rows.join(summaries, "grp"))
     lane_sizes = [size for _, size in tuples(dealt.where("grp = 'hot'").groupBy("lane").count())]
     assert len(lane_sizes) >= 5

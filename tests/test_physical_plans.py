@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from matchframe.operators import skew
+from matchframe.operators.history import Timeline
 from matchframe.queries import features, fixtures, forecasts, picks, releases, results
+from tests.support import matches_of, random_results
 
 LAZY_QUERIES = [
     features.match_features,
@@ -45,8 +48,18 @@ def test_features_scan_only_what_they_need(plan_of):
     assert all("IsNotNull(home_goals)" in pushed for pushed in re.findall("PushedFilters: .*", plan))
 
 
-def test_team_states_are_computed_once_for_both_sides_and_never_broadcast(plan_of):
+def test_features_take_four_shuffles_and_no_broadcast(plan_of):
     plan = plan_of(features.match_features, run=True)
-    assert "ReusedExchange" in plan
-    assert len(re.findall("WindowGroupLimit.*Partial", plan)) == 1
+    assert len(re.findall(r"\bExchange ", plan)) == 4
     assert "Broadcast" not in plan
+
+
+def test_a_busy_team_is_condensed_before_any_window_sees_it(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 110)
+    timeline = Timeline.of(matches_of(spark, random_results(300)))
+    assert timeline.busy_teams == ["Team 0"]
+    timeline.team_states("match_id").explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"NOT \(team#\d+ = Team 0\)", plan)
+    assert re.search("WindowGroupLimit.*Partial", plan)
+    assert "partial_sum" in plan

@@ -19,7 +19,8 @@ UNREMARKABLE = {
 
 
 def scored(spark, *changes: dict):
-    return frame(spark, ", ".join(f"{name} double" for name in UNREMARKABLE), [UNREMARKABLE | change for change in changes])
+    schema = ", ".join(f"{name} double" for name in UNREMARKABLE)
+    return frame(spark, schema, [UNREMARKABLE | change for change in changes])
 
 
 def test_rules_fire_on_their_thresholds_in_order(spark):
@@ -55,7 +56,8 @@ def test_edge_and_confidence_come_from_the_unrounded_probability(spark):
 
 def test_tiers_follow_the_plan_and_short_lists_leave_them_empty(spark):
     listed = [(1, 10, 0.3506), (1, 11, 0.3514), (1, 12, 0.9), (1, 13, 0.1), (2, 20, 0.5)]
-    ranked = picks.with_draw_probability(frame(spark, "board_id bigint, fixture_id bigint, raw_probability double", listed))
+    schema = "board_id bigint, fixture_id bigint, raw_probability double"
+    ranked = picks.with_draw_probability(frame(spark, schema, listed))
     boards = spark.range(1, 4).select(F.col("id").alias("board_id"))
     filled = tiers.fill_tiers(boards, ranked, TierPlan(("Best", "Rest"), (1, 2)))
     assert_same_rows(

@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, dicts, frame
 
 
 def test_each_group_gets_its_exact_quotas_and_even_folds(spark, many_partitions):
-    sizes = {"large": (503, 131), "half": (10, 5), "tie": (4, 2), "no draws": (7, 0), "only draws": (6, 6), "one": (1, 1)}
+    sizes = {"large": (503, 131), "half": (10, 5), "tie": (4, 2), "none": (7, 0), "all": (6, 6), "single": (1, 1)}
     labels = [(league, int(n < draws)) for league, (size, draws) in sizes.items() for n in range(size)]
     rows = frame(spark, "match_id bigint, league string, is_draw int", [(n, *row) for n, row in enumerate(labels)])
     split = dicts(with_split(rows, by=["league"]))

@@ -73,9 +73,11 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(0).sample(range(600), 600)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1300))]
     nodes = [(node,) for node in (*chain, *range(1000, 1300), 2000)]
-    labels = tuples(connected_components(frame(spark, "node int", nodes), frame(spark, "node int, neighbour int", links)))
+    graph = frame(spark, "node int", nodes), frame(spark, "node int, neighbour int", links)
+    labels = tuples(connected_components(*graph))
     assert len(labels) == len(nodes)
-    assert len({component for _, component in labels}) == len({(node // 1000, component) for node, component in labels}) == 3
+    assert len({component for _, component in labels}) == 3
+    assert len({(node // 1000, component) for node, component in labels}) == 3
 
 
 @pytest.fixture
@@ -88,7 +90,8 @@ def named(spark):
         ("Brena Town", "St Ives"),
         ("Oak C", "Oak"),
     ]
-    return frame(spark, "home string, away string, match_date date", [(*teams, date(2025, 1, 1)) for teams in listed]), matches
+    dated = [(*teams, date(2025, 1, 1)) for teams in listed]
+    return frame(spark, "home string, away string, match_date date", dated), matches
 
 
 def test_spellings_are_linked_and_doubtful_names_only_suggested(named):
