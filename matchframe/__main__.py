@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe.operators.results import baseline_draw_rate
 from matchframe.plans import archive, release, training
 from matchframe.plans.matchday import run_matchday
-from matchframe.session import build_session, temporary_stages
+from matchframe.session import build_session, scratch_folder, temporary_scratch
 from matchframe.settings import TierPlan
 from matchframe.sources.store import StoredTable
 
@@ -17,13 +18,18 @@ LOCATIONS = {
     "results": "a folder of results CSV files, or one such file",
     "matches": "the stored match table",
     "model": "the folder of the saved model",
-    "fixtures": "a folder of fixture lists, named <board_id>.json",
-    "releases": "a folder of release documents, named <board_id>.json",
-    "reports": "where rejected files and records are listed",
+    "fixtures": "a folder of fixture lists named <board_id>.json, or one .json file",
+    "releases": "a folder of release documents named <board_id>.json, or one .json file",
+    "picks": "the stored table of ranked picks",
     "export": "the folder of the CSV export",
     "work": "the folder that belongs to this matchday",
 }
 
+# Jobs that need past matches take them from either of these.
+HISTORY = ("matches", "results")
+
+PRINTED_PICKS = 20
+
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn results CSV files into the stored match table."""
@@ -31,20 +37,30 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the stored matches as CSV files."""
-    archive.export_matches(_matches(spark, args), args.export)
+    """Write the matches as CSV files."""
+    archive.export_matches(_history(spark, args), args.export)
     print(f"Exported to {archive.current_export(spark, args.export)}")
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save the model."""
-    training.train_model(_matches(spark, args), args.model).show(vertical=True)
+    training.train_model(_history(spark, args), args.model).show(vertical=True)
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score, explain and rank every listed fixture without publishing, and print the first few."""
+    matches, table = _history(spark, args), StoredTable(spark, args.picks)
+    _, entries = release.open_fixture_lists(spark, args.fixtures, args.reports)
+    picks = release.score_picks(entries, matches, baseline_draw_rate(matches), args.model, args.reports)
+    table.overwrite(release.ranked_report(picks))
+    for line in table.read().orderBy("board_id", "board_rank").take(PRINTED_PICKS):
+        print(f"{line.headline}, {line.edge_text}", *line.reasons.split("\n"), sep="\n    ")
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the fixture lists and release their picks up to a tier."""
     boards = release.publish_release(
-        _matches(spark, args),
+        _history(spark, args),
         args.tier,
         args.clock,
         fixtures_dir=args.fixtures,
@@ -69,10 +85,11 @@ def matchday(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 JOBS = {
-    ingest: ("results", "matches", "reports"),
-    export: ("matches", "export"),
-    train: ("matches", "model"),
-    publish: ("matches", "model", "fixtures", "releases", "reports"),
+    ingest: ("results", "matches"),
+    export: (HISTORY, "export"),
+    train: (HISTORY, "model"),
+    score: (HISTORY, "model", "fixtures", "picks"),
+    publish: (HISTORY, "model", "fixtures", "releases"),
     matchday: ("results", "fixtures", "releases", "work"),
 }
 
@@ -82,9 +99,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     for job, locations in JOBS.items():
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for name in locations:
-            command.add_argument(f"--{name}", required=True, metavar="PATH", help=LOCATIONS[name])
+        command.set_defaults(job=job, reports=None)
+        for location in locations:
+            is_choice = location == HISTORY
+            group = command.add_mutually_exclusive_group(required=True) if is_choice else command
+            for name in location if is_choice else [location]:
+                group.add_argument(f"--{name}", required=not is_choice, metavar="PATH", help=LOCATIONS[name])
+        if "work" not in locations:
+            command.add_argument("--reports", metavar="PATH", help="where rejected files and records are listed")
         if "releases" in locations:
             command.add_argument("--tier", type=int, required=True, choices=[int(key) for key in TierPlan().keys])
             command.add_argument(
@@ -98,12 +120,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("matchframe").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    with temporary_stages(spark):
+    args.reports = args.reports or scratch_folder(spark, "reports")
+    with temporary_scratch(spark):
         args.job(spark, args)
 
 
-def _matches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return StoredTable(spark, args.matches).read()
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.matches:
+        return StoredTable(spark, args.matches).read()
+    return archive.ingest_archive(spark, args.results, scratch_folder(spark, "matches"), args.reports)
 
 
 if __name__ == "__main__":

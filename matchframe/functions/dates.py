@@ -53,11 +53,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return _floor_divide(F.unix_micros(end) - F.unix_micros(start), MICROS_PER_SECOND)
 
 
+def in_utc(clock: datetime) -> datetime:
+    """The same instant in UTC. A clock without a time zone is rejected, since it names no instant."""
+    if clock.tzinfo is None:
+        raise ValueError("The clock needs a time zone.")
+    return clock.astimezone(UTC)
+
+
 def instant_text(clock: datetime) -> str:
     """A clock as release documents carry it: UTC, with microseconds and an offset."""
-    if clock.tzinfo is None:
-        raise ValueError("the clock needs a time zone")
-    return clock.astimezone(UTC).isoformat(timespec="microseconds")
+    return in_utc(clock).isoformat(timespec="microseconds")
 
 
 def _floor_divide(number: Column, divisor: int) -> Column:

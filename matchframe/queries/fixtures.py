@@ -11,7 +11,7 @@ from matchframe.operators.team_names import link_names, respell
 from matchframe.plans.release import screen_fixtures
 from matchframe.queries import inputs
 from matchframe.sources import fixture_files
-from matchframe.sources.files import read_documents
+from matchframe.sources.documents import read_documents
 from matchframe.sources.store import set_aside
 from matchframe.sources.tables import read_table
 

@@ -12,7 +12,7 @@ from matchframe.operators.picks import as_picks, with_draw_probability
 from matchframe.operators.results import MATCH_COLUMNS, baseline_draw_rate, clean_matches
 from matchframe.plans.archive import land_downloads
 from matchframe.session import scratch_folder
-from matchframe.sources.files import write_documents
+from matchframe.sources.documents import write_documents
 from matchframe.sources.tables import read_table
 
 # The clock of the releases that these queries make.

@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,38 +44,38 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/matchframe/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder, read in their session or in ``spark``.
-
-    The copy survives the loss of any executor. Unlike a row checkpoint it lets readers prune
-    columns, and it has a measured size, so Spark broadcasts it only if it really is small.
-    """
-    spark = spark or rows.sparkSession
-    folder = _stage_folder.get()
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    parent = _temporary_folder.get() or f"{shared_folder(spark)}/matchframe"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Have ``materialize`` write to a new folder, and remove that folder when the block ends.
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch folders into one new folder, and remove that folder when the block ends.
 
     For work whose results are stored elsewhere: DataFrames built inside may be unreadable afterwards.
     """
-    folder = scratch_folder(spark, "stages")
-    outer = _stage_folder.set(folder)
+    folder = scratch_folder(spark, "temporary")
+    outer = _temporary_folder.set(folder)
     try:
         yield
     finally:
-        _stage_folder.reset(outer)
+        _temporary_folder.reset(outer)
         system, path = hadoop_path(spark, folder)
         system.delete(path, True)
 
 
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, read in their session or in ``spark``.
+
+    The copy survives the loss of any executor. Unlike a row checkpoint it lets readers prune
+    columns, and it has a measured size, so Spark broadcasts it only if it really is small.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_folder(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that Spark uses for a path, and the path in full."""
     given = spark._jvm.org.apache.hadoop.fs.Path(str(path))

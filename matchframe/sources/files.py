@@ -6,6 +6,7 @@ own, so tasks write those through Arrow.
 
 import posixpath
 import re
+import sys
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.session import hadoop_path, local_rows
+from matchframe.session import hadoop_path, local_rows, task_count
 
 # Schemes that Arrow spells differently from Hadoop.
 ARROW_SCHEMES = {"s3a": "s3"}
@@ -24,6 +25,8 @@ ARROW_SCHEMES = {"s3a": "s3"}
 HIDDEN_PREFIXES = ("_", ".")
 VISIBLE_PREFIX = "%-"
 
+BYTES_PER_TASK = 32 << 20
+
 
 @dataclass(frozen=True)
 class Location:
@@ -39,8 +42,11 @@ class Location:
         address = f"{ARROW_SCHEMES.get(scheme, scheme)}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
         return cls(*fs.FileSystem.from_uri(address))
 
-    def is_file(self) -> bool:
-        return self.system.get_file_info(self.path).is_file
+    def info(self) -> fs.FileInfo:
+        return self.system.get_file_info(self.path)
+
+    def exists(self) -> bool:
+        return self.info().type != fs.FileType.NotFound
 
     def files(self, suffix: str) -> list[fs.FileInfo]:
         """The files of this folder with a suffix, except those that Spark hides. A missing folder has none."""
@@ -71,10 +77,11 @@ def glob_literal(path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", str(path))
 
 
-def stored_name(name: str) -> str:
-    """Percent-encode a name so that it can neither leave its folder nor be hidden from Spark."""
-    encoded = quote(name, safe="")
-    return VISIBLE_PREFIX + encoded if encoded.startswith(HIDDEN_PREFIXES) else encoded
+def stored_name(name: Column) -> Column:
+    """Percent-encode a name from the data, so that it can neither leave its folder nor be hidden from Spark."""
+    encoded = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+    is_hidden = F.substring(encoded, 1, 1).isin(*HIDDEN_PREFIXES)
+    return F.when(is_hidden, F.concat(F.lit(VISIBLE_PREFIX), encoded)).otherwise(encoded)
 
 
 def source_name() -> Column:
@@ -89,31 +96,34 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     def write_partition(rows: Iterable[Row]) -> None:
         for name, text in rows:
-            target.write(stored_name(name), text or "")
+            target.write(name, text or "")
 
     files.foreachPartition(write_partition)
 
 
-def empty_files(spark: SparkSession, listing: list[fs.FileInfo]) -> DataFrame:
-    """The ``file_name`` of each listed file that has no bytes, since Spark's readers skip those silently."""
-    stored = local_rows(spark, [{"name": entry.base_name} for entry in listing if entry.size == 0], "name string")
-    return stored.select(_original_name(F.col("name")).alias("file_name"))
+def list_files(spark: SparkSession, source: str, suffix: str) -> list[fs.FileInfo]:
+    """The one file that ``source`` names, or else the files with a suffix in that folder."""
+    location = Location.of(spark, source)
+    return [location.info()] if location.info().is_file else location.files(suffix)
 
 
-def write_documents(documents: DataFrame, folder: str) -> None:
-    """Write each ``(board_id, json_text)`` row as ``<board_id>.json``, leaving other boards' files alone."""
-    write_files(documents.selectExpr("concat(board_id, '.json')", "json_text"), folder)
+def read_text(spark: SparkSession, source: str, suffix: str, whole: bool) -> DataFrame:
+    """The files of ``list_files``, one row per file or per line."""
+    pattern = "*" if Location.of(spark, source).info().is_file else f"*{suffix}"
+    return spark.read.text(glob_literal(source), wholetext=whole, lineSep="\n", pathGlobFilter=pattern)
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder's ``<board_id>.json`` files as ``(board_id, json_text)``. A missing folder is empty."""
-    listing = Location.of(spark, folder).files(".json")
-    files = empty_files(spark, listing).withColumn("json_text", F.lit(""))
-    if listing:
-        texts = spark.read.text(glob_literal(folder), wholetext=True, pathGlobFilter="*.json")
-        files = texts.select(source_name().alias("file_name"), F.col("value").alias("json_text")).union(files)
-    boards = files.selectExpr("try_cast(replace(file_name, '.json') AS bigint) AS board_id", "json_text")
-    return boards.where("board_id IS NOT NULL")
+def read_whole_files(spark: SparkSession, source: str, suffix: str, max_bytes: int = sys.maxsize) -> DataFrame:
+    """The files of ``list_files`` up to a size as ``(file_name, text)``, with the empty ones that Spark skips."""
+    listing = [entry for entry in list_files(spark, source, suffix) if entry.size <= max_bytes]
+    unread = local_rows(spark, [{"name": entry.base_name} for entry in listing if entry.size == 0], "name string")
+    files = unread.select(_original_name(F.col("name")).alias("file_name"), F.lit("").alias("text"))
+    if not listing:
+        return files
+    texts = read_text(spark, source, suffix, whole=True).where(F.col("_metadata.file_size") <= max_bytes)
+    # Spark reckons megabytes for opening each file, which would give small files far too many tasks.
+    tasks = max(task_count(spark), sum(entry.size for entry in listing) // BYTES_PER_TASK)
+    return files.union(texts.select(source_name(), "value")).coalesce(tasks)
 
 
 def _original_name(stored: Column) -> Column:

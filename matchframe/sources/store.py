@@ -126,7 +126,8 @@ class StoredTable:
 
 
 def set_aside(rows: DataFrame, reports_dir: str, name: str) -> None:
-    """Store what a job couldn't use as the table ``<reports_dir>/<name>``, and log where it is."""
+    """Store what a job couldn't use as the table ``<reports_dir>/<name>``, and warn if there is any."""
     table = StoredTable(rows.sparkSession, f"{reports_dir}/{name}")
     table.overwrite(rows)
-    log.info("Any %s are listed in %s", name.replace("_", " "), table.path)
+    if count := table.read().count():
+        log.warning("%s: %d, listed in %s", name.replace("_", " ").capitalize(), count, table.path)

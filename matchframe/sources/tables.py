@@ -1,6 +1,7 @@
 """The input tables, read whole or as streams, and checked against their declared columns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchframe.sources.files import glob_literal
 
@@ -22,24 +23,27 @@ SCHEMAS = {
     "release_runs": "run_id bigint, board_id bigint, run_at timestamp, up_to_tier int",
 }
 
+NUMBER_FAMILIES = ({"tinyint", "smallint", "int", "bigint"}, {"float", "double"})
 
-def require_columns(rows: DataFrame, table: str) -> DataFrame:
-    """Return ``rows`` if they have every column of the named table with its type. Extra columns may stay."""
+
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """Check that ``rows`` have every column of the named table, and give numbers its widths. Extra columns stay."""
     found = dict(rows.dtypes)
     declared = dict(column.split() for column in SCHEMAS[table].split(","))
+    differing = {name: kind for name, kind in declared.items() if found.get(name) != kind}
     faults = [
         f"{name} should be {kind} but is {found.get(name, 'absent')}"
-        for name, kind in declared.items()
-        if found.get(name) != kind
+        for name, kind in differing.items()
+        if not any({kind, found.get(name)} <= family for family in NUMBER_FAMILIES)
     ]
     if faults:
         raise ValueError(f"Not a {table} table: {'; '.join(faults)}.")
-    return rows
+    return rows.withColumns({name: F.col(name).cast(kind) for name, kind in differing.items()})
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder of them."""
-    return require_columns(spark.read.parquet(glob_literal(f"{data_dir}/{table}.parquet")), table)
+    return conform(spark.read.parquet(glob_literal(f"{data_dir}/{table}.parquet")), table)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
