@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.evaluation import once
 from matchframe.model.trees import FOREST_SCHEMA, Block, Forest, Growth, bin_edges
-from matchframe.session import local_rows, materialize, task_count
+from matchframe.session import checkpoint, local_rows, materialize, task_count
 from matchframe.settings import TreeSettings
 
 # A member that leaves out this fold is fitted on all rows.
@@ -37,7 +37,8 @@ ROWS_FOR_EDGES = 10_000
 GROUPS_PER_WAVE = 16
 MAX_ROWS_PER_PARTITION = 2_000_000
 # Cached margins are brought up to date after this many trees; passes in between add the missing trees.
-TREES_PER_REFRESH = 12
+TREES_PER_REFRESH = 10
+REFRESHES_PER_CHECKPOINT = 5
 
 
 class GroupSize(NamedTuple):
@@ -148,7 +149,7 @@ def _fit_in_passes(fit: _Fit, rows: DataFrame, by: str, sizes: dict[Hashable, Gr
     """Fit the groups in ``sizes`` with one Spark job per pass.
 
     The blocks are an RDD because they are numpy arrays that are cached and revisited hundreds of
-    times. Lost ones are rebuilt from the stored rows and the finished trees, neither of which changes.
+    times. Lost ones are rebuilt from the last checkpoint and the trees finished since.
     """
     rows = rows.where(F.col(by).isin(*sizes))
     limits = F.map_from_arrays(F.lit(list(sizes)), F.lit([size.highest_edge_lot for size in sizes.values()]))
@@ -164,6 +165,8 @@ def _fit_in_passes(fit: _Fit, rows: DataFrame, by: str, sizes: dict[Hashable, Gr
             blocks = cached.map(partial(_apply_trees, recent, missing))
             if len(missing) == TREES_PER_REFRESH:
                 blocks.persist(StorageLevel.MEMORY_AND_DISK)
+                if cached_trees % (TREES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
+                    checkpoint(blocks)
             for key, sums in _total(blocks.map(partial(_histograms, fit.growth, recent, pass_no))).items():
                 fit.growth.deepen(forests[key], sums, pass_no)
             if blocks.is_cached:

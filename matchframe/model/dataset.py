@@ -1,4 +1,4 @@
-"""The rows that a model is fitted and judged on."""
+"""The rows that a model is fitted and evaluated on."""
 
 from dataclasses import dataclass
 

@@ -72,7 +72,7 @@ def _with_features(timeline: Timeline, columns: list[str], key: list[str]) -> Da
 def relevant_history(matches: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Matches that include all those of the fixtures' teams.
 
-    For a modest number of teams, other matches are dropped at the scan and never shuffled. For
+    For a modest number of teams, other matches are dropped in one scan and never shuffled. For
     more, all matches are returned, which gives the same features.
     """
     teams = materialize(fixture_sides(fixtures).select("team").distinct())
@@ -82,7 +82,7 @@ def relevant_history(matches: DataFrame, fixtures: DataFrame) -> DataFrame:
     marked = matches
     for side in ("home", "away"):
         marked = marked.join(F.broadcast(teams.selectExpr(f"team AS {side}", f"true AS {side}_listed")), side, "left")
-    return marked.where("home_listed OR away_listed").drop("home_listed", "away_listed")
+    return materialize(marked.where("home_listed OR away_listed").select(*PLAYED_COLUMNS))
 
 
 def with_market(rows: DataFrame) -> DataFrame:

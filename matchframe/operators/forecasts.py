@@ -1,4 +1,4 @@
-"""Outside forecasts, paired with results and judged the way the published picks are."""
+"""Outside forecasts, paired with results and scored the way the published picks are."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -3,7 +3,8 @@
 A window sends each group to a single task. Here rows are cut into slices by ranges of the whole
 sort key, so a large group spans many slices; each slice is accumulated alone and then corrected by
 what the slices before it hold. Only a slice's first and last group can reach into another slice,
-so there are at most two corrections per slice and they are safe to broadcast.
+so there are at most two corrections per slice and they are safe to broadcast. Without groups, Spark
+warns of a window that has no partition; that window sees one row per slice.
 """
 
 from collections.abc import Callable, Sequence

@@ -1,4 +1,4 @@
-"""From a probability and its features to a pick that a reader can judge.
+"""From a probability and its features to a pick that a reader can weigh up.
 
 The rules explain a probability; they never change it. Every function here takes the probability
 from ``raw_probability``, whether the model or a supplier gave it.

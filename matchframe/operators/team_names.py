@@ -1,8 +1,8 @@
 """Linking the team names of fixtures to their spellings in the results.
 
 Features know a team by its exact name, so a stray space or capital makes a known club unknown.
-Names that differ only in case, white space or Unicode form are linked. Names that also differ in
-accents or punctuation may well be different clubs, so those are only suggested.
+Names that differ only in case, white space or Unicode form are linked. Names that differ in
+accents, punctuation or a letter may well be different clubs, so those are only suggested.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +23,10 @@ def link_names(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
     listed = fixture_sides(fixtures).groupBy("team").agg(F.count("*").alias("sides"))
     known = materialize(fixture_sides(matches).groupBy("team").agg(F.count("*").alias("games")))
     linked = listed.join(known, "team", "left")
-    for name, key in (("same", _spelling_key()), ("similar", _loose_key())):
-        best = known.groupBy(key.alias("key")).agg(F.expr("min(struct(-games, team, games))").alias(name))
-        linked = linked.withColumn("key", key).join(best, "key", "left")
+    for name, key in (("same", _spelling_key()), ("similar", _loose_key()), ("near", _typo_keys())):
+        per_key = known.withColumn("key", key).groupBy("key").agg(F.expr("min(struct(-games, team, games)) AS best"))
+        best = listed.withColumn("key", key).join(per_key, "key").groupBy("team").agg(F.min("best").alias(name))
+        linked = linked.join(best, "team", "left")
     return linked.selectExpr(
         "team",
         "sides",
@@ -33,7 +34,7 @@ def link_names(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
         "same.team AS linked_team",
         "coalesce(games, 0) AS games_as_listed",
         "coalesce(same.games, 0) AS games_linked",
-        "CASE WHEN same IS NULL THEN similar.team END AS suggestion",
+        "CASE WHEN same IS NULL THEN coalesce(similar.team, near.team) END AS suggestion",
     )
 
 
@@ -52,5 +53,15 @@ def _spelling_key() -> Column:
 
 
 def _loose_key() -> Column:
-    letters = F.nullif(F.regexp_replace("team", r"[^\p{L}\p{N}\p{M}]+", ""), F.lit(""))
-    return F.collate(letters, "UNICODE_CI_AI")
+    return F.collate(_letters(), "UNICODE_CI_AI")
+
+
+def _typo_keys() -> Column:
+    """The name whole and with each letter left out, so that one wrong, extra or swapped letter leaves a shared key."""
+    letters = F.lower(_letters())
+    places = F.sequence(F.lit(1), F.length(letters) + 1)
+    return F.explode(F.transform(places, lambda place: F.xxhash64(F.overlay(letters, F.lit(""), place, 1))))
+
+
+def _letters() -> Column:
+    return F.nullif(F.regexp_replace("team", r"[^\p{L}\p{N}\p{M}]+", ""), F.lit(""))

@@ -9,13 +9,14 @@ from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -76,6 +77,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rdd: RDD) -> None:
+    """Have an RDD saved in the shared folder when it is next computed, and its lineage cut there."""
+    if rdd.context.getCheckpointDir() is None:
+        rdd.context.setCheckpointDir(shared_folder(SparkSession.active()))
+    rdd.checkpoint()
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that Spark uses for a path, and the path in full."""
     given = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -11,19 +11,39 @@ import logging
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchframe.session import hadoop_path
 from matchframe.sources.files import Location, glob_literal
 
 log = logging.getLogger(__name__)
 
-# Readers merge a table's changes; beyond this many, the next writer folds them into one folder.
+# Readers merge a table's changes; beyond this many, a writer folds the newer ones into one.
 MAX_CHANGES = 16
 
 
+class Change(NamedTuple):
+    """The folder of the rows that a write brought, that of the keys it replaced if any, and its bytes."""
+
+    rows: str
+    keys: str | None
+    size: int
+
+
+class Manifest(NamedTuple):
+    """One version of a table. ``batch`` is the last batch of a stream that it holds."""
+
+    version: int = 0
+    batch: int = -1
+    schema: dict | None = None
+    key: Sequence[str] = ()
+    changes: Sequence[Change] = ()
+
+
 class StoredTable:
     """A table at ``path``. ``key`` names the columns by which ``upsert`` replaces rows.
 
@@ -39,36 +59,23 @@ class StoredTable:
         self._manifests = Location.of(spark, f"{path}/manifests")
 
     def exists(self) -> bool:
-        return bool(self._manifest()["changes"])
+        return bool(self._manifest().changes)
 
     def holds(self, batch: int | None) -> bool:
         """Whether this batch of a stream has been applied."""
-        return batch is not None and batch <= self._manifest()["batch"]
+        return batch is not None and batch <= self._manifest().batch
 
-    def live_folders(self) -> list[str]:
+    def live_folders(self) -> set[str]:
         """The data folders that the current table is read from."""
-        names = [name for change in self._manifest()["changes"] for name in (change["rows"], change["keys"]) if name]
-        return [f"{self.path}/{name}" for name in dict.fromkeys(names)]
+        names = {name for change in self._manifest().changes for name in (change.rows, change.keys) if name}
+        return {f"{self.path}/{name}" for name in names}
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes don't alter the returned rows."""
         manifest = self._manifest()
-        if not manifest["changes"]:
+        if not manifest.changes:
             raise FileNotFoundError(f"No finished table at {self.path}.")
-        schema, key = StructType.fromJson(manifest["schema"]), manifest["key"]
-
-        def scan(folder: str, change_no: int) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(glob_literal(f"{self.path}/{folder}"))
-            return rows.withColumn("change_no", F.lit(change_no))
-
-        changes = list(enumerate(manifest["changes"]))
-        rows = reduce(DataFrame.unionByName, (scan(change["rows"], number) for number, change in changes))
-        replaced = [scan(change["keys"], n).select(*key, "change_no") for n, change in changes[1:] if change["keys"]]
-        if replaced:
-            newest = reduce(DataFrame.union, replaced).groupBy(*key).agg(F.max("change_no").alias("change_no"))
-            outdated = " AND ".join([*(f"old.{name} <=> new.{name}" for name in key), "old.change_no < new.change_no"])
-            rows = rows.alias("old").join(newest.alias("new"), F.expr(outdated), "left_anti")
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        return self._merged(manifest, manifest.changes)[0]
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that share a key with ``wanted``. If that is small, the table is filtered as it is read."""
@@ -76,14 +83,12 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        manifest = self._manifest()
-        change = {"rows": self._write(rows, self.partition_by), "keys": None}
-        self._commit(manifest, schema=rows.schema.jsonValue(), changes=[change])
+        self._commit(self._manifest()._replace(schema=rows.schema.jsonValue(), changes=[self._write(rows)]))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
         if not self.holds(batch):
-            self._add_change(rows, {"rows": self._write(rows, self.partition_by), "keys": None}, batch)
+            self._add(self._write(rows), rows.schema, batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None, keys: DataFrame | None = None) -> None:
         """Replace all stored rows that share a key with ``rows``, null being a value like any other.
@@ -93,36 +98,68 @@ class StoredTable:
         if not self.key:
             raise ValueError(f"The table at {self.path} was opened without a key to upsert by.")
         if not self.holds(batch):
-            folder = self._write(rows, self.partition_by)
-            key_folder = folder if keys is None else self._write(keys.select(*self.key), [])
-            self._add_change(rows, {"rows": folder, "keys": key_folder}, batch)
+            change = self._write(rows, None if keys is None else keys.select(*self.key))
+            self._add(change._replace(keys=change.keys or change.rows), rows.schema, batch)
 
-    def _add_change(self, rows: DataFrame, change: dict, batch: int | None) -> None:
+    def _merged(self, manifest: Manifest, changes: Sequence[Change]) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of some consecutive changes that no later one of them replaces, and the keys they replace."""
+        schema, key = StructType.fromJson(manifest.schema), manifest.key
+
+        def scan(folder: str, number: int) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(glob_literal(f"{self.path}/{folder}"))
+            return rows.withColumn("_change", F.lit(number))
+
+        rows = reduce(DataFrame.unionByName, (scan(change.rows, n) for n, change in enumerate(changes)))
+        # The table's oldest change has nothing before it to replace.
+        oldest = manifest.changes[0]
+        replacing = {n: change.keys for n, change in enumerate(changes) if change.keys and change != oldest}
+        if not replacing:
+            return rows.select(*schema.names), None
+        keys = reduce(DataFrame.unionByName, (scan(folder, n) for n, folder in replacing.items()))
+        newest = keys.groupBy(*key).agg(F.max("_change").alias("_change"))
+        outdated = " AND ".join([*(f"old.{name} <=> new.{name}" for name in key), "old._change < new._change"])
+        current = rows.alias("old").join(newest.alias("new"), F.expr(outdated), "left_anti")
+        return current.select(*schema.names), newest.select(*key)
+
+    def _add(self, change: Change, schema: StructType, batch: int | None) -> None:
+        manifest = self._manifest()
+        stored = StructType.fromJson(manifest.schema) if manifest.schema else schema
+        if {field.simpleString() for field in schema} != {field.simpleString() for field in stored}:
+            raise ValueError(f"{self.path} has the columns {stored.simpleString()}, not {schema.simpleString()}.")
+        batch = manifest.batch if batch is None else batch
+        self._commit(manifest._replace(schema=stored.jsonValue(), changes=[*manifest.changes, change], batch=batch))
+        if len(manifest.changes) >= MAX_CHANGES:
+            self._fold()
+
+    def _fold(self) -> None:
+        """Rewrite the newer changes as one. An older one is spared while it outweighs all that follow it."""
         manifest = self._manifest()
-        schema = manifest.get("schema", rows.schema.jsonValue())
-        stored_types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(schema)}
-        if dict(rows.dtypes) != stored_types:
-            raise ValueError(f"The table at {self.path} has the columns {stored_types}, not {dict(rows.dtypes)}.")
-        changes = [*manifest["changes"], change]
-        self._commit(manifest, schema=schema, changes=changes, batch=manifest["batch"] if batch is None else batch)
-        if len(changes) > MAX_CHANGES:
-            self.overwrite(self.read())
-
-    def _write(self, rows: DataFrame, partition_by: list[str]) -> str:
-        folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
-        return folder
-
-    def _manifest(self) -> dict:
+        changes, spared = manifest.changes, 0
+        while spared < len(changes) - 2 and changes[spared].size > sum(later.size for later in changes[spared + 1 :]):
+            spared += 1
+        rows, keys = self._merged(manifest, changes[spared:])
+        self._commit(manifest._replace(changes=[*changes[:spared], self._write(rows, keys if spared else None)]))
+
+    def _write(self, rows: DataFrame, keys: DataFrame | None = None) -> Change:
+        name = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/rows-{name}", partitionBy=self.partition_by)
+        if keys is not None:
+            keys.write.parquet(f"{self.path}/keys-{name}")
+        system, folder = hadoop_path(self.spark, f"{self.path}/rows-{name}")
+        size = system.getContentSummary(folder).getLength()
+        return Change(f"rows-{name}", None if keys is None else f"keys-{name}", size)
+
+    def _manifest(self) -> Manifest:
         names = [entry.base_name for entry in self._manifests.files(".json")]
         if not names:
-            return {"version": 0, "batch": -1, "key": [], "changes": []}
-        return json.loads(self._manifests.read(max(names)))
+            return Manifest()
+        manifest = Manifest(**json.loads(self._manifests.read(max(names))))
+        return manifest._replace(changes=[Change(*change) for change in manifest.changes])
 
-    def _commit(self, previous: dict, **updates: object) -> None:
-        manifest = {**previous, **updates, "key": self.key or previous["key"], "version": previous["version"] + 1}
+    def _commit(self, manifest: Manifest) -> None:
+        manifest = manifest._replace(version=manifest.version + 1, key=self.key or manifest.key)
         self._manifests.create_folder()
-        self._manifests.write(f"{manifest['version']:012d}.json", json.dumps(manifest))
+        self._manifests.write(f"{manifest.version:012d}.json", json.dumps(manifest._asdict()))
 
 
 def set_aside(rows: DataFrame, reports_dir: str, name: str) -> None:

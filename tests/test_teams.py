@@ -88,7 +88,8 @@ def named(spark):
         (" bréna  town", "Oak"),
         (unicodedata.normalize("NFD", "Bréna Town"), "BRÉNA TOWN"),
         ("Brena Town", "St Ives"),
-        ("Oak C", "Oak"),
+        ("Elm", "Oak"),
+        ("Bréna Twon", "St. Ivess"),
     ]
     dated = [(*teams, date(2025, 1, 1)) for teams in listed]
     return frame(spark, "home string, away string, match_date date", dated), matches
@@ -104,14 +105,15 @@ def test_spellings_are_linked_and_doubtful_names_only_suggested(named):
             ("BRÉNA TOWN", 1, "respelt", "Bréna Town", 1, 2, None),
             ("Brena Town", 1, "unknown", None, 0, 0, "Bréna Town"),
             ("St Ives", 1, "unknown", None, 0, 0, "St. Ives"),
-            ("Oak C", 1, "unknown", None, 0, 0, None),
+            ("Bréna Twon", 1, "unknown", None, 0, 0, "Bréna Town"),
+            ("St. Ivess", 1, "unknown", None, 0, 0, "St. Ives"),
+            ("Elm", 1, "unknown", None, 0, 0, None),
         ],
     )
 
 
 def test_respelling_rewrites_only_linked_names(named):
     fixtures, matches = named
-    assert_same_rows(
-        respell(fixtures, link_names(fixtures, matches)).select("home", "away"),
-        [("Bréna Town", "Oak"), ("Bréna Town", "Bréna Town"), ("Brena Town", "St Ives"), ("Oak C", "Oak")],
-    )
+    respelt = [("Bréna Town", "Oak"), ("Bréna Town", "Bréna Town")]
+    unchanged = [("Brena Town", "St Ives"), ("Elm", "Oak"), ("Bréna Twon", "St. Ivess")]
+    assert_same_rows(respell(fixtures, link_names(fixtures, matches)).select("home", "away"), respelt + unchanged)
