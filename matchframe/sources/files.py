@@ -60,10 +60,6 @@ class Location:
     def create_folder(self) -> None:
         self.system.create_dir(self.path)
 
-    def read(self, name: str) -> str:
-        with self.system.open_input_stream(posixpath.join(self.path, name), compression=None) as stream:
-            return stream.read().decode()
-
     def write(self, name: str, text: str) -> None:
         """Write under a hidden name and then rename, so that readers see the old file or the new one whole."""
         draft = posixpath.join(self.path, f".draft-{uuid.uuid4().hex}")

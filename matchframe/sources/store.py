@@ -6,7 +6,6 @@ brings. Nothing is ever deleted here: ``live_folders`` tells a retention job wha
 has one writer at a time.
 """
 
-import json
 import logging
 import uuid
 from collections.abc import Sequence
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchframe.session import hadoop_path
-from matchframe.sources.files import Location, glob_literal
+from matchframe.sources.files import glob_literal
+from matchframe.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,6 @@ class Change(NamedTuple):
 class Manifest(NamedTuple):
     """One version of a table. ``batch`` is the last batch of a stream that it holds."""
 
-    version: int = 0
     batch: int = -1
     schema: dict | None = None
     key: Sequence[str] = ()
@@ -56,7 +55,7 @@ class StoredTable:
         self.path = str(path)
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self._manifests = Location.of(spark, f"{path}/manifests")
+        self._manifests = Journal(spark, f"{path}/manifests")
 
     def exists(self) -> bool:
         return bool(self._manifest().changes)
@@ -150,16 +149,11 @@ class StoredTable:
         return Change(f"rows-{name}", None if keys is None else f"keys-{name}", size)
 
     def _manifest(self) -> Manifest:
-        names = [entry.base_name for entry in self._manifests.files(".json")]
-        if not names:
-            return Manifest()
-        manifest = Manifest(**json.loads(self._manifests.read(max(names))))
+        manifest = Manifest(**(self._manifests.last() or {}))
         return manifest._replace(changes=[Change(*change) for change in manifest.changes])
 
     def _commit(self, manifest: Manifest) -> None:
-        manifest = manifest._replace(version=manifest.version + 1, key=self.key or manifest.key)
-        self._manifests.create_folder()
-        self._manifests.write(f"{manifest.version:012d}.json", json.dumps(manifest._asdict()))
+        self._manifests.add(manifest._replace(key=self.key or manifest.key)._asdict())
 
 
 def set_aside(rows: DataFrame, reports_dir: str, name: str) -> None:
