@@ -1,13 +1,14 @@
 """The arithmetic that one task does on one block of rows while boosting.
 
-Trees are grown from histograms of the logistic loss's slope and curvature (Friedman, Hastie and
-Tibshirani, 2000). Histograms of different blocks simply add up, which is what lets Spark spread
-the rows. A forest holds several *members*, models that differ in the fold they leave out and are
-grown side by side.
+Trees are grown from histograms of the logistic loss's slope and curvature, its first and second
+derivative (Friedman, Hastie and Tibshirani, 2000). Histograms of different blocks simply add up,
+which is what lets Spark spread the rows. A forest holds several *members*, models that differ in
+the fold they leave out and are grown side by side.
 
 One pass over the rows deepens as many trees as a tree has levels: the newest gets its root, and
 the oldest gets its last splits and its leaves, from the exact residuals of all finished trees. So
-200 trees of depth 3 take 202 passes instead of 600.
+200 trees of depth 3 take 202 passes instead of 600, at the price that a tree's upper splits are
+chosen before the one or two trees ahead of it are finished.
 """
 
 from collections.abc import Iterator, Mapping, Sequence

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.features import MARKET_FEATURE
 from matchframe.operators.ordering import with_position
+from matchframe.session import materialize
 from matchframe.settings import ModelSettings, SplitSettings
 
 
@@ -23,7 +24,7 @@ def with_split(rows: DataFrame, settings: SplitSettings = SplitSettings(), by: S
     )
     shuffled = [F.xxhash64(F.lit(settings.seed), "match_id"), "match_id"]
     placed = with_position(rows, shuffled, "place", [*by, "is_draw"])
-    return placed.join(quotas.hint("merge" if by else "broadcast"), [*by, "is_draw"]).selectExpr(
+    return placed.join(materialize(quotas), [*by, "is_draw"]).selectExpr(
         *rows.columns,
         "IF(place <= quota, 'test', 'train') AS split_name",
         f"CASE WHEN place > quota THEN int((place - quota - 1) % {settings.folds}) END AS fold",

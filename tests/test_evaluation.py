@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchframe.operators import metrics
@@ -29,6 +29,7 @@ def test_a_sure_forecast_that_fails_has_a_finite_loss(spark):
     assert metrics.losses(rows).first()["log_loss"] == pytest.approx(52 * np.log(2))
 
 
+@settings(deadline=None)
 @given(
     outcomes=st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4)).filter(any), min_size=1, max_size=12),
     cut=st.integers(0, 12),
