@@ -4,7 +4,7 @@ import io
 import re
 import string
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 
@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 from matchframe.llm.frames import stored
 from matchframe.llm.warc_format import BLANK_LINE, Gap, Record, record_bytes, salvage, sha1_label
 from matchframe.operators.skew import salted_join
-from matchframe.session import hadoop_path, task_count
+from matchframe.session import hadoop_path
+from matchframe.sources.files import glob_literal
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -111,8 +112,8 @@ def _record(page: dict, payload: bytes, original: dict | None, date: str) -> tup
     return fields | reference, HTTP_HEAD % len(payload)
 
 
-def read_archives(spark: SparkSession, paths: str | Sequence[str], max_record_bytes: int = 1 << 28) -> DataFrame:
-    """One row per sound record and per damaged gap of the ``.warc`` and ``.warc.gz`` files under ``paths``.
+def read_archives(spark: SparkSession, source: str, max_record_bytes: int = 1 << 28) -> DataFrame:
+    """One row per sound record and per damaged gap of the ``.warc`` and ``.warc.gz`` files under ``source``.
 
     Every row names its ``file``, ``offset`` and ``length``. A gap has only its ``fault`` besides. A
     record has no fault, but its ``record_type``, ``url``, header ``fields`` in lower case, and
@@ -139,7 +140,7 @@ def read_archives(spark: SparkSession, paths: str | Sequence[str], max_record_by
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return reader.load(paths).select("_metadata.file_path").mapInArrow(read_files, schema)
+    return reader.load(glob_literal(source)).select("_metadata.file_path").mapInArrow(read_files, schema)
 
 
 def _row(record: Record) -> dict[str, object]:
@@ -163,8 +164,8 @@ def _row(record: Record) -> dict[str, object]:
     }
 
 
-def salvage_archives(spark: SparkSession, paths: str | Sequence[str], quarantine: str) -> DataFrame:
+def salvage_archives(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """The sound records of ``read_archives``. Its gaps are added to the Parquet log at ``quarantine``."""
-    entries = stored(read_archives(spark, paths))
+    entries = stored(read_archives(spark, source))
     entries.where("fault IS NOT NULL").select("file", "offset", "length", "fault").write.parquet(quarantine, "append")
     return entries.where("fault IS NULL").drop("fault")
