@@ -32,6 +32,9 @@ TOKENS_PER_WITNESS = 64
 SHARED_FROM = 16
 CROWDED_FROM = 2048
 
+# Up to this many candidates, their places (under 200 bytes each) are broadcast to the texts, which are else shuffled.
+BROADCAST_CANDIDATES = 500_000
+
 POSTING_COLUMNS = ("line", "size", "rest", "low_bits", "high_bits")
 
 
@@ -80,12 +83,12 @@ def remove_repeated_lines(
 
 def _words(line: Column) -> Column:
     """A line's tokens, with repeats and empty strings. Splitting at one plain character avoids the regex engine."""
-    spaced = F.replace(F.replace(F.lower(line), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.split(spaced, " ")
+    spaced = F.when(line.contains("\t") | line.contains("\r"), F.translate(line, "\t\r", "  ")).otherwise(line)
+    return F.split(F.lower(spaced), " ")
 
 
 def _has_tokens(line: Column) -> Column:
-    return line.rlike("[^ \t\r]")
+    return F.ltrim(line, F.lit(" \t\r")) != ""
 
 
 def _frequency_classes(texts: DataFrame, counters: int) -> Column:
@@ -172,7 +175,8 @@ def _remaining_pairs(lines: DataFrame, settled: DataFrame, bar: Fraction) -> Dat
     marked = lines.join(settled.withColumn("settled", F.lit(True)), "line", "left")
     postings = _postings(marked.withColumn("line", F.expr("if(settled, -line, line)")))
     rare, crowded = postings.where(~_occurs(CROWDED_FROM)), postings.where(_occurs(CROWDED_FROM))
-    over_rare = rare.join(_as_earlier(rare), "token")
+    earlier = (F.col(f"earlier.{name}").alias(f"earlier_{name}") for name in POSTING_COLUMNS)
+    over_rare = rare.alias("later").join(rare.alias("earlier"), "token").select("later.*", *earlier)
     over_crowded = salted_join(_as_earlier(crowded), crowded.where("line > 0"), ["token"], "earlier_line")
     return _candidates(over_rare.unionByName(over_crowded), bar)
 
@@ -182,6 +186,8 @@ def _verified(candidates: DataFrame, lines: DataFrame, texts: DataFrame, bar: Fr
     candidates = stored(candidates)
     involved = lines.join(candidates.selectExpr("explode(array(line, earlier_line)) AS line"), "line", "left_semi")
     wanted = involved.groupBy("document").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
+    if candidates.count() <= BROADCAST_CANDIDATES:
+        wanted = F.broadcast(wanted)
     fetched = texts.join(wanted, "document").select(F.split("text", "\n").alias("lines"), "wanted")
     tokens = F.array_remove(F.array_distinct(_words(F.expr("lines[number]"))), "")
     sets = stored(fetched.select("lines", F.inline("wanted")).select("line", tokens.alias("tokens")))
