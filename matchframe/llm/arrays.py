@@ -1,12 +1,14 @@
 """Moving between Arrow columns and flat NumPy arrays inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+REMEMBERED_BYTES = 16 << 20
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""
@@ -41,3 +43,23 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """A column of equally long lists as a matrix."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
+
+
+class RememberedIds:
+    """Gives the token ids of many words, and calls ``encode`` only for those that it hasn't met.
+
+    It keeps the words that it met first, which are the commonest, up to ``REMEMBERED_BYTES`` of them.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
+        self.encode = encode
+        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and the offsets among them that correspond to ``bounds`` among the words."""
+        known = np.searchsorted(flat_bytes(self.words)[1][1:], REMEMBERED_BYTES)
+        numbered = pa.concat_arrays([self.words[:known], words]).dictionary_encode()
+        self.words = numbered.dictionary
+        self.ids = pa.concat_arrays([self.ids[:known], self.encode(self.words[known:])])
+        encoded = self.ids.take(numbered.indices[known:])
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds].astype(np.int64)

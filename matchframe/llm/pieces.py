@@ -1,5 +1,6 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
@@ -11,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from matchframe.llm.arrays import as_lists, flat_bytes, offsets_of, portions, ranges
+from matchframe.llm.arrays import RememberedIds, as_lists, flat_bytes, offsets_of, portions, ranges
 
 PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long, ids array<int>"
 BYTES_AT_ONCE = 8 << 20
-WORDS_PER_CALL = 256
-REMEMBERED_WORDS = 1 << 20
+WORDS_PER_CALL = 32
 
 # The first UTF-8 bytes of all white-space characters are among these.
 SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -25,8 +25,8 @@ SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 class WordwiseEncoder:
     """Encodes texts exactly as a byte-level tokenizer does, but asks it about each distinct word only once.
 
-    No token reaches across the place before a space that a visible character follows, so texts are
-    cut into words there. Most words are repeats, and their ids are copied in whole-array steps.
+    No token reaches across the place before a space that a visible character follows, or that between a
+    letter and a punctuation mark, so texts are cut into words there. Most words are repeats.
     """
 
     def __init__(self, definition: str):
@@ -41,7 +41,7 @@ class WordwiseEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self.remembered = RememberedIds(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
@@ -49,30 +49,31 @@ class WordwiseEncoder:
         cuts = np.append(_starts_word(data), True)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-
-        known = min(len(self.words), REMEMBERED_WORDS)
-        numbered = pa.concat_arrays([self.words[:known], words]).dictionary_encode()
-        self.words = numbered.dictionary
-        self.ids = pa.concat_arrays([self.ids[:known], self._encode_words(self.words[known:])])
-        encoded = self.ids.take(numbered.indices[known:])
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
+        return self.remembered(_cut_at(data, cuts), np.searchsorted(cuts, offsets))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words go to the tokenizer joined, wherever it will part them again, and are told apart by their bytes."""
         data, offsets = flat_bytes(words)
         joinable = _starts_word(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         joinable[::WORDS_PER_CALL] = False
-        calls = [data[start:end].tobytes().decode() for start, end in pairwise([*offsets[:-1][~joinable], len(data)])]
+        calls = _cut_at(data, np.append(offsets[:-1][~joinable], len(data))).cast(pa.large_string()).to_pylist()
         encodings = (self.tokenizer.encode_batch_fast([call], add_special_tokens=False)[0] for call in calls)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         return as_lists(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
 
 
+def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
 def _starts_word(data: np.ndarray) -> np.ndarray:
-    starts = data == ord(" ")
-    spaces = np.flatnonzero(starts)
-    starts[spaces] = ~np.isin(data.take(spaces + 1, mode="clip"), SPACE_LEADS, kind="table")
+    def among(values: np.ndarray, wanted: Iterable[int]) -> np.ndarray:
+        return np.isin(np.arange(256), list(wanted)).take(values)
+
+    spaces, marks = np.flatnonzero(data == ord(" ")), np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    starts = np.zeros(len(data), bool)
+    starts[spaces] = ~among(data.take(spaces + 1, mode="clip"), SPACE_LEADS)
+    starts[marks] = among(data.take(marks - 1, mode="clip"), string.ascii_letters.encode())
     return starts
 
 
