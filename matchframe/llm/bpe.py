@@ -5,13 +5,8 @@ inside a pre-token, but once it finds a boundary that the chunk before it also f
 from there on. Chunks are stitched at that seam, and each encodes the pre-tokens between its seams.
 """
 
-import base64
-import heapq
-from array import array
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,69 +15,15 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.llm.arrays import as_lists, offsets_of, portions
+from matchframe.llm.arrays import RememberedIds, as_lists, offsets_of, portions
 from matchframe.llm.frames import document_key, stored
+from matchframe.llm.vocabulary import Vocabulary
 from matchframe.session import task_count
 
-# The split pattern of the GPT-2 family of tokenizers.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The last pre-tokens of a chunk may be shaped by its cut end, so its last boundaries are no seams.
 UNSURE_BOUNDARIES = 3
-REMEMBERED_PRETOKENS = 500_000
-BYTES_AT_ONCE = 1 << 20
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Tokens with their ranks, which are also their ids, and a split pattern that skips nothing and never looks back."""
-
-    ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
-
-    @classmethod
-    def read(cls, rank_file: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """From a file with a base64 token and its rank on each line."""
-        entries = (line.split() for line in Path(rank_file).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
-
-
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: keep joining the two neighbours that form the lowest rank, leftmost first."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    # Per byte that starts a part, where that part ends and where the one before it starts. Other bytes end at 0.
-    ends, before = [*range(1, size + 1), 0], list(range(-1, size))
-    pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = ends[start]
-        if middle and ends[middle] == end:
-            ends[start], ends[middle], before[end] = end, 0, start
-            if start and (rank := rank_of(piece[before[start] : end])) is not None:
-                heapq.heappush(pairs, (rank, before[start], end))
-            if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-                heapq.heappush(pairs, (rank, start, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
-
-
-class PieceEncoder(dict):
-    """Encodes pre-tokens, and remembers the packed ids of a bounded number of them."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PRETOKENS:
-            self.clear()
-        packed = self[piece] = array("i", merge_bytes(piece.encode(), self.ranks)).tobytes()
-        return packed
-
-    def encode(self, rows: Iterable[Iterable[str]]) -> pa.ListArray:
-        packed = [b"".join(map(self.__getitem__, pieces)) for pieces in rows]
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of([len(row) // 4 for row in packed]))
+BYTES_AT_ONCE = 4 << 20
+IDS_AT_ONCE = 1 << 20
 
 
 def encode(
@@ -122,7 +63,7 @@ def encode(
 
 
 def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
-    """The texts' chunks, spread over all tasks. Rows that are repeated whole are chunked once, with their ``copies``."""
+    """The texts' chunks, spread over all tasks. Those of a repeated row come once, with its number of ``copies``."""
 
     def cut(batch: pa.Array) -> pa.Array:
         rows = [
@@ -148,7 +89,7 @@ def _boundaries(text: str, pattern: str) -> Column:
 
 
 def _seams(chunks: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
-    """Per chunk, its ``seam`` and the ``next_seam`` in its own positions, and whether its whole text is ``stitched``."""
+    """Per chunk, its ``seam`` and the ``next_seam`` in its own positions, and whether its text is ``stitched``."""
     sure = f"slice(bounds, 1, greatest(size(bounds) - {UNSURE_BOUNDARIES}, 0))"
     ends = chunks.selectExpr(
         "document",
@@ -167,24 +108,33 @@ def _seams(chunks: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     )
 
 
+def _encode_pieces(rows: Iterable[list[str]], remembered: RememberedIds) -> pa.ListArray:
+    pieces = [pa.array(row, pa.large_string()) for row in rows]
+    return as_lists(*remembered(pa.concat_arrays(pieces).cast(pa.large_binary()), offsets_of(list(map(len, pieces)))))
+
+
 def _ids_between(text: str, bounds: Column, vocabulary: Vocabulary) -> Column:
-    def encode_pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(vocabulary.ranks)
-        for texts, all_bounds in batches:
-            rows = ((chunk.as_py(), own.values.to_numpy().tolist()) for chunk, own in zip(texts, all_bounds))
-            yield encoder.encode([chunk[start:end] for start, end in pairwise(own)] for chunk, own in rows)
+    def pieces_of(chunk: pa.StringScalar, own_bounds: pa.ListScalar) -> list[str]:
+        characters = chunk.as_py()
+        return [characters[start:end] for start, end in pairwise(own_bounds.values.to_numpy().tolist())]
+
+    def encode_chunks(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        remembered = RememberedIds(vocabulary.merge)
+        for chunks, all_bounds in batches:
+            parts = (map(pieces_of, chunks[part], all_bounds[part]) for part in portions(chunks, BYTES_AT_ONCE))
+            yield pa.concat_arrays([_encode_pieces(rows, remembered) for rows in parts])
 
-    return F.arrow_udf(encode_pieces, "array<int>")(text, bounds)
+    return F.arrow_udf(encode_chunks, "array<int>")(text, bounds)
 
 
 def _encode_single_chunks(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    def encode_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, encoder = regex.compile(vocabulary.pattern).findall, PieceEncoder(vocabulary.ranks)
+    def encode_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, remembered = regex.compile(vocabulary.pattern).findall, RememberedIds(vocabulary.merge)
         for part in (batch[portion] for batch in batches for portion in portions(batch["text"], BYTES_AT_ONCE)):
-            ids = encoder.encode(split(text, concurrent=False) for text in part["text"].to_pylist())
+            ids = _encode_pieces((split(text, concurrent=False) for text in part["text"].to_pylist()), remembered)
             yield pa.record_batch([part["id"], ids], ["id", "ids"])
 
-    return texts.mapInArrow(encode_pieces, f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>")
+    return texts.mapInArrow(encode_chunks, f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -193,6 +143,8 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     tokens = pa.array([by_id.get(rank) for rank in range(-1, max(by_id) + 2)], pa.binary())
 
     def concatenate(rows: pa.Array) -> pa.Array:
+        if len(rows) > 1 and len(rows.flatten()) > IDS_AT_ONCE:
+            return pa.concat_arrays([concatenate(rows[: len(rows) // 2]), concatenate(rows[len(rows) // 2 :])])
         places = rows.flatten().fill_null(-1).to_numpy().clip(-1, len(tokens) - 2) + 1
         offsets = pa.array(offsets_of(rows.value_lengths().fill_null(0).to_numpy()), pa.int32())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(places), mask=rows.is_null()), b"")
