@@ -21,6 +21,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of 64-bit values, with the multipliers of SplitMix64."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive slices of whole texts with about ``size`` bytes each, which bounds the working memory."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchframe.llm.arrays import flat_bytes, portions
+from matchframe.llm.arrays import flat_bytes, mixed, portions
 
 BYTES_AT_ONCE = 1 << 18
 
@@ -38,13 +38,6 @@ class Phrases(NamedTuple):
     opens: np.ndarray
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of 64-bit values, with the multipliers of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def _without_runs(level: Phrases) -> Phrases:
     """Give each run of one name a single name, since coin tossing needs neighbours to differ."""
     heads = level.opens.copy()
@@ -54,7 +47,7 @@ def _without_runs(level: Phrases) -> Phrases:
     heads = np.flatnonzero(heads)
     names, repeats = level.names[heads], np.diff(heads, append=len(level.names))
     runs = np.flatnonzero(repeats > 1)
-    names[runs] = _mixed(names[runs] + _mixed(repeats[runs].view(np.uint64)))
+    names[runs] = mixed(names[runs] + mixed(repeats[runs].view(np.uint64)))
     return Phrases(names, level.starts[heads], level.opens[heads])
 
 
@@ -81,9 +74,9 @@ def _grouped(level: Phrases) -> Phrases:
     sizes = np.diff(heads, append=len(labels))
     steps = np.ones(len(labels), np.int8)
     steps[heads[1:]] = 1 - sizes[:-1]
-    factors = _mixed(np.arange(128, dtype=np.uint64)) | 1
+    factors = mixed(np.arange(128, dtype=np.uint64)) | 1
     sums = np.cumsum(level.names * factors.take(np.cumsum(steps, dtype=np.int8)))[heads + sizes - 1]
-    names = np.where(sizes > 1, _mixed(np.diff(sums, prepend=np.uint64(0))), level.names[heads])
+    names = np.where(sizes > 1, mixed(np.diff(sums, prepend=np.uint64(0))), level.names[heads])
     return Phrases(names, level.starts[heads], level.opens[heads])
 
 
@@ -93,7 +86,7 @@ def parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[Phrases]:
         return
     opens = np.zeros(len(data), bool)
     opens[offsets[offsets < len(data)]] = True
-    level = Phrases(_mixed(np.arange(256, 512, dtype=np.uint64)).take(data), np.arange(len(data)), opens)
+    level = Phrases(mixed(np.arange(256, 512, dtype=np.uint64)).take(data), np.arange(len(data)), opens)
     while True:
         level = _grouped(_without_runs(level))
         yield level

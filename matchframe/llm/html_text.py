@@ -163,4 +163,5 @@ def _enter(outer: Context, tag: str, attributes: str) -> Context:
         return Context(tag, rank=outer.rank)
     may_be_header = outer.article_header or (outer.rank > 0 and not outer.furniture and bool(marks))
     link = outer.link or (tag == "a" and "href" in values and not (outer.rank and outer.tag in HEADINGS))
-    return Context(tag, outer.furniture or bool(marks), may_be_header and marks <= {"header"}, link, max(rank, outer.rank))
+    in_header = may_be_header and marks <= {"header"}
+    return Context(tag, outer.furniture or bool(marks), in_header, link, max(rank, outer.rank))

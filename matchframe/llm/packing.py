@@ -17,6 +17,7 @@ from matchframe.llm.bin_completion import BinCompletion
 from matchframe.llm.frames import stored
 from matchframe.session import task_count
 
+PLACE = ("sequence_id", "offset")
 LEAST_STEPS = 50_000
 
 
@@ -57,8 +58,8 @@ def pack_pieces(
     alone = numbered.where(~partial).selectExpr(
         "*", f"if(length = {capacity}, number, NULL) AS sequence_id", f"if(length = {capacity}, 0L, NULL) AS offset"
     )
-    given = (F.col("piece")[name].alias(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset"))
-    return packed.unionByName(alone).select(*given, "sequence_id", "offset")
+    given = (F.col("piece")[name].alias(name) for name in pieces.columns if name.lower() not in PLACE)
+    return packed.unionByName(alone).select(*given, *PLACE)
 
 
 def assemble_sequences(packed: DataFrame, ids_column: str = "ids") -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from matchframe.llm.arrays import as_lists
 from matchframe.llm.bk_trees import Forest
+from matchframe.llm.components import linked_components, unite
 from matchframe.llm.frames import document_key, stored
 from matchframe.operators.skew import salted_join
-from matchframe.operators.team_graph import connected_components
 from matchframe.session import task_count
 
 SEED = 42
@@ -92,9 +92,9 @@ def _members(docs: DataFrame, shingle_words: int, id_column: str, text_column: s
 def _components(members: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its first ``document`` and its ``component``."""
     distinct = stored(members.groupBy("fingerprint").agg(F.min("document").alias("document")))
-    links = spanning_links(distinct, max_distance)
-    labels = connected_components(distinct.selectExpr("fingerprint AS node"), links)
-    return stored(distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    labels = linked_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
+    labelled = distinct.join(labels, "fingerprint", "left")
+    return stored(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
 
 
 def shard_masks(fingerprints: int, radius: int) -> list[int]:
@@ -157,13 +157,6 @@ def _plant(entries: DataFrame, nodes: int) -> DataFrame:
 
 def _spanning(values: np.ndarray, matches: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """Reduce any number of matches among sorted ``values`` to one link per value, to the least that it reaches."""
-    roots = np.arange(len(values))
-    for match in matches:
-        left, right = (np.searchsorted(values, side) for side in match)
-        while (apart := roots[left] != roots[right]).any():
-            left, right = roots[left[apart]], roots[right[apart]]
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
+    roots = unite(len(values), (np.searchsorted(values, match) for match in matches))
     linked = values[roots] != values
     return pa.record_batch([values[linked], values[roots][linked]], ["node", "neighbour"])

@@ -41,7 +41,7 @@ def write_archives(
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """Write one record per page into a new or empty ``folder``. Returns each ``file`` with its ``records`` and ``bytes``.
+    """Write one record per page into a new or empty ``folder``. Returns each ``file`` with its size.
 
     Among pages with equal payloads of at least ``dedup_from_bytes``, that with the largest id is a
     response and the others are revisits of it. The ids are kept in the fields ``Page-ID`` and
