@@ -1,6 +1,5 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +8,7 @@ from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark import RDD, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +22,7 @@ RECOMMENDED_CONF = {
 }
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_local_folder: str | None = None
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,16 +31,25 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_local_folder(folder: str) -> None:
+    """Choose where single-machine sessions without ``spark.checkpoint.dir`` keep intermediate results."""
+    global _local_folder
+    _local_folder = folder
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave that unset. It then uses the folder given to
+    ``set_local_folder``, or else its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matchframe-"))
-    return context.getCheckpointDir()
+    return _local_folder or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -77,11 +86,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rdd: RDD) -> None:
-    """Have an RDD saved in the shared folder when it is next computed, and its lineage cut there."""
-    if rdd.context.getCheckpointDir() is None:
-        rdd.context.setCheckpointDir(shared_folder(SparkSession.active()))
-    rdd.checkpoint()
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Save ``rows`` in the shared folder with their partitions and order. MLlib's checkpoints then go there too."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
