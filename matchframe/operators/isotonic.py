@@ -7,29 +7,27 @@ typically n^(1/3).
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from matchframe.operators.ordering import with_running_max
 
-# The lowest and highest probability of a step, and its forecasts and draws.
-Step = tuple[float, float, int, int]
-STEPS_PER_BATCH = 10_000
 
+def pool_violators(forecasts: np.ndarray, draws: np.ndarray, groups: np.ndarray | int = 0) -> tuple[np.ndarray, ...]:
+    """Merge neighbours of one group, given in order of probability, until their draw shares rise strictly.
 
-def pool_violators(steps: Iterable[Step]) -> list[Step]:
-    """Merge neighbours, given in order of probability, until their draw shares rise strictly."""
-    rising: list[Step] = []
-    for lowest, highest, forecasts, draws in steps:
-        while rising and rising[-1][3] * forecasts >= draws * rising[-1][2]:
-            lowest, _, earlier_forecasts, earlier_draws = rising.pop()
-            forecasts, draws = forecasts + earlier_forecasts, draws + earlier_draws
-        rising.append((lowest, highest, forecasts, draws))
-    return rising
+    Each pass merges all falling runs at once. Returns every step's first and last position, forecasts and draws.
+    """
+    size = len(forecasts)
+    firsts, groups = np.arange(size), np.broadcast_to(groups, size)
+    while True:
+        stays = np.flatnonzero(np.append(True, (np.diff(draws / forecasts) > 0) | (np.diff(groups[firsts]) != 0)))
+        if len(stays) >= len(firsts):
+            return firsts, np.append(firsts, size)[1:] - 1, forecasts, draws
+        firsts, forecasts, draws = firsts[stays], np.add.reduceat(forecasts, stays), np.add.reduceat(draws, stays)
 
 
 def fit_isotonic(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -38,14 +36,20 @@ def fit_isotonic(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     ``tallies`` has ``forecasts`` and ``draws`` per group and distinct ``draw_prob``.
     """
     steps = tallies.selectExpr(*by, "draw_prob AS lowest", "draw_prob AS highest", "forecasts", "draws")
-    schema, width = to_arrow_schema(steps.schema), len(by)
 
     def pool_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        groups = groupby(rows, lambda row: row[:width])
-        pooled = (key + step for key, group in groups for step in pool_violators(row[width:] for row in group))
-        for chunk in batched(pooled, STEPS_PER_BATCH):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+        # The last group of a batch may go on in the next one, so its steps are held back.
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()[0]
+            codes = [rows[name].dictionary_encode("encode").indices.to_numpy() for name in by]
+            groups = np.diff(codes, prepend=0).any(axis=0).cumsum()
+            firsts, lasts, *sums = pool_violators(rows["forecasts"].to_numpy(), rows["draws"].to_numpy(), groups)
+            columns = [*rows.select([*by, "lowest"]).take(firsts).columns, rows["highest"].take(lasts), *sums]
+            pooled, finished = pa.record_batch(columns, schema=rows.schema), np.searchsorted(groups[firsts], groups[-1])
+            yield pooled[:finished]
+            held = [pooled[finished:]]
+        yield from held
 
     def pool(spread: DataFrame) -> DataFrame:
         return spread.sortWithinPartitions(*by, "lowest").mapInArrow(pool_partition, steps.schema)

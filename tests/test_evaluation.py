@@ -12,7 +12,7 @@ from matchframe.operators.thresholds import as_rule_thresholds, tune_thresholds
 from matchframe.session import materialize
 from matchframe.settings import RuleThresholds
 from tests import brute_force
-from tests.support import assert_same_rows, dicts, frame, tuples
+from tests.support import assert_same_rows, dicts, frame, spark_conf, tuples
 
 TALLIES = "forecaster string, draw_prob double, forecasts bigint, draws bigint"
 
@@ -35,10 +35,12 @@ def test_a_sure_forecast_that_fails_has_a_finite_loss(spark):
     cut=st.integers(0, 12),
 )
 def test_pooling_two_parts_and_then_their_steps_is_the_isotonic_fit(outcomes, cut):
-    steps = [(place, place, draws + others, draws) for place, (draws, others) in enumerate(outcomes)]
-    pooled = pool_violators(pool_violators(steps[:cut]) + pool_violators(steps[cut:]))
-    fitted = {place: draws / count for lowest, highest, count, draws in pooled for place in range(lowest, highest + 1)}
-    assert fitted == brute_force.isotonic([step[1:] for step in steps])
+    draws, counts = np.array(outcomes)[:, 0], np.sum(outcomes, axis=1)
+    parts = [pool_violators(counts[part], draws[part])[2:] for part in (slice(cut), slice(cut, None))]
+    *_, step_counts, step_draws = pool_violators(*np.concatenate(parts, axis=1))
+    fitted = (step_draws / step_counts)[np.searchsorted(step_counts.cumsum(), counts.cumsum())]
+    points = [(place, drawn + others, drawn) for place, (drawn, others) in enumerate(outcomes)]
+    assert dict(enumerate(fitted)) == brute_force.isotonic(points)
 
 
 def test_distributed_maps_equal_brute_force_and_interpolate(spark, many_partitions):
@@ -58,6 +60,10 @@ def test_distributed_maps_equal_brute_force_and_interpolate(spark, many_partitio
     rows = frame(spark, "forecaster string, id int, draw_prob double", [row[:3] for row in expected])
     assert_same_rows(with_calibrated(rows, fit_isotonic(tallies, ["forecaster"]), ["forecaster"], ["id"]), expected)
 
+    in_one_batch = fit_isotonic(tallies, ["forecaster"]).toArrow()
+    with spark_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_same_rows(fit_isotonic(tallies, ["forecaster"]), in_one_batch)
+
 
 def test_tuning_finds_planted_thresholds_and_keeps_the_rest(spark):
     chance = random.Random(0)
