@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.dates import utc_date
 from matchframe.operators.features import feature_columns
-from matchframe.operators.history import (
-    TOTAL_MEASURES,
-    Timeline,
-    form_of,
-    latest_first,
-    team_games,
-    with_both_sides,
-)
+from matchframe.operators.history import TOTAL_MEASURES, Timeline, both_sides, form_of, latest_first, team_games
 from matchframe.operators.ordering import first_rows
 from matchframe.settings import FeatureSettings
 
@@ -27,7 +20,7 @@ def features_as_known(matches: DataFrame, settings: FeatureSettings = FeatureSet
     games = team_games(arrivals, "known_on")
     states = _with_known_form(_known_totals(games, settings), games, settings)
     with_record = Timeline.of(arrivals.withColumn("match_date", F.col("known_on")), matches, settings).pair_records()
-    return with_both_sides(with_record, states.hint("merge"), ["match_date"]).selectExpr(
+    return with_record.join(both_sides(matches, "match_id", states, ["match_date"]), "match_id").selectExpr(
         *(f"`{name}`" for name in matches.columns), *feature_columns(), "home_unseen + away_unseen AS unseen_games"
     )
 

@@ -69,8 +69,8 @@ def _with_features(timeline: Timeline, columns: list[str], key: list[str]) -> Da
     return joined.selectExpr(*(f"`{name}`" for name in columns), *feature_columns())
 
 
-def relevant_history(matches: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Matches that include all those of the fixtures' teams.
+def relevant_history(matches: DataFrame, fixtures: DataFrame, *carried: str) -> DataFrame:
+    """Matches that include all those of the fixtures' teams, with what features need and the ``carried`` columns.
 
     For a modest number of teams, other matches are dropped in one scan and never shuffled. For
     more, all matches are returned, which gives the same features.
@@ -82,7 +82,7 @@ def relevant_history(matches: DataFrame, fixtures: DataFrame) -> DataFrame:
     marked = matches
     for side in ("home", "away"):
         marked = marked.join(F.broadcast(teams.selectExpr(f"team AS {side}", f"true AS {side}_listed")), side, "left")
-    return materialize(marked.where("home_listed OR away_listed").select(*PLAYED_COLUMNS))
+    return materialize(marked.where("home_listed OR away_listed").select(*PLAYED_COLUMNS, *carried))
 
 
 def with_market(rows: DataFrame) -> DataFrame:

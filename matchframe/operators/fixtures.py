@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.dates import iso_date
-from matchframe.operators.history import fixture_sides, with_both_sides
+from matchframe.operators.history import TEAM_DAY, both_sides, fixture_sides
 from matchframe.operators.results import HAS_TEAMS
-from matchframe.session import materialize
 from matchframe.settings import FeatureSettings
 
 IS_RATED = "coalesce(status = 'ok' AND feed_prob BETWEEN 0 AND 1, false)"
@@ -43,10 +42,13 @@ def require_valid(fixtures: DataFrame) -> None:
 
 
 def with_league(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add the ``league`` in which both teams last played; null if they differ in it or one has none."""
-    sides = fixture_sides(matches.where("league IS NOT NULL"), "match_id", "league")
-    latest = sides.groupBy("team").agg(F.expr("max(struct(match_date, match_id, league)).league AS league"))
-    placed = with_both_sides(fixtures, materialize(latest), [])
+    """Add the ``league`` in which both teams last played before the day; null if they differ or one has none."""
+    played = fixture_sides(matches.where("league IS NOT NULL"), "struct(match_date, match_id, league) AS game")
+    sides = played.unionByName(fixture_sides(fixtures), allowMissingColumns=True)
+    days = sides.groupBy(*TEAM_DAY).agg(F.max("game").alias("game"), F.expr("any(game IS NULL) AS asks"))
+    earlier = "OVER (PARTITION BY team ORDER BY match_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    latest = days.selectExpr(*TEAM_DAY, "asks", f"(max(game) {earlier}).league AS league").where("asks").drop("asks")
+    placed = fixtures.join(both_sides(fixtures, "fixture_id", latest, ["match_date"]), "fixture_id", "left")
     return placed.select(*fixtures.columns, F.expr("IF(home_league = away_league, home_league, NULL) AS league"))
 
 

@@ -6,6 +6,7 @@ is condensed, on the map side, to a few rows per day, so that the calendar bound
 windows run over those rows, and the answers are joined back by day. Pairs are treated alike.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.football import pair_key, points
 from matchframe.operators.ordering import first_rows
-from matchframe.operators.skew import HEAVY_KEYS, heavy_keys
+from matchframe.operators.skew import HEAVY_KEYS, heavy_keys, salted_join
 from matchframe.session import materialize
 from matchframe.settings import FeatureSettings
 
@@ -58,13 +59,19 @@ def form_of(last_games: str, settings: FeatureSettings) -> list[str]:
     ]
 
 
-def with_both_sides(rows: DataFrame, per_team: DataFrame, on: list[str]) -> DataFrame:
-    """Join a table keyed by ``team`` and ``on`` once for each side, as ``home_*`` and ``away_*`` columns."""
+def both_sides(rows: DataFrame, key: str, per_team: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Look up both teams of each row in a table keyed by ``team`` and ``on``, spreading busy teams over lanes.
+
+    Gives the row's unique ``key`` with ``home_*`` and ``away_*`` columns, unless neither team is found.
+    """
     values = [name for name in per_team.columns if name not in ("team", *on)]
-    for side in ("home", "away"):
-        renamed = per_team.selectExpr(f"team AS {side}", *on, *(f"{name} AS {side}_{name}" for name in values))
-        rows = rows.join(renamed, [side, *on], "left")
-    return rows
+    sides = rows.selectExpr(key, *on, "stack(2, 'home', home, 'away', away) AS (side, team)")
+    columns = (
+        F.expr(f"max({name}) FILTER (WHERE side = '{side}') AS {side}_{name}")
+        for side in ("home", "away")
+        for name in values
+    )
+    return salted_join(sides, per_team, ["team", *on], key).groupBy(key).agg(*columns)
 
 
 @dataclass(frozen=True)
@@ -110,7 +117,8 @@ class Timeline:
         closing = first_rows(games, TEAM_DAY, latest_first(), self.settings.form_games, "from_end")
         sums = _daily_sums(sides, TEAM_DAY, [f"gain_{name}" for name in TOTAL_MEASURES])
         days = self._team_windows(closing.unionByName(sums, allowMissingColumns=True))
-        return ordinary.union(sides.where("asks").join(days.select(*TEAM_DAY, *answers), TEAM_DAY).select(*columns))
+        answered = salted_join(sides.where("asks"), days.select(*TEAM_DAY, *answers), TEAM_DAY, "*")
+        return ordinary.union(answered.select(*columns))
 
     def pair_records(self) -> DataFrame:
         """The asking rows, each with the record of its two teams' strictly earlier meetings at either venue."""
@@ -120,7 +128,8 @@ class Timeline:
             return ordinary
         meetings = _meetings(self.crowded.where(is_busy))
         days = self._pair_windows(_daily_sums(meetings, PAIR_DAY, ["met", "drawn"]))
-        return ordinary.unionByName(meetings.where("asks").join(days.select(*PAIR_DAY, *RECORD_COLUMNS), PAIR_DAY))
+        answered = salted_join(meetings.where("asks"), days.select(*PAIR_DAY, *RECORD_COLUMNS), PAIR_DAY, "*")
+        return ordinary.unionByName(answered)
 
     def _team_windows(self, sides: DataFrame) -> DataFrame:
         """Form is worked out after every game, and an asking row takes that of the last game of an earlier day."""

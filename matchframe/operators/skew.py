@@ -39,6 +39,9 @@ def in_lanes(rows: DataFrame, summaries: DataFrame, on: Sequence[str], row_id: s
 
 
 def salted_join(rows: DataFrame, summaries: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
-    """Inner join of many rows per key to a few summaries per key. ``rows`` is read twice."""
+    """Inner join of many rows per key to a few summaries per key. ``rows`` is read twice.
+
+    ``row_id`` names the column that tells rows apart, or is ``*`` if it takes all of them.
+    """
     dealt, copied = in_lanes(rows, summaries, on, row_id)
     return dealt.join(copied, [*on, "lane"]).drop("lane")

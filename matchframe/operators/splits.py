@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.features import MARKET_FEATURE
 from matchframe.operators.ordering import with_position
-from matchframe.session import materialize
+from matchframe.operators.skew import salted_join
 from matchframe.settings import ModelSettings, SplitSettings
 
 
@@ -23,8 +23,11 @@ def with_split(rows: DataFrame, settings: SplitSettings = SplitSettings(), by: S
         *by, "stack(2, 1, test_draws, 0, test - test_draws) AS (is_draw, quota)"
     )
     shuffled = [F.xxhash64(F.lit(settings.seed), "match_id"), "match_id"]
-    placed = with_position(rows, shuffled, "place", [*by, "is_draw"])
-    return placed.join(materialize(quotas), [*by, "is_draw"]).selectExpr(
+    classes = [*by, "is_draw"]
+    placed = with_position(rows, shuffled, "place", classes)
+    # Without groups there are just two quotas.
+    dealt = salted_join(placed, quotas, classes, "match_id") if by else placed.join(F.broadcast(quotas), classes)
+    return dealt.selectExpr(
         *rows.columns,
         "IF(place <= quota, 'test', 'train') AS split_name",
         f"CASE WHEN place > quota THEN int((place - quota - 1) % {settings.folds}) END AS fold",

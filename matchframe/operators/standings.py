@@ -10,8 +10,9 @@ times the logarithm of the number of days, whatever the number of teams.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.operators.history import team_games, with_both_sides
+from matchframe.operators.history import both_sides, team_games
 from matchframe.operators.ordering import with_running_sums
+from matchframe.operators.skew import salted_join
 from matchframe.session import materialize
 
 TABLE_DAY = ["table_id", "day_no"]
@@ -29,8 +30,9 @@ def table_positions(matches: DataFrame) -> DataFrame:
     team_days = materialize(_team_days(numbered))
     debuts = team_days.groupBy(*TABLE_DAY).agg(F.expr("count_if(previous_day IS NULL) AS debuts"))
     sizes = debuts.selectExpr(*TABLE_DAY, "sum(debuts) OVER (PARTITION BY table_id ORDER BY day_no) - debuts AS size")
-    placed = with_both_sides(numbered, materialize(_positions(team_days)).hint("merge"), TABLE_DAY)
-    return placed.join(sizes.hint("merge"), TABLE_DAY).selectExpr(
+    positions = both_sides(numbered, "match_id", _positions(team_days), TABLE_DAY)
+    sized = salted_join(numbered, sizes, TABLE_DAY, "match_id")
+    return sized.join(positions, "match_id", "left").selectExpr(
         "match_id",
         "int(size) AS table_size",
         "home_position",
@@ -51,7 +53,7 @@ def _with_table_day(matches: DataFrame) -> DataFrame:
         F.length(F.bin(F.count("*").over(table) - 1)).alias("bits"),
     )
     results = matches.select("match_id", *day, "home", "away", "home_goals", "away_goals")
-    return results.join(numbers.hint("merge"), day).drop("league", "season")
+    return salted_join(results, numbers, day, "match_id").drop("league", "season")
 
 
 def _team_days(matches: DataFrame) -> DataFrame:
