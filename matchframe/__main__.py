@@ -11,7 +11,7 @@ from matchframe.operators.results import baseline_draw_rate
 from matchframe.plans import archive, release, training
 from matchframe.plans.matchday import run_matchday
 from matchframe.session import build_session, scratch_folder, temporary_scratch
-from matchframe.settings import TierPlan
+from matchframe.settings import ModelSettings, TierPlan, TreeSettings
 from matchframe.sources.store import StoredTable
 
 LOCATIONS = {
@@ -39,12 +39,12 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the matches as CSV files."""
     archive.export_matches(_history(spark, args), args.export)
-    print(f"Exported to {archive.current_export(spark, args.export)}")
+    print(f"Exported to {args.export}")
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save the model."""
-    training.train_model(_history(spark, args), args.model).show(vertical=True)
+    training.train_model(_history(spark, args), args.model, _settings(args)).show(vertical=True)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,7 +72,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def matchday(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Ingest, train and score, unless that is done for this matchday, then release up to a tier."""
+    """Ingest and train, unless that is done for this matchday, then score and release up to a tier."""
     boards = run_matchday(
         spark,
         {args.tier: args.clock},
@@ -80,6 +80,7 @@ def matchday(spark: SparkSession, args: argparse.Namespace) -> None:
         fixtures_dir=args.fixtures,
         releases_dir=args.releases,
         work_dir=args.work,
+        settings=_settings(args),
     )
     print(f"{boards.count()} boards published")
 
@@ -107,6 +108,8 @@ def build_parser() -> argparse.ArgumentParser:
                 group.add_argument(f"--{name}", required=not is_choice, metavar="PATH", help=LOCATIONS[name])
         if "work" not in locations:
             command.add_argument("--reports", metavar="PATH", help="where rejected files and records are listed")
+        if job in (train, matchday):
+            command.add_argument("--trees", type=int, default=TreeSettings.trees, help="trees per member of the model")
         if "releases" in locations:
             command.add_argument("--tier", type=int, required=True, choices=[int(key) for key in TierPlan().keys])
             command.add_argument(
@@ -125,6 +128,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.job(spark, args)
 
 
+def _settings(args: argparse.Namespace) -> ModelSettings:
+    return ModelSettings(trees=TreeSettings(trees=args.trees))
+
+
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.matches:
         return StoredTable(spark, args.matches).read()

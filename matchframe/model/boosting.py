@@ -1,211 +1,66 @@
-"""Boosting on Spark, for any number of models in shared passes.
-
-MLlib's booster takes three jobs per tree and fits one model at a time, which makes a calibrated
-ensemble 3,000 jobs and a model per league hopeless. Here the rows of large groups are spread evenly
-over cached blocks, and each pass sums the blocks' histograms for all members of all those groups at
-once. A group small enough for one block has nothing to sum, so its task runs the passes by itself.
-The forest is the same, bit for bit, however the rows are spread.
-"""
+"""Class-weighted gradient-boosted trees, fitted by MLlib on all training rows."""
 
 import math
-import pickle
-from collections.abc import Hashable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import batched
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.functions.evaluation import once
-from matchframe.model.trees import FOREST_SCHEMA, Block, Forest, Growth, bin_edges
-from matchframe.session import checkpoint, local_rows, materialize, task_count
+from matchframe.session import checkpointed
 from matchframe.settings import TreeSettings
 
-# A member that leaves out this fold is fitted on all rows.
-NO_FOLD = -1
-# The grouping column of a fit over all rows.
-EVERYTHING = "everything"
-
-# Bin edges are placed by about this many rows of a group; every row is then binned and fitted.
-ROWS_FOR_EDGES = 10_000
-# Large groups share passes this many at a time, which bounds what a pass sends and returns.
-GROUPS_PER_WAVE = 16
-MAX_ROWS_PER_PARTITION = 2_000_000
-# Cached margins are brought up to date after this many trees; passes in between add the missing trees.
-TREES_PER_REFRESH = 10
-REFRESHES_PER_CHECKPOINT = 5
+# Every level of every tree is a job over all partitions. To balance their number against their
+# size, there is one up to this many rows, and beyond that both grow with the root of the rows.
+FIRST_PARTITION_ROWS = 40_000
 
 
-class GroupSize(NamedTuple):
-    rows: int
-    draws: int
+def class_sizes(rows: DataFrame) -> tuple[int, int]:
+    """The number of draws and that of the other rows."""
+    return tuple(rows.selectExpr("count_if(is_draw = 1)", "count_if(is_draw = 0)").first())
 
-    @property
-    def draw_weight(self) -> float:
-        """The weight at which the draws count as much as all other rows together."""
-        return (self.rows - self.draws) / max(self.draws, 1)
 
-    @property
-    def highest_edge_lot(self) -> int:
-        """The highest ``lot`` among the rows that place the bin edges."""
-        return min(2**64 * ROWS_FOR_EDGES // self.rows, 2**64 - 1) - 2**63
+def as_examples(rows: DataFrame, features: Sequence[str], sizes: tuple[int, int]) -> DataFrame:
+    """Add the ``features`` vector, and the ``weight`` at which two classes of these ``sizes`` count the same."""
+    draws, others = sizes
+    weight = F.when(F.col("is_draw") == 1, others / max(draws, 1)).otherwise(1.0)
+    return rows.withColumns({"features": array_to_vector(F.array(*features)), "weight": weight})
 
 
-def fit_forests(
-    rows: DataFrame,
-    by: str,
-    features: Sequence[str],
-    left_out: Sequence[int],
-    settings: TreeSettings,
-    min_class_rows: int = 0,
-) -> DataFrame:
-    """One forest per value of ``by`` that has enough rows of both classes, with a member per fold in ``left_out``.
+def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
+    """Fit trees on the result of ``as_examples``.
 
-    ``rows`` are training rows with ``match_id``, ``is_draw``, ``fold`` and the features, and are read
-    several times. All members of a forest use the class weight of the whole group.
+    MLlib draws its samples by partition and position, so the rows are first laid out by their ids
+    alone. The same rows and seed then give the same model on any cluster.
     """
-    spark = rows.sparkSession
-    fit = _Fit(list(features), list(left_out), Growth(len(features), settings))
-    schema = f"{by} {rows.schema[by].dataType.simpleString()}, {FOREST_SCHEMA}"
-    rows = rows.selectExpr(by, *features, "is_draw", "fold", f"xxhash64('lot', {settings.seed}, match_id) AS lot")
-    sizes = rows.groupBy(by).agg(F.count("*").alias("size"), F.sum("is_draw").alias("draws"))
-    sizes = materialize(sizes.where(f"{by} IS NOT NULL AND least(draws, size - draws) >= {min_class_rows}"))
-    is_small = F.col("size") <= settings.rows_per_task
-
-    def fit_alone(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([{by: group[by].iloc[0], **fit.in_one_task(group).to_record()}])
-
-    small_groups = rows.join(sizes.where(is_small), by, "left_semi").repartition(task_count(spark), by).groupBy(by)
-    forests = [materialize(small_groups.applyInPandas(fit_alone, schema))]
-    for wave in batched(sizes.where(~is_small).toLocalIterator(), GROUPS_PER_WAVE):
-        fitted = _fit_in_passes(fit, rows, by, {key: GroupSize(size, draws) for key, size, draws in wave})
-        records = [{by: key, **forest.to_record()} for key, forest in fitted.items()]
-        forests.append(materialize(local_rows(spark, records, schema)))
-    return reduce(DataFrame.union, forests)
-
-
-def as_one_group(rows: DataFrame) -> DataFrame:
-    """Add the column ``EVERYTHING``. It is hidden from constant folding, so that joins on it stay hash joins."""
-    return rows.withColumn(EVERYTHING, once(F.lit(0)))
-
-
-def fit_forest(rows: DataFrame, features: Sequence[str], settings: TreeSettings, left_out: int = NO_FOLD) -> Forest:
-    """One forest of one member over all of ``rows``."""
-    record = fit_forests(as_one_group(rows), EVERYTHING, features, [left_out], settings).first()
-    if record is None:
+    if not (size := examples.count()):
         raise ValueError("There are no training rows to fit trees on.")
-    return Forest.from_record(record)
-
-
-def forest_score(forest: Forest, features: Sequence[str]) -> Column:
-    """The uncalibrated draw score of a one-member forest."""
-
-    @F.pandas_udf("double")
-    def score(values: pd.DataFrame) -> pd.Series:
-        return pd.Series(forest.scores(values.to_numpy(np.float64).T)[0])
-
-    return score(F.struct(*features))
-
-
-@dataclass(frozen=True)
-class _Fit:
-    """What all groups of one fit have in common, and what tasks do with it."""
-
-    features: list[str]
-    left_out: list[int]
-    growth: Growth
-
-    def blank_forest(self, sample: pd.DataFrame) -> Forest:
-        settings = self.growth.settings
-        return Forest.blank(bin_edges(sample[self.features].to_numpy().T, settings.bins), len(self.left_out), settings)
-
-    def block(self, rows: pd.DataFrame, forest: Forest, size: GroupSize) -> Block:
-        used = np.not_equal.outer(self.left_out, rows["fold"].to_numpy())
-        return Block(
-            bins=forest.bins_of(rows[self.features].to_numpy().T),
-            label=rows["is_draw"].to_numpy(np.uint8),
-            lot=rows["lot"].to_numpy().astype(np.uint64),
-            used=used,
-            margin=np.zeros(used.shape),
-            draw_weight=size.draw_weight,
-        )
-
-    def in_one_task(self, rows: pd.DataFrame) -> Forest:
-        size = GroupSize(len(rows), int(rows["is_draw"].sum()))
-        forest = self.blank_forest(rows[rows["lot"] <= size.highest_edge_lot])
-        block = self.block(rows, forest, size)
-        for pass_no in range(self.growth.passes):
-            self.growth.deepen(forest, self.growth.histograms(forest, block, pass_no), pass_no)
-            block = forest.applied(block, range(self.growth.finished(pass_no), self.growth.finished(pass_no + 1)))
-        return forest
-
-
-def _fit_in_passes(fit: _Fit, rows: DataFrame, by: str, sizes: dict[Hashable, GroupSize]) -> dict[Hashable, Forest]:
-    """Fit the groups in ``sizes`` with one Spark job per pass.
-
-    The blocks are an RDD because they are numpy arrays that are cached and revisited hundreds of
-    times. Lost ones are rebuilt from the last checkpoint and the trees finished since.
-    """
-    rows = rows.where(F.col(by).isin(*sizes))
-    limits = F.map_from_arrays(F.lit(list(sizes)), F.lit([size.highest_edge_lot for size in sizes.values()]))
-    samples = rows.where(F.col("lot") <= limits[F.col(by)]).toArrow().to_pandas()
-    forests = {key: fit.blank_forest(samples[samples[by] == key]) for key in sizes}
-
-    cached = _blocks(fit, rows, by, forests, sizes).persist(StorageLevel.MEMORY_AND_DISK)
-    cached_trees = 0
-    try:
-        for pass_no in range(fit.growth.passes):
-            missing = range(cached_trees, fit.growth.finished(pass_no))
-            recent = {key: forest.section(cached_trees, pass_no + 1) for key, forest in forests.items()}
-            blocks = cached.map(partial(_apply_trees, recent, missing))
-            if len(missing) == TREES_PER_REFRESH:
-                blocks.persist(StorageLevel.MEMORY_AND_DISK)
-                if cached_trees % (TREES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
-                    checkpoint(blocks)
-            for key, sums in _total(blocks.map(partial(_histograms, fit.growth, recent, pass_no))).items():
-                fit.growth.deepen(forests[key], sums, pass_no)
-            if blocks.is_cached:
-                cached.unpersist()
-                cached, cached_trees = blocks, missing.stop
-    finally:
-        cached.unpersist()
-    return forests
-
-
-def _blocks(fit: _Fit, rows: DataFrame, by: str, forests: dict, sizes: dict[Hashable, GroupSize]) -> RDD:
-    """The rows as ``(group, block)`` pairs, spread by hash so that all partitions weigh the same."""
-    total = sum(size.rows for size in sizes.values())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(total / fit.growth.settings.rows_per_task))
-    spread = rows.repartition(max(worthwhile, math.ceil(total / MAX_ROWS_PER_PARTITION)), "lot")
-
-    def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            blocks = ((key, fit.block(part, forests[key], sizes[key])) for key, part in batch.groupby(by))
-            yield pd.DataFrame({"block": [pickle.dumps((key, tuple(block))) for key, block in blocks]})
-
-    return spread.sortWithinPartitions(by).mapInPandas(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
-
-
-def _apply_trees(forests: dict, trees: range, keyed_block: tuple) -> tuple:
-    key, arrays = keyed_block
-    return key, tuple(forests[key].applied(Block(*arrays), trees))
-
-
-def _histograms(growth: Growth, forests: dict, pass_no: int, keyed_block: tuple) -> dict:
-    key, arrays = keyed_block
-    return {key: growth.histograms(forests[key], Block(*arrays), pass_no)}
-
-
-def _total(histograms: RDD) -> dict:
-    """Sum per group. Beyond a few dozen partitions, executors combine partial sums among themselves first."""
-
-    def add(left: dict, right: dict) -> dict:
-        return {key: left.get(key, 0) + right.get(key, 0) for key in left.keys() | right.keys()}
-
-    return histograms.treeReduce(add, depth=max(1, math.ceil(math.log(histograms.getNumPartitions(), 64))))
+    partitions = math.ceil(math.sqrt(size / FIRST_PARTITION_ROWS))
+    laid_out = examples.repartition(partitions, "match_id").sortWithinPartitions("match_id")
+    booster = GBTClassifier(
+        labelCol="is_draw",
+        weightCol="weight",
+        maxIter=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.bins,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        seed=settings.seed,
+    )
+    fitted = booster.fit(checkpointed(laid_out.select("features", "is_draw", "weight")))
+    return fitted.setPredictionCol("").setRawPredictionCol("")
+
+
+def with_score(examples: DataFrame, trees: GBTClassificationModel) -> DataFrame:
+    """Add the uncalibrated draw ``score``."""
+    chances = trees.getProbabilityCol()
+    return trees.transform(examples).withColumn("score", vector_to_array(chances)[1]).drop(chances)
+
+
+def staged_losses(examples: DataFrame, trees: GBTClassificationModel) -> list[float | None]:
+    """The weighted mean log loss after each tree, from one pass; nulls without rows."""
+    if examples.isEmpty():
+        return [None] * trees.getNumTrees
+    return [deviance / 2 for deviance in trees.evaluateEachIteration(examples)]

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from matchframe.model.boosting import as_examples, class_sizes
 from matchframe.model.ensemble import DrawModel, fit_ensemble
 from matchframe.operators.features import usable_rows
 from matchframe.operators.splits import with_split
@@ -25,7 +26,8 @@ class Dataset:
         groups = [by] if by else []
         usable, features = usable_rows(matches, settings.features, groups)
         grouped = usable.where(f"{by} IS NOT NULL") if by else usable
-        return cls(materialize(with_split(grouped, settings.split, groups)), features, settings)
+        split = with_split(grouped.select("match_id", "is_draw", *groups), settings.split, groups)
+        return cls(materialize(grouped.join(split.drop("is_draw", *groups), "match_id")), features, settings)
 
     @property
     def training(self) -> DataFrame:
@@ -35,6 +37,10 @@ class Dataset:
     def test(self) -> DataFrame:
         return self.rows.where("split_name = 'test'")
 
+    def examples(self) -> DataFrame:
+        """All rows in the form that trees are fitted on, weighted by the classes of the training rows."""
+        return as_examples(self.rows, self.features, class_sizes(self.training))
+
     def fit(self) -> DrawModel:
         """The calibrated ensemble of the training rows."""
         return fit_ensemble(self.training, self.features, self.settings)

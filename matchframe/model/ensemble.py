@@ -1,142 +1,71 @@
 """The calibrated ensemble, so that a stated 40% means a draw about 40% of the time.
 
 Each member is boosted on all folds but one, and on that fold an isotonic map is fitted from its
-score to the observed draws. The model's probability is the mean over its members. A model is one
-table row, and a set of models, such as one per league, is a table.
+score to the observed draws. The model's probability is the mean over its members.
 """
 
-import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.model.boosting import EVERYTHING, as_one_group, fit_forests
-from matchframe.model.trees import FOREST_SCHEMA, Forest
-from matchframe.operators.isotonic import fit_isotonic
-from matchframe.operators.metrics import tally_by_probability
-from matchframe.operators.skew import in_lanes
-from matchframe.session import task_count
+from matchframe.model.boosting import as_examples, class_sizes, fit_trees
+from matchframe.session import side_by_side
 from matchframe.settings import FeatureSettings, ModelSettings
 
-MODEL_SCHEMA = (
-    f"{FOREST_SCHEMA}, step_member array<int>, step_lowest array<double>, step_highest array<double>, "
-    "step_level array<double>, features array<string>, feature_settings string"
-)
-STEP_FIELDS = ("member", "lowest", "highest", "level")
+
+class TooFewRows(ValueError):
+    """The training rows can't put a draw and another match into every fold."""
 
 
 @dataclass(frozen=True)
 class DrawModel:
-    """A fitted ensemble, with its ordered features and the settings they were computed under."""
+    """Each member's trees and isotonic map in turn, with the ordered features and their settings."""
 
-    forest: Forest
-    steps: dict[str, np.ndarray]
+    pipeline: PipelineModel
     features: list[str]
     feature_settings: FeatureSettings
 
-    @classmethod
-    def from_record(cls, record: Mapping) -> "DrawModel":
-        steps = {name: np.asarray(record[f"step_{name}"]) for name in STEP_FIELDS}
-        settings = FeatureSettings(**json.loads(record["feature_settings"]))
-        return cls(Forest.from_record(record), steps, list(record["features"]), settings)
-
-    def to_record(self) -> dict:
-        """The model as a row of ``MODEL_SCHEMA``."""
-        return {
-            **self.forest.to_record(),
-            **{f"step_{name}": values.tolist() for name, values in self.steps.items()},
-            "features": self.features,
-            "feature_settings": json.dumps(asdict(self.feature_settings)),
-        }
-
-    def member_probabilities(self, rows: pd.DataFrame) -> np.ndarray:
-        """Per member, the calibrated probability of each row. Features are taken by name and gaps are filled."""
-        values = rows[self.features].astype(np.float64).fillna(self.feature_settings.missing_value).to_numpy().T
-        probabilities = self.forest.scores(values)
-        for member, scores in enumerate(probabilities):
-            lowest, highest, level = (self.steps[name][self.steps["member"] == member] for name in STEP_FIELDS[1:])
-            scores[:] = np.interp(scores, np.column_stack([lowest, highest]).ravel(), level.repeat(2))
-        return probabilities.clip(0, 1)
-
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the array ``members`` and their mean, ``raw_probability``. An absent feature counts as missing."""
-
-        @F.pandas_udf("array<double>")
-        def members(values: pd.DataFrame) -> pd.Series:
-            return pd.Series(list(self.member_probabilities(values).T))
-
-        inputs = (F.expr(f"double({name if name in rows.columns else 'NULL'}) AS {name}") for name in self.features)
-        return _with_mean(rows.withColumn("members", members(F.struct(*inputs))))
-
+        """Add the array ``members`` and their mean, ``raw_probability``. Features are taken by name."""
+        vector = array_to_vector(filled_features(rows, self.features, self.feature_settings))
+        scored = self.pipeline.transform(rows.select(F.struct("*").alias("row"), vector.alias("features")))
+        members = [F.col(calibration.getPredictionCol()) for calibration in self.pipeline.stages[1::2]]
+        added = {"members": F.array(*members), "raw_probability": sum(members) / len(members)}
+        columns = {name: F.col("row")[name] for name in rows.columns} | added
+        return scored.select(*(column.alias(name) for name, column in columns.items()))
 
-def fit_ensembles(training: DataFrame, by: str, features: Sequence[str], settings: ModelSettings) -> DataFrame:
-    """A table with a model for each value of ``by`` whose rows put a draw and a non-draw into every fold."""
-    folds = settings.split.folds
-    training = training.select(by, "match_id", "is_draw", "fold", *features)
-    forests = fit_forests(training, by, features, range(folds), settings.trees, min_class_rows=folds)
 
-    def scores(record: Mapping, rows: pd.DataFrame) -> np.ndarray:
-        return Forest.from_record(record).scores(rows[list(features)].to_numpy().T)
-
-    unseen = _with_members(training, forests, by, "match_id", scores).selectExpr(
-        by, "fold AS member", "members[fold] AS draw_prob", "is_draw"
-    )
-    steps = fit_isotonic(tally_by_probability(unseen, [by, "member"]), [by, "member"])
-    maps = steps.groupBy(by).agg(F.sort_array(F.collect_list(F.struct(*STEP_FIELDS))).alias("steps"))
-    return forests.join(maps.hint("merge"), by).select(
-        *forests.columns,
-        *(F.col(f"steps.{name}").alias(f"step_{name}") for name in STEP_FIELDS),
-        F.lit(list(features)).alias("features"),
-        F.lit(json.dumps(asdict(settings.features))).alias("feature_settings"),
-    )
+def filled_features(rows: DataFrame, features: Sequence[str], settings: FeatureSettings) -> Column:
+    """The features as an array, with the filler in place of those that are null or absent."""
+    given = (name if name in rows.columns else "NULL" for name in features)
+    return F.array(*(F.expr(f"coalesce(double({name}), {settings.missing_value}D)") for name in given))
 
 
 def fit_ensemble(training: DataFrame, features: Sequence[str], settings: ModelSettings = ModelSettings()) -> DrawModel:
-    """One model over all training rows."""
-    record = fit_ensembles(as_one_group(training), EVERYTHING, features, settings).first()
-    if record is None:
-        raise ValueError(f"Training needs at least {settings.split.folds} draws and as many other matches.")
-    return DrawModel.from_record(record)
-
-
-def feature_settings_of(models: DataFrame) -> FeatureSettings:
-    """The settings that a table's models share."""
-    record = models.select("feature_settings").first()
-    return FeatureSettings(**json.loads(record[0])) if record else FeatureSettings()
-
-
-def score_by_group(rows: DataFrame, models: DataFrame, by: str, row_id: str = "match_id") -> DataFrame:
-    """Like ``DrawModel.transform``, with each group's own model. Rows of a group without one are left out."""
-
-    def members(record: Mapping, lane: pd.DataFrame) -> np.ndarray:
-        return DrawModel.from_record(record).member_probabilities(lane)
-
-    return _with_mean(_with_members(rows, models, by, row_id, members))
-
-
-def _with_members(
-    rows: DataFrame, models: DataFrame, by: str, row_id: str, output: Callable[[Mapping, pd.DataFrame], np.ndarray]
-) -> DataFrame:
-    """Add the array ``members``, given by ``output(model record, rows)``, to the rows whose group has a model.
-
-    A large group is dealt over lanes, each of which receives one copy of its model.
-    """
-    dealt, copied = in_lanes(rows.where(f"{by} IS NOT NULL"), models, [by], row_id)
-    schema = rows.withColumn("members", F.lit(None).cast("array<double>")).schema
-
-    def apply(lane: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if lane.empty or model.empty:
-            return pd.DataFrame()
-        return lane.drop(columns="lane").assign(members=list(output(model.iloc[0], lane).T))
-
-    tasks = task_count(rows.sparkSession)
-    lanes, copies = (side.repartition(tasks, by, "lane").groupBy(by, "lane") for side in (dealt, copied))
-    return lanes.cogroup(copies).applyInPandas(apply, schema)
-
-
-def _with_mean(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("raw_probability", F.expr("aggregate(members, 0D, (total, p) -> total + p) / size(members)"))
+    """Fit all members side by side, each with the class weight of all training rows."""
+    folds, sizes = settings.split.folds, class_sizes(training)
+    if min(sizes) < folds:
+        raise TooFewRows(f"Training needs at least {folds} draws and as many other matches.")
+    examples = as_examples(training.select("match_id", "is_draw", "fold", *features), features, sizes)
+
+    def fit_member(fold: int) -> list[Model]:
+        trees = fit_trees(examples.where(f"fold <> {fold}"), settings.trees).setProbabilityCol(f"chances_{fold}")
+        calibration = IsotonicRegression(
+            featuresCol=f"chances_{fold}", featureIndex=1, labelCol="is_draw", predictionCol=f"member_{fold}"
+        )
+        return [trees, calibration.fit(trees.transform(examples.where(f"fold = {fold}")))]
+
+    members = side_by_side(training.sparkSession, *(partial(fit_member, fold) for fold in range(folds)))
+    stages = [stage for member in members for stage in member]
+    return DrawModel(PipelineModel(stages), list(features), settings.features)
+
+
+def out_of_fold(scored: DataFrame) -> DataFrame:
+    """Give each training row the ``raw_probability`` of the one member whose trees never saw it."""
+    return scored.withColumn("raw_probability", F.expr("coalesce(members[fold], raw_probability)"))

@@ -1,186 +1,61 @@
-"""The arithmetic that one task does on one block of rows while boosting.
+"""Textbook Newton boosting in memory, for the many small models that MLlib would have to fit one by one."""
 
-Trees are grown from histograms of the logistic loss's slope and curvature, its first and second
-derivative (Friedman, Hastie and Tibshirani, 2000). Histograms of different blocks simply add up,
-which is what lets Spark spread the rows. A forest holds several *members*, models that differ in
-the fold they leave out and are grown side by side.
-
-One pass over the rows deepens as many trees as a tree has levels: the newest gets its root, and
-the oldest gets its last splits and its leaves, from the exact residuals of all finished trees. So
-200 trees of depth 3 take 202 passes instead of 600, at the price that a tree's upper splits are
-chosen before the one or two trees ahead of it are finished.
-"""
-
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+import math
 from typing import NamedTuple
 
 import numpy as np
 
 from matchframe.settings import TreeSettings
 
-FOREST_SCHEMA = "edges array<array<double>>, shape array<int>, feature array<int>, cut array<int>, leaf array<double>"
-
-# Slopes, curvatures and leaves are multiples of this, so billions of them sum exactly, in any order.
-GRAIN = 2.0**-20
-
+# Added to each leaf's curvature, which shrinks the leaves that hold few rows.
+LEAF_PENALTY = 1.0
 
-class Block(NamedTuple):
-    """Some training rows, one per position along the last axis."""
 
-    bins: np.ndarray  # per feature
-    label: np.ndarray
-    lot: np.ndarray  # a hash of the row, which decides the trees that see it
-    used: np.ndarray  # per member; false where the member leaves the row out
-    margin: np.ndarray  # per member; the log-odds given by the trees applied so far
-    draw_weight: float
+class Forest(NamedTuple):
+    """One complete binary tree per row. Node ``n`` has the children ``2n`` and ``2n + 1``, and the root is 1."""
 
-
-@dataclass(frozen=True)
-class Forest:
-    """Complete binary trees, indexed by tree, member and node. A row goes right if its bin exceeds the cut."""
-
-    edges: list[np.ndarray]
     feature: np.ndarray
-    cut: np.ndarray
+    threshold: np.ndarray
     leaf: np.ndarray
-    first_tree: int = 0
-
-    @classmethod
-    def blank(cls, edges: list[np.ndarray], members: int, settings: TreeSettings) -> "Forest":
-        leaves = 2**settings.max_depth
-        nodes = (settings.trees, members, leaves - 1)
-        return cls(edges, np.zeros(nodes, np.int16), np.zeros(nodes, np.uint8), np.zeros((*nodes[:2], leaves)))
-
-    @classmethod
-    def from_record(cls, record: Mapping) -> "Forest":
-        trees, members = record["shape"]
-        kinds = {"feature": np.int16, "cut": np.uint8, "leaf": np.float64}
-        arrays = (np.asarray(record[name], kind).reshape(trees, members, -1) for name, kind in kinds.items())
-        return cls([np.asarray(edges, np.float64) for edges in record["edges"]], *arrays)
-
-    def to_record(self) -> dict:
-        """The forest as a row of ``FOREST_SCHEMA``."""
-        flat = {name: getattr(self, name).ravel().tolist() for name in ("feature", "cut", "leaf")}
-        return {"edges": [edges.tolist() for edges in self.edges], "shape": list(self.leaf.shape[:2]), **flat}
-
-    @property
-    def depth(self) -> int:
-        return self.leaf.shape[2].bit_length() - 1
-
-    def section(self, start: int, stop: int) -> "Forest":
-        """Only some of the trees, under their own numbers: all that a task needs to be sent."""
-        return Forest([], self.feature[start:stop], self.cut[start:stop], self.leaf[start:stop], start)
-
-    def bins_of(self, values: Sequence[np.ndarray]) -> np.ndarray:
-        return np.stack([np.searchsorted(edges, column).astype(np.uint8) for edges, column in zip(self.edges, values)])
-
-    def nodes_at(self, bins: np.ndarray, tree: int, level: int) -> np.ndarray:
-        """Per member and row, which node of a level the row reaches, counted from the left."""
-        above = (tree - self.first_tree, slice(None), slice(2**level - 1))
-        goes_right = bins[self.feature[above]] > self.cut[above][..., None]
-        node = np.zeros((self.leaf.shape[1], bins.shape[1]), np.uint8)
-        for width in (2**passed for passed in range(level)):
-            turn = np.zeros(node.shape, bool)
-            for place in range(width):
-                turn |= (node == place) & goes_right[:, width - 1 + place]
-            node = node + node + turn
-        return node
-
-    def leaves_of(self, bins: np.ndarray, trees: range) -> Iterator[np.ndarray]:
-        """For each of ``trees`` in turn, what it adds to every member's margin of every row."""
-        for tree in trees:
-            nodes = self.nodes_at(bins, tree, self.depth)
-            yield np.stack([leaves.take(reached) for leaves, reached in zip(self.leaf[tree - self.first_tree], nodes)])
 
-    def scores(self, values: Sequence[np.ndarray]) -> np.ndarray:
-        """Each member's uncalibrated draw score of each row."""
-        return logistic(sum(self.leaves_of(self.bins_of(values), range(len(self.leaf)))))
-
-    def applied(self, block: Block, trees: range) -> Block:
-        """The block with more trees added to its margins."""
-        return block._replace(margin=sum(self.leaves_of(block.bins, trees), block.margin))
-
-
-class Growth:
-    """The schedule of a fit: which trees each pass deepens, and the rows and features that each tree sees."""
-
-    def __init__(self, feature_count: int, settings: TreeSettings):
-        random = np.random.default_rng(settings.seed)
-        seen = max(1, round(feature_count * settings.feature_share))
-        self.settings = settings
-        self.features = np.sort(random.random((settings.trees, feature_count)).argsort()[:, :seen]).astype(np.int16)
-        self.multipliers = random.integers(2**64, size=settings.trees, dtype=np.uint64) | np.uint64(1)
-        self.passes = settings.trees + settings.max_depth - 1
-
-    def finished(self, pass_no: int) -> int:
-        """How many trees are complete when a pass begins."""
-        return max(0, pass_no - self.settings.max_depth + 1)
-
-    def histograms(self, forest: Forest, block: Block, pass_no: int) -> np.ndarray:
-        """Sums per sampled feature, node, member and bin for the trees of a pass.
-
-        Slope and curvature are the real and imaginary part of one number, so one sweep adds both.
-        """
-        chance = logistic(block.margin)
-        weight = np.where(block.label, block.draw_weight, 1.0) * block.used
-        amounts = np.empty(chance.shape, np.complex128)
-        amounts.real = _to_grain(weight * (chance - block.label))
-        amounts.imag = _to_grain(weight * chance * (1 - chance))
-        members, bins = len(chance), self.settings.bins
-        # Rows that a tree doesn't see go to one extra node, which is dropped.
-        unseen = 2**forest.depth - 1
-        sums = np.zeros((self.features.shape[1], unseen + 1, members, bins), np.complex128)
-        offset, cells = np.empty((2, *chance.shape), np.intp)
-        for tree, level, nodes in self._growing(pass_no):
-            skipped = block.lot * self.multipliers[tree] >= int(self.settings.row_share * 2**64)
-            node = np.maximum(forest.nodes_at(block.bins, tree, level) + nodes.start, skipped * np.uint8(unseen))
-            np.multiply(node, members * bins, out=offset, dtype=np.intp)
-            offset += np.arange(members)[:, None] * bins
-            for total, feature in zip(sums, self.features[tree]):
-                np.add(offset, block.bins[feature].astype(np.intp), out=cells)
-                np.add.at(total.ravel(), cells.ravel(), amounts.ravel())
-        return sums[:, :unseen]
-
-    def deepen(self, forest: Forest, sums: np.ndarray, pass_no: int) -> None:
-        """Write the best splits of a pass into ``forest``, given the histograms of all rows.
-
-        A cut at the last bin sends every row left, which is how a node stays unsplit.
-        """
-        penalty = self.settings.leaf_penalty
-        left = sums.cumsum(axis=-1)
-        right = left[..., -1:] - left
-        worth = left.real**2 / (left.imag + penalty) + right.real**2 / (right.imag + penalty)
-        too_light = np.minimum(left.imag, right.imag) < self.settings.min_leaf_curvature
-        too_light[..., -1] = False
-        worth[too_light] = -np.inf
-        node, member = np.indices(worth.shape[1:3])
-        place = worth.max(axis=-1).argmax(axis=0)
-        cut = worth[place, node, member].argmax(axis=-1)
-        for tree, level, nodes in self._growing(pass_no):
-            forest.feature[tree, :, nodes] = self.features[tree][place[nodes]].T
-            forest.cut[tree, :, nodes] = cut[nodes].T
-            if level == forest.depth - 1:
-                for turn, side in enumerate((left, right)):
-                    total = side[place, node, member, cut][nodes].T
-                    step = -total.real / (total.imag + penalty)
-                    forest.leaf[tree, :, turn::2] = _to_grain(self.settings.learning_rate * step)
-
-    def _growing(self, pass_no: int) -> Iterator[tuple[int, int, slice]]:
-        for level in range(self.settings.max_depth):
-            if 0 <= pass_no - level < self.settings.trees:
-                yield pass_no - level, level, slice(2**level - 1, 2 ** (level + 1) - 1)
-
-
-def bin_edges(values: Sequence[np.ndarray], bins: int) -> list[np.ndarray]:
-    """Per feature, the upper ends of up to ``bins - 1`` equally full bins."""
-    shares = np.arange(1, bins) / bins
-    return [np.unique(np.quantile(column, shares, method="lower")) for column in values]
+    def scores(self, values: np.ndarray) -> np.ndarray:
+        """The uncalibrated draw score of each row of feature values."""
+        rows, margin = np.arange(len(values)), np.zeros(len(values))
+        for feature, threshold, leaf in zip(*self):
+            node = np.ones(len(values), np.int64)
+            for _ in range(len(leaf).bit_length() - 1):
+                node = 2 * node + (values[rows, feature[node]] > threshold[node])
+            margin += leaf[node - len(leaf)]
+        return logistic(margin)
 
 
 def logistic(margin: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-margin))
-
-
-def _to_grain(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / GRAIN) * GRAIN
+    return (1 + np.tanh(margin / 2)) / 2
+
+
+def boost(values: np.ndarray, label: np.ndarray, weight: np.ndarray, settings: TreeSettings) -> Forest:
+    """Grow each tree on the residuals of all trees before it. Candidate splits are quantiles of all rows."""
+    (size, width), bins, leaves = values.shape, settings.bins, 2**settings.max_depth
+    edges = np.vstack([np.quantile(values, np.arange(1, bins) / bins, axis=0, method="lower"), np.full(width, np.inf)])
+    binned = np.column_stack([np.searchsorted(own, column) for own, column in zip(edges.T, values.T)])
+    forest = Forest(*(np.zeros((settings.trees, leaves), kind) for kind in (np.int64, np.float64, np.float64)))
+    chance, rows, margin = np.random.default_rng(settings.seed), np.arange(size), np.zeros(size)
+
+    for feature, threshold, leaf in zip(*forest):
+        drawn, stated = weight * (chance.random(size) < settings.row_share), logistic(margin)
+        terms = drawn * (label - stated), drawn * stated * (1 - stated)
+        offered = np.sort(chance.permutation(width)[: math.ceil(settings.feature_share * width)])
+        cells, span = binned[:, offered] + bins * np.arange(len(offered)), bins * len(offered)
+        cell_terms, node = [term.repeat(len(offered)) for term in terms], np.ones(size, np.int64)
+        for first in 2 ** np.arange(settings.max_depth):
+            places = ((node[:, None] - first) * span + cells).ravel()
+            histograms = np.array([np.bincount(places, term, first * span) for term in cell_terms])
+            left = histograms.reshape(2, first, -1, bins).cumsum(axis=3)
+            gain = sum(slope**2 / (curvature + LEAF_PENALTY) for slope, curvature in (left, left[..., -1:] - left))
+            column, cut = np.divmod(gain.reshape(first, span).argmax(axis=1), bins)
+            feature[first : 2 * first], threshold[first : 2 * first] = offered[column], edges[cut, offered[column]]
+            node = 2 * node + (values[rows, feature[node]] > threshold[node])
+        slope, curvature = (np.bincount(node - leaves, term, leaves) for term in terms)
+        leaf[:] = settings.learning_rate * slope / (curvature + LEAF_PENALTY)
+        margin += leaf[node - leaves]
+    return forest

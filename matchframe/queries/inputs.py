@@ -11,8 +11,9 @@ from matchframe.operators.fixtures import accepted_fixtures, rated_fixtures
 from matchframe.operators.picks import as_picks, with_draw_probability
 from matchframe.operators.results import MATCH_COLUMNS, baseline_draw_rate, clean_matches
 from matchframe.plans.archive import land_downloads
-from matchframe.session import scratch_folder
-from matchframe.sources.documents import write_documents
+from matchframe.session import scratch_folder, temporary_scratch
+from matchframe.settings import ModelSettings
+from matchframe.sources.documents import read_documents, write_documents
 from matchframe.sources.tables import read_table
 
 # The clock of the releases that these queries make.
@@ -60,8 +61,14 @@ def documents_folder(spark: SparkSession, data_dir: str, table: str) -> str:
     return folder
 
 
-def model_folder(spark: SparkSession, data_dir: str) -> str:
+def documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table's JSON documents, read from a folder of files."""
+    return read_documents(spark, documents_folder(spark, data_dir, table), reports_folder(spark))
+
+
+def model_folder(spark: SparkSession, data_dir: str, settings: ModelSettings) -> str:
     """A new folder holding the model of the stored results."""
     folder = scratch_folder(spark, "model")
-    save_model(spark, Dataset.of(matches(spark, data_dir)).fit(), folder)
+    with temporary_scratch(spark):
+        save_model(spark, Dataset.of(matches(spark, data_dir), settings).fit(), folder)
     return folder

@@ -1,4 +1,4 @@
-"""Training the draw model, and studying it. All of these use the full default settings."""
+"""Training the draw model, and studying it. Those that fit trees accept other settings than the defaults."""
 
 from datetime import date
 
@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.model import studies
-from matchframe.model.boosting import fit_forest, forest_score
+from matchframe.model.boosting import fit_trees, with_score
 from matchframe.model.dataset import Dataset
+from matchframe.model.ensemble import out_of_fold
 from matchframe.model.saving import load_model, save_model
 from matchframe.operators import features, splits
 from matchframe.operators.thresholds import tune_thresholds
 from matchframe.plans import training
 from matchframe.queries import inputs
 from matchframe.session import scratch_folder
+from matchframe.settings import ModelSettings
 
 # The first days of the seasons on which the model is tested forward in time.
 BACKTEST_STARTS = (date(2022, 7, 1), date(2023, 7, 1), date(2024, 7, 1))
@@ -45,44 +47,44 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.with_split(usable.select("match_id", "is_draw"))
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Every usable match's uncalibrated score from trees fitted on the training rows."""
-    dataset = _dataset(spark, data_dir)
-    forest = fit_forest(dataset.training, dataset.features, dataset.settings.trees)
-    return dataset.rows.select(*LABELLED, forest_score(forest, dataset.features).alias("score"))
+    examples = _dataset(spark, data_dir, settings).examples()
+    trees = fit_trees(examples.where("split_name = 'train'"), settings.trees)
+    return with_score(examples, trees).select(*LABELLED, "score")
 
 
-def calibrated_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrated_predict(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Every usable match's probability from each calibrated member, and their mean."""
-    dataset = _dataset(spark, data_dir)
+    dataset = _dataset(spark, data_dir, settings)
     members = (f"members[{number}] AS member_{number}" for number in range(dataset.settings.split.folds))
     return dataset.fit().transform(dataset.rows).selectExpr(*LABELLED, *members, "raw_probability")
 
 
-def train_draw_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_draw_model(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Train on the stored results, save the model and report how it does on held-out matches."""
-    return training.train_model(inputs.matches(spark, data_dir), scratch_folder(spark, "model"))
+    return training.train_model(inputs.matches(spark, data_dir), scratch_folder(spark, "model"), settings)
 
 
-def train_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_from_archive(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """The same, with a folder of the downloaded results files as the only history."""
     reports_dir = inputs.reports_folder(spark)
     source = inputs.results_folder(spark, data_dir, reports_dir)
-    return training.train_from_files(spark, source, scratch_folder(spark, "model"), reports_dir)
+    return training.train_from_files(spark, source, scratch_folder(spark, "model"), reports_dir, settings)
 
 
-def train_per_league(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_per_league(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Train, save and report a separate model for every league."""
-    return training.train_league_models(inputs.matches(spark, data_dir), scratch_folder(spark, "league-models"))
+    return training.train_league_models(inputs.matches(spark, data_dir), scratch_folder(spark, "leagues"), settings)
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Every accepted fixture's probability before the model is saved and after it is loaded again."""
     matches, folder = inputs.matches(spark, data_dir), scratch_folder(spark, "model")
-    fitted = Dataset.of(matches).fit()
+    fitted = Dataset.of(matches, settings).fit()
     save_model(spark, fitted, folder)
     loaded = load_model(spark, folder)
-    rows = features.fixture_features(features.with_market(inputs.accepted(spark, data_dir)), matches)
+    rows = features.fixture_features(features.with_market(inputs.accepted(spark, data_dir)), matches, settings.features)
     before = fitted.transform(rows).withColumnRenamed("raw_probability", "probability_before")
     return loaded.transform(before).select(
         "fixture_id",
@@ -92,38 +94,39 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """The model's losses on each of three seasons when fitted only on what came before."""
-    return studies.walk_forward(inputs.matches(spark, data_dir), BACKTEST_STARTS)
+    return studies.walk_forward(inputs.matches(spark, data_dir), BACKTEST_STARTS, settings=settings)
 
 
-def odds_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def odds_ablation(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """What the model loses without odds at scoring time, and how one fitted without them does."""
-    return studies.odds_ablation(_dataset(spark, data_dir))
+    return studies.odds_ablation(_dataset(spark, data_dir, settings))
 
 
-def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_curve(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Training and test loss tree by tree."""
-    return studies.boosting_curve(_dataset(spark, data_dir))
+    return studies.boosting_curve(_dataset(spark, data_dir, settings))
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation loss for three depths and three numbers of trees."""
-    return studies.tune_trees(_dataset(spark, data_dir))
+def tune_boosted_trees(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Validation loss for three depths, with a quarter, half and all of the trees."""
+    tree_counts = [settings.trees // share for share in (4, 2, 1)]
+    return studies.tune_trees(_dataset(spark, data_dir, settings), tree_counts=tree_counts)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """How much the saved model's test score suffers when each feature is shuffled."""
-    dataset, folder = _dataset(spark, data_dir), scratch_folder(spark, "model")
+    dataset, folder = _dataset(spark, data_dir, settings), scratch_folder(spark, "model")
     save_model(spark, dataset.fit(), folder)
     return studies.permutation_importance(dataset, load_model(spark, folder))
 
 
-def tune_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The explanation and confidence thresholds retuned on the training rows, and checked on the test rows."""
-    dataset = _dataset(spark, data_dir)
-    return tune_thresholds(dataset.fit().transform(dataset.rows))
+def tune_rule_thresholds(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """The explanation and confidence thresholds retuned out of fold, and checked on the test rows."""
+    dataset = _dataset(spark, data_dir, settings)
+    return tune_thresholds(out_of_fold(dataset.fit().transform(dataset.rows)))
 
 
-def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    return Dataset.of(inputs.matches(spark, data_dir))
+def _dataset(spark: SparkSession, data_dir: str, settings: ModelSettings) -> Dataset:
+    return Dataset.of(inputs.matches(spark, data_dir), settings)

@@ -40,7 +40,7 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The boosted trees. ``rows_per_task`` decides how the work is spread and never alters the model."""
+    """The boosted trees. Every row is fitted, but MLlib places each feature's ``bins`` by a seeded sample of rows."""
 
     trees: int = 200
     max_depth: int = 3
@@ -49,25 +49,29 @@ class TreeSettings:
     feature_share: float = 0.8
     seed: int = 42
     bins: int = 64
-    leaf_penalty: float = 1.0
-    min_leaf_curvature: float = 1.0
-    rows_per_task: int = 50_000
 
     def __post_init__(self) -> None:
-        _require(self.trees >= 1 and self.rows_per_task >= 1, "trees and rows_per_task must be at least 1")
+        _require(self.trees >= 1, "trees must be at least 1")
         _require(1 <= self.max_depth <= 8, "max_depth must be between 1 and 8")
         _require(2 <= self.bins <= 256, "bins must be between 2 and 256")
         _require(0 < self.row_share <= 1 and 0 < self.feature_share <= 1, "shares must be above 0 and at most 1")
-        _require(self.leaf_penalty > 0, "leaf_penalty must be positive")
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """All that decides which model a set of matches gives."""
+    """All that decides which model a set of matches gives.
+
+    ``league_class_rows`` concerns only the models of single leagues, which are fitted in memory: each
+    uses at most about that many draws and that many other matches.
+    """
 
     features: FeatureSettings = FeatureSettings()
     split: SplitSettings = SplitSettings()
     trees: TreeSettings = TreeSettings()
+    league_class_rows: int = 250_000
+
+    def __post_init__(self) -> None:
+        _require(self.league_class_rows >= 20 * self.split.folds, "league_class_rows must leave 20 rows per fold")
 
 
 @dataclass(frozen=True)

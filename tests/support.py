@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime, time, timedelta
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -74,6 +75,11 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def ranking_accuracy(label: np.ndarray, score: np.ndarray) -> float:
+    """How often a row labelled 1 outscores one labelled 0, ties counting half."""
+    return (np.sign(np.subtract.outer(score[label == 1], score[label == 0])).mean() + 1) / 2
+
+
 @contextmanager
 def spark_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in conf}
