@@ -41,6 +41,13 @@ def refresh_results_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.refresh_seasons(archive.current_files(read_table(spark, data_dir, "result_files")), table.path)
 
 
+def reconcile_results_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match of the seasons that the current files would replace, and how files and store disagree on it."""
+    reports_dir = inputs.reports_folder(spark)
+    files = archive.open_archive(spark, inputs.results_folder(spark, data_dir, reports_dir), reports_dir)
+    return archive.reconcile(files, inputs.matches(spark, data_dir))
+
+
 def archive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header name of the current files, to reveal header drift."""
     return archive.current_files(read_table(spark, data_dir, "result_files")).column_profile()

@@ -1,7 +1,10 @@
 -- uses: current_result_files
--- The non-empty lines of the accepted files as lists of fields, each beside its file's header.
+-- The non-empty records of the accepted files as lists of fields, each beside its file's header.
 WITH texts AS (
-    SELECT current_result_files.file_name, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS lines
+    SELECT current_result_files.file_name,
+           [regexp_replace(line, '\r?\n$', '') FOR line IN regexp_extract_all(
+               regexp_replace(csv_text, '^\x{FEFF}', '') || chr(10),
+               '(?:"(?:[^"]|"")*")?[^,\n]*(?:,(?:"(?:[^"]|"")*")?[^,\n]*)*\n')] AS lines
     FROM current_result_files JOIN result_files USING (download_id)
 ), split AS (
     SELECT file_name, line_no,

@@ -1,31 +1,32 @@
 """Folders of named text files, on any file system that both Spark and Arrow can reach.
 
-Spark's writers choose file names themselves. Downloads and release documents need names of their
-own, so tasks write those through Arrow.
+Spark lists and reads the files. Its writers choose file names themselves and can only replace a
+folder by deleting it, so files that need names of their own are written by tasks through Arrow.
 """
 
 import posixpath
 import re
-import sys
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.session import hadoop_path, local_rows, task_count
+from matchframe.session import hadoop_path, materialize
 
 # Schemes that Arrow spells differently from Hadoop.
 ARROW_SCHEMES = {"s3a": "s3"}
 
-# Spark skips files whose names start like this. They are stored behind a prefix that no encoding produces.
-HIDDEN_PREFIXES = ("_", ".")
-VISIBLE_PREFIX = "%-"
-
-BYTES_PER_TASK = 32 << 20
+# Names that every file system takes and Spark doesn't hide, and the subfolder that lists all others.
+PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]{0,199}\z"
+NAMES_TABLE = "file-names"
 
 
 @dataclass(frozen=True)
@@ -42,29 +43,28 @@ class Location:
         address = f"{ARROW_SCHEMES.get(scheme, scheme)}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
         return cls(*fs.FileSystem.from_uri(address))
 
-    def info(self) -> fs.FileInfo:
-        return self.system.get_file_info(self.path)
+    def is_file(self) -> bool:
+        return self.system.get_file_info(self.path).is_file
 
     def exists(self) -> bool:
-        return self.info().type != fs.FileType.NotFound
-
-    def files(self, suffix: str) -> list[fs.FileInfo]:
-        """The files of this folder with a suffix, except those that Spark hides. A missing folder has none."""
-        entries = self.system.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
-        return [
-            entry
-            for entry in entries
-            if entry.is_file and entry.base_name.endswith(suffix) and not entry.base_name.startswith(HIDDEN_PREFIXES)
-        ]
+        return self.system.get_file_info(self.path).type != fs.FileType.NotFound
 
     def create_folder(self) -> None:
         self.system.create_dir(self.path)
 
-    def write(self, name: str, text: str) -> None:
+    def read(self, name: str) -> bytes | None:
+        """The contents of one of this folder's files, if it exists."""
+        try:
+            with self.system.open_input_file(posixpath.join(self.path, name)) as file:
+                return file.readall()
+        except FileNotFoundError:
+            return None
+
+    def write(self, name: str, texts: Iterable[str]) -> None:
         """Write under a hidden name and then rename, so that readers see the old file or the new one whole."""
         draft = posixpath.join(self.path, f".draft-{uuid.uuid4().hex}")
         with self.system.open_output_stream(draft, compression=None) as stream:
-            stream.write(text.encode())
+            stream.writelines(map(str.encode, texts))
         self.system.move(draft, posixpath.join(self.path, name))
 
 
@@ -73,18 +73,6 @@ def glob_literal(path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", str(path))
 
 
-def stored_name(name: Column) -> Column:
-    """Percent-encode a name from the data, so that it can neither leave its folder nor be hidden from Spark."""
-    encoded = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
-    is_hidden = F.substring(encoded, 1, 1).isin(*HIDDEN_PREFIXES)
-    return F.when(is_hidden, F.concat(F.lit(VISIBLE_PREFIX), encoded)).otherwise(encoded)
-
-
-def source_name() -> Column:
-    """The name of the file that a row was read from, with Spark's encoding and ``stored_name`` undone."""
-    return _original_name(_percent_decoded(F.col("_metadata.file_name")))
-
-
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each ``(name, text)`` row as one file, in parallel. A repeated task writes the same files again."""
     target = Location.of(files.sparkSession, folder)
@@ -92,40 +80,77 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     def write_partition(rows: Iterable[Row]) -> None:
         for name, text in rows:
-            target.write(name, text or "")
+            target.write(name, [text or ""])
 
     files.foreachPartition(write_partition)
 
 
-def list_files(spark: SparkSession, source: str, suffix: str) -> list[fs.FileInfo]:
-    """The one file that ``source`` names, or else the files with a suffix in that folder."""
-    location = Location.of(spark, source)
-    return [location.info()] if location.info().is_file else location.files(suffix)
+def land_files(files: DataFrame, folder: str, suffix: str) -> None:
+    """Like ``write_files``, for names from the data, which may be too long, hidden or lead out of the folder.
+
+    A name that isn't plain gives way to its digest, and is kept in a table for ``with_given_names``.
+    """
+    name = F.col("given_name")
+    stored = F.when(name.rlike(PLAIN_NAME), name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256), F.lit(suffix)))
+    named = files.toDF("given_name", "text").withColumn("file_name", stored)
+    named.where("file_name <> given_name").drop("text").write.parquet(f"{folder}/{NAMES_TABLE}", "append")
+    write_files(named.select("file_name", "text"), folder)
+
 
+def with_given_names(rows: DataFrame, folder: str) -> DataFrame:
+    """Add ``given_name``: the name under which each ``file_name`` was landed."""
+    spark, table = rows.sparkSession, f"{folder}/{NAMES_TABLE}"
+    if not Location.of(spark, table).exists():
+        return rows.withColumn("given_name", F.col("file_name"))
+    names = spark.read.schema("given_name string, file_name string").parquet(glob_literal(table)).distinct()
+    return rows.join(names, "file_name", "left").withColumn("given_name", F.coalesce("given_name", "file_name"))
 
-def read_text(spark: SparkSession, source: str, suffix: str, whole: bool) -> DataFrame:
-    """The files of ``list_files``, one row per file or per line."""
-    pattern = "*" if Location.of(spark, source).info().is_file else f"*{suffix}"
-    return spark.read.text(glob_literal(source), wholetext=whole, lineSep="\n", pathGlobFilter=pattern)
 
+def write_series(lines: DataFrame, folder: str, stem: str, suffix: str, header: str) -> None:
+    """Write a column of lines as numbered files, one per partition, each starting with ``header``.
+
+    They replace the files of an earlier series, and any of those that are left over are cut back to
+    the header. Nothing is deleted and no other file is touched.
+    """
+    spark = lines.sparkSession
+    target = Location.of(spark, folder)
+    target.create_folder()
+
+    def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"{stem}-{TaskContext.get().partitionId():05}{suffix}"
+        runs = (pa.ListArray.from_arrays([0, len(batch)], batch[0]) for batch in batches if len(batch))
+        texts = chain([header], (pc.binary_join(run, "\n")[0].as_py() for run in runs))
+        target.write(name, (text + "\n" for text in texts))
+        yield pa.record_batch({"file_name": [name]})
+
+    in_series = F.col("file_name").rlike(rf"\A{re.escape(stem)}-\d{{5,}}{re.escape(suffix)}\z")
+    earlier = listed_names(read_files(spark, folder, suffix, "text")).where(in_series)
+    written = materialize(lines.mapInArrow(write_partition, "file_name string"))
+    write_files(earlier.join(written, "file_name", "left_anti").withColumn("text", F.lit(header + "\n")), folder)
+
+
+def read_files(spark: SparkSession, source: str, suffix: str, file_format: str) -> DataFrame:
+    """The one file that ``source`` names, or else the files with a suffix in that folder. A missing one has none."""
+    location = Location.of(spark, source)
+    paths = [glob_literal(source)] if location.exists() else []
+    return spark.read.load(paths, file_format, lineSep="\n", pathGlobFilter="*" if location.is_file() else f"*{suffix}")
+
+
+def source_name() -> Column:
+    """The ``file_name`` that a row of ``read_files`` was read from."""
+    return _percent_decoded(F.col("_metadata.file_name")).alias("file_name")
 
-def read_whole_files(spark: SparkSession, source: str, suffix: str, max_bytes: int = sys.maxsize) -> DataFrame:
-    """The files of ``list_files`` up to a size as ``(file_name, text)``, with the empty ones that Spark skips."""
-    listing = [entry for entry in list_files(spark, source, suffix) if entry.size <= max_bytes]
-    unread = local_rows(spark, [{"name": entry.base_name} for entry in listing if entry.size == 0], "name string")
-    files = unread.select(_original_name(F.col("name")).alias("file_name"), F.lit("").alias("text"))
-    if not listing:
-        return files
-    texts = read_text(spark, source, suffix, whole=True).where(F.col("_metadata.file_size") <= max_bytes)
-    # Spark reckons megabytes for opening each file, which would give small files far too many tasks.
-    tasks = max(task_count(spark), sum(entry.size for entry in listing) // BYTES_PER_TASK)
-    return files.union(texts.select(source_name(), "value")).coalesce(tasks)
 
+def listed_names(files: DataFrame) -> DataFrame:
+    """Every ``file_name`` behind the result of ``read_files``, with the empty files that give no rows.
 
-def _original_name(stored: Column) -> Column:
-    return _percent_decoded(F.regexp_replace(stored, f"^{VISIBLE_PREFIX}", ""))
+    The names go from Spark's own file index into a table without leaving the JVM.
+    """
+    spark = files.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(table, spark).select(_percent_decoded(F.substring_index("value", "/", -1)).alias("file_name"))
 
 
 def _percent_decoded(text: Column) -> Column:
-    """A plus stays a plus, and text that is no valid encoding stays as it is."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -37,7 +37,13 @@ def match_results() -> list[dict]:
         {"outcome": '"D"', "odds_draw": 1e-7, "odds_home": 1e22},
     ]
     odd = [{**result(10_000 + n, "2024-08-01", "Team 2", "Team 3", 1, 1), **change} for n, change in enumerate(changes)]
-    return random_results(400) + odd
+    # Stored versions of the matches in west_2425.csv.
+    versions = {1: {}, 2: {}, 3: {"outcome": None}, 4: {"odds_home": 2.0}, 6: {}}
+    west = [
+        {**result(11_000 + day, f"2024-08-0{day}", "A", "B", 1, 1, league="west", odds_draw=3.0), **change}
+        for day, change in versions.items()
+    ]
+    return random_results(400) + odd + west
 
 
 def result_files() -> list[dict]:
@@ -50,6 +56,8 @@ def result_files() -> list[dict]:
             ",,,,,",
             " ",
             "B,1/9/2024",
+            '"two\r\n\nlines, ""B""",2024-09-02,"\n",A,0,0',
+            'O"Neill,2024-09-03,6" of snow,A,1,0',
             'B,1/9/2024,,"NA",1,1',
             "B,1/9/2024,,A,1.5,1e1,,,surplus,fields",
             "B,1/9/2024,,A,99999999999,inf",
@@ -67,6 +75,7 @@ def result_files() -> list[dict]:
         ("north_2324.csv", 1, None, None),
         ("north_2223.csv", 1, 200, None),
         ("north_2122.csv", 1, 200, HEADER),
+        ("west_2425.csv", 1, 200, "\n".join([HEADER, *(f"0{day}/08/2024,A,B,1,1,D,,3," for day in "122345")])),
         ("blank_first_2122.csv", 1, 200, f"\n{plain}"),
         ("no_teams_2122.csv", 1, 200, "Date,Home,Away,FTHG,FTAG\n10/08/2024,A,B,1,1"),
         *((name, 1, 200, plain) for name in ("north_2425.CSV", "north_2425.csv.bak", "extra.csv", "_2425.csv", ".csv")),
@@ -122,7 +131,7 @@ def fixture_files() -> list[dict]:
         json.dumps({"matches": [listed("A", "FINISHED"), listed("Sø"), listed(None), listed("A", None), None]}),
         json.dumps({"matches": [{"status": "SCHEDULED", "homeTeam": "A", "awayTeam": None}, listed("A")]}),
         *(" [ ] ", long_list[:-9], long_list + "]", long_list + " x", "[{'home': 'A'}]", json.dumps(entry("A"))),
-        *('{"errorCode": 429, "message": "Slow down"}', "", None, "null"),
+        *('{"errorCode": 429, "message": "Slow down"}', "", None, "null", '[],"end":0} junk'),
     ]
     return [{"board_id": board_id, "json_text": text} for board_id, text in enumerate(texts, 1)]
 
@@ -137,7 +146,7 @@ def forecasts() -> list[dict]:
             "match_id": match_ids[0] if chance.random() < 0.1 else chance.choice(match_ids),
             "forecaster": chance.choice(["owl"] * 5 + ["Owl", "", None, f"tipster {chance.randrange(25)}"]),
             "draw_prob": chance.choice([chance.random(), chance.choice(edge_cases)]),
-            "issued_at": START + timedelta(chance.randrange(3)),
+            "issued_at": START + timedelta(chance.choice([0, 1, -288])),
         }
         for forecast_id in range(600)
     ]
