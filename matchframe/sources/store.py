@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchframe.session import hadoop_path
+from matchframe.session import hadoop_path, task_count
 from matchframe.sources.files import glob_literal
 from matchframe.sources.journal import Journal
 
@@ -41,6 +41,7 @@ class Manifest(NamedTuple):
     schema: dict | None = None
     key: Sequence[str] = ()
     changes: Sequence[Change] = ()
+    buckets: int = 0
 
 
 class StoredTable:
@@ -48,14 +49,26 @@ class StoredTable:
 
     The writing methods take a stream's ``batch`` number and ignore a batch that the table already
     holds, which makes a replayed batch harmless.
+
+    A table that is created ``bucketed`` keeps a folder for each hash bucket of its first key column,
+    as many as the session then has tasks, so that a lookup reads only the buckets that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        bucketed: bool = False,
+    ):
         self.spark = spark
         self.path = str(path)
         self.key = list(key)
         self.partition_by = list(partition_by)
         self._manifests = Journal(spark, f"{path}/manifests")
+        manifest = self._manifest()
+        self._buckets = manifest.buckets if manifest.changes else bucketed * task_count(spark)
 
     def exists(self) -> bool:
         return bool(self._manifest().changes)
@@ -69,16 +82,22 @@ class StoredTable:
         names = {name for change in self._manifest().changes for name in (change.rows, change.keys) if name}
         return {f"{self.path}/{name}" for name in names}
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes don't alter the returned rows."""
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table as it is now, or some of its buckets. Later changes don't alter the returned rows."""
         manifest = self._manifest()
         if not manifest.changes:
             raise FileNotFoundError(f"No finished table at {self.path}.")
-        return self._merged(manifest, manifest.changes)[0]
+        return self._merged(manifest, manifest.changes, buckets)[0]
+
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """The buckets that the first key column of ``wanted`` falls in; all rows if the table has no buckets."""
+        if not self._buckets:
+            return self.read()
+        return self.read([bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()])
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``wanted``. If that is small, the table is filtered as it is read."""
-        return self.read().join(wanted.select(*self.key).distinct(), self.key, "left_semi")
+        """The stored rows that share a key with ``wanted``."""
+        return self.near(wanted).join(wanted.select(*self.key).distinct(), self.key, "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -100,13 +119,19 @@ class StoredTable:
             change = self._write(rows, None if keys is None else keys.select(*self.key))
             self._add(change._replace(keys=change.keys or change.rows), rows.schema, batch)
 
-    def _merged(self, manifest: Manifest, changes: Sequence[Change]) -> tuple[DataFrame, DataFrame | None]:
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64(string({self.key[0]})), {self._buckets}))")
+
+    def _merged(
+        self, manifest: Manifest, changes: Sequence[Change], buckets: Sequence[int] | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
         """The rows of some consecutive changes that no later one of them replaces, and the keys they replace."""
         schema, key = StructType.fromJson(manifest.schema), manifest.key
 
         def scan(folder: str, number: int) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(glob_literal(f"{self.path}/{folder}"))
-            return rows.withColumn("_change", F.lit(number))
+            reader = self.spark.read.schema(StructType([*schema]).add("_bucket", "integer"))
+            rows = reader.parquet(glob_literal(f"{self.path}/{folder}")).withColumn("_change", F.lit(number))
+            return rows if buckets is None else rows.where(F.col("_bucket").isin(buckets))
 
         rows = reduce(DataFrame.unionByName, (scan(change.rows, n) for n, change in enumerate(changes)))
         # The table's oldest change has nothing before it to replace.
@@ -140,10 +165,15 @@ class StoredTable:
         self._commit(manifest._replace(changes=[*changes[:spared], self._write(rows, keys if spared else None)]))
 
     def _write(self, rows: DataFrame, keys: DataFrame | None = None) -> Change:
+        def save(part: DataFrame, folder: str, partition_by: list[str]) -> None:
+            if self._buckets:
+                part = part.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            part.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by + ["_bucket"] * bool(self._buckets))
+
         name = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/rows-{name}", partitionBy=self.partition_by)
+        save(rows, f"rows-{name}", self.partition_by)
         if keys is not None:
-            keys.write.parquet(f"{self.path}/keys-{name}")
+            save(keys, f"keys-{name}", [])
         system, folder = hadoop_path(self.spark, f"{self.path}/rows-{name}")
         size = system.getContentSummary(folder).getLength()
         return Change(f"rows-{name}", None if keys is None else f"keys-{name}", size)
@@ -153,7 +183,7 @@ class StoredTable:
         return manifest._replace(changes=[Change(*change) for change in manifest.changes])
 
     def _commit(self, manifest: Manifest) -> None:
-        self._manifests.add(manifest._replace(key=self.key or manifest.key)._asdict())
+        self._manifests.add(manifest._replace(key=self.key or manifest.key, buckets=self._buckets)._asdict())
 
 
 def set_aside(rows: DataFrame, reports_dir: str, name: str) -> None:

@@ -20,11 +20,12 @@ def follow_forecast_losses(forecasts: DataFrame, records: DataFrame, folder: str
 
     A forecast is settled in the batch that brings the later of it and its match. Any time may pass
     between the two, so what has been seen of both streams is kept in ``forecasts`` and ``results``.
+    Both are stored by match, which also puts a repeated forecast into the bucket of its first delivery.
     """
     spark = forecasts.sparkSession
-    seen_forecasts = StoredTable(spark, f"{folder}/forecasts", ["forecast_id"])
-    seen_results = StoredTable(spark, f"{folder}/results")
-    months = StoredTable(spark, f"{folder}/months", MONTH_KEY)
+    seen_forecasts = StoredTable(spark, f"{folder}/forecasts", ["match_id"], bucketed=True)
+    seen_results = StoredTable(spark, f"{folder}/results", ["match_id"], bucketed=True)
+    months = StoredTable(spark, f"{folder}/months", MONTH_KEY, bucketed=True)
     results = clean_matches(records).select("match_id", "match_date", "is_draw")
 
     def apply(arrivals: DataFrame, batch: int) -> None:
@@ -32,11 +33,11 @@ def follow_forecast_losses(forecasts: DataFrame, records: DataFrame, folder: str
         new_forecasts = valid_forecasts(arrivals.select(*forecasts.columns))
         seen_results.append(new_results, batch)
         if seen_forecasts.exists():
-            repeats = seen_forecasts.lookup(new_forecasts)
+            repeats = seen_forecasts.near(new_forecasts)
             new_forecasts = materialize(new_forecasts.join(repeats, "forecast_id", "left_anti"))
-        settled = settle(new_forecasts, seen_results.read())
+        settled = settle(new_forecasts, seen_results.near(new_forecasts))
         if seen_forecasts.exists():
-            settled = settled.unionByName(settle(seen_forecasts.read(), new_results))
+            settled = settled.unionByName(settle(seen_forecasts.near(new_results), new_results))
         months.upsert(_updated_months(settled, months), batch)
         seen_forecasts.append(new_forecasts, batch)
 

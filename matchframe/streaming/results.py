@@ -16,12 +16,13 @@ from matchframe.session import materialize
 from matchframe.settings import FeatureSettings
 from matchframe.sources.result_files import ResultFiles, current_downloads, texts_of, with_match_ids
 from matchframe.sources.store import StoredTable
+from matchframe.sources.team_index import TeamIndex
 from matchframe.streaming.batches import each_batch
 
 
 def follow_downloads(downloads: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``files``, the download that stands for each file name, and ``matches``, what those files hold."""
-    files = StoredTable(downloads.sparkSession, f"{folder}/files", ["file_name"])
+    files = StoredTable(downloads.sparkSession, f"{folder}/files", ["file_name"], bucketed=True)
     matches = StoredTable(downloads.sparkSession, f"{folder}/matches", ["file_name"])
 
     def apply(arrivals: DataFrame, batch: int) -> None:
@@ -59,7 +60,7 @@ def follow_team_state(
 
     A row holds the team's last games and its sums, which is all that a later batch needs.
     """
-    teams = StoredTable(records.sparkSession, f"{folder}/teams", ["team"])
+    teams = StoredTable(records.sparkSession, f"{folder}/teams", ["team"], bucketed=True)
     in_span = f"match_date >= date_sub(DATE '{matchday}', {settings.span_days})"
     gains = [f"IF({in_span}, {gain}, 0) AS {name}" for name, gain in TOTAL_MEASURES.items()]
 
@@ -82,14 +83,18 @@ def follow_team_state(
 def follow_training_table(
     records: DataFrame, folder: str, settings: FeatureSettings = FeatureSettings()
 ) -> DataStreamWriter:
-    """Keep ``matches``, all results so far, and ``training``, which after each batch is their training table."""
-    matches = StoredTable(records.sparkSession, f"{folder}/matches")
-    training = StoredTable(records.sparkSession, f"{folder}/training", ["match_id"])
+    """Keep ``matches``, all results so far by team, and ``training``, which after each batch is their training table.
+
+    A batch reads the matches of its own teams, which it may alter, and those of their opponents.
+    """
+    matches = TeamIndex(records.sparkSession, f"{folder}/matches")
+    training = StoredTable(records.sparkSession, f"{folder}/training", ["match_id"], bucketed=True)
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         matches.append(arrivals, batch)
         if training.exists():
-            update_training_table(matches.read(), arrivals, training.path, settings, batch)
+            history = matches.matches_of(matches.matches_of(arrivals))
+            update_training_table(history, arrivals, training.path, settings, batch)
         else:
             training.upsert(training_table(arrivals, settings), batch)
 
