@@ -46,6 +46,31 @@ def with_running_max(rows: DataFrame, order: Order, column: str, by: Sequence[st
     return carried.withColumn(column, F.col(f"{column}_so_far")).drop(f"{column}_so_far", f"{column}_total")
 
 
+def with_running_least(rows: DataFrame, order: Order, column: str, count: int, by: Sequence[str]) -> DataFrame:
+    """Replace ``column`` by the ``count`` least of its non-null values in the group's earlier rows, in rising order.
+
+    Each slice starts with the least values of the group's earlier slices. Within it, the least so far
+    is a running minimum; whichever of that and a newcomer is greater competes for second place, and so on.
+    """
+    sliced = materialize(_sliced(rows, [*by, *order]))
+    values = sliced.select(*by, "_slice", column)
+    leaders = first_rows(values, [*by, "_slice"], [F.asc_nulls_last(column)], count, "_place")
+    handed_on = (
+        leaders.withColumn("_last", F.max("_slice").over(Window.partitionBy(*by)))
+        .where("_slice < _last")
+        .selectExpr(*by, column, "true AS _handed_on", "explode(sequence(_slice + 1, _last)) AS _slice")
+    )
+    timeline = sliced.unionByName(handed_on, allowMissingColumns=True)
+    within = Window.partitionBy("_slice", *by).orderBy(F.desc("_handed_on"), *order)
+    places = [f"_least_{place}" for place in range(count)]
+    for place in places:
+        timeline = timeline.withColumn(place, F.min(column).over(within.rowsBetween(Window.unboundedPreceding, -1)))
+        beaten = f"CASE WHEN {column} < {place} THEN {place} WHEN {column} >= {place} THEN {column} END"
+        timeline = timeline.withColumn(column, F.expr(beaten))
+    answered = timeline.where("_handed_on IS NULL").withColumn(column, F.array_compact(F.array(*places)))
+    return answered.select(*rows.columns)
+
+
 def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     """Range bounds are sampled anew on every run, so the result must be stored before it is read twice."""
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())

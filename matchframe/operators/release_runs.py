@@ -14,6 +14,11 @@ from matchframe.settings import TierPlan
 RUN_TIER_COLUMNS = (*TIER_KEY, "tier_label", "released_at", "run_id", "picks")
 
 
+def accepted_runs(runs: DataFrame, plan: TierPlan = TierPlan()) -> DataFrame:
+    """The runs that ask for an existing tier, each once."""
+    return runs.where(_is_accepted(plan)).distinct()
+
+
 def rejected_runs(runs: DataFrame, plan: TierPlan = TierPlan()) -> DataFrame:
     """The runs that ask for a tier that doesn't exist, each once."""
     return runs.where(f"({_is_accepted(plan)}) IS NOT TRUE").distinct()
