@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.functions.dates import utc_date
+from matchframe.functions.football import market_draw_probability
 from matchframe.functions.losses import squared_error
 from matchframe.operators.features import MARKET_FEATURE
 from matchframe.operators.ordering import first_rows
@@ -69,3 +71,26 @@ def backtest_tiers(latest: DataFrame, plan: TierPlan = TierPlan()) -> DataFrame:
         F.avg("raw_probability").alias("mean_prob"),
     )
     return tiers.join(latest.groupBy("forecaster").agg(F.avg("is_draw").alias("base_rate")), "forecaster")
+
+
+def value_bets(forecasts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each forecaster's last word before a match's day, where it rates the draw above the market and the odds pay."""
+    priced = matches.where("odds_draw > 1").withColumn(MARKET_FEATURE, market_draw_probability())
+    settled = settle(forecasts, priced, "odds_draw", MARKET_FEATURE)
+    in_time = settled.where(utc_date(F.col("issued_at")) < F.col("match_date"))
+    last = first_rows(in_time, ["forecaster", "match_id"], [F.desc("issued_at"), F.desc("forecast_id")], 1, "revision")
+    return last.where(f"draw_prob > {MARKET_FEATURE}")
+
+
+def ledger(bets: DataFrame, stake: int = 100) -> DataFrame:
+    """Per forecaster and match day at level stakes: the profit, the balance so far, and its fall from its peak.
+
+    Returns are rounded to whole units, halves up, and the peak is never below the starting 0. Bets
+    are summed per day first, so the calendar bounds each forecaster's window.
+    """
+    profit = f"sum(IF(is_draw = 1, try_cast(round(odds_draw * {stake}) AS bigint), 0) - {stake}) AS profit"
+    figures = ("count(*) AS bets", "sum(is_draw) AS wins", profit)
+    so_far = "OVER (PARTITION BY forecaster ORDER BY match_date)"
+    days = bets.groupBy("forecaster", "match_date").agg(*map(F.expr, figures))
+    balances = days.selectExpr("*", f"sum(profit) {so_far} AS balance")
+    return balances.selectExpr("*", f"greatest(max(balance) {so_far}, 0) - balance AS drawdown")

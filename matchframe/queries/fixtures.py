@@ -4,14 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.operators import features, fixtures
+from matchframe.operators import drift, features, fixtures
 from matchframe.operators.history import RECORD_COLUMNS, Timeline
 from matchframe.operators.season_preview import season_preview
 from matchframe.operators.team_names import link_names, respell
 from matchframe.plans.release import screen_fixtures
 from matchframe.queries import inputs
 from matchframe.sources import fixture_files
-from matchframe.sources.documents import read_documents
 from matchframe.sources.store import set_aside
 from matchframe.sources.tables import read_table
 
@@ -22,7 +21,7 @@ OPENING_DAY = date(2025, 8, 10)
 
 def read_fixture_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the fixture files that are plain lists, in their order."""
-    documents = read_documents(spark, inputs.documents_folder(spark, data_dir, "fixture_files"))
+    documents = inputs.documents(spark, data_dir, "fixture_files")
     return fixture_files.list_entries(_reporting_unusable(documents))
 
 
@@ -62,6 +61,14 @@ def scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_values(rows, "fixture_id", features.model_features(features.training_table(matches)))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the fixtures has moved from the matches that the model is built on."""
+    matches = inputs.matches(spark, data_dir)
+    usable, chosen = features.usable_rows(matches)
+    rows = features.fixture_features(features.with_market(inputs.accepted(spark, data_dir)), matches)
+    return drift.feature_drift(usable, rows, chosen)
+
+
 def round_robin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fixture of each league's coming season, with its features on the opening day."""
     preview = season_preview(inputs.matches(spark, data_dir), LAST_SEASON, OPENING_DAY)

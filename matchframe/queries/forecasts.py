@@ -67,6 +67,11 @@ def tier_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.backtest_tiers(forecasts.settle(latest, inputs.matches(spark, data_dir)))
 
 
+def draw_value_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecaster's daily profit, balance and drawdown from backing the draws they rate above the market."""
+    return forecasts.ledger(forecasts.value_bets(_valid(spark, data_dir), inputs.matches(spark, data_dir)))
+
+
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecaster's monotone map from stated probability to observed draw frequency."""
     tallies = materialize(metrics.tally_by_probability(_settled(spark, data_dir), FORECASTER))
