@@ -68,4 +68,4 @@ def fit_ensemble(training: DataFrame, features: Sequence[str], settings: ModelSe
 
 def out_of_fold(scored: DataFrame) -> DataFrame:
     """Give each training row the ``raw_probability`` of the one member whose trees never saw it."""
-    return scored.withColumn("raw_probability", F.expr("coalesce(members[fold], raw_probability)"))
+    return scored.withColumn("raw_probability", F.expr("coalesce(get(members, fold), raw_probability)"))

@@ -111,7 +111,7 @@ def boosting_curve(spark: SparkSession, data_dir: str, settings: ModelSettings =
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Validation loss for three depths, with a quarter, half and all of the trees."""
-    tree_counts = [settings.trees // share for share in (4, 2, 1)]
+    tree_counts = [settings.trees.trees // share for share in (4, 2, 1)]
     return studies.tune_trees(_dataset(spark, data_dir, settings), tree_counts=tree_counts)
 
 
