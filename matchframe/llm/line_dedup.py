@@ -16,7 +16,7 @@ each token, which settles a crowd of near copies without pairing its members wit
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.llm.frames import document_key, stored
@@ -28,8 +28,7 @@ HASH_BITS = 56
 # Similar lines must share one prefix token, and one more for every so many tokens of the shorter line.
 TOKENS_PER_WITNESS = 64
 
-# Occurrences from which a token's first holder is tried first, and from which its holders are spread over lanes.
-SHARED_FROM = 16
+# Occurrences from which a token's holders are spread over lanes.
 CROWDED_FROM = 2048
 
 # Up to this many candidates, their places (under 200 bytes each) are broadcast to the texts, which are else shuffled.
@@ -100,10 +99,6 @@ def _frequency_classes(texts: DataFrame, counters: int) -> Column:
     return stored(table).scalar()
 
 
-def _occurs(times: int) -> Column:
-    return F.col("token") >= math.floor(2 * math.log2(times)) << HASH_BITS
-
-
 def _distinct_lines(texts: DataFrame, classes: Column, counters: int, bar: Fraction) -> DataFrame:
     """The first line of each token set with its ``size``, ``prefix`` and bitmap. ``line`` rises in corpus order."""
     split = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
@@ -140,6 +135,11 @@ def _postings(lines: DataFrame) -> DataFrame:
     return exploded.withColumn("rest", F.expr("size - position - 1")).select("token", *POSTING_COLUMNS)
 
 
+def _rare_and_crowded(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_rare = F.col("token") < math.floor(2 * math.log2(CROWDED_FROM)) << HASH_BITS
+    return postings.where(is_rare), postings.where(~is_rare)
+
+
 def _as_earlier(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"earlier_{name}" for name in POSTING_COLUMNS})
 
@@ -160,10 +160,12 @@ def _candidates(joined: DataFrame, bar: Fraction) -> DataFrame:
 def _pairs_with_first_holders(lines: DataFrame, bar: Fraction) -> DataFrame:
     """At most one candidate per posting. Only the part of a prefix where equally long lines must meet is used."""
     p, q = bar.numerator, bar.denominator
-    postings = _postings(lines).where(_occurs(SHARED_FROM))
-    postings = postings.where(f"({_witnesses('size')} + rest) * {p + q} >= size * {2 * p}")
-    firsts = postings.groupBy("token").agg(*(F.min_by(name, "line").alias(name) for name in POSTING_COLUMNS))
-    return _candidates(salted_join(postings, _as_earlier(firsts), ["token"], "line"), bar)
+    length = f"int(size * {q - p} div {p + q} + {_witnesses('size')})"
+    rare, crowded = _rare_and_crowded(_postings(lines.withColumn("prefix", F.expr(f"slice(prefix, 1, {length})"))))
+    so_far = Window.partitionBy("token").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    over_rare = rare.withColumns({f"earlier_{name}": F.first(name).over(so_far) for name in POSTING_COLUMNS})
+    firsts = crowded.groupBy("token").agg(*(F.min_by(name, "line").alias(name) for name in POSTING_COLUMNS))
+    return _candidates(over_rare.unionByName(salted_join(crowded, _as_earlier(firsts), ["token"], "line")), bar)
 
 
 def _remaining_pairs(lines: DataFrame, settled: DataFrame, bar: Fraction) -> DataFrame:
@@ -174,7 +176,7 @@ def _remaining_pairs(lines: DataFrame, settled: DataFrame, bar: Fraction) -> Dat
     """
     marked = lines.join(settled.withColumn("settled", F.lit(True)), "line", "left")
     postings = _postings(marked.withColumn("line", F.expr("if(settled, -line, line)")))
-    rare, crowded = postings.where(~_occurs(CROWDED_FROM)), postings.where(_occurs(CROWDED_FROM))
+    rare, crowded = _rare_and_crowded(postings)
     earlier = (F.col(f"earlier.{name}").alias(f"earlier_{name}") for name in POSTING_COLUMNS)
     over_rare = rare.alias("later").join(rare.alias("earlier"), "token").select("later.*", *earlier)
     over_crowded = salted_join(_as_earlier(crowded), crowded.where("line > 0"), ["token"], "earlier_line")
