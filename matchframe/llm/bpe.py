@@ -10,7 +10,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +21,7 @@ from matchframe.session import task_count
 
 # The last pre-tokens of a chunk may be shaped by its cut end, so its last boundaries are no seams.
 UNSURE_BOUNDARIES = 3
-BYTES_AT_ONCE = 4 << 20
-IDS_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 2 << 20
 
 
 def encode(
@@ -33,12 +31,15 @@ def encode(
     overlap: int = 256,
     id_column: str = "doc_id",
     text_column: str = "text",
+    round_trip: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``: its id and the token ``ids`` of its whole text, without special tokens.
 
     The ids don't depend on the chunking. A text of one chunk has no seams and is never shuffled.
     A text whose chunks fail to resynchronise, because a pre-token spans an overlap, is taken again as
     one chunk. A null text counts as empty; rows with null or repeated ids are encoded like others.
+
+    ``round_trip`` adds the ids' ``decoded`` bytes, without a second Python worker in each task.
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk.")
@@ -56,10 +57,12 @@ def encode(
         F.expr("flatten(sort_array(collect_list(struct(chunk, ids))).ids) AS ids")
     )
     of_many = joined.selectExpr("document.id", "ids", "explode(sequence(1, copies)) AS copy").drop("copy")
+    if round_trip:
+        of_many = of_many.withColumn("decoded", decode("ids", vocabulary))
 
     unstitched = texts.where(is_long).join(seams.where("NOT stitched AND chunk = 0"), "document", "left_semi")
     single = texts.where(~is_long).union(unstitched).select("document.id", "text")
-    return _encode_single_chunks(single, vocabulary).union(of_many).toDF(id_column, "ids")
+    return _encode_single_chunks(single, vocabulary, round_trip).union(of_many).withColumnRenamed("id", id_column)
 
 
 def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
@@ -127,26 +130,22 @@ def _ids_between(text: str, bounds: Column, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(encode_chunks, "array<int>")(text, bounds)
 
 
-def _encode_single_chunks(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _encode_single_chunks(texts: DataFrame, vocabulary: Vocabulary, round_trip: bool) -> DataFrame:
     def encode_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, remembered = regex.compile(vocabulary.pattern).findall, RememberedIds(vocabulary.merge)
         for part in (batch[portion] for batch in batches for portion in portions(batch["text"], BYTES_AT_ONCE)):
             ids = _encode_pieces((split(text, concurrent=False) for text in part["text"].to_pylist()), remembered)
-            yield pa.record_batch([part["id"], ids], ["id", "ids"])
+            encoded = pa.record_batch([part["id"], ids], ["id", "ids"])
+            yield encoded.append_column("decoded", vocabulary.concatenate(ids)) if round_trip else encoded
 
-    return texts.mapInArrow(encode_chunks, f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>")
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>"
+    return texts.mapInArrow(encode_chunks, f"{schema}, decoded binary" if round_trip else schema)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The tokens' raw bytes, concatenated. Null if the ids are null or one of them isn't in the vocabulary."""
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(-1, max(by_id) + 2)], pa.binary())
 
     def concatenate(rows: pa.Array) -> pa.Array:
-        if len(rows) > 1 and len(rows.flatten()) > IDS_AT_ONCE:
-            return pa.concat_arrays([concatenate(rows[: len(rows) // 2]), concatenate(rows[len(rows) // 2 :])])
-        places = rows.flatten().fill_null(-1).to_numpy().clip(-1, len(tokens) - 2) + 1
-        offsets = pa.array(offsets_of(rows.value_lengths().fill_null(0).to_numpy()), pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(places), mask=rows.is_null()), b"")
+        return vocabulary.concatenate(rows)
 
     return F.arrow_udf(concatenate, "binary")(ids)

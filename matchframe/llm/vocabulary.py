@@ -17,6 +17,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pre-tokens up to this length are merged many at a time, in as many passes as they have bytes.
 SHORT_BYTES = 64
 NO_RANK = 2**31 - 1
+IDS_AT_ONCE = 1 << 20
 
 
 class Vocabulary:
@@ -36,6 +37,9 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self.pairs, self.pair_ranks = pd.Index(joins, np.int64), np.array([*joins.values(), NO_RANK], np.int32)
+        # The tokens in order of their ids, between two nulls that stand for all ids out of range.
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([by_id.get(rank) for rank in range(-1, max(by_id) + 2)], pa.large_binary())
 
     @classmethod
     def read(cls, rank_file: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -45,7 +49,7 @@ class Vocabulary:
 
     def merge(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each of some non-empty pre-tokens, given as bytes."""
-        is_token = pc.is_in(pieces, pa.array(self.ranks.keys(), pieces.type))
+        is_token = pc.is_in(pieces, self.tokens)
         alone = np.asarray(is_token) | (pc.binary_length(pieces).to_numpy() > SHORT_BYTES)
         places = [np.flatnonzero(alone)]
         merged = [pa.array(map(self.merge_one, pieces.filter(alone).to_pylist()), pa.list_(pa.int32()))]
@@ -88,5 +92,14 @@ class Vocabulary:
                     heapq.heappush(joins, (rank, start, ends[end]))
         return [rank_of(piece[start:end]) for start, end in enumerate(ends) if end]
 
+    def concatenate(self, rows: pa.Array) -> pa.Array:
+        """The raw bytes of each list of ids; null if the list is null or holds an unknown id."""
+        if len(rows) > 1 and len(rows.flatten()) > IDS_AT_ONCE:
+            half = len(rows) // 2
+            return pa.concat_arrays([self.concatenate(rows[:half]), self.concatenate(rows[half:])])
+        tokens = self.tokens.take(rows.flatten().fill_null(-1).to_numpy().clip(-1, len(self.tokens) - 2) + 1)
+        offsets = pa.array(offsets_of(rows.value_lengths().fill_null(0).to_numpy()), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.cast(pa.binary()), mask=rows.is_null()), b"")
+
     def _rank_of_join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.pair_ranks[self.pairs.get_indexer(left.astype(np.int64) << 32 | right)]

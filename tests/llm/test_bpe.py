@@ -61,7 +61,7 @@ def test_ordinary_text_is_stitched_and_not_taken_again_whole(spark):
 def test_odd_rows_are_encoded_and_decode_to_their_bytes(odd_docs, vocabulary, monkeypatch):
     monkeypatch.setattr(arrays, "REMEMBERED_BYTES", 100)
     monkeypatch.setattr(bpe, "BYTES_AT_ONCE", 50)
-    monkeypatch.setattr(bpe, "IDS_AT_ONCE", 50)
+    monkeypatch.setattr("matchframe.llm.vocabulary.IDS_AT_ONCE", 50)
     plain, encoded = whole_text_encoder(vocabulary), bpe.encode(odd_docs.union(odd_docs), vocabulary)
     expected = [(doc_id, plain(text), (text or "").encode()) for doc_id, text in ODD_DOCUMENTS]
     assert_same_rows(encoded.select("*", bpe.decode("ids", vocabulary)), expected * 2)
