@@ -25,7 +25,7 @@ MAX_HEADER_BYTES = 1 << 24
 
 
 class Record(NamedTuple):
-    """A record and the bytes of the file that hold it. Field names are in lower case."""
+    """A record and the bytes that hold it, which those of one gzip member share. Field names are in lower case."""
 
     offset: int
     length: int

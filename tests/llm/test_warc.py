@@ -71,7 +71,9 @@ def test_a_record_inside_a_sound_payload_is_only_payload():
 
 
 def test_a_file_compressed_as_a_whole_is_read_too():
-    assert [entry.block for entry in entries_of(gzip.compress(b"".join(records_of(BLOCKS, False))))] == BLOCKS
+    member = gzip.compress(b"".join(records_of(BLOCKS, False)))
+    found = [(entry.offset, entry.length, entry.block) for entry in salvage(io.BytesIO(member), 1 << 20)]
+    assert found == [(0, len(member), block) for block in BLOCKS]
 
 
 @pytest.mark.parametrize("compress", [True, False])
