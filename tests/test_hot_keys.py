@@ -43,11 +43,12 @@ def test_lanes_even_out_the_partitions_and_change_no_result(spark, monkeypatch,
 
     with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         unsplit = job(matches_of(spark, RECORDS)).toArrow()
-        monkeypatch.setattr(skew, "ROWS_PER_LANE", 10)
+        monkeypatch.setattr(skew, "ROWS_PER_LANE", 3)
         monkeypatch.setattr(skew, "in_lanes", measured_lanes)
         assert_same_rows(job(matches_of(spark, RECORDS)), unsplit)
     assert largest_shares
-    assert all(with_lanes < 2 / PARTITIONS and without > 3 / PARTITIONS for without, with_lanes in largest_shares)
+    for without_lanes, with_lanes in largest_shares:
+        assert with_lanes < 2 / PARTITIONS < 3 / PARTITIONS < without_lanes
 
 
 def test_the_split_never_shuffles_by_class(spark, capsys):

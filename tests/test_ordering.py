@@ -5,7 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchframe.operators import skew
-from matchframe.operators.ordering import first_rows, with_position, with_running_max, with_running_sums
+from matchframe.operators.ordering import (
+    first_rows,
+    with_position,
+    with_running_least,
+    with_running_max,
+    with_running_sums,
+)
 from tests.support import assert_same_rows, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -51,3 +57,11 @@ def test_lanes_split_a_hot_key_and_lose_no_pair(spark, rows, monkeypatch):
     lane_sizes = [size for _, size in tuples(dealt.where("grp = 'hot'").groupBy("lane").count())]
     assert len(lane_sizes) >= 5
     assert max(lane_sizes) < 90
+
+
+def test_the_running_least_values_equal_those_of_one_window(rows):
+    position, group, score = rows.columns[:3]
+    some = rows.withColumn("least", F.when(F.col(position) % 3 > 0, F.col(score)))
+    earlier = Window.partitionBy(group).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    expected = some.withColumn("least", F.slice(F.sort_array(F.collect_list("least").over(earlier)), 1, 4))
+    assert_same_rows(with_running_least(some, [position], "least", 4, [group]), expected)
