@@ -1,5 +1,6 @@
 """Moving between Arrow columns and flat NumPy arrays inside tasks."""
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -10,6 +11,13 @@ import pyarrow.compute as pc
 REMEMBERED_BYTES = 16 << 20
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would otherwise carry it into later jobs."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

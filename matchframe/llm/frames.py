@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.llm.arrays import release_memory
 from matchframe.session import materialize
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -54,6 +55,7 @@ def summed_vectors(
         for batch in batches:
             for row, vector in terms(batch):
                 sums[row] += vector
+        release_memory()
         for row in np.flatnonzero(sums.any(axis=1)):
             starts = range(0, shape[1], VALUES_PER_PAGE)
             yield as_batch({(row, start): sums[row, start : start + VALUES_PER_PAGE] for start in starts})

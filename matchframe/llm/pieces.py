@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from matchframe.llm.arrays import RememberedIds, as_lists, flat_bytes, offsets_of, portions, ranges
+from matchframe.llm.arrays import RememberedIds, as_lists, flat_bytes, offsets_of, portions, ranges, release_memory
 
 PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long, ids array<int>"
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 4 << 20
 WORDS_PER_CALL = 32
 
 # The first UTF-8 bytes of all white-space characters are among these.
@@ -111,4 +111,9 @@ def cut_into_pieces(
             columns = [numbers.astype(np.int32), starts, ends - starts, checksums, as_lists(ids, bounds)]
             yield pa.record_batch([part[0].take(owners), *columns], schema.names)
 
-    return texts.mapInArrow(cut, schema)
+    def cut_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from cut(batches)
+        release_memory()
+
+    return texts.mapInArrow(cut_partition, schema)

@@ -37,6 +37,7 @@ STATISTICS = (
 )
 FOLDS = 5
 ROWS_PER_TASK = 20_000
+ROWS_AT_ONCE = 1024
 
 # Ridge scores are calibrated at this many decimals, which bounds the size of the calibration map.
 SCORE_DECIMALS = 3
@@ -109,6 +110,11 @@ class FourierFeatures:
         waves = np.cos(as_matrix(statistics, len(self.frequencies)) @ self.frequencies + self.phases)
         return np.column_stack([waves * math.sqrt(2 / len(self.phases)), np.ones(len(waves))])
 
+    def times(self, statistics: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """The features' product with ``weights``, without holding those of more than a few rows."""
+        starts = range(0, max(len(statistics), 1), ROWS_AT_ONCE)
+        return np.concatenate([self(statistics.slice(start, ROWS_AT_ONCE)) @ weights for start in starts])
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -121,7 +127,7 @@ class QualityModel:
         """The probability of label 1, from ``document_statistics``."""
 
         def probability(batch: pa.Array) -> pa.Array:
-            return pa.array(np.interp(self.features(batch) @ self.weights, self.ridge_scores, self.probabilities))
+            return pa.array(np.interp(self.features.times(batch, self.weights), self.ridge_scores, self.probabilities))
 
         return F.arrow_udf(probability, "double")(statistics)
 
@@ -162,10 +168,12 @@ def _normal_equations(labelled: DataFrame, fourier: FourierFeatures) -> np.ndarr
     width = len(fourier.phases) + 1
 
     def terms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        rows, folds = np.column_stack([fourier(batch["statistics"]), batch["label"]]), batch["fold"].to_numpy()
-        for fold in range(FOLDS):
-            own = rows[folds == fold]
-            yield fold, (own.T @ own)[:-1].ravel()
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            part = batch.slice(start, ROWS_AT_ONCE)
+            rows, folds = np.column_stack([fourier(part["statistics"]), part["label"]]), part["fold"].to_numpy()
+            for fold in range(FOLDS):
+                own = rows[folds == fold]
+                yield fold, (own.T @ own)[:-1].ravel()
 
     return summed_vectors(labelled, terms, (FOLDS, width * (width + 1))).reshape(FOLDS, width, width + 1)
 
@@ -178,7 +186,7 @@ def _calibration(labelled: DataFrame, fourier: FourierFeatures, without_fold: np
     """The corners of the rising map from out-of-fold ridge scores to the share of label 1."""
 
     def unseen_score(statistics: pa.Array, folds: pa.Array) -> pa.Array:
-        scores = (fourier(statistics) * without_fold[folds.to_numpy()]).sum(axis=1)
+        scores = fourier.times(statistics, without_fold.T)[np.arange(len(folds)), folds.to_numpy()]
         return pa.array(scores.clip(-1, 2).round(SCORE_DECIMALS))
 
     scored = labelled.select("label", F.arrow_udf(unseen_score, "double")("statistics", "fold").alias("features"))
