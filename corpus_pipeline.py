@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm import queries
-from matchframe.llm.frames import stored
+from matchframe.llm.frames import stored, use_small_batches
 from matchframe.llm.line_dedup import remove_repeated_lines
 from matchframe.llm.quality import document_statistics
 from matchframe.llm.simhash import drop_near_duplicates
@@ -19,6 +19,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the documents' own ``lang``; if none has one, none is kept.
     """
+    use_small_batches(spark)
     return docs.where(~queries.learn_languages(docs).identify("text")["ambiguous"])
 
 
@@ -27,6 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is scored as an empty one.
     """
+    use_small_batches(spark)
     model = queries.learn_quality(queries.measure_documents(docs), queries.read_table(spark, sf_dir, "labels"))
     return docs.where(model.score(document_statistics("text")) >= queries.LEAST_QUALITY)
 
@@ -38,11 +40,13 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of near duplicates. Texts without words are one group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, a null text as an empty one, and give each piece its place in a training sequence."""
+    use_small_batches(spark)
     return queries.pack_documents(docs)
 
 

@@ -4,16 +4,26 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm.arrays import release_memory
 from matchframe.session import materialize
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 VALUES_PER_PAGE = 4096
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on the session hands rows to Python 4 MB at a time, unless it was given a size of its own.
+
+    Texts fill the default 64 MB, and every task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, and free the shuffle files that it took.
 

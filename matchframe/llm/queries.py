@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm import bpe
-from matchframe.llm.frames import stored
+from matchframe.llm.frames import stored, use_small_batches
 from matchframe.llm.html_text import main_text
 from matchframe.llm.language import LanguageModel, fit_language_model
 from matchframe.llm.line_dedup import remove_repeated_lines
@@ -28,6 +28,8 @@ SEQUENCE_TOKENS = 2048
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a table of the corpus, and prepare the session for its long rows."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
