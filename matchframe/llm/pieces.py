@@ -1,5 +1,7 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
+import json
+import re
 import string
 import zlib
 from collections.abc import Iterable, Iterator
@@ -8,19 +10,31 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from matchframe.llm.arrays import RememberedIds, as_lists, flat_bytes, offsets_of, portions, ranges, release_memory
+from matchframe.llm.vocabulary import SPLIT_PATTERN
 
 PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long, ids array<int>"
 BYTES_AT_ONCE = 4 << 20
 WORDS_PER_CALL = 32
 
+# Merging by rank slows down or fails on very long runs, so longer texts go to the tokenizer itself.
+LONGEST_BY_RANK = 4096
+
 # The first UTF-8 bytes of all white-space characters are among these.
 SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
+# Any character but the Latin, Greek, Cyrillic, punctuation, kana and Han ones that Unicode settled long ago.
+# Regex engines of different ages may class the others differently.
+UNSETTLED = re.compile(r"[^\x00-\u052f\u2000-\u205f\u3000-\u30ff\u4e00-\u9fa5]")
+
+# Byte-level vocabularies spell these bytes as in Latin-1, and the others, in order, from U+0100 on.
+VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 
 class WordwiseEncoder:
     """Encodes texts exactly as a byte-level tokenizer does, but asks it about each distinct word only once.
@@ -41,6 +55,7 @@ class WordwiseEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.by_rank = _rank_encoding(json.loads(definition)["model"])
         self.remembered = RememberedIds(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,10 +72,28 @@ class WordwiseEncoder:
         joinable = _starts_word(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         joinable[::WORDS_PER_CALL] = False
         calls = _cut_at(data, np.append(offsets[:-1][~joinable], len(data))).cast(pa.large_string()).to_pylist()
-        encodings = (self.tokenizer.encode_batch_fast([call], add_special_tokens=False)[0] for call in calls)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, calls)), np.int32)
         return as_lists(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
 
+    def _ids_of(self, text: str) -> list[int]:
+        if self.by_rank and len(text) <= LONGEST_BY_RANK and not UNSETTLED.search(text):
+            return self.by_rank.encode_ordinary(text)
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _rank_encoding(model: dict) -> tiktoken.Encoding | None:
+    """A faster encoder with the same ids, if the model was numbered as it was trained: bytes, then merge by merge."""
+    hidden = sorted(set(range(256)) - set(VISIBLE_BYTES))
+    byte_of = {byte: byte for byte in VISIBLE_BYTES} | dict(enumerate(hidden, 0x100))
+    merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", [])]
+    if not merged or list(map(model["vocab"].get, merged)) != list(range(256, 256 + len(merged))):
+        return None
+    tokens = [*map(chr, byte_of), *merged]
+    ranks = {token.translate(byte_of).encode("latin-1"): model["vocab"].get(token) for token in tokens}
+    if None in ranks.values():
+        return None
+    return tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
 
 def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
