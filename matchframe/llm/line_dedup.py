@@ -2,21 +2,21 @@
 
 The join follows PPJoin (Xiao, Wang, Lin and Yu, 2008) and uses built-in Spark functions only:
 
-1. Count all tokens, and order each line's tokens from rare to common.
-2. Keep the first line of every distinct token set.
+1. Keep the first line of every distinct token set.
+2. Count the tokens of all those sets, and order each line's tokens from rare to common.
 3. Join lines on the tokens of their prefixes, under the length and positional filters. A bitmap
    filter (Sandes, Teodoro and Melo, 2017) spares short lines most verifications, and a longer prefix
    with several required tokens (Wang, Li and Feng, 2012) spares long ones. None can lose a match.
 4. Verify Jaccard similarity on the tokens themselves, and remove the later line of each match.
 
 One earlier match settles a line. Lines are therefore first tried against just the first holder of
-each token, which settles a crowd of near copies without pairing its members with each other.
+each widely shared token, which settles a crowd of near copies without pairing up its members.
 """
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.frames import document_key, stored
@@ -28,13 +28,16 @@ HASH_BITS = 56
 # Similar lines must share one prefix token, and one more for every so many tokens of the shorter line.
 TOKENS_PER_WITNESS = 64
 
-# Occurrences from which a token's holders are spread over lanes.
+# From this many holders, a token's lines are tried against its first holder before any other.
+SHARED_FROM = 64
+
+# From this many holders, a token's lines are spread over lanes.
 CROWDED_FROM = 2048
 
 # Up to this many candidates, their places (under 200 bytes each) are broadcast to the texts, which are else shuffled.
 BROADCAST_CANDIDATES = 500_000
 
-POSTING_COLUMNS = ("line", "size", "rest", "low_bits", "high_bits")
+POSTING_COLUMNS = ("id", "line", "size", "rest", "low_bits", "high_bits")
 
 
 def remove_repeated_lines(
@@ -50,7 +53,7 @@ def remove_repeated_lines(
     Lines end at line feeds and are ordered by document id, then by position; earlier lines of the
     same document count, and so do lines that are removed themselves. Tokens are the lower-cased
     runs between spaces, tabs and carriage returns. ``report_column`` receives the removed lines'
-    numbers, from 0. Tokens are counted in ``counters`` hash slots, which affects speed only.
+    numbers, from 0. Tokens are counted in ``counters`` hash slots, best a power of two; that affects speed only.
 
     Every row and every other column stays. Null texts stay null, blank lines stay, and a text that
     loses all its lines becomes empty. Null ids come last. Rows that share an id are ordered by a
@@ -62,13 +65,13 @@ def remove_repeated_lines(
     key = document_key(id_column, text_column).alias("document")
     texts = docs.select(key, F.col(text_column).alias("text"))
 
-    lines = stored(_distinct_lines(texts, _frequency_classes(texts, counters), counters, bar))
+    lines = stored(_with_prefixes(_token_sets(texts), counters, bar))
     settled = _verified(_pairs_with_first_holders(lines, bar), lines, texts, bar)
     matched = _verified(_remaining_pairs(lines, settled, bar), lines, texts, bar)
     originals = lines.join(settled.union(matched), "line", "left_anti")
-    kept = originals.groupBy("document").agg(F.collect_list("number").alias("kept"))
+    kept = originals.groupBy("place.document").agg(F.collect_list("place.number").alias("kept"))
 
-    split = docs.select(key, F.struct("*").alias("row")).join(kept, "document", "left")
+    split = docs.select(key, F.struct("*").alias("row")).join(kept.hint("shuffle_hash"), "document", "left")
     split = split.select("row", "kept", F.split(F.col("row")[text_column], "\n").alias("lines"))
     worded = F.array_compact(F.transform("lines", lambda line, number: F.when(_has_tokens(line), number)))
     judged = split.withColumn("removed", F.array_except(worded, F.coalesce("kept", F.array())))
@@ -90,39 +93,42 @@ def _has_tokens(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t\r")) != ""
 
 
-def _frequency_classes(texts: DataFrame, counters: int) -> Column:
-    """One array of fixed length: how often the tokens of each hash slot occur, in half octaves."""
-    words = texts.select(F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
-    slots = words.selectExpr(f"pmod(xxhash64(word), {counters}) AS slot").union(texts.sparkSession.range(counters))
-    classes = slots.groupBy("slot").agg(F.expr("slot * 128 + floor(2 * log2(count(*))) AS entry"))
-    table = classes.selectExpr("transform(sort_array(collect_list(entry)), entry -> tinyint(entry % 128)) AS classes")
-    return stored(table).scalar()
-
-
-def _distinct_lines(texts: DataFrame, classes: Column, counters: int, bar: Fraction) -> DataFrame:
-    """The first line of each token set with its ``size``, ``prefix`` and bitmap. ``line`` rises in corpus order."""
+def _token_sets(texts: DataFrame) -> DataFrame:
+    """Each distinct set of token ``hashes`` with the ``place`` of its first line."""
     split = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    hashes = F.array_remove(F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+    hashes = F.transform(_words(F.col("text")), lambda word: F.xxhash64(word))
+    hashes = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
     hashed = split.where(_has_tokens(F.col("text"))).select(
-        F.struct("document", "number").alias("place"), hashes.alias("hashes"), classes.alias("classes")
+        F.struct("document", "number").alias("place"), F.sort_array(hashes).alias("hashes")
     )
-    token = f"shiftleft(bigint(classes[int(pmod(h, {counters}))]), {HASH_BITS}) | (h >>> {64 - HASH_BITS})"
-    ordered = hashed.selectExpr("place", f"sort_array(transform(array_distinct(hashes), h -> {token})) AS tokens")
-    least_overlap = f"(size * {bar.numerator} + {bar.denominator - 1}) div {bar.denominator}"
-    described = ordered.selectExpr(
+    firsts = hashed.groupBy(F.xxhash64("hashes"), "hashes").agg(F.min("place").alias("place"))
+    # The filter keeps ``place`` in every reader's plan, so that they share one shuffle and texts are tokenised once.
+    return firsts.where("place IS NOT NULL").select("place", "hashes")
+
+
+def _frequency_classes(sets: DataFrame, counters: int) -> Column:
+    """One array of fixed length: how many sets hold the tokens of each hash slot, in half octaves."""
+    # An inner explode would push a test for empty sets, and with it a second tokenisation, ahead of the shuffle.
+    slots = sets.select(F.explode_outer("hashes").alias("h")).selectExpr(f"h & {counters - 1} AS slot")
+    counted = slots.union(sets.sparkSession.range(counters)).groupBy("slot")
+    classes = counted.agg(F.expr("coalesce(slot * 128 + floor(2 * log2(count(*))), 0) AS entry"))
+    return classes.selectExpr("transform(sort_array(collect_list(entry)), entry -> tinyint(entry % 128))").scalar()
+
+
+def _with_prefixes(sets: DataFrame, counters: int, bar: Fraction) -> DataFrame:
+    """Each set as a positive ``line`` number with its ``place``, ``size``, ``prefix`` and bitmap."""
+    token = f"shiftleft(bigint(classes[int(h & {counters - 1})]), {HASH_BITS}) | (h >>> {64 - HASH_BITS})"
+    size = "bigint(size(hashes))"
+    least_overlap = f"({size} * {bar.numerator} + {bar.denominator - 1}) div {bar.denominator}"
+    length = f"int({size} - {least_overlap} + {_witnesses(size)})"
+    described = sets.withColumn("classes", _frequency_classes(sets, counters)).selectExpr(
         "place",
-        "xxhash64(tokens) AS digest",
-        "bigint(size(tokens)) AS size",
-        f"slice(tokens, 1, int(size - {least_overlap} + {_witnesses('size')})) AS prefix",
-        "aggregate(tokens, 0L, (bits, t) -> if(t & 64 = 0, bits ^ shiftleft(1L, int(t & 63)), bits)) AS low_bits",
-        "aggregate(tokens, 0L, (bits, t) -> if(t & 64 = 0, bits, bits ^ shiftleft(1L, int(t & 63)))) AS high_bits",
-    )
-    firsts = described.groupBy("digest", "size", "low_bits", "high_bits").agg(
-        F.min("place").alias("place"), F.any_value("prefix").alias("prefix")
+        f"{size} AS size",
+        f"slice(sort_array(transform(hashes, h -> coalesce({token}, 0L))), 1, {length}) AS prefix",
+        "aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits ^ shiftleft(1L, int(h & 63)), bits)) AS low_bits",
+        "aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits, bits ^ shiftleft(1L, int(h & 63)))) AS high_bits",
     )
-    placed = firsts.select("place.*", "size", "low_bits", "high_bits", "prefix")
-    in_order = placed.orderBy(F.asc_nulls_last("document.id"), "document.content", "number")
-    return in_order.withColumn("line", F.monotonically_increasing_id() + 1)
+    return described.withColumn("line", F.monotonically_increasing_id() + 1)
 
 
 def _witnesses(size: str) -> str:
@@ -130,72 +136,83 @@ def _witnesses(size: str) -> str:
 
 
 def _postings(lines: DataFrame) -> DataFrame:
-    """One row per line and prefix token. ``rest`` counts the line's tokens after that one."""
-    exploded = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    return exploded.withColumn("rest", F.expr("size - position - 1")).select("token", *POSTING_COLUMNS)
+    """One row per line and prefix token. ``rest`` counts the line's tokens after that one; ``id`` is its document's."""
+    exploded = lines.select("*", "place.document.id", F.posexplode("prefix").alias("position", "token"))
+    return exploded.withColumn("rest", F.expr("size - position - 1")).select("token", "place", *POSTING_COLUMNS)
 
 
-def _rare_and_crowded(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_rare = F.col("token") < math.floor(2 * math.log2(CROWDED_FROM)) << HASH_BITS
-    return postings.where(is_rare), postings.where(~is_rare)
+def _held_by(holders: int) -> Column:
+    """Whether a posting's token may be in about this many sets, or more."""
+    return F.col("token") >= math.floor(2 * math.log2(holders)) << HASH_BITS
 
 
-def _as_earlier(postings: DataFrame) -> DataFrame:
-    return postings.withColumnsRenamed({name: f"earlier_{name}" for name in POSTING_COLUMNS})
+def _in_head(bar: Fraction) -> Column:
+    """Whether a posting lies in the first part of its prefix, where a line meets all matches that aren't shorter."""
+    p, q = bar.numerator, bar.denominator
+    return F.expr(f"size - rest <= size * {q - p} div {p + q} + {_witnesses('size')}")
+
+
+def _as_other(postings: DataFrame) -> DataFrame:
+    return postings.withColumnsRenamed({name: f"other_{name}" for name in POSTING_COLUMNS})
 
 
 def _candidates(joined: DataFrame, bar: Fraction) -> DataFrame:
-    """The pairs of lines that pass all filters, from postings joined on their token."""
+    """The pairs (``line``, ``other_line``) that pass all filters, from postings joined on their token.
+
+    A pair is worth trying only if the line that may be the later one has a positive number.
+    """
     p, q = bar.numerator, bar.denominator
-    sizes, witnesses = "(size + earlier_size)", _witnesses("least(size, earlier_size)")
-    differing = "(bit_count(low_bits ^ earlier_low_bits) + bit_count(high_bits ^ earlier_high_bits))"
+    sizes, witnesses = "(size + other_size)", _witnesses("least(size, other_size)")
+    differing = "(bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits))"
     bitmap_filter = f"{differing} * {p + q} <= {sizes} * {q - p}"
-    length_filter = f"least(size, earlier_size) * {q} >= greatest(size, earlier_size) * {p}"
-    positional_filter = f"({witnesses} + least(rest, earlier_rest)) * {p + q} >= {sizes} * {p}"
-    passing = joined.where(f"{bitmap_filter} AND abs(earlier_line) < line AND {length_filter} AND {positional_filter}")
-    pairs = passing.groupBy("line", F.abs("earlier_line").alias("earlier_line"), F.expr(witnesses).alias("needed"))
-    return pairs.count().where("count >= needed").select("line", "earlier_line")
+    length_filter = f"least(size, other_size) * {q} >= greatest(size, other_size) * {p}"
+    positional_filter = f"({witnesses} + least(rest, other_rest)) * {p + q} >= {sizes} * {p}"
+    later = "CASE WHEN id > other_id THEN line WHEN id < other_id THEN other_line ELSE greatest(line, other_line) END"
+    passing = joined.where(f"line <> other_line AND {bitmap_filter} AND {length_filter} AND {positional_filter}")
+    pairs = passing.where(f"{later} > 0").selectExpr(
+        f"{later} AS line", f"abs(line + other_line - {later}) AS other_line", f"{witnesses} AS needed"
+    )
+    return pairs.groupBy(pairs.columns).count().where("count >= needed").select("line", "other_line")
 
 
 def _pairs_with_first_holders(lines: DataFrame, bar: Fraction) -> DataFrame:
-    """At most one candidate per posting. Only the part of a prefix where equally long lines must meet is used."""
-    p, q = bar.numerator, bar.denominator
-    length = f"int(size * {q - p} div {p + q} + {_witnesses('size')})"
-    rare, crowded = _rare_and_crowded(_postings(lines.withColumn("prefix", F.expr(f"slice(prefix, 1, {length})"))))
-    so_far = Window.partitionBy("token").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    over_rare = rare.withColumns({f"earlier_{name}": F.first(name).over(so_far) for name in POSTING_COLUMNS})
-    firsts = crowded.groupBy("token").agg(*(F.min_by(name, "line").alias(name) for name in POSTING_COLUMNS))
-    return _candidates(over_rare.unionByName(salted_join(crowded, _as_earlier(firsts), ["token"], "line")), bar)
+    """At most one candidate per posting of a widely shared token."""
+    shared = _postings(lines).where(_held_by(SHARED_FROM) & _in_head(bar))
+    firsts = shared.groupBy("token").agg(F.min_by(F.struct(*POSTING_COLUMNS), "place").alias("first"))
+    return _candidates(salted_join(shared, _as_other(firsts.select("token", "first.*")), ["token"], "line"), bar)
 
 
 def _remaining_pairs(lines: DataFrame, settled: DataFrame, bar: Fraction) -> DataFrame:
-    """Every candidate of the lines that aren't settled.
-
-    A settled line's number is negated, so that nothing counts as earlier than it. The postings of
-    rare tokens can then serve as both sides of the join and are shuffled once.
-    """
+    """Every candidate of the lines that aren't settled. Two postings meet only if one of them is in a head."""
     marked = lines.join(settled.withColumn("settled", F.lit(True)), "line", "left")
-    postings = _postings(marked.withColumn("line", F.expr("if(settled, -line, line)")))
-    rare, crowded = _rare_and_crowded(postings)
-    earlier = (F.col(f"earlier.{name}").alias(f"earlier_{name}") for name in POSTING_COLUMNS)
-    over_rare = rare.alias("later").join(rare.alias("earlier"), "token").select("later.*", *earlier)
-    over_crowded = salted_join(_as_earlier(crowded), crowded.where("line > 0"), ["token"], "earlier_line")
-    return _candidates(over_rare.unionByName(over_crowded), bar)
+    postings = _postings(marked.withColumn("line", F.expr("if(settled, -line, line)"))).drop("place")
+
+    rare = postings.where(~_held_by(CROWDED_FROM)).repartition("token")
+    # Unlike a filter, a generator stays behind the shuffle, which can therefore serve both sides.
+    heads = rare.withColumn("head", F.explode(F.when(_in_head(bar), F.array(F.lit(True)))))
+    over_rare = rare.join(_as_other(heads).hint("merge"), "token")
+    over_rare = over_rare.where("if(size = other_size, line > other_line, size > other_size)")
+
+    crowded = postings.where(_held_by(CROWDED_FROM)).withColumn("head", _in_head(bar))
+    parts_met = F.expr("if(head, array(true, false), array(true))")
+    unsettled = crowded.where("line > 0").withColumn("head", F.explode(parts_met))
+    over_crowded = salted_join(_as_other(crowded), unsettled, ["token", "head"], "other_line")
+    return _candidates(over_rare.unionByName(over_crowded.where("(id < other_id) IS NOT TRUE")), bar)
 
 
 def _verified(candidates: DataFrame, lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFrame:
     """The later ``line`` of the candidates that really are similar. Only their lines are tokenised again."""
     candidates = stored(candidates)
-    involved = lines.join(candidates.selectExpr("explode(array(line, earlier_line)) AS line"), "line", "left_semi")
-    wanted = involved.groupBy("document").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
+    involved = lines.join(candidates.selectExpr("explode(array(line, other_line)) AS line"), "line", "left_semi")
+    wanted = involved.groupBy("place.document").agg(F.expr("collect_list(struct(line, size, place.number)) AS wanted"))
     if candidates.count() <= BROADCAST_CANDIDATES:
         wanted = F.broadcast(wanted)
-    fetched = texts.join(wanted, "document").select(F.split("text", "\n").alias("lines"), "wanted")
-    tokens = F.array_remove(F.array_distinct(_words(F.expr("lines[number]"))), "")
-    sets = stored(fetched.select("lines", F.inline("wanted")).select("line", tokens.alias("tokens")))
-
-    earlier_sets = sets.toDF("earlier_line", "earlier_tokens")
-    pairs = salted_join(candidates, earlier_sets, ["earlier_line"], "line").join(sets, "line")
-    overlap, sizes = F.size(F.array_intersect("tokens", "earlier_tokens")), F.size("tokens") + F.size("earlier_tokens")
-    similar = overlap.cast("long") * (bar.numerator + bar.denominator) >= sizes.cast("long") * bar.numerator
-    return stored(pairs.where(similar).select("line").distinct())
+    fetched = texts.join(wanted, "document").select("document", F.split("text", "\n").alias("lines"), "wanted")
+    found = fetched.select("document", "lines", F.inline("wanted"))
+    found = stored(found.selectExpr("line", "size", "struct(document, number) AS place", "lines[number] AS text"))
+
+    others = found.toDF(*(f"other_{name}" for name in found.columns))
+    pairs = salted_join(candidates, others, ["other_line"], "line").join(found, "line")
+    overlap = F.size(F.array_remove(F.array_intersect(_words(F.col("text")), _words(F.col("other_text"))), ""))
+    similar = overlap.cast("long") * (bar.numerator + bar.denominator) >= F.expr("size + other_size") * bar.numerator
+    return stored(pairs.where(similar).selectExpr("if(place > other_place, line, other_line) AS line").distinct())
