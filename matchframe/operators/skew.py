@@ -6,7 +6,7 @@ doesn't reuse its partitioning. Joining a group's rows to a summary of that grou
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.session import task_count
@@ -20,13 +20,20 @@ FIRST_COPIES = 256
 
 def heavy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys whose rows fill more than one lane, each with its number of ``_lanes``."""
-    lanes = rows.groupBy(*on).agg(F.expr(f"ceil(count(*) / {ROWS_PER_LANE}) AS _lanes")).where("_lanes > 1")
+    return heaviest(rows.groupBy(*on).agg(F.count("*").alias("_rows")), on, F.col("_rows") / ROWS_PER_LANE)
+
+
+def heaviest(keys: DataFrame, on: Sequence[str], load: Column) -> DataFrame:
+    """Like ``heavy_keys``, for distinct keys whose ``load`` in lanes is known already."""
+    lanes = keys.select(*on, F.ceil(load).alias("_lanes")).where("_lanes > 1")
     return lanes.orderBy(F.desc("_lanes"), *on).limit(HEAVY_KEYS)
 
 
-def in_lanes(rows: DataFrame, summaries: DataFrame, on: Sequence[str], row_id: str) -> tuple[DataFrame, DataFrame]:
+def in_lanes(
+    rows: DataFrame, summaries: DataFrame, on: Sequence[str], row_id: str, heavy: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add a ``lane`` to both tables: a heavy key's rows are dealt over lanes and its summaries copied to each."""
-    heavy = F.broadcast(heavy_keys(rows, on))
+    heavy = F.broadcast(heavy_keys(rows, on) if heavy is None else heavy)
     rows, summaries = (side.join(heavy, list(on), "left").fillna(1, ["_lanes"]) for side in (rows, summaries))
     dealt = rows.withColumn("lane", F.expr(f"pmod(xxhash64('lane', {row_id}), _lanes)"))
     # Copies are made in two steps, so that no single task has to write all those of one key.
@@ -38,10 +45,13 @@ def in_lanes(rows: DataFrame, summaries: DataFrame, on: Sequence[str], row_id: s
     return dealt.drop("_lanes"), copied.drop("_lanes")
 
 
-def salted_join(rows: DataFrame, summaries: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
-    """Inner join of many rows per key to a few summaries per key. ``rows`` is read twice.
+def salted_join(
+    rows: DataFrame, summaries: DataFrame, on: Sequence[str], row_id: str, heavy: DataFrame | None = None
+) -> DataFrame:
+    """Inner join of many rows per key to a few summaries per key.
 
-    ``row_id`` names the column that tells rows apart, or is ``*`` if it takes all of them.
+    ``row_id`` names the column that tells rows apart, or is ``*`` if it takes all of them. ``rows``
+    is read twice, unless the result of ``heaviest`` is given as ``heavy``.
     """
-    dealt, copied = in_lanes(rows, summaries, on, row_id)
+    dealt, copied = in_lanes(rows, summaries, on, row_id, heavy)
     return dealt.join(copied, [*on, "lane"]).drop("lane")
