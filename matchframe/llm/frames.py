@@ -1,11 +1,14 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matchframe.llm.arrays import release_memory
 from matchframe.session import materialize
@@ -13,6 +16,7 @@ from matchframe.session import materialize
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 VALUES_PER_PAGE = 4096
+ROWS_PER_BATCH = 1024
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -45,6 +49,24 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(given.isNull().alias("unnamed"), given.alias("id"), F.xxhash64(text_column).alias("content"))
 
 
+def utf8(text_column: str) -> Column:
+    """The bytes of a text, with none for a null."""
+    return F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
+
+
+def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``expand`` yields for the values of each row. Both travel in Arrow batches."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def expand_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (result for row in zip(*batch.to_pydict().values()) for result in expand(*row))
+            for results in batched(found, ROWS_PER_BATCH):
+                yield pa.record_batch([list(column) for column in zip(*results)], schema=arrow_schema)
+
+    return rows.mapInArrow(expand_partition, schema)
+
+
 def summed_vectors(
     rows: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]], shape: tuple[int, int]
 ) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Each corpus operator over a folder of Parquet tables, as ``query(spark, data_dir)``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``benchmark`` (text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
 import os
@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm import bpe
+from matchframe.llm.divergence import audit_sources
 from matchframe.llm.frames import stored, use_small_batches
 from matchframe.llm.html_text import main_text
+from matchframe.llm.importance import HashedNgrams, importance_ranks
 from matchframe.llm.language import LanguageModel, fit_language_model
 from matchframe.llm.line_dedup import remove_repeated_lines
 from matchframe.llm.neighbours import nearest_neighbours
@@ -20,6 +22,7 @@ from matchframe.llm.packing import pack_pieces
 from matchframe.llm.pieces import cut_into_pieces
 from matchframe.llm.quality import QualityModel, document_statistics, fit_quality_model
 from matchframe.llm.simhash import near_duplicate_groups
+from matchframe.llm.substrings import remove_repeated_passages
 from matchframe.llm.warc import read_archives, write_archives
 from matchframe.session import scratch_folder
 
@@ -130,3 +133,29 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to earlier passages of 50 words or more, and a digest of those left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_passages(docs, window=50, report_column="spans")
+    kept = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " ")).alias("kept")
+    removed = F.expr("aggregate(spans, 0L, (words, span) -> words + span.end - span.start) AS n_removed")
+    return cleaned.select("doc_id", kept, removed).selectExpr(
+        "doc_id",
+        "n_removed + octet_length(kept) - octet_length(replace(kept, ' ')) + int(kept <> '') AS n_words",
+        "n_removed",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document's words resemble those of ``benchmark``, and its rank if it is in the tenth drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    ranked = importance_ranks(docs, target, HashedNgrams(longest=1, buckets=10_000), 10, least_words=20, seed=2024)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from that of the others in its language, and its ten most telling terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"), least_documents=10, smoothing=2, top_terms=10)

@@ -10,7 +10,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 # Names that the operators give to columns of their own.
 CLASHING = """row document line lines kept removed number size token fingerprint component component_id piece length
     offset sequence_id ids chunk id vector label statistics score lot count lane _lanes
-    content payload page name""".split()
+    content payload page name spans cut start found weight rank buckets term value item part""".split()
 
 
 def prose(words: int, seed: int, vocabulary: int = 3000) -> str:
