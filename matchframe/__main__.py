@@ -3,13 +3,15 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe.model.saving import ModelShelf
 from matchframe.operators.results import baseline_draw_rate
 from matchframe.plans import archive, release, training
 from matchframe.plans.matchday import run_matchday
+from matchframe.plans.promotion import promote_model
 from matchframe.session import build_session, scratch_folder, temporary_scratch
 from matchframe.settings import ModelSettings, TierPlan, TreeSettings
 from matchframe.sources.store import StoredTable
@@ -47,6 +49,17 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     training.train_model(_history(spark, args), args.model, _settings(args)).show(vertical=True)
 
 
+def promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain on the matches before a day, and serve the new model if it forecasts the later ones better."""
+    promote_model(_history(spark, args), args.cut_off, args.model, _settings(args))
+    print(f"Version {ModelShelf(spark, args.model).serving.number} serves")
+
+
+def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Serve an earlier version of the model again, without refitting."""
+    print(f"Version {ModelShelf(spark, args.model).roll_back(args.to_version).number} serves")
+
+
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score, explain and rank every listed fixture without publishing, and print the first few."""
     matches, table = _history(spark, args), StoredTable(spark, args.picks)
@@ -89,6 +102,8 @@ JOBS = {
     ingest: ("results", "matches"),
     export: (HISTORY, "export"),
     train: (HISTORY, "model"),
+    promote: (HISTORY, "model"),
+    rollback: ("model",),
     score: (HISTORY, "model", "fixtures", "picks"),
     publish: (HISTORY, "model", "fixtures", "releases"),
     matchday: ("results", "fixtures", "releases", "work"),
@@ -108,8 +123,15 @@ def build_parser() -> argparse.ArgumentParser:
                 group.add_argument(f"--{name}", required=not is_choice, metavar="PATH", help=LOCATIONS[name])
         if "work" not in locations:
             command.add_argument("--reports", metavar="PATH", help="where rejected files and records are listed")
-        if job in (train, matchday):
+        if job in (train, promote, matchday):
             command.add_argument("--trees", type=int, default=TreeSettings.trees, help="trees per member of the model")
+            command.add_argument(
+                "--rows-per-task", type=int, default=TreeSettings.rows_per_task, help="training rows that a task holds"
+            )
+        if job is promote:
+            command.add_argument("--cut-off", type=date.fromisoformat, required=True, help="the first day not fitted")
+        if job is rollback:
+            command.add_argument("--to-version", type=int, help="by default the one that served before")
         if "releases" in locations:
             command.add_argument("--tier", type=int, required=True, choices=[int(key) for key in TierPlan().keys])
             command.add_argument(
@@ -129,7 +151,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _settings(args: argparse.Namespace) -> ModelSettings:
-    return ModelSettings(trees=TreeSettings(trees=args.trees))
+    return ModelSettings(trees=TreeSettings(trees=args.trees, rows_per_task=args.rows_per_task))
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

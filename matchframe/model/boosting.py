@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 from matchframe.session import checkpointed
 from matchframe.settings import TreeSettings
 
-# Every level of every tree is a job over all partitions. To balance their number against their
-# size, there is one up to this many rows, and beyond that both grow with the root of the rows.
-FIRST_PARTITION_ROWS = 40_000
-
 
 def class_sizes(rows: DataFrame) -> tuple[int, int]:
     """The number of draws and that of the other rows."""
@@ -28,16 +24,21 @@ def as_examples(rows: DataFrame, features: Sequence[str], sizes: tuple[int, int]
     return rows.withColumns({"features": array_to_vector(F.array(*features)), "weight": weight})
 
 
-def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
-    """Fit trees on the result of ``as_examples``.
+def in_tasks(examples: DataFrame, rows_per_task: int) -> DataFrame:
+    """The examples in as many partitions as leave each at most ``rows_per_task``, give or take the luck of a hash.
 
-    MLlib draws its samples by partition and position, so the rows are first laid out by their ids
-    alone. The same rows and seed then give the same model on any cluster.
+    MLlib draws its samples by partition and position. Both follow from the rows' own values here,
+    so the same rows and seed give the same model in any order and on any cluster.
     """
     if not (size := examples.count()):
         raise ValueError("There are no training rows to fit trees on.")
-    partitions = math.ceil(math.sqrt(size / FIRST_PARTITION_ROWS))
-    laid_out = examples.repartition(partitions, "match_id").sortWithinPartitions("match_id")
+    order = ["match_id", "is_draw", vector_to_array("features")]
+    return examples.repartition(math.ceil(size / rows_per_task), "match_id").sortWithinPartitions(*order)
+
+
+def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
+    """Fit trees on the result of ``as_examples``."""
+    laid_out = in_tasks(examples, settings.rows_per_task)
     booster = GBTClassifier(
         labelCol="is_draw",
         weightCol="weight",

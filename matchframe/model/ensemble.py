@@ -1,69 +1,167 @@
 """The calibrated ensemble, so that a stated 40% means a draw about 40% of the time.
 
 Each member is boosted on all folds but one, and on that fold an isotonic map is fitted from its
-score to the observed draws. The model's probability is the mean over its members.
+score to the observed draws. The model's probability is the mean over its members. The whole is one
+MLlib estimator, so it can be a stage of a ``Pipeline`` or be tuned by a ``CrossValidator``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.model.boosting import as_examples, class_sizes, fit_trees
-from matchframe.session import side_by_side
-from matchframe.settings import FeatureSettings, ModelSettings
+from matchframe.model.params import DrawParams, params_of
+from matchframe.operators.splits import with_split
+from matchframe.session import materialize, side_by_side, temporary_scratch
+from matchframe.settings import FeatureSettings, ModelSettings, SplitSettings, TreeSettings
 
 
 class TooFewRows(ValueError):
     """The training rows can't put a draw and another match into every fold."""
 
 
-@dataclass(frozen=True)
-class DrawModel:
-    """Each member's trees and isotonic map in turn, with the ordered features and their settings."""
+class Member(NamedTuple):
+    """A boosted forest, and the map from its score to a probability."""
 
-    pipeline: PipelineModel
-    features: list[str]
-    feature_settings: FeatureSettings
+    trees: GBTClassificationModel
+    calibration: IsotonicRegressionModel
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the array ``members`` and their mean, ``raw_probability``. Features are taken by name."""
+
+class DrawModel(Model, DrawParams, MLReadable, MLWritable):
+    """The fitted ensemble. ``transform`` takes the features by name and adds the members' probabilities and mean."""
+
+    def __init__(self, members: Sequence[Member] = ()):
+        super().__init__()
+        self.members = list(members)
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
         vector = array_to_vector(filled_features(rows, self.features, self.feature_settings))
-        scored = self.pipeline.transform(rows.select(F.struct("*").alias("row"), vector.alias("features")))
-        members = [F.col(calibration.getPredictionCol()) for calibration in self.pipeline.stages[1::2]]
-        added = {"members": F.array(*members), "raw_probability": sum(members) / len(members)}
+        scored = rows.select(F.struct("*").alias("row"), vector.alias("features"))
+        for trees, calibration in self.members:
+            scored = calibration.transform(trees.transform(scored))
+        each = [F.col(member.calibration.getPredictionCol()) for member in self.members]
+        added = {self.getOrDefault(self.membersCol): F.array(*each), self.getPredictionCol(): sum(each) / len(each)}
         columns = {name: F.col("row")[name] for name in rows.columns} | added
-        return scored.select(*(column.alias(name) for name, column in columns.items()))
+        return scored.select(*(column.alias(name) for name, column in columns.items() if name))
+
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
+
+class DrawClassifier(Estimator[DrawModel], DrawParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Fits the ensemble on all the rows that it is given, with folds and a class weight of their own.
+
+    The same rows give the same model in any order. ``fit`` raises ``TooFewRows`` if a class has
+    fewer rows than there are folds, and fails on a label other than 0 or 1.
+    """
+
+    def __init__(self, **values: object):
+        super().__init__()
+        self.setParams(**values)
+
+    @classmethod
+    def of(cls, features: Sequence[str], settings: ModelSettings = ModelSettings()) -> "DrawClassifier":
+        return cls(inputCols=list(features), **params_of(settings))
+
+    def _fit(self, rows: DataFrame) -> DrawModel:
+        spark, folds = rows.sparkSession, self.getOrDefault(self.numFolds)
+        dealing = SplitSettings(Fraction(0), folds, self.getOrDefault(self.foldSeed))
+        names = [f"feature_{number}" for number in range(len(self.features))]
+        with temporary_scratch(spark):
+            training = materialize(self._under_own_names(rows, names))
+            sizes = class_sizes(training)
+            if min(sizes) < folds:
+                raise TooFewRows(f"Training needs at least {folds} draws and as many other matches.")
+            if "fold" not in training.columns:
+                training = materialize(with_split(training, dealing))
+            examples = as_examples(training, names, sizes)
+            fits = (partial(_fit_member, examples, fold, self.tree_settings) for fold in range(folds))
+            return self._copyValues(DrawModel(side_by_side(spark, *fits)))
+
+    def _under_own_names(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        if absent := [name for name in self.features if name not in rows.columns]:
+            raise ValueError(f"The training rows lack the features {', '.join(absent)}.")
+        label, fold = F.col(self.getLabelCol()).cast("double"), self.getOrDefault(self.foldCol)
+        complaint = F.raise_error(f"{self.getLabelCol()} must be 0 or 1.")
+        values = filled_features(rows, self.features, self.feature_settings)
+        return rows.select(
+            F.col(self.getOrDefault(self.idCol)).alias("match_id"),
+            F.when(label.isin(0, 1), label.cast("int")).otherwise(complaint).alias("is_draw"),
+            *([F.col(fold).alias("fold")] if fold else []),
+            *(values[number].alias(name) for number, name in enumerate(names)),
+        )
+
+
+def _fit_member(examples: DataFrame, fold: int, settings: TreeSettings) -> Member:
+    trees = fit_trees(examples.where(f"fold <> {fold}"), settings).setProbabilityCol(f"chances_{fold}")
+    calibration = IsotonicRegression(
+        featuresCol=f"chances_{fold}", featureIndex=1, labelCol="is_draw", predictionCol=f"member_{fold}"
+    )
+    return Member(trees, calibration.fit(trees.transform(examples.where(f"fold = {fold}"))))
+
+
+class _ModelWriter(MLWriter):
+    """The parameters, and beside them each member's two parts in MLlib's own format."""
+
+    def __init__(self, model: DrawModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        members = self.model.members
+        saves = (
+            partial(part.save, f"{path}/{name}-{number}")
+            for number, member in enumerate(members)
+            for name, part in member._asdict().items()
+        )
+        side_by_side(self.sparkSession, *saves)
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {"members": len(members)})
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> DrawModel:
+        def load_member(number: int) -> Member:
+            trees = GBTClassificationModel.load(f"{path}/trees-{number}")
+            return Member(trees, IsotonicRegressionModel.load(f"{path}/calibration-{number}"))
+
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        loads = (partial(load_member, number) for number in range(metadata["members"]))
+        model = DrawModel(side_by_side(self.sparkSession, *loads))._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
 
 
 def filled_features(rows: DataFrame, features: Sequence[str], settings: FeatureSettings) -> Column:
     """The features as an array, with the filler in place of those that are null or absent."""
-    given = (name if name in rows.columns else "NULL" for name in features)
+    given = (f"`{name}`" if name in rows.columns else "NULL" for name in features)
     return F.array(*(F.expr(f"coalesce(double({name}), {settings.missing_value}D)") for name in given))
 
 
 def fit_ensemble(training: DataFrame, features: Sequence[str], settings: ModelSettings = ModelSettings()) -> DrawModel:
-    """Fit all members side by side, each with the class weight of all training rows."""
-    folds, sizes = settings.split.folds, class_sizes(training)
-    if min(sizes) < folds:
-        raise TooFewRows(f"Training needs at least {folds} draws and as many other matches.")
-    examples = as_examples(training.select("match_id", "is_draw", "fold", *features), features, sizes)
-
-    def fit_member(fold: int) -> list[Model]:
-        trees = fit_trees(examples.where(f"fold <> {fold}"), settings.trees).setProbabilityCol(f"chances_{fold}")
-        calibration = IsotonicRegression(
-            featuresCol=f"chances_{fold}", featureIndex=1, labelCol="is_draw", predictionCol=f"member_{fold}"
-        )
-        return [trees, calibration.fit(trees.transform(examples.where(f"fold = {fold}")))]
-
-    members = side_by_side(training.sparkSession, *(partial(fit_member, fold) for fold in range(folds)))
-    stages = [stage for member in members for stage in member]
-    return DrawModel(PipelineModel(stages), list(features), settings.features)
+    """The ensemble of rows that have their ``fold`` already."""
+    return DrawClassifier.of(features, settings).setParams(foldCol="fold").fit(training)
 
 
 def out_of_fold(scored: DataFrame) -> DataFrame:

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from matchframe.model import studies
 from matchframe.model.boosting import fit_trees, with_score
 from matchframe.model.dataset import Dataset
-from matchframe.model.ensemble import out_of_fold
-from matchframe.model.saving import load_model, save_model
+from matchframe.model.ensemble import DrawClassifier, out_of_fold
+from matchframe.model.saving import ModelShelf, load_model, save_model
+from matchframe.model.validation import cross_validate
 from matchframe.operators import features, splits
 from matchframe.operators.thresholds import tune_thresholds
 from matchframe.plans import training
+from matchframe.plans.promotion import promote_model
+from matchframe.plans.release import attribute_scores
 from matchframe.queries import inputs
 from matchframe.session import scratch_folder
 from matchframe.settings import ModelSettings
@@ -20,6 +23,9 @@ from matchframe.settings import ModelSettings
 # The first days of the seasons on which the model is tested forward in time.
 BACKTEST_STARTS = (date(2022, 7, 1), date(2023, 7, 1), date(2024, 7, 1))
 
+# The cut-off days of the model that serves first and of the one that challenges it.
+CUT_OFFS = (date(2020, 7, 1), date(2025, 1, 1))
+
 LABELLED = ("match_id", "is_draw", "split_name")
 
 
@@ -99,6 +105,38 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: ModelSet
     return studies.walk_forward(inputs.matches(spark, data_dir), BACKTEST_STARTS, settings=settings)
 
 
+def cross_validate_draw_model(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings(), outer_folds: int = 3, seed: int = 42
+) -> DataFrame:
+    """Every usable match's probability from a whole ensemble fitted without its fold, and that fold's losses."""
+    usable, chosen = features.usable_rows(inputs.matches(spark, data_dir), settings.features)
+    return cross_validate(usable, DrawClassifier.of(chosen, settings), outer_folds, seed)
+
+
+def promote_draw_model(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """The latest matches as forecast by an old model, by its retrained challenger and by whichever then serves."""
+    matches, folder = inputs.matches(spark, data_dir), scratch_folder(spark, "model")
+    for cut_off in CUT_OFFS:
+        judged = promote_model(matches, cut_off, folder, settings)
+    return load_model(spark, folder).transform(judged).selectExpr(
+        "match_id",
+        "match_date",
+        "is_draw",
+        "old_probability",
+        "new_probability",
+        f"{ModelShelf(spark, folder).serving.number} AS serving_version",
+        "raw_probability AS serving_probability",
+    )
+
+
+def attribute_fixture_scores(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """How much each feature moves the saved model's score of every accepted fixture from that of the average match."""
+    folder = inputs.model_folder(spark, data_dir, settings)
+    return attribute_scores(inputs.accepted(spark, data_dir), inputs.matches(spark, data_dir), folder).drop("board_id")
+
+
 def odds_ablation(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """What the model loses without odds at scoring time, and how one fitted without them does."""
     return studies.odds_ablation(_dataset(spark, data_dir, settings))

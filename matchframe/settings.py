@@ -40,7 +40,12 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The boosted trees. Every row is fitted, but MLlib places each feature's ``bins`` by a seeded sample of rows."""
+    """The boosted trees. Every row is fitted, but MLlib places each feature's ``bins`` by a seeded sample of rows.
+
+    A forest gets one task for every ``rows_per_task`` rows, each of which takes about 300 bytes of
+    cache. Every level of every tree is a job over those tasks, so raise it once they outnumber the
+    cluster's cores several times. Like ``seed`` it decides which rows each tree samples.
+    """
 
     trees: int = 200
     max_depth: int = 3
@@ -49,9 +54,10 @@ class TreeSettings:
     feature_share: float = 0.8
     seed: int = 42
     bins: int = 64
+    rows_per_task: int = 100_000
 
     def __post_init__(self) -> None:
-        _require(self.trees >= 1, "trees must be at least 1")
+        _require(self.trees >= 1 and self.rows_per_task >= 1, "trees and rows_per_task must be at least 1")
         _require(1 <= self.max_depth <= 8, "max_depth must be between 1 and 8")
         _require(2 <= self.bins <= 256, "bins must be between 2 and 256")
         _require(0 < self.row_share <= 1 and 0 < self.feature_share <= 1, "shares must be above 0 and at most 1")
