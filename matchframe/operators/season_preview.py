@@ -26,12 +26,15 @@ def round_robin(teams: DataFrame, teams_per_tile: int = TEAMS_PER_TILE) -> DataF
 
     That grid is the result itself. It is cut into square tiles that are spread over all tasks, so
     no join key yields more than ``teams_per_tile`` squared rows, however large a league is.
+    Further columns of the teams are carried as ``home_<name>`` and ``away_<name>``.
     """
+    further = [name for name in teams.columns if name not in ("league", "team")]
+    home, away = ([f"team AS {side}", *(f"{name} AS {side}_{name}" for name in further)] for side in ("home", "away"))
     counted = with_running_sums(teams.withColumn("teams", F.lit(1)), ["team"], ["teams"], ["league"])
     own = f"(teams_so_far - 1) DIV {teams_per_tile}"
     every = f"explode(sequence(0, (teams_total - 1) DIV {teams_per_tile}))"
-    hosts = counted.selectExpr("league", "team AS home", f"{own} AS tile_row", f"{every} AS tile_column")
-    guests = counted.selectExpr("league", "team AS away", f"{own} AS tile_column", f"{every} AS tile_row")
+    hosts = counted.selectExpr("league", *home, f"{own} AS tile_row", f"{every} AS tile_column")
+    guests = counted.selectExpr("league", *away, f"{own} AS tile_column", f"{every} AS tile_row")
     tile = ["league", "tile_row", "tile_column"]
     tiles = hosts.repartition(task_count(teams.sparkSession), *tile).join(guests.hint("merge"), tile)
-    return tiles.where("home <> away").select("league", "home", "away")
+    return tiles.where("home <> away").drop("tile_row", "tile_column")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.operators import forecasts, metrics
+from matchframe.operators.bootstrap import edge_intervals
 from matchframe.operators.features import MARKET_FEATURE, with_market
 from matchframe.operators.isotonic import fit_isotonic, with_calibrated
 from matchframe.queries import inputs
@@ -39,6 +40,11 @@ def precision_at_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.precision_at_recall(_settled(spark, data_dir), FORECASTER)
 
 
+def draw_edge_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each forecaster's precision at 30% recall beats the base rate, with a 95% bootstrap interval."""
+    return edge_intervals(_settled(spark, data_dir), FORECASTER)
+
+
 def approx_precision_at_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecaster's cut-off for about 30% recall, found without building the curve."""
     cut_offs = metrics.sketched_precision_at_recall(_settled(spark, data_dir), FORECASTER, "forecast_id")

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.football import market_draw_probability, overround, usable_odds
-from matchframe.operators import results, team_graph
+from matchframe.operators import ratings, results, team_graph
 from matchframe.operators.features import MARKET_FEATURE
+from matchframe.operators.projection import project_tables
 from matchframe.operators.standings import table_positions
 from matchframe.queries import inputs
 from matchframe.sources.store import set_aside
 from matchframe.sources.tables import read_table
 
+# The season that is still being played.
+RUNNING_SEASON = "2425"
+
 
 def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete results, dated and labelled."""
@@ -69,6 +73,16 @@ def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_graph.team_strengths(inputs.matches(spark, data_dir))
 
 
+def prematch_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both teams' Elo ratings on the morning of each match, which tell how evenly matched they are."""
+    return ratings.prematch_ratings(inputs.matches(spark, data_dir))
+
+
+def project_season_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's expected further draws, final points and final place in the running season."""
+    return project_tables(inputs.matches(spark, data_dir), RUNNING_SEASON)
+
+
 def team_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of teams linked by matches. An oversized one points to clubs that share a name."""
     return team_graph.team_pools(inputs.matches(spark, data_dir))

@@ -80,6 +80,24 @@ class ModelSettings:
         _require(self.league_class_rows >= 20 * self.split.folds, "league_class_rows must leave 20 rows per fold")
 
 
+@dataclass(frozen=True)
+class RatingSettings:
+    """Elo ratings. A lead of ``scale`` points means odds of ten to one, and ``step`` is the most that a day can add.
+
+    A task replays at most about twice ``meetings_per_task`` rows, one per team, opponent and day.
+    That changes how the work is divided, and no rating by more than rounding does.
+    """
+
+    start: float = 1500.0
+    step: float = 20.0
+    scale: float = 400.0
+    meetings_per_task: int = 1_000_000
+
+    def __post_init__(self) -> None:
+        _require(0 < self.step < self.scale, "step must be above 0 and below scale")
+        _require(self.meetings_per_task >= 1, "meetings_per_task must be at least 1")
+
+
 @dataclass(frozen=True)
 class RuleThresholds:
     """Inclusive limits of the five explanation rules and of the two upper confidence labels."""
