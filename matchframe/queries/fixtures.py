@@ -11,6 +11,7 @@ from matchframe.operators.team_names import link_names, respell
 from matchframe.plans.release import screen_fixtures
 from matchframe.queries import inputs
 from matchframe.sources import fixture_files
+from matchframe.sources.documents import read_lists
 from matchframe.sources.store import set_aside
 from matchframe.sources.tables import read_table
 
@@ -21,7 +22,8 @@ OPENING_DAY = date(2025, 8, 10)
 
 def read_fixture_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the fixture files that are plain lists, in their order."""
-    documents = inputs.documents(spark, data_dir, "fixture_files")
+    folder = inputs.documents_folder(spark, data_dir, "fixture_files")
+    documents = read_lists(spark, folder, inputs.reports_folder(spark))
     return fixture_files.list_entries(_reporting_unusable(documents))
 
 

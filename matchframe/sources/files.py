@@ -1,71 +1,23 @@
-"""Folders of named text files, on any file system that both Spark and Arrow can reach.
+"""Reading folders of text files, through Spark alone and so from any file system that it reaches.
 
-Spark lists and reads the files. Its writers choose file names themselves and can only replace a
-folder by deleting it, so files that need names of their own are written by tasks through Arrow.
+A short file is read as one value. A long one is read by many tasks, in blocks that the reader of
+its format then joins up again, so that no task ever holds a whole long file.
 """
 
-import posixpath
 import re
-import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import chain
-from urllib.parse import quote
+from itertools import count, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.session import hadoop_path, materialize
+from matchframe.session import hadoop_path, task_count
 
-# Schemes that Arrow spells differently from Hadoop.
-ARROW_SCHEMES = {"s3a": "s3"}
-
-# Names that every file system takes and Spark doesn't hide, and the subfolder that lists all others.
-PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]{0,199}\z"
-NAMES_TABLE = "file-names"
-
-
-@dataclass(frozen=True)
-class Location:
-    """A path as Spark resolves it, in a form that tasks can use too."""
-
-    system: fs.FileSystem
-    path: str
-
-    @classmethod
-    def of(cls, spark: SparkSession, path: str) -> "Location":
-        uri = hadoop_path(spark, path)[1].toUri()
-        scheme = uri.getScheme()
-        address = f"{ARROW_SCHEMES.get(scheme, scheme)}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
-        return cls(*fs.FileSystem.from_uri(address))
-
-    def is_file(self) -> bool:
-        return self.system.get_file_info(self.path).is_file
-
-    def exists(self) -> bool:
-        return self.system.get_file_info(self.path).type != fs.FileType.NotFound
-
-    def create_folder(self) -> None:
-        self.system.create_dir(self.path)
-
-    def read(self, name: str) -> bytes | None:
-        """The contents of one of this folder's files, if it exists."""
-        try:
-            with self.system.open_input_file(posixpath.join(self.path, name)) as file:
-                return file.readall()
-        except FileNotFoundError:
-            return None
-
-    def write(self, name: str, texts: Iterable[str]) -> None:
-        """Write under a hidden name and then rename, so that readers see the old file or the new one whole."""
-        draft = posixpath.join(self.path, f".draft-{uuid.uuid4().hex}")
-        with self.system.open_output_stream(draft, compression=None) as stream:
-            stream.writelines(map(str.encode, texts))
-        self.system.move(draft, posixpath.join(self.path, name))
+# Files above this size are long. It decides how they are read, never what is read from them.
+SHORT_FILE_BYTES = 8 << 20
 
 
 def glob_literal(path: str) -> str:
@@ -73,84 +25,73 @@ def glob_literal(path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", str(path))
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each ``(name, text)`` row as one file, in parallel. A repeated task writes the same files again."""
-    target = Location.of(files.sparkSession, folder)
-    target.create_folder()
-
-    def write_partition(rows: Iterable[Row]) -> None:
-        for name, text in rows:
-            target.write(name, [text or ""])
-
-    files.foreachPartition(write_partition)
-
-
-def land_files(files: DataFrame, folder: str, suffix: str) -> None:
-    """Like ``write_files``, for names from the data, which may be too long, hidden or lead out of the folder.
+def exists(spark: SparkSession, path: str) -> bool:
+    system, full_path = hadoop_path(spark, path)
+    return system.exists(full_path)
 
-    A name that isn't plain gives way to its digest, and is kept in a table for ``with_given_names``.
-    """
-    name = F.col("given_name")
-    stored = F.when(name.rlike(PLAIN_NAME), name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256), F.lit(suffix)))
-    named = files.toDF("given_name", "text").withColumn("file_name", stored)
-    named.where("file_name <> given_name").drop("text").write.parquet(f"{folder}/{NAMES_TABLE}", "append")
-    write_files(named.select("file_name", "text"), folder)
 
-
-def with_given_names(rows: DataFrame, folder: str) -> DataFrame:
-    """Add ``given_name``: the name under which each ``file_name`` was landed."""
-    spark, table = rows.sparkSession, f"{folder}/{NAMES_TABLE}"
-    if not Location.of(spark, table).exists():
-        return rows.withColumn("given_name", F.col("file_name"))
-    names = spark.read.schema("given_name string, file_name string").parquet(glob_literal(table)).distinct()
-    return rows.join(names, "file_name", "left").withColumn("given_name", F.coalesce("given_name", "file_name"))
-
-
-def write_series(lines: DataFrame, folder: str, stem: str, suffix: str, header: str) -> None:
-    """Write a column of lines as numbered files, one per partition, each starting with ``header``.
-
-    They replace the files of an earlier series, and any of those that are left over are cut back to
-    the header. Nothing is deleted and no other file is touched.
-    """
-    spark = lines.sparkSession
-    target = Location.of(spark, folder)
-    target.create_folder()
-
-    def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = f"{stem}-{TaskContext.get().partitionId():05}{suffix}"
-        runs = (pa.ListArray.from_arrays([0, len(batch)], batch[0]) for batch in batches if len(batch))
-        texts = chain([header], (pc.binary_join(run, "\n")[0].as_py() for run in runs))
-        target.write(name, (text + "\n" for text in texts))
-        yield pa.record_batch({"file_name": [name]})
-
-    in_series = F.col("file_name").rlike(rf"\A{re.escape(stem)}-\d{{5,}}{re.escape(suffix)}\z")
-    earlier = listed_names(read_files(spark, folder, suffix, "text")).where(in_series)
-    written = materialize(lines.mapInArrow(write_partition, "file_name string"))
-    write_files(earlier.join(written, "file_name", "left_anti").withColumn("text", F.lit(header + "\n")), folder)
-
-
-def read_files(spark: SparkSession, source: str, suffix: str, file_format: str) -> DataFrame:
+class TextFiles:
     """The one file that ``source`` names, or else the files with a suffix in that folder. A missing one has none."""
-    location = Location.of(spark, source)
-    paths = [glob_literal(source)] if location.exists() else []
-    return spark.read.load(paths, file_format, lineSep="\n", pathGlobFilter="*" if location.is_file() else f"*{suffix}")
-
-
-def source_name() -> Column:
-    """The ``file_name`` that a row of ``read_files`` was read from."""
-    return _percent_decoded(F.col("_metadata.file_name")).alias("file_name")
-
-
-def listed_names(files: DataFrame) -> DataFrame:
-    """Every ``file_name`` behind the result of ``read_files``, with the empty files that give no rows.
-
-    The names go from Spark's own file index into a table without leaving the JVM.
-    """
-    spark = files.sparkSession
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    table = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    return DataFrame(table, spark).select(_percent_decoded(F.substring_index("value", "/", -1)).alias("file_name"))
-
 
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    def __init__(self, spark: SparkSession, source: str, suffix: str):
+        system, path = hadoop_path(spark, source)
+        self._spark = spark
+        self._paths = [glob_literal(source)] if system.exists(path) else []
+        self._pattern = "*" if system.isFile(path) else f"*{suffix}"
+        self._files = self._load("binaryFile")
+        self._is_long = F.col("_metadata.file_size") > SHORT_FILE_BYTES
+
+    def names(self) -> DataFrame:
+        """Every ``file_name``. They go from Spark's own file index into a table without leaving the JVM."""
+        jvm = self._spark._jvm
+        paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._files._jdf.inputFiles())
+        table = self._spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+        return DataFrame(table, self._spark).select(_as_file_name(F.substring_index("value", "/", -1)))
+
+    def has_long(self) -> bool:
+        return not self._files.where(self._is_long).isEmpty()
+
+    def texts(self, short_only: bool = False) -> DataFrame:
+        """Each ``file_name`` with its whole ``text``."""
+        # Spark reckons megabytes for opening each file, which would give small files far too many tasks.
+        name, tasks = _as_file_name(F.col("_metadata.file_name")), task_count(self._spark)
+        chosen = self._files.where(~self._is_long) if short_only else self._files
+        texts = chosen.select(name, F.col("content").cast("string").alias("text")).coalesce(tasks)
+        # An empty file gives Spark's readers no row. Listing those that do give one opens none of them.
+        empty = self.names().join(self._files.select(name).coalesce(tasks), "file_name", "left_anti")
+        return texts.union(empty.withColumn("text", F.lit("")))
+
+    def long_blocks(self, separator: str, pieces: int) -> DataFrame:
+        """The long files in blocks of bytes: ``file_name``, ``file_size``, ``block`` by which they sort, and ``text``.
+
+        A block holds up to ``pieces`` separators and ends with one, even if its file doesn't. Blocks
+        are gathered where they are read. Their edges differ between readings, so they must be stored.
+        """
+
+        def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers, glue = count(), separator.encode()
+            for batch in filter(len, batches):
+                moves_on = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("name", "split")))
+                edges = [0, *(np.flatnonzero(moves_on) + 1), len(batch)]
+                starts = [start for first, end in pairwise(edges) for start in range(first, end, pieces)]
+                joined = pc.binary_join(pa.ListArray.from_arrays([*starts, len(batch)], batch["value"]), glue)
+                blocks = batch.drop_columns("value").take(starts)
+                blocks = blocks.append_column("number", pa.array([next(numbers) for _ in starts]))
+                yield blocks.append_column("text", pc.binary_join_element_wise(joined, b"", glue))
+
+        read = self._load("text", lineSep=separator).where(self._is_long).selectExpr(
+            "_metadata.file_name AS name",
+            "_metadata.file_size",
+            "_metadata.file_block_start AS split",
+            "binary(value) AS value",
+        )
+        blocks = read.mapInArrow(gather, "name string, file_size long, split long, number long, text binary")
+        block = F.struct("split", "number").alias("block")
+        return blocks.select(_as_file_name(F.col("name")), "file_size", block, "text")
+
+    def _load(self, file_format: str, **options: str) -> DataFrame:
+        return self._spark.read.load(self._paths, file_format, pathGlobFilter=self._pattern, **options)
+
+
+def _as_file_name(percent_encoded: Column) -> Column:
+    return F.url_decode(F.replace(percent_encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")

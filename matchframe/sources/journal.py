@@ -30,11 +30,7 @@ class Journal:
 
     def add(self, entry: dict) -> None:
         draft, target = self._folder.suffix(f"/.draft-{uuid.uuid4().hex}"), self._entry(self._last_number() + 1)
-        stream = self._system.create(draft)
-        try:
-            stream.write(json.dumps(entry).encode())
-        finally:
-            stream.close()
+        write_text(self._system, draft, json.dumps(entry))
         if not self._system.rename(draft, target):
             raise OSError(f"Could not write {target}; is another job writing there?")
 
@@ -44,3 +40,12 @@ class Journal:
 
     def _entry(self, number: int) -> JavaObject:
         return self._folder.suffix(f"/{number:012d}.json")
+
+
+def write_text(system: JavaObject, path: JavaObject, text: str) -> None:
+    """Write one small file from the driver."""
+    stream = system.create(path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchframe.session import hadoop_path, task_count
+from matchframe.session import hadoop_path
 from matchframe.sources.files import glob_literal
 from matchframe.sources.journal import Journal
+from matchframe.sources.key_ranges import covering_filter, ordered_writer
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ class Manifest(NamedTuple):
     schema: dict | None = None
     key: Sequence[str] = ()
     changes: Sequence[Change] = ()
-    buckets: int = 0
+    ordered: bool = False
 
 
 class StoredTable:
@@ -50,8 +51,8 @@ class StoredTable:
     The writing methods take a stream's ``batch`` number and ignore a batch that the table already
     holds, which makes a replayed batch harmless.
 
-    A table that is created ``bucketed`` keeps a folder for each hash bucket of its first key column,
-    as many as the session then has tasks, so that a lookup reads only the buckets that it touches.
+    A table that is created ``ordered`` writes every change in the order of its first key column, so
+    that a lookup reads only the pages that its keys fall in, however large the table has grown.
     """
 
     def __init__(
@@ -60,7 +61,7 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        bucketed: bool = False,
+        ordered: bool = False,
     ):
         self.spark = spark
         self.path = str(path)
@@ -68,7 +69,7 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self._manifests = Journal(spark, f"{path}/manifests")
         manifest = self._manifest()
-        self._buckets = manifest.buckets if manifest.changes else bucketed * task_count(spark)
+        self._ordered = manifest.ordered if manifest.changes else ordered
 
     def exists(self) -> bool:
         return bool(self._manifest().changes)
@@ -82,18 +83,16 @@ class StoredTable:
         names = {name for change in self._manifest().changes for name in (change.rows, change.keys) if name}
         return {f"{self.path}/{name}" for name in names}
 
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The table as it is now, or some of its buckets. Later changes don't alter the returned rows."""
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The table as it is now, or what passes a filter on its key. Later changes don't alter the returned rows."""
         manifest = self._manifest()
         if not manifest.changes:
             raise FileNotFoundError(f"No finished table at {self.path}.")
-        return self._merged(manifest, manifest.changes, buckets)[0]
+        return self._merged(manifest, manifest.changes, keys)[0]
 
     def near(self, wanted: DataFrame) -> DataFrame:
-        """The buckets that the first key column of ``wanted`` falls in; all rows if the table has no buckets."""
-        if not self._buckets:
-            return self.read()
-        return self.read([bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()])
+        """All rows that share their first key column with ``wanted``, and in an ordered table few others."""
+        return self.read(covering_filter(wanted, self.key[0]) if self._ordered else None)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that share a key with ``wanted``."""
@@ -119,19 +118,15 @@ class StoredTable:
             change = self._write(rows, None if keys is None else keys.select(*self.key))
             self._add(change._replace(keys=change.keys or change.rows), rows.schema, batch)
 
-    def _bucket(self) -> Column:
-        return F.expr(f"int(pmod(xxhash64(string({self.key[0]})), {self._buckets}))")
-
     def _merged(
-        self, manifest: Manifest, changes: Sequence[Change], buckets: Sequence[int] | None = None
+        self, manifest: Manifest, changes: Sequence[Change], wanted: Column | None = None
     ) -> tuple[DataFrame, DataFrame | None]:
         """The rows of some consecutive changes that no later one of them replaces, and the keys they replace."""
         schema, key = StructType.fromJson(manifest.schema), manifest.key
 
         def scan(folder: str, number: int) -> DataFrame:
-            reader = self.spark.read.schema(StructType([*schema]).add("_bucket", "integer"))
-            rows = reader.parquet(glob_literal(f"{self.path}/{folder}")).withColumn("_change", F.lit(number))
-            return rows if buckets is None else rows.where(F.col("_bucket").isin(buckets))
+            rows = self.spark.read.schema(schema).parquet(glob_literal(f"{self.path}/{folder}"))
+            return (rows if wanted is None else rows.where(wanted)).withColumn("_change", F.lit(number))
 
         rows = reduce(DataFrame.unionByName, (scan(change.rows, n) for n, change in enumerate(changes)))
         # The table's oldest change has nothing before it to replace.
@@ -166,9 +161,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, keys: DataFrame | None = None) -> Change:
         def save(part: DataFrame, folder: str, partition_by: list[str]) -> None:
-            if self._buckets:
-                part = part.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
-            part.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by + ["_bucket"] * bool(self._buckets))
+            writer = ordered_writer(part, (self.key or self._manifest().key)[0]) if self._ordered else part.write
+            writer.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
 
         name = uuid.uuid4().hex
         save(rows, f"rows-{name}", self.partition_by)
@@ -183,7 +177,7 @@ class StoredTable:
         return manifest._replace(changes=[Change(*change) for change in manifest.changes])
 
     def _commit(self, manifest: Manifest) -> None:
-        self._manifests.add(manifest._replace(key=self.key or manifest.key, buckets=self._buckets)._asdict())
+        self._manifests.add(manifest._replace(key=self.key or manifest.key, ordered=self._ordered)._asdict())
 
 
 def set_aside(rows: DataFrame, reports_dir: str, name: str) -> None:

@@ -20,12 +20,12 @@ def follow_forecast_losses(forecasts: DataFrame, records: DataFrame, folder: str
 
     A forecast is settled in the batch that brings the later of it and its match. Any time may pass
     between the two, so what has been seen of both streams is kept in ``forecasts`` and ``results``.
-    Both are stored by match, which also puts a repeated forecast into the bucket of its first delivery.
+    Both are stored by match, which also puts a repeated forecast beside its first delivery.
     """
     spark = forecasts.sparkSession
-    seen_forecasts = StoredTable(spark, f"{folder}/forecasts", ["match_id"], bucketed=True)
-    seen_results = StoredTable(spark, f"{folder}/results", ["match_id"], bucketed=True)
-    months = StoredTable(spark, f"{folder}/months", MONTH_KEY, bucketed=True)
+    seen_forecasts = StoredTable(spark, f"{folder}/forecasts", ["match_id"], ordered=True)
+    seen_results = StoredTable(spark, f"{folder}/results", ["match_id"], ordered=True)
+    months = StoredTable(spark, f"{folder}/months", MONTH_KEY, ordered=True)
     results = clean_matches(records).select("match_id", "match_date", "is_draw")
 
     def apply(arrivals: DataFrame, batch: int) -> None:

@@ -22,7 +22,7 @@ from matchframe.streaming.batches import each_batch
 
 def follow_downloads(downloads: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``files``, the download that stands for each file name, and ``matches``, what those files hold."""
-    files = StoredTable(downloads.sparkSession, f"{folder}/files", ["file_name"], bucketed=True)
+    files = StoredTable(downloads.sparkSession, f"{folder}/files", ["file_name"], ordered=True)
     matches = StoredTable(downloads.sparkSession, f"{folder}/matches", ["file_name"])
 
     def apply(arrivals: DataFrame, batch: int) -> None:
@@ -60,7 +60,7 @@ def follow_team_state(
 
     A row holds the team's last games and its sums, which is all that a later batch needs.
     """
-    teams = StoredTable(records.sparkSession, f"{folder}/teams", ["team"], bucketed=True)
+    teams = StoredTable(records.sparkSession, f"{folder}/teams", ["team"], ordered=True)
     in_span = f"match_date >= date_sub(DATE '{matchday}', {settings.span_days})"
     gains = [f"IF({in_span}, {gain}, 0) AS {name}" for name, gain in TOTAL_MEASURES.items()]
 
@@ -88,7 +88,7 @@ def follow_training_table(
     A batch reads the matches of its own teams, which it may alter, and those of their opponents.
     """
     matches = TeamIndex(records.sparkSession, f"{folder}/matches")
-    training = StoredTable(records.sparkSession, f"{folder}/training", ["match_id"], bucketed=True)
+    training = StoredTable(records.sparkSession, f"{folder}/training", ["match_id"], ordered=True)
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         matches.append(arrivals, batch)

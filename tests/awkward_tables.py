@@ -57,6 +57,7 @@ def result_files() -> list[dict]:
             " ",
             "B,1/9/2024",
             '"two\r\n\nlines, ""B""",2024-09-02,"\n",A,0,0',
+            'B,2024-09-04,"a stray quote,A,1,0',
             'O"Neill,2024-09-03,6" of snow,A,1,0',
             'B,1/9/2024,,"NA",1,1',
             "B,1/9/2024,,A,1.5,1e1,,,surplus,fields",

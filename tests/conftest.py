@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 
 import pytest
@@ -48,3 +49,11 @@ def many_partitions(spark) -> Iterator[None]:
     conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
     with spark_conf(spark, conf):
         yield
+
+
+@pytest.fixture
+def hadoop_only(spark, tmp_path) -> str:
+    """The test's folder under an address that Spark can open and Arrow can't."""
+    table = f"lake-{uuid.uuid4().hex}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    return f"viewfs://{table}/data"

@@ -82,14 +82,17 @@ def ranking_accuracy(label: np.ndarray, score: np.ndarray) -> float:
 
 @contextmanager
 def spark_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in conf}
+    before = {key: spark.conf.get(key, None) for key in conf}
     for key, value in conf.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_together(jobs: Mapping[object, Callable[[], DataFrame]]) -> dict[object, Future]:
