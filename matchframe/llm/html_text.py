@@ -1,13 +1,17 @@
 """Extracting a page's main text by its line-block distribution (Chen, 2010).
 
-Markup is stripped so that each block of text is one line, while layout elements and page furniture
-leave blank lines. Text lengths are summed over a sliding window of lines. The main text starts
-where that sum surges past a threshold and ends where it dives to nothing.
+Markup is stripped so that each block of text is one line, while layout elements leave blank lines.
+Text lengths are summed over a sliding window of lines. A stretch of text starts where that sum
+surges past a threshold and ends where it dives to nothing, and the text of the stretches is kept.
+
+That is done twice. The plain lengths show where the page's main stretch lies. Each line is then
+weighed by how its markup relates to that stretch's, and the weighted sums decide what is kept. So
+markup that surrounds the main stretch never counts against it, whatever it is called.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
@@ -25,20 +29,31 @@ CONTAINERS = frozenset("article aside body center dialog div footer form header
 BLOCKS = CONTAINERS | HEADINGS | frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary td th tr ul".split()
 )
-FURNITURE = frozenset("aside audio button dialog footer form header menu nav object select svg template video".split())
+NOT_TEXT = frozenset("audio button object select svg template video".split())
+FURNITURE = frozenset("aside dialog footer header menu nav".split())
 
 # Words that mark page furniture in a class, id or role.
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    commentlist comments complementary consent contentinfo cookie cookies dialog discussion disqus feedback footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo reactions related replies
+    reply respond responses share sharing sidebar signup social sponsor sponsored subscribe talkback toolbar topbar
+    widget""".split()
 )
 # First words of class names that describe an element's state or topic, as in "has-sidebar".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Class names that call an element the content, which leaves any furniture word beside them a mere hint.
+CONTENT_NAMES = frozenset("article content entry main post story".split())
+
+# In the choice of the main stretch: how much more its text counts inside an article, how much less for
+# each hint of furniture, and how many surges' worth it takes inside clear furniture.
+IN_ARTICLE = 3
+PER_HINT = 0.5
+SURGES_IN_FURNITURE = 4
 
-# A stretch outside any marked article must have this share of the text of the largest one.
-LEAST_SHARE = 0.25
+# What a line weighs outside the main stretch's article, or else outside the container that also holds its headline.
+OUTSIDE_ARTICLE = 1 / 16
+OUTSIDE_HEADLINED = 1 / 2
 
 MARKUP = re.compile(
     r"""<(?: (/?)([a-z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+)*+) (?:>|\Z)
@@ -50,31 +65,44 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
+class Mark(NamedTuple):
+    """An element that looks like furniture, and how many around its text do so ``clearly`` and how many by a hint."""
+
+    number: int = 0
+    outer: "Mark | None" = None
+    clearly: int = 0
+    hints: int = 0
+
+
 class Context(NamedTuple):
-    """An open element, and what it and those around it make of the text inside."""
+    """An open element, with the numbers of the innermost container and article and the innermost mark around it."""
 
     tag: str = ""
-    furniture: bool = False
-    article_header: bool = False
+    container: int = 0
+    article: int = 0
+    mark: Mark = Mark()
+    headline_mark: Mark | None = None
+    hidden: bool = False
     link: bool = False
-    rank: int = 0
+    headline: bool = False
 
 
 class Line(NamedTuple):
-    """A block's text, its length outside links, and 2 inside an article, 1 inside the main area, else 0."""
+    """A block's text and its length outside links."""
 
-    text: str
-    weight: int
-    rank: int
+    text: str = ""
+    length: int = 0
+    context: Context = Context()
 
 
 def main_text(html: Column | str, window: int = 3, surge: int = 80) -> Column:
     """The article of a whole page as one line of plain text, without menus, adverts, comments and the like.
 
     ``surge`` is the number of characters within ``window`` lines that starts a stretch of main
-    text; on a page that never reaches it, the page's peak does. Character references are decoded,
-    white space becomes single spaces and blocks are joined in page order. Unclosed and stray tags
-    are tolerated. A page that is null or has no main text gives the empty string.
+    text. Every such stretch is kept, however short beside the others, and so are the blocks that
+    share the main stretch's article or container. Character references are decoded, white space
+    becomes single spaces and blocks are joined in page order. Pages of any length are read whole,
+    and unclosed and stray tags are tolerated. A page that is null or has no main text gives the empty string.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -85,17 +113,60 @@ def main_text(html: Column | str, window: int = 3, surge: int = 80) -> Column:
 
 def _extract(html: str, window: int, surge: int) -> str:
     lines = list(_lines(html.removeprefix("\N{BYTE ORDER MARK}")))
-    rank = max((line.rank for line in lines if line.weight), default=0)
-    if rank:
-        # The page marks its article: what lies outside is blank, and gaps inside don't interrupt it.
-        lines = [line if line.rank == rank else Line("", 0, 0) for line in lines if line.text or line.rank < rank]
-    weights = [line.weight for line in lines]
-    stretches = [(sum(weights[start:end]), lines[start:end]) for start, end in dense_stretches(weights, window, surge)]
-    least = LEAST_SHARE * max((weight for weight, _ in stretches), default=0)
-    return " ".join(line.text for weight, kept in stretches if weight >= least for line in kept if line.text)
+    if (main := _main_context(lines, window, surge)) is None:
+        return ""
+    around_main, mark = set(), main.mark
+    while mark:
+        around_main.add(mark.number)
+        mark = mark.outer
+    headlined = any(line.context.headline and line.context.container == main.container for line in lines)
+    outside = OUTSIDE_ARTICLE if main.article else OUTSIDE_HEADLINED if headlined and main.container else 1
+
+    def is_inside(context: Context) -> bool:
+        return context.article == main.article if main.article else context.container == main.container
+
+    def share(context: Context) -> float:
+        return 0 if context.mark.number not in around_main else 1 if is_inside(context) else outside
+
+    def weight(line: Line) -> float:
+        return line.length and share(line.context) * (line.length + surge * is_inside(line.context))
+
+    lines = _set_apart(lines, lambda context: (share(context), context.article), window)
+    stretches = dense_stretches(list(map(weight, lines)), window, surge)
+    return " ".join(line.text for start, end in stretches for line in lines[start:end] if line.text)
+
+
+def _main_context(lines: list[Line], window: int, surge: int) -> Context | None:
+    """The context of the longest line of the weightiest stretch, if any stretch can be the main one.
+
+    A stretch inside clear furniture must be long, and wins only if none outside surges or lies in an article.
+    """
+    lines, best, main = _set_apart(lines, lambda context: (context.mark.number, context.article), window), (), None
+    lengths = [line.length for line in lines]
+    for start, end in dense_stretches(lengths, window, 1):
+        context = max(lines[start:end], key=lambda line: line.length).context
+        total = sum(lengths[start:end]) * (IN_ARTICLE if context.article else 1) * PER_HINT**context.mark.hints
+        if context.mark.clearly:
+            claim = (1, -context.mark.clearly, total) if total >= SURGES_IN_FURNITURE * surge else ()
+        else:
+            claim = (2 if context.article or total >= surge else 0, 0, total)
+        if claim > best:
+            best, main = claim, context
+    return main
+
+
+def _set_apart(lines: list[Line], region: Callable[[Context], object], window: int) -> list[Line]:
+    """The lines with a window of blank ones wherever the text passes into another region, so that the sums dive."""
+    spaced, last = [], None
+    for line in lines:
+        if line.text and (own := region(line.context)) != last:
+            spaced += [Line()] * window
+            last = own
+        spaced.append(line)
+    return spaced
 
 
-def dense_stretches(weights: list[int], window: int, surge: int) -> Iterator[tuple[int, int]]:
+def dense_stretches(weights: list[float], window: int, surge: int) -> Iterator[tuple[int, int]]:
     """The ranges of lines from the foot of each surge of the sliding sums to the dive that follows it."""
     sums = [sum(weights[max(end - window, 0) : end]) for end in range(1, len(weights) + window)]
     threshold = min(surge, max(sums, default=0))
@@ -121,19 +192,13 @@ def _lines(html: str) -> Iterator[Line]:
     """Strip the markup: one line per block of text, and a blank one for each edge of a container."""
     stack, open_tags = [Context()], Counter()
     parts, unlinked = [], 0
-    for text, tag, closes, attributes in _tokens(html):
+    for number, (text, tag, closes, attributes) in enumerate(_tokens(html), 1):
         inside = stack[-1]
-        if text and not inside.furniture:
+        if text and not inside.hidden:
             parts.append(unescape(OVERLONG_REFERENCE.sub(r"&#\1", text)))
             unlinked += 0 if inside.link else len(parts[-1].strip())
         if tag == "br":
             parts.append(" ")
-        if tag in BLOCKS:
-            if block := " ".join("".join(parts).split()):
-                yield Line(block, min(unlinked, len(block)) if 4 * unlinked >= len(block) else 0, inside.rank)
-            parts, unlinked = [], 0
-        if tag in CONTAINERS:
-            yield Line("", 0, inside.rank)
 
         ends_paragraph = tag in BLOCKS and not closes and open_tags["p"]
         ended = "p" if ends_paragraph else tag if closes or (tag == inside.tag and tag in SELF_ENDING) else None
@@ -141,27 +206,51 @@ def _lines(html: str) -> Iterator[Line]:
         while 0 <= still_open < open_tags[ended]:
             open_tags[stack.pop().tag] -= 1
         if tag and not closes and tag not in VOID and (tag == "a" or not attributes.endswith("/")):
-            stack.append(_enter(stack[-1], tag, attributes))
+            stack.append(_enter(stack[-1], tag, attributes, number))
             open_tags[tag] += 1
 
+        if tag in BLOCKS or stack[-1].mark is not inside.mark:
+            if block := " ".join("".join(parts).split()):
+                yield Line(block, min(unlinked, len(block)) if 4 * unlinked >= len(block) else 0, inside)
+            parts, unlinked = [], 0
+        if tag in CONTAINERS:
+            yield Line()
 
-def _enter(outer: Context, tag: str, attributes: str) -> Context:
+
+def _enter(outer: Context, tag: str, attributes: str, number: int) -> Context:
     values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    is_article = tag == "article" or values.get("itemprop") == "articlebody"
-    rank = 2 if is_article else int(tag == "main" or values.get("role") == "main")
-    marks = {tag} & FURNITURE
-    if values and tag not in ("html", "body", "main"):
-        for name in " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split():
-            words = re.split(r"[^a-z]+", name)
-            if words[0] not in DESCRIBING_WORDS and tag not in HEADINGS:
-                marks |= FURNITURE_WORDS.intersection(words)
-        if "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", "")):
-            marks.add("hidden")
+    is_main = tag == "main" or values.get("role") == "main"
+    is_article = is_main or tag == "article" or (values.get("itemprop") == "articlebody" and not outer.article)
+    invisible = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", ""))
+    clear, hints = _signs_of_furniture(tag, values)
 
     # Of an article's own header, only the headline belongs to the text.
-    if outer.article_header and tag in HEADINGS and not marks:
-        return Context(tag, rank=outer.rank)
-    may_be_header = outer.article_header or (outer.rank > 0 and not outer.furniture and bool(marks))
-    link = outer.link or (tag == "a" and "href" in values and not (outer.rank and outer.tag in HEADINGS))
-    in_header = may_be_header and marks <= {"header"}
-    return Context(tag, outer.furniture or bool(marks), in_header, link, max(rank, outer.rank))
+    mark, headline_mark = outer.mark, outer.headline_mark
+    if clear or hints:
+        headline_mark = (headline_mark or mark) if outer.article and clear | hints == {"header"} else None
+        mark = Mark(number, mark, mark.clearly + bool(clear), mark.hints + (not clear))
+    elif tag in HEADINGS and headline_mark:
+        mark = headline_mark
+    return Context(
+        tag,
+        number if tag in CONTAINERS else outer.container,
+        number if is_article else outer.article,
+        mark,
+        headline_mark,
+        outer.hidden or tag in NOT_TEXT or bool(invisible),
+        outer.link or (tag == "a" and "href" in values and not (outer.article and outer.tag in HEADINGS)),
+        outer.headline or tag == "h1",
+    )
+
+
+def _signs_of_furniture(tag: str, values: dict[str, str]) -> tuple[set[str], set[str]]:
+    """The words that clearly make an element furniture, and those that only hint at it, as within a longer name."""
+    clear, hints = {tag} & FURNITURE, {tag} & {"form"}
+    if values and tag not in ("html", "body", "main") and tag not in HEADINGS:
+        names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
+        for words in (re.split(r"[^a-z]+", name) for name in names):
+            if words[0] not in DESCRIBING_WORDS:
+                hints |= FURNITURE_WORDS.intersection(words)
+                if CONTENT_NAMES.isdisjoint(names):
+                    clear |= FURNITURE_WORDS & {words[0], words[-1]}
+    return clear, hints

@@ -3,13 +3,18 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from matchframe.llm import html_text
 from matchframe.llm.html_text import dense_stretches, main_text
 from matchframe.llm.queries import page_texts
 from tests.llm.odd_rows import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
 FIRST, SECOND, CHATTER = (prose(60, seed) for seed in range(3))
+STORY, CLOSING = [prose(75, seed) for seed in range(3, 7)], prose(25, 7)
+PARAGRAPHS, TEXT = "".join(f"<p>{paragraph}</p>" for paragraph in STORY), " ".join(STORY)
 LINKS = "<div><ul>" + '<li><a href="/x">Some other story</a>' * 12 + "</ul></div>"
 
 # Made-up pages, some of them broken on purpose, and the text that each should give.
@@ -39,7 +44,23 @@ PAGES = {
         f'<div class="comments"><div><p>{CHATTER}</div><p>{CHATTER}</div><form><p>{CHATTER}</form><p hidden>{CHATTER}',
         FIRST,
     ),
-    "a short article among long neighbours": (f"<div>{CHATTER}</div><article>Hi.</article><p>{CHATTER}", "Hi."),
+    "a short article among long furniture": (f"<aside>{TEXT}</aside><article>Hi.</article><footer>{CHATTER}", "Hi."),
+    "a furniture word on the article": (f'<article class="post comments-open">{PARAGRAPHS}</article>{CHATTER}', TEXT),
+    "a wrapper named after its sidebar": (
+        f'<div class="content-sidebar-wrap"><article>{PARAGRAPHS}</article><div class="sidebar">{CHATTER}</div></div>',
+        TEXT,
+    ),
+    "a wrapper that is clearly misnamed": (
+        f'<div>Site name</div><div class="sidebar-right"><div>{PARAGRAPHS}</div><aside>{TEXT * 2}</aside></div>',
+        TEXT,
+    ),
+    "a page inside one form": (f"<form><nav>Home</nav><div>{PARAGRAPHS}</div><footer>{CHATTER}</footer></form>", TEXT),
+    "a teaser in the only article": (f"<div>{PARAGRAPHS}</div><article>Read another story here</article>", TEXT),
+    "a short closing paragraph after an advert": (
+        f'<div>{PARAGRAPHS}<div class="ad">{CHATTER}</div><p>Indeed.</p></div>{LINKS}<div><p>{CLOSING}</p></div>',
+        f"{TEXT} Indeed. {CLOSING}",
+    ),
+    "a discussion longer than the story": (f'<div>{PARAGRAPHS}</div><div id="discussion">{PARAGRAPHS * 3}</div>', TEXT),
     "furniture inside the article": (
         f"<article><header><h1>Title</h1><p>By someone</p></header><p>{FIRST} <a href='/'>link</a></p>"
         '<div class="ad"><div>Buy</div></div><p>End.</p>'
@@ -69,10 +90,44 @@ def test_a_stretch_runs_from_its_surge_to_its_dive():
     assert list(dense_stretches([], window=3, surge=60)) == []
 
 
-def test_the_pages_give_exactly_their_articles(spark, medium_tables):
-    expected = []
-    for page_id, url, page in tuples(pq.read_table(f"{medium_tables}/pages.parquet")):
+@given(st.lists(st.sampled_from([0, 0, 0, 5, 30, 90]), max_size=40), st.integers(1, 4))
+def test_stretches_are_those_of_walking_from_every_surge_to_its_dives(weights, window):
+    sums = {end: sum(weights[max(end - window, 0) : end]) for end in range(len(weights) + window)}
+    kept = set()
+    for surging in (end for end, total in sums.items() if total and total >= min(60, max(sums.values()))):
+        for step in (-1, 1):
+            end = surging
+            while sums.get(end):
+                kept.update(line for line in range(max(end - window, 0), min(end, len(weights))) if weights[line])
+                end += step
+    stretches = dense_stretches(weights, window, 60)
+    assert {line for start, end in stretches for line in range(start, end) if weights[line]} == kept
+
+
+@pytest.fixture(scope="module")
+def articles(medium_tables) -> list[tuple]:
+    """Each page with the text of its article element."""
+
+    def article_of(page: str) -> str:
         article = re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", page)[1])
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected.append((page_id, url, text, len(text)))
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+    return [(*row, article_of(row[2])) for row in tuples(pq.read_table(f"{medium_tables}/pages.parquet"))]
+
+
+def test_the_pages_give_exactly_their_articles(spark, medium_tables, articles):
+    expected = [(page_id, url, text, len(text)) for page_id, url, _, text in articles]
     assert_same_rows(page_texts(spark, medium_tables), expected)
+
+
+def test_most_articles_are_found_without_semantic_tags_and_class_names(articles):
+    def unmarked(page: str) -> str:
+        return re.sub(r'<(/?)(?:article|footer|nav|div)( class="[^"]*")?>', r"<\1div>", page)
+
+    exact = sum(html_text._extract(unmarked(page), 3, 80) == text for *_, page, text in articles)
+    assert exact >= 0.85 * len(articles)
+
+
+def test_the_stretches_decide_what_is_kept(articles, monkeypatch):
+    monkeypatch.setattr(html_text, "dense_stretches", lambda weights, *_: [(0, len(weights))])
+    assert not any(html_text._extract(page, 3, 80) == text for *_, page, text in articles)
