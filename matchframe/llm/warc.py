@@ -6,10 +6,10 @@ import string
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from urllib.parse import quote, unquote
+from typing import BinaryIO
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from matchframe.llm.warc_format import BLANK_LINE, Gap, Record, record_bytes, sa
 from matchframe.operators.skew import salted_join
 from matchframe.session import hadoop_path
 from matchframe.sources.files import glob_literal
+from matchframe.sources.named_files import Location
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -29,6 +30,7 @@ ENTRY_FIELDS = """file string, offset long, length long, fault string, record_ty
     fields map<string, string>, payload binary, payload_bytes long, payload_digest string"""
 BYTES_PER_BATCH = 4 << 20
 BUFFER_BYTES = 1 << 20
+MAX_RECORD_BYTES = 1 << 28
 
 
 def write_archives(
@@ -46,16 +48,19 @@ def write_archives(
     Among pages with equal payloads of at least ``dedup_from_bytes``, that with the largest id is a
     response and the others are revisits of it. The ids are kept in the fields ``Page-ID`` and
     ``Refers-To-Page-ID``. Null html is an empty payload, a null url is ``about:blank``, a null id is
-    below all others, and a repeated row is written each time, as the same kind of record.
+    below all others, and a repeated row is written each time, as the same kind of record. Pages of
+    any length are written whole, other columns are ignored, and an empty table gives no records.
 
     Each shuffle partition becomes one file, which gets its name only when it is complete, so a
-    task that is run again replaces its own file.
+    task that is run again replaces its own file. Tasks write through Arrow, which must reach the folder.
     """
     spark = pages.sparkSession
     system, path = hadoop_path(spark, folder)
     if system.exists(path) and system.listLocatedStatus(path).hasNext():
         raise FileExistsError(f"The folder {folder} isn't empty.")
     system.mkdirs(path)
+    if not (target := Location.of(spark, folder)):
+        raise OSError(f"Arrow can't reach {folder}, so tasks can't write archives there.")
     folder_uri, date = path.toUri().toASCIIString(), captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     payload = F.coalesce(html_column, F.lit("")).cast("binary")
@@ -67,7 +72,7 @@ def write_archives(
     )
 
     def write_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, parent = fs.FileSystem.from_uri(folder_uri)
+        storage, parent = target.system, target.path
         name = f"pages-{TaskContext.get().partitionId():05}.warc" + ".gz" * compress
         unfinished, count = f"{parent}/.{uuid.uuid4().hex}.open", 0
         with storage.open_output_stream(unfinished, compression=None, buffer_size=BUFFER_BYTES) as file:
@@ -112,7 +117,7 @@ def _record(page: dict, payload: bytes, original: dict | None, date: str) -> tup
     return fields | reference, HTTP_HEAD % len(payload)
 
 
-def read_archives(spark: SparkSession, source: str, max_record_bytes: int = 1 << 28) -> DataFrame:
+def read_archives(spark: SparkSession, source: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """One row per sound record and per damaged gap of the ``.warc`` and ``.warc.gz`` files under ``source``.
 
     Every row names its ``file``, ``offset`` and ``length``. A gap has only its ``fault`` besides. A
@@ -120,18 +125,25 @@ def read_archives(spark: SparkSession, source: str, max_record_bytes: int = 1 <<
     ``payload`` without any HTTP head. ``payload_bytes`` and ``payload_digest`` describe the full
     payload, also for a revisit, which doesn't hold it. Empty files and folders give no rows.
 
-    Files are streamed, so a task holds one record or gzip member at a time; one above
-    ``max_record_bytes`` is reported as a gap.
+    Files and their gzip members are streamed, so a task holds one record at a time. A record that
+    claims more than ``max_record_bytes``, as a damaged length does, is reported as a gap. Only where
+    Arrow can't reach the files does Spark hand them over whole, which limits each to 2 GB.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     schema = StructType.fromDDL(ENTRY_FIELDS)
     arrow_schema = to_arrow_schema(schema)
+    location, root = Location.of(spark, source), hadoop_path(spark, source)[1].toUri().getPath()
+
+    def opened(uri: str, content: bytes | None = None) -> BinaryIO:
+        if location is None:
+            return io.BytesIO(content)
+        path = location.path + unquote(urlsplit(uri).path).removeprefix(root.rstrip("/"))
+        return io.BufferedReader(location.system.open_input_file(path), BUFFER_BYTES)
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
-            storage, path = fs.FileSystem.from_uri(quote(uri, safe=string.punctuation))
-            with io.BufferedReader(storage.open_input_file(path), BUFFER_BYTES) as file:
+        for uri, *content in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+            with opened(uri, *content) as file:
                 for entry in salvage(file, max_record_bytes):
                     rows.append({"file": unquote(uri), **(entry._asdict() if isinstance(entry, Gap) else _row(entry))})
                     held += 1024 + len(rows[-1].get("payload", b""))
@@ -140,7 +152,8 @@ def read_archives(spark: SparkSession, source: str, max_record_bytes: int = 1 <<
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return reader.load(glob_literal(source)).select("_metadata.file_path").mapInArrow(read_files, schema)
+    columns = ["_metadata.file_path"] if location else ["_metadata.file_path", "content"]
+    return reader.load(glob_literal(source)).select(*columns).mapInArrow(read_files, schema)
 
 
 def _row(record: Record) -> dict[str, object]:
@@ -164,8 +177,10 @@ def _row(record: Record) -> dict[str, object]:
     }
 
 
-def salvage_archives(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
+def salvage_archives(
+    spark: SparkSession, source: str, quarantine: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """The sound records of ``read_archives``. Its gaps are added to the Parquet log at ``quarantine``."""
-    entries = stored(read_archives(spark, source))
+    entries = stored(read_archives(spark, source, max_record_bytes))
     entries.where("fault IS NOT NULL").select("file", "offset", "length", "fault").write.parquet(quarantine, "append")
     return entries.where("fault IS NULL").drop("fault")

@@ -3,14 +3,19 @@
 A record is sound if its gzip checksum, version line, required fields, length, closing blank lines
 and block digest all hold. After a failed check the scan goes on at the next gzip member or version
 line that starts a sound record, and the bytes in between are reported as a gap.
+
+A gzip member may hold many records, as when a file was compressed as a whole. It is scanned in the
+same way while it is being inflated, so it may be of any size and may be damaged itself.
 """
 
 import base64
 import hashlib
 import io
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 GZIP_START = b"\x1f\x8b\x08"
@@ -23,9 +28,15 @@ REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 READ_BYTES = 1 << 14
 MAX_HEADER_BYTES = 1 << 24
 
+# A member that inflates to more than this isn't held in memory, but inflated once to be checked and again to be read.
+HELD_MEMBER_BYTES = 1 << 22
+
 
 class Record(NamedTuple):
-    """A record and the bytes that hold it, which those of one gzip member share. Field names are in lower case."""
+    """A record and the bytes that hold it. Field names are in lower case.
+
+    All entries of one gzip member share its bytes. A record rescued from a damaged member has length 0.
+    """
 
     offset: int
     length: int
@@ -45,6 +56,46 @@ class Damage(Exception):
     """A failed check."""
 
 
+class Member(NamedTuple):
+    """Where inflating a gzip member ended, the ``size`` of what it gave, that itself if small, and any fault."""
+
+    end: int
+    size: int
+    contents: bytes | None
+    fault: str | None
+
+
+class Rewindable:
+    """Chunks of bytes as a file that can go back, but only as far as the place that was last sought."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self._chunks, self._held, self._start, self._read = chunks, bytearray(), 0, 0
+
+    def seek(self, position: int) -> None:
+        del self._held[: position - self._start]
+        self._start, self._read = position, 0
+
+    def tell(self) -> int:
+        return self._start + self._read
+
+    def read(self, size: int) -> bytes:
+        while len(self._held) < self._read + size and self._fetch():
+            pass
+        data = bytes(memoryview(self._held)[self._read : self._read + size])
+        self._read += len(data)
+        return data
+
+    def readline(self, size: int) -> bytes:
+        while (end := self._held.find(b"\n", self._read)) < 0 and len(self._held) < self._read + size and self._fetch():
+            pass
+        return self.read(size if end < 0 else min(end + 1 - self._read, size))
+
+    def _fetch(self) -> bool:
+        chunk = next(self._chunks, None)
+        self._held += chunk or b""
+        return chunk is not None
+
+
 def sha1_label(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -59,19 +110,33 @@ def record_bytes(fields: Mapping[str, object], block: bytes, compress: bool) ->
 
 def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
     """The records and gaps of a seekable file, in order. Together they cover each of its bytes."""
-    size, position, damaged = file.seek(0, io.SEEK_END), 0, None
+    return _scan(file, file.seek(0, io.SEEK_END), max_record_bytes, outermost=True)
+
+
+def _scan(file: BinaryIO, size: int, limit: int, outermost: bool) -> Iterator[Record | Gap]:
+    position, damaged, rescued_to = 0, None, 0
     while position < size:
         try:
-            found = _read_at(file, position, max_record_bytes)
+            file.seek(position)
+            if file.read(len(GZIP_START)) == GZIP_START and outermost:
+                member = _checked_member(file, position)
+                end, entries = member.end, _member_entries(file, position, member, limit)
+            elif position < rescued_to:
+                # Deflate stores some bytes unchanged, which would bring back records that were rescued already.
+                raise Damage("inside a damaged gzip member")
+            else:
+                file.seek(position)
+                record, end = _read_record(file, limit), file.tell()
+                entries = [Record(position, end - position, *record)]
+            for entry in entries:
+                if damaged:
+                    yield damaged._replace(length=position - damaged.offset)
+                damaged, rescued_to = None, end
+                yield entry
+            position = end
         except Damage as damage:
             damaged = damaged or Gap(position, 0, str(damage))
             position = _next_start(file, position + 1)
-            continue
-        if damaged:
-            yield damaged._replace(length=position - damaged.offset)
-        end, damaged = file.tell(), None
-        yield from (Record(position, end - position, *record) for record in found)
-        position = end
     if damaged:
         yield damaged._replace(length=size - damaged.offset)
 
@@ -88,33 +153,69 @@ def _next_start(file: BinaryIO, position: int) -> int:
         position += READ_BYTES
 
 
-def _read_at(file: BinaryIO, position: int, limit: int) -> list[tuple[dict[str, str], bytes]]:
-    file.seek(position)
-    compressed = file.read(len(GZIP_START)) == GZIP_START
+def _inflating(file: BinaryIO, position: int, bytewise_from: float = math.inf) -> Iterator[bytes]:
+    """The contents of the member at ``position``, which leave the file at its end.
+
+    A step that fails loses its own output, so steps can be made single bytes where a failure is known to come.
+    """
+    inflater = zlib.decompressobj(GZIP_FORMAT)
     file.seek(position)
-    if not compressed:
-        return [_read_record(file, limit)]
-    contents = _inflate_member(file, limit)
-    member = io.BytesIO(contents)
-    records = [_read_record(member, limit)]
-    while member.tell() < len(contents):
-        records.append(_read_record(member, limit))
-    return records
-
-
-def _inflate_member(file: BinaryIO, limit: int) -> bytearray:
-    inflater, contents = zlib.decompressobj(GZIP_FORMAT), bytearray()
     while not inflater.eof:
-        if not (data := file.read(READ_BYTES)):
+        if not (data := file.read(READ_BYTES if position < bytewise_from else 1)):
             raise Damage("cut-off gzip member")
+        position += len(data)
         try:
-            contents += inflater.decompress(data)
+            yield inflater.decompress(data)
         except zlib.error as error:
             raise Damage("corrupt gzip member") from error
-        if len(contents) > limit:
-            raise Damage("oversized record")
-    file.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return contents
+    file.seek(position - len(inflater.unused_data))
+
+
+def _checked_member(file: BinaryIO, position: int) -> Member:
+    chunks, size, fault = [], 0, None
+    try:
+        for chunk in _inflating(file, position):
+            size += len(chunk)
+            if size <= HELD_MEMBER_BYTES:
+                chunks.append(chunk)
+    except Damage as damage:
+        fault = str(damage)
+    return Member(file.tell(), size, b"".join(chunks) if size <= HELD_MEMBER_BYTES else None, fault)
+
+
+def _member_entries(file: BinaryIO, position: int, member: Member, limit: int) -> Iterator[Record | Gap]:
+    """The entries inside a member. Of a damaged one, the records that can be trusted, and then its fault."""
+    if member.fault:
+        yield from (record._replace(offset=position, length=0) for record in _rescued(file, position, member, limit))
+        raise Damage(member.fault)
+    if not member.size:
+        raise Damage("no version line")
+    contents = io.BytesIO(member.contents) if member.contents else Rewindable(_inflating(file, position))
+    for entry in _scan(contents, member.size, limit, outermost=False):
+        yield entry._replace(offset=position, length=member.end - position)
+
+
+def _rescued(file: BinaryIO, position: int, member: Member, limit: int) -> Iterator[Record]:
+    """The records that end before a member's contents break off.
+
+    In a member that is corrupt and not just cut off, any byte may be wrong, so they also need a block digest.
+    """
+
+    def up_to_the_fault() -> Iterator[bytes]:
+        with suppress(Damage):
+            yield from _inflating(file, position, member.end - READ_BYTES)
+
+    size = sum(map(len, up_to_the_fault()))
+    for entry in _scan(Rewindable(up_to_the_fault()), size, limit, outermost=False):
+        is_whole = isinstance(entry, Record) and entry.offset + entry.length < size
+        if is_whole and (member.fault.startswith("cut-off") or _stated_digest(entry.fields)):
+            yield entry
+
+
+def _stated_digest(fields: Mapping[str, str]) -> tuple[str, str] | None:
+    """The algorithm and value of a record's block digest, if it has one that can be checked."""
+    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
+    return (algorithm, stated) if algorithm in ("md5", "sha1", "sha256", "sha512") else None
 
 
 def _read_record(file: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
@@ -126,8 +227,8 @@ def _read_record(file: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
     block = file.read(int(fields["content-length"]))
     if file.read(len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("wrong length")
-    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
+    if checkable := _stated_digest(fields):
+        algorithm, stated = checkable
         digest = hashlib.new(algorithm, block).digest()
         if stated.rstrip("=") not in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex()):
             raise Damage("wrong digest")

@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from tests.support import NOON, assert_same_rows, dicts, frame, tuples
 
 PAGES = "page_id bigint, url string, html string"
 BLOCKS = [prose(20 * number, number).encode() for number in range(8)]
+MANY_BLOCKS = [prose(300, number).encode() for number in range(100)]
 
 
 def records_of(blocks: list[bytes], compress: bool) -> list[bytes]:
@@ -70,10 +72,38 @@ def test_a_record_inside_a_sound_payload_is_only_payload():
     assert [entry.block for entry in entries_of(records_of([inner], False)[0])] == [inner]
 
 
-def test_a_file_compressed_as_a_whole_is_read_too():
-    member = gzip.compress(b"".join(records_of(BLOCKS, False)))
-    found = [(entry.offset, entry.length, entry.block) for entry in salvage(io.BytesIO(member), 1 << 20)]
-    assert found == [(0, len(member), block) for block in BLOCKS]
+@pytest.mark.parametrize("held_bytes", [0, 1 << 22])
+def test_a_file_compressed_as_a_whole_is_read_beyond_the_limit_of_a_record(monkeypatch, held_bytes):
+    monkeypatch.setattr(warc_format, "HELD_MEMBER_BYTES", held_bytes)
+    member = gzip.compress(b"".join(records_of(MANY_BLOCKS, False)))
+    found = [(entry.offset, entry.length, entry.block) for entry in salvage(io.BytesIO(member), 2000)]
+    assert found == [(0, len(member), block) for block in MANY_BLOCKS]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("following", [0, 2])
+def test_the_records_before_the_cut_in_a_member_are_rescued_once(level, following):
+    records = records_of(MANY_BLOCKS, False)
+    member = gzip.compress(b"".join(records), level)
+    for lost in (20, len(member) // 2):
+        survived = len(zlib.decompressobj(31).decompress(member[:-lost]))
+        expected = [block for block, end in zip(MANY_BLOCKS, accumulate(map(len, records))) if end < survived]
+        entries = entries_of(member[:-lost] + b"".join(records_of(BLOCKS[:following], True)))
+        assert [entry.block for entry in entries if isinstance(entry, Record)] == expected + BLOCKS[:following]
+        assert len(expected) >= 45 and entries[len(expected)][:2] == (0, len(member) - lost)
+
+
+def test_damage_inside_a_sound_member_costs_one_record(monkeypatch):
+    monkeypatch.setattr(warc_format, "HELD_MEMBER_BYTES", 0)
+    records = records_of(MANY_BLOCKS, False)
+    member = gzip.compress(b"".join([*records[:40], records[40][:-50], *records[41:]]))
+    found = [entry.fault if isinstance(entry, Gap) else entry.block for entry in salvage(io.BytesIO(member), 2000)]
+    assert found == [*MANY_BLOCKS[:40], "wrong length", *MANY_BLOCKS[41:]]
+
+
+def test_archives_are_read_where_only_hadoop_reaches(spark, tmp_path, hadoop_only):
+    (tmp_path / "some.warc.gz").write_bytes(b"".join(records_of(BLOCKS, True)))
+    assert_same_rows(read_archives(spark, hadoop_only).select("payload"), zip(BLOCKS))
 
 
 @pytest.mark.parametrize("compress", [True, False])
