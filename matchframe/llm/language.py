@@ -3,7 +3,8 @@
 Every language has a codeword. Each bit splits the languages in two and has its own naive Bayes
 classifier over hashed byte n-grams. A text gets the language whose codeword is nearest under
 loss-weighted decoding (Escalera, Pujol and Radeva, 2010), where a bit weighs as much as it proved
-reliable for that language. Training is two passes of sums over the labelled texts.
+reliable for that language. Training is three passes of sums over the labelled texts. N-grams are
+summed per bit and not per language, so the model grows only with the logarithm of their number.
 """
 
 import math
@@ -23,7 +24,6 @@ from matchframe.llm.frames import stored, summed_vectors
 UNDETERMINED = "und"
 ORDERS = (2, 4, 6)
 SLOT_BITS = 18
-MAX_LANGUAGES = 256
 BYTES_AT_ONCE = 1 << 16
 
 # Up to this many languages the code has a bit for every way of splitting them in two.
@@ -64,14 +64,19 @@ def _ngram_slots(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
                 yield row, (grams >> np.uint64(64 - SLOT_BITS)).view(np.int64).ravel()
 
 
-def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Per text and bit, the log odds that the bit is 1."""
-    sums = np.zeros((len(texts), weights.shape[1]))
-    grams = np.full((len(texts), 1), PRIOR_BYTES * len(ORDERS))
+def _evidence(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the summed weights of its n-grams for each bit, and the number of those n-grams."""
+    sums, grams = np.zeros((len(texts), weights.shape[1])), np.zeros((len(texts), 1))
     for row, slots in _ngram_slots(texts):
         sums[row] += np.ones(len(slots), np.float32) @ weights.take(slots, axis=0)
         grams[row] += len(slots)
-    return sums / grams
+    return sums, grams
+
+
+def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Per text and bit, the log odds that the bit is 1."""
+    sums, grams = _evidence(texts, weights)
+    return sums / (grams + PRIOR_BYTES * len(ORDERS))
 
 
 def _has_letter(texts: pa.Array) -> pa.Array:
@@ -117,38 +122,51 @@ def fit_language_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "lang",
+    most_languages: int = 1024,
 ) -> LanguageModel:
     """Fit a model on the whole texts of the examples that have a label and a letter.
 
-    A language with more than ``examples_per_language`` rows is fitted on a sample of about that
-    many, drawn by a hash of id and text. All languages weigh the same, and a repeated row counts
-    each time. A model of one language gives it to every text with a letter, and a model of none
-    calls every text ``und``. More than ``MAX_LANGUAGES`` labels are refused, which bounds the model's size.
+    The examples are a bounded sample: of each of the ``most_languages`` commonest labels about
+    ``examples_per_language`` rows at most, drawn by a hash of id and text. So a dirty column with any
+    number of labels gives a model, which never predicts the rarest ones. All languages weigh the
+    same, and a repeated row counts each time. A model of one language gives it to every text with a
+    letter, and a model of none calls every text ``und``. Other columns are ignored.
     """
     lot = (F.pmod(F.xxhash64(id_column, text_column), F.lit(2**52)) / 2**52).alias("lot")
     labelled = examples.select(F.col(text_column).alias("text"), F.col(label_column).alias("label"), lot)
-    sizes = stored(labelled.where("label IS NOT NULL").groupBy("label").count())
-    if sizes.count() > MAX_LANGUAGES:
-        raise ValueError(f"The examples have more than {MAX_LANGUAGES} different labels.")
+    sizes = labelled.where("label IS NOT NULL").groupBy("label").count()
+    sizes = stored(sizes.orderBy(F.desc("count"), "label").limit(most_languages))
     drawn = labelled.join(F.broadcast(sizes), "label").where(F.col("lot") * F.col("count") < examples_per_language)
     labelled = stored(drawn.where(F.col("text").rlike(r"\p{L}")).select("text", "label"))
-    languages = tuple(sorted(row.label for row in labelled.select("label").distinct().collect())) or (UNDETERMINED,)
-    code = codewords(len(languages))
+    volumes = dict(labelled.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
+    languages = tuple(sorted(volumes)) or (UNDETERMINED,)
+    code, numbers = codewords(len(languages)), {label: number for number, label in enumerate(languages)}
     if len(languages) == 1:
         return LanguageModel(languages, code, np.zeros((1 << SLOT_BITS, 0), np.float32), code)
 
     def by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Array]]:
         for label in batch["label"].unique():
-            yield languages.index(label.as_py()), batch["text"].filter(pc.equal(batch["label"], label))
+            yield numbers[label.as_py()], batch["text"].filter(pc.equal(batch["label"], label))
+
+    # Whole numbers make up for the languages' unequal volumes, so that the sums are exact in any order.
+    scales = [max(2**36 // volumes[label], 1) for label in languages]
+    sides = np.column_stack([code > 0, np.ones(len(languages))])
+
+    def ngrams_per_side(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        found = {language: _ngram_counts(texts, scales[language]) for language, texts in by_language(batch)}
+        owners = np.repeat(list(found), [len(slots) for slots, _ in found.values()])
+        slots, counts = map(np.concatenate, zip(*found.values()))
+        for side, members in enumerate(sides.T):
+            yield side, np.bincount(slots, counts * members[owners], 1 << SLOT_BITS)
 
-    def ngram_counts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    ratios, seen = _likelihood_ratios(summed_vectors(labelled, ngrams_per_side, (sides.shape[1], 1 << SLOT_BITS)))
+
+    def evidence(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         for language, texts in by_language(batch):
-            counts = np.zeros(1 << SLOT_BITS)
-            for _, slots in _ngram_slots(texts):
-                np.add.at(counts, slots, 1.0)
-            yield language, counts
+            yield language, np.hstack(_evidence(texts, ratios)).sum(axis=0)
 
-    weights = _bit_classifiers(summed_vectors(labelled, ngram_counts, (len(languages), 1 << SLOT_BITS)), code)
+    totals = summed_vectors(labelled, evidence, sides.shape)
+    weights = _centred(ratios, totals[:, :-1] / totals[:, -1:], code) * seen[:, None]
 
     def right_bits(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         for language, texts in by_language(batch):
@@ -158,17 +176,29 @@ def fit_language_model(
     return LanguageModel(languages, code, weights, right / right.sum(axis=1, keepdims=True))
 
 
-def _bit_classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """Per n-gram slot and bit, the log likelihood ratio of the bit's two sides.
+def _ngram_counts(texts: pa.Array, scale: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that the texts' n-grams fall in, and ``scale`` times their counts."""
+    counts = np.zeros(1 << SLOT_BITS)
+    for _, slots in _ngram_slots(texts):
+        np.add.at(counts, slots, float(scale))
+    used = np.flatnonzero(counts > 0)
+    return used, counts[used]
 
-    Each bit is shifted and scaled so that its boundary lies midway between its two nearest languages.
-    """
-    profiles = counts / counts.sum(axis=1, keepdims=True)
-    smoothed = (1 - SMOOTHING) * profiles + SMOOTHING / counts.shape[1]
-    weights = np.empty((counts.shape[1], code.shape[1]), np.float32)
-    for bit, ones in enumerate(code.T > 0):
-        ratios = np.log(smoothed[ones].mean(axis=0) / smoothed[~ones].mean(axis=0))
-        typical = profiles @ ratios
-        above, below = typical[ones].min(), typical[~ones].max()
-        weights[:, bit] = (2 * ratios - above - below) * TYPICAL_MARGIN / max(above - below, 0.1)
-    return weights * counts.any(axis=0)[:, None]
+
+def _likelihood_ratios(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the counts of each bit's 1 side and lastly of all: each slot's log ratio per bit, and the slots seen."""
+
+    def smoothed(side: np.ndarray) -> np.ndarray:
+        return (1 - SMOOTHING) * side / side.sum() + SMOOTHING / len(side)
+
+    ratios = np.empty((counts.shape[1], len(counts) - 1), np.float32)
+    for bit, ones in enumerate(counts[:-1]):
+        ratios[:, bit] = np.log(smoothed(ones) / smoothed(counts[-1] - ones))
+    return ratios, counts[-1] > 0
+
+
+def _centred(ratios: np.ndarray, typical: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Shift and scale each bit to put its boundary midway between its nearest languages' ``typical`` ratios."""
+    typical = typical.astype(np.float32)
+    above, below = np.where(code > 0, typical, np.inf).min(axis=0), np.where(code < 0, typical, -np.inf).max(axis=0)
+    return (2 * ratios - above - below) * (TYPICAL_MARGIN / np.maximum(above - below, 0.1))

@@ -9,7 +9,7 @@ import pytest
 from matchframe.llm import language
 from matchframe.llm.language import codewords, fit_language_model
 from matchframe.llm.queries import document_languages, learn_languages
-from tests.llm.odd_rows import DOCUMENTS, ODD_DOCUMENTS
+from tests.llm.odd_rows import DOCUMENTS, ODD_DOCUMENTS, prose
 from tests.support import frame, tuples
 
 # Made-up languages, each with letters of which its neighbours share half.
@@ -96,7 +96,43 @@ def test_without_examples_nothing_is_identified(spark, no_docs):
     assert identified(spark, fit_language_model(no_docs), ["words"]) == [("und", 0, True)]
 
 
-def test_too_many_labels_are_refused(examples, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 5)
-    with pytest.raises(ValueError, match="more than 5"):
-        fit_language_model(examples)
+def test_hundreds_of_labels_are_learned_and_any_number_gives_a_model(spark, examples):
+    rows = frame(spark, DOCUMENTS, [(n, prose(40, seed=n, vocabulary=10**6), f"label {n}") for n in range(300)])
+    found = rows.select("lang", fit_language_model(rows.coalesce(2)).identify("text")["language"])
+    assert sum(label == predicted for label, predicted in tuples(found)) >= 297
+    assert fit_language_model(examples.union(rows), most_languages=8).languages == tuple(ALPHABETS)
+
+
+def test_equally_near_languages_tie_to_the_first_by_name(spark):
+    twins = fit_language_model(frame(spark, DOCUMENTS, [(1, "same words", "zu"), (2, "same words", "af")]))
+    assert identified(spark, twins, ["same words"]) == [("af", 0.5, True)]
+
+
+def test_scores_are_those_of_counting_and_decoding_by_hand(spark):
+    def slots_of(text: str) -> list[int]:
+        padded = f" {text.lower()}{' ' * 8}".encode()
+        grams = (padded[start : start + order] for start in range(len(padded) - 8) for order in language.ORDERS)
+        return [(int.from_bytes(gram, "little") * 0x9E3779B97F4A7C15 % 2**64) >> 46 for gram in grams]
+
+    names, code = ["l0", "l1", "l2"], codewords(3)
+    texts = [[speech(name, 30, seed) for seed in range(3 + 4 * number)] for number, name in enumerate(names)]
+    slots = [[slot for text in own for slot in slots_of(text)] for own in texts]
+    profiles = np.array([0.95 * np.bincount(own, minlength=2**18) / len(own) + 0.05 / 2**18 for own in slots])
+
+    def margin(text: str, bit: int) -> float:
+        ones, own = code[:, bit] > 0, slots_of(text)
+        ratio = np.log(profiles[ones].mean(axis=0) / profiles[~ones].mean(axis=0))
+        typical = np.array([ratio[known].mean() for known in slots])
+        above, below = typical[ones].min(), typical[~ones].max()
+        seen = np.isin(own, np.concatenate(slots))
+        return (2 * ratio[own] - above - below)[seen].sum() * 6 / (above - below) / (len(own) + 12)
+
+    bits = range(code.shape[1])
+    right = 1 + np.array([[sum(margin(text, b) * code[n, b] > 0 for text in texts[n]) for b in bits] for n in range(3)])
+    unseen, expected = [speech("l1", 2, -1), speech("l2", 40, -1), f"{speech('l0', 9, -1)} {speech('l2', 6, -2)}"], []
+    for text in unseen:
+        losses = np.log1p(np.exp(-code * [margin(text, bit) for bit in bits]))
+        belief = np.exp(-np.average(losses, axis=1, weights=right))
+        expected.append((names[belief.argmax()], pytest.approx(belief.max() / belief.sum(), abs=1e-3)))
+    rows = frame(spark, DOCUMENTS, [(0, text, name) for name, own in zip(names, texts) for text in own])
+    assert [found[:2] for found in identified(spark, fit_language_model(rows), unseen)] == expected
