@@ -3,10 +3,12 @@
 A text's bytes are grouped into phrases, those into longer phrases, and so on until one is left.
 Every phrase is named by a hash of its parts. Boundaries come from deterministic coin tossing (Cole
 and Vishkin, 1986) and depend on a few neighbouring symbols only, so a passage is parsed alike
-wherever it stands and keeps all its names except a few per level at its two ends.
+wherever it stands and keeps all its names except a few per level at its two ends. For the same reason
+a long text can be parsed window by window, with a few symbols per level carried over.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 from matchframe.llm.arrays import flat_bytes, mixed, portions
 
 BYTES_AT_ONCE = 1 << 18
+WINDOW_BYTES = 1 << 19
 
 # Four tosses bring 64-bit names down to six labels, which keeps phrases below a dozen symbols.
 TOSSES = 4
@@ -37,18 +40,48 @@ class Phrases(NamedTuple):
     starts: np.ndarray
     opens: np.ndarray
 
-
-def _without_runs(level: Phrases) -> Phrases:
-    """Give each run of one name a single name, since coin tossing needs neighbours to differ."""
-    heads = level.opens.copy()
-    heads[1:] |= level.names[1:] != level.names[:-1]
-    if heads.all():
-        return level
-    heads = np.flatnonzero(heads)
-    names, repeats = level.names[heads], np.diff(heads, append=len(level.names))
-    runs = np.flatnonzero(repeats > 1)
-    names[runs] = mixed(names[runs] + mixed(repeats[runs].view(np.uint64)))
-    return Phrases(names, level.starts[heads], level.opens[heads])
+    def part(self, which: slice | np.ndarray) -> "Phrases":
+        return Phrases(*(column[which] for column in self))
+
+    def after(self, earlier: "Phrases | None") -> "Phrases":
+        return self if earlier is None else Phrases(*map(np.concatenate, zip(earlier, self)))
+
+
+class Level:
+    """Makes one level from the level below, which may come in several parts."""
+
+    def __init__(self) -> None:
+        self.is_top = True
+        self._run, self._run_repeats = None, 1
+        self._tail, self._resume_at = None, 0
+
+    def feed(self, symbols: Phrases, last: bool) -> tuple[Phrases, int | None]:
+        """The phrases that are now complete, and where the unfinished one starts unless these symbols were the last."""
+        symbols = self._without_runs(symbols, last).after(self._tail)
+        if not len(symbols.names):
+            return symbols, self._resume_at
+        symbols.opens[0] = True
+        phrases = _grouped(symbols)
+        first = np.searchsorted(phrases.starts, self._resume_at)
+        complete, self._resume_at = phrases.part(slice(first, None if last else -1)), phrases.starts[-1]
+        unfinished = np.searchsorted(symbols.starts, self._resume_at)
+        self._tail = symbols.part(np.arange(max(unfinished - TOSSES - 2, 0), len(symbols.names)))
+        self.is_top &= complete.opens.all()
+        return complete, None if last else self._resume_at
+
+    def _without_runs(self, symbols: Phrases, last: bool) -> Phrases:
+        """Give each run of one name a single name, since coin tossing needs neighbours to differ."""
+        symbols = symbols.after(self._run)
+        heads = symbols.opens.copy()
+        heads[0] = True
+        heads[1:] |= symbols.names[1:] != symbols.names[:-1]
+        heads = np.flatnonzero(heads)
+        runs, repeats = symbols.part(heads), np.diff(heads, append=len(symbols.names))
+        repeats[0] += self._run_repeats - 1
+        self._run, self._run_repeats = symbols.part(heads[-1:]), repeats[-1]
+        repeated = np.flatnonzero(repeats > 1)
+        runs.names[repeated] = mixed(runs.names[repeated] + mixed(repeats[repeated].view(np.uint64)))
+        return runs if last else runs.part(slice(-1))
 
 
 def toss_coins(names: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -80,24 +113,33 @@ def _grouped(level: Phrases) -> Phrases:
     return Phrases(names, level.starts[heads], level.opens[heads])
 
 
-def parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[Phrases]:
-    """All levels above the bytes. A text that is down to one phrase keeps it while the others go on."""
-    if not len(data):
-        return
-    opens = np.zeros(len(data), bool)
-    opens[offsets[offsets < len(data)]] = True
-    level = Phrases(mixed(np.arange(256, 512, dtype=np.uint64)).take(data), np.arange(len(data)), opens)
-    while True:
-        level = _grouped(_without_runs(level))
-        yield level
-        if level.opens.all():
-            return
+def parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[Phrases, np.ndarray, np.ndarray]]:
+    """The phrases of all levels above the bytes, in parts, with their lengths and the numbers of their texts.
+
+    A text that is down to one phrase keeps it while the others go on, and its top phrase comes last.
+    """
+    byte_names, levels = mixed(np.arange(256, 512, dtype=np.uint64)), []
+    for start in range(0, len(data), WINDOW_BYTES):
+        end = min(start + WINDOW_BYTES, len(data))
+        phrases = Phrases(byte_names.take(data[start:end]), np.arange(start, end), np.zeros(end - start, bool))
+        phrases.opens[offsets[(offsets >= start) & (offsets < end)] - start] = True
+        for depth in count():
+            if depth == len(levels):
+                levels.append(Level())
+            phrases, unfinished = levels[depth].feed(phrases, last=end == len(data))
+            if not len(phrases.names):
+                break
+            owners = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(phrases.starts, offsets)))
+            yield phrases, np.diff(phrases.starts, append=unfinished or end), owners
+            if end == len(data) and levels[depth].is_top:
+                break
 
 
 def fingerprint(text: Column | str) -> Column:
     """A fixed-length hexadecimal sketch of the phrase names of a whole text. A null text counts as empty.
 
-    It depends on nothing but the text, so equal texts have equal fingerprints.
+    It depends on nothing but the text, so equal texts have equal fingerprints. Beyond the text
+    itself, one of any length takes a few dozen megabytes.
     """
 
     def sketch(texts: pa.Array) -> pa.Array:
@@ -114,12 +156,11 @@ def _sketches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     sizes, nothing = np.diff(offsets), np.iinfo(np.uint64).max
     shortest = np.minimum(sizes // 8, SHORTEST_PHRASE)
     roots, least = np.zeros(len(sizes), np.uint64), np.full(len(sizes) * BINS, nothing, np.uint64)
-    for level in parse(data, offsets):
-        owners = np.repeat(np.arange(len(sizes)), np.diff(np.searchsorted(level.starts, offsets)))
-        telling = np.flatnonzero(np.diff(level.starts, append=len(data)) >= shortest[owners])
+    for level, lengths, owners in parse(data, offsets):
+        telling = np.flatnonzero(lengths >= shortest[owners])
         names = level.names[telling]
         np.minimum.at(least, owners[telling] * BINS + (names >> 16).view(np.int64) % BINS, names)
-        roots[sizes > 0] = level.names[level.opens]
+        roots[owners[level.opens]] = level.names[level.opens]
     return roots, np.where(least == nothing, 0, np.maximum(least & 0xFFFF, 1)).reshape(-1, BINS)
 
 
@@ -156,13 +197,11 @@ def phrase_signatures(
     def list_phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[portion] for batch in batches for portion in portions(batch[1], BYTES_AT_ONCE)):
             data, offsets = flat_bytes(part[1])
-            listed = np.full(len(data), shortest - 1)
-            for level in parse(data, offsets):
-                lengths = np.diff(level.starts, append=len(data))
-                new = lengths > listed[level.starts]
-                starts, lengths = level.starts[new], lengths[new]
-                listed[starts] = lengths
-                owners = np.searchsorted(offsets, starts, "right") - 1
+            listed_whole = np.zeros(len(part), bool)
+            for level, lengths, owners in parse(data, offsets):
+                new = (lengths >= shortest) & ~listed_whole[owners]
+                listed_whole[owners[lengths == np.diff(offsets)[owners]]] = True
+                starts, lengths, owners = level.starts[new], lengths[new], owners[new]
                 columns = [part[0].take(owners), level.names[new].view(np.int64), starts - offsets[owners], lengths]
                 yield pa.record_batch(columns, schema.names)
 

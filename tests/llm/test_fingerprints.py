@@ -1,9 +1,14 @@
+import tracemalloc
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchframe.llm.arrays import flat_bytes
+from matchframe.llm import fingerprints
+from matchframe.llm.arrays import flat_bytes, mixed
 from matchframe.llm.fingerprints import fingerprint, likeness, parse, phrase_signatures, toss_coins
 from tests.llm.odd_rows import ODD_DOCUMENTS, prose
 from tests.support import frame, tuples
@@ -12,7 +17,7 @@ from tests.support import frame, tuples
 def phrases_of(texts: list[str], which: int) -> set[tuple[int, int]]:
     """The start and name of all phrases of one text, parsed together with the others."""
     data, offsets = flat_bytes(pa.array(texts))
-    found = ((start, name) for level in parse(data, offsets) for start, name in zip(level.starts, level.names))
+    found = ((start, name) for level, *_ in parse(data, offsets) for start, name in zip(level.starts, level.names))
     return {(start - offsets[which], name) for start, name in found if offsets[which] <= start < offsets[which + 1]}
 
 
@@ -28,6 +33,66 @@ def test_a_parse_does_not_depend_on_the_texts_beside_it(texts):
     assert phrases_of(texts, 1) == phrases_of(texts[1:2], 0)
 
 
+def parsed_by_hand(text: str) -> set[tuple[int, int, int]]:
+    """The start, length and name of every phrase, one symbol at a time."""
+
+    def mix(value: int) -> int:
+        return int(mixed(np.array([value % 2**64], np.uint64))[0])
+
+    def toss(own: int, left: int) -> int:
+        place = next(place for place in range(64) if (own ^ left) >> place & 1)
+        return 2 * place + (own >> place & 1)
+
+    data, found = text.encode(), set()
+    level = [(start, mix(256 + byte)) for start, byte in enumerate(data)]
+    while level:
+        runs = [list(run) for _, run in groupby(level, lambda symbol: symbol[1])]
+        names = [mix(run[0][1] + mix(len(run))) if len(run) > 1 else run[0][1] for run in runs]
+        labels = names
+        for _ in range(4):
+            labels = [toss(own, left) for own, left in zip(labels, [labels[0] ^ 1, *labels])]
+        peaks = [n for n in range(2, len(labels) - 1) if labels[n - 1] < labels[n] > labels[n + 1]]
+        level = []
+        for first, end in pairwise([0, *peaks, len(names)]):
+            total = sum(name * (mix(place) | 1) for place, name in enumerate(names[first:end], 1))
+            level.append((runs[first][0][0], mix(total) if end - first > 1 else names[first]))
+        found |= {(start, end - start, name) for (start, name), (end, _) in pairwise([*level, (len(data), 0)])}
+        level = level if len(level) > 1 else []
+    return found
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aaabé ", max_size=150), max_size=3), st.sampled_from([1, 2, 7, 30, 1000]))
+def test_windows_of_any_size_give_the_parse_by_hand(texts, window):
+    data, offsets = flat_bytes(pa.array([*texts, prose(30, window), "a" * 70], pa.string()))
+    found = [set() for _ in offsets[1:]]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fingerprints, "WINDOW_BYTES", window)
+        for level, lengths, owners in parse(data, offsets):
+            for start, length, name, owner in zip(level.starts, lengths, level.names, owners):
+                found[owner].add((start - offsets[owner], length, name))
+    assert found == [parsed_by_hand(text) for text in [*texts, prose(30, window), "a" * 70]]
+
+
+def test_a_very_long_text_keeps_its_fingerprint_in_little_memory(monkeypatch):
+    data = flat_bytes(pa.array([prose(200_000, seed=0) * 4 + "a" * 2_000_000]))
+    tracemalloc.start()
+    windowed = fingerprints._sketches(*data)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    monkeypatch.setattr(fingerprints, "WINDOW_BYTES", 1 << 30)
+    assert peak < 60 << 20 and all(map(np.array_equal, windowed, fingerprints._sketches(*data)))
+
+
+def test_likeness_estimates_the_jaccard_similarity_of_the_phrases(spark):
+    text, other = prose(500, seed=1), prose(500, seed=2)
+    edited = [text[:kept] + other[kept:] for kept in range(0, len(text), 300)]
+    first, *others = ({name for _, length, name in parsed_by_hand(own) if length >= 12} for own in [text, *edited])
+    rows = frame(spark, "first string, second string", [(text, own) for own in edited])
+    scores = np.ravel(tuples(rows.select(likeness(fingerprint("first"), fingerprint("second")))))
+    assert scores == pytest.approx([len(first & own) / len(first | own) for own in others], abs=0.12)
+
+
 def test_a_passage_keeps_its_interior_signatures_at_any_offset(spark):
     passage = prose(600, seed=0)
     texts = [passage, *(f"{prose(n, n)}{'x' * n}{passage}{prose(40, n + 20)}" for n in range(1, 20))]
