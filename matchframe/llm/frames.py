@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import batched
 
 import numpy as np
@@ -28,19 +29,25 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, "4m")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a table in the shared folder, and free the shuffle files that it took.
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each write in the block as soon as it is done.
 
     Nothing needs those files once the table exists, so a job's peak disk use is that of its largest step.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(RELEASE_SHUFFLES)
-    conf.set(RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
         if before != "true":
-            conf.set(RELEASE_SHUFFLES, before)
+            spark.conf.set(RELEASE_SHUFFLES, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into a table in the shared folder, and free the shuffle files that it took."""
+    with shuffles_released(rows.sparkSession):
+        return materialize(rows)
 
 
 def document_key(id_column: str, text_column: str) -> Column:

@@ -1,35 +1,42 @@
 """Nearest neighbours by inner product, as a block matrix join.
 
-Queries and candidates are packed into blocks of bounded size, and every pair of blocks is one unit
-of work. There, tiles of int8 products give each score within a proven quantisation error. Only the
-pairs whose upper bound reaches a query's k-th best lower bound are recomputed in double precision,
-so no true neighbour is lost. The blocks' short lists are then merged by one heap per query.
+Candidates are quantised once and stored, and then never move. The queries are dealt into stripes of
+a checked size, and each stripe in turn is broadcast to them. Tiles of int8 products give each score
+within a proven quantisation error. Only the pairs whose upper bound reaches a query's k-th best
+lower bound are recomputed in double precision, so no true neighbour is lost. A task merges what its
+tiles find in one heap per query, and the tasks' lists are merged by heaps again.
 """
 
 import heapq
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.llm.arrays import as_lists, as_matrix
-from matchframe.llm.frames import stored
-from matchframe.session import task_count
+from matchframe.llm.arrays import as_matrix, flat_bytes
+from matchframe.llm.frames import shuffles_released, stored
+from matchframe.session import scratch_folder, task_count
 
 LISTS = "query_id long, ids array<long>, scores array<double>"
 LISTS_ARROW = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
+QUANTISED = "codes binary, steps double, lengths double, errors double"
 CELLS_PER_TILE = 1 << 20
 QUERIES_PER_BATCH = 4096
 
 # Room for floating-point rounding in the bounds, relative to a vector's length.
 ROUNDING = 1e-9
 
+# Pairs of a score and a negated id, the worst first.
+Heap = list[tuple[float, int]]
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -37,7 +44,7 @@ def nearest_neighbours(
     k: int,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    values_per_block: int = 1 << 20,
+    values_per_stripe: int = 1 << 21,
 ) -> DataFrame:
     """Each query's ``k`` candidates of largest inner product, as ``query_id, rank, <id_column>, score``.
 
@@ -45,51 +52,103 @@ def nearest_neighbours(
     meets only vectors of its own length; with fewer than ``k`` of those it gets them all. Rows take
     no part if their integer id is null, or if their vector is null, empty or zero or holds a null
     or non-finite value. Rows that share an id count once, with the greatest of their vectors.
+    Other columns are ignored, and an empty side gives no rows.
+
+    A stripe holds at most ``values_per_stripe`` numbers, or one query, counting the queries' vectors
+    and the ids and scores of their neighbours. That bounds each broadcast and each task's heaps.
     """
-    asking, query_blocks = _blocks(_usable(queries, id_column, vector_column), values_per_block)
-    offered, candidate_blocks = _blocks(_usable(candidates, id_column, vector_column), values_per_block)
-    across = f"explode(sequence(0L, {candidate_blocks - 1})) AS grid_column"
-    down = f"explode(sequence(0L, {query_blocks - 1})) AS grid_row"
-    cell, tasks = ["width", "grid_row", "grid_column"], task_count(queries.sparkSession)
-    asking = asking.selectExpr("width", "block AS grid_row", across, "members AS queries").repartition(tasks, *cell)
-    offered = offered.selectExpr("width", down, "block AS grid_column", "members AS candidates")
-    grid = asking.join(offered.repartition(tasks, *cell), cell).select("width", "queries", "candidates")
+    spark, tasks = queries.sparkSession, task_count(queries.sparkSession)
+    offered = _usable(candidates, id_column, vector_column, tasks)
+    offered = stored(offered.withColumn("quantised", F.arrow_udf(_quantise, QUANTISED)("vector"))).coalesce(tasks)
+    asking = stored(_usable(queries, id_column, vector_column, tasks))
+    if asking.isEmpty():
+        return spark.createDataFrame([], f"query_id long, rank int, `{id_column}` long, score double")
+
+    folder = scratch_folder(spark, "neighbours")
+    for number, stripe in enumerate(_stripes(asking, k, values_per_stripe)):
+        shared = spark.sparkContext.broadcast(stripe.toArrow().combine_chunks())
+        with shuffles_released(spark):
+            _merged(_searched(offered, shared, k), k).write.parquet(f"{folder}/stripe={number}")
+        shared.destroy()
+    ranked = spark.read.schema(LISTS).parquet(folder).select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
+    return ranked.select("query_id", F.col("pos") + 1, "col.*").toDF("query_id", "rank", id_column, "score")
+
+
+def _usable(rows: DataFrame, id_column: str, vector_column: str, tasks: int) -> DataFrame:
+    """The sound vectors, dealt over all tasks by their ids, so that copies spread too."""
+    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    sound = "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
+    return named.where(sound).repartition(tasks, "id").groupBy("id").agg(F.max("vector").alias("vector"))
+
+
+def _stripes(queries: DataFrame, k: int, most_values: int) -> Iterator[DataFrame]:
+    """The queries dealt by their ids into the fewest stripes found that all prove small enough."""
+    values = F.sum(F.size("vector") + 2 * k).alias("values")
+    count = math.ceil(queries.select(values).first()[0] / most_values)
+    if count == 1:
+        yield queries
+        return
+    while True:
+        dealt = queries.withColumn("stripe", F.pmod(F.xxhash64("id"), F.lit(count)))
+        sizes = stored(dealt.groupBy("stripe").agg(values, F.count("*").alias("queries")))
+        if sizes.where(f"values > {most_values} AND queries > 1").isEmpty():
+            break
+        count = math.ceil(1.25 * count)
+    in_order = stored(dealt.orderBy("stripe"))
+    for (number,) in sizes.select("stripe").collect():
+        yield in_order.where(f"stripe = {number}").drop("stripe")
+
+
+def _searched(offered: DataFrame, stripe: Broadcast, k: int) -> DataFrame:
+    """Per task, the best ``k`` of its candidates for each of the stripe's queries."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for width, *sides in zip(*batch.columns):
-                yield from _short_lists(*(_unpack(side.values, width.as_py()) for side in sides), k)
+        searches = {width: Search(*_unpack(rows, width), k) for width, rows in _by_width(stripe.value.to_batches()[0])}
+        for width, rows in (group for batch in batches for group in _by_width(batch)):
+            if width in searches:
+                codes, *figures = rows["quantised"].flatten()
+                quantised = Quantised(flat_bytes(codes)[0].view(np.int8).reshape(-1, width), *map(np.asarray, figures))
+                searches[width].meet(*_unpack(rows, width), quantised)
+        for own in searches.values():
+            yield from _as_lists(zip(own.ids.tolist(), own.heaps))
+
+    return offered.mapInArrow(search, LISTS)
+
+
+def _merged(lists: DataFrame, k: int) -> DataFrame:
+    def best_of(own: Iterable[tuple]) -> Heap:
+        heap = []
+        for _, ids, scores in own:
+            _offer(heap, ids, scores, k)
+        return heap
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        merged = ((query, *_merge_lists(own, k)) for query, own in groupby(lists, itemgetter(0)))
-        for rows in batched(merged, QUERIES_PER_BATCH):
-            yield pa.record_batch([list(column) for column in zip(*rows)], schema=LISTS_ARROW)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        return _as_lists((query, best_of(own)) for query, own in groupby(rows, itemgetter(0)))
 
-    lists = grid.mapInArrow(search, LISTS).repartition("query_id").sortWithinPartitions("query_id")
-    ranked = lists.mapInArrow(merge, LISTS).select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
-    return ranked.select("query_id", F.col("pos") + 1, "col.*").toDF("query_id", "rank", id_column, "score")
+    return lists.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, LISTS)
 
 
-def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    sound = "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
-    return stored(named.where(sound).groupBy("id").agg(F.max("vector").alias("vector")))
+def _by_width(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    widths = pc.list_value_length(batch["vector"])
+    return ((width.as_py(), batch.filter(pc.equal(widths, width))) for width in widths.unique())
 
 
-def _blocks(vectors: DataFrame, values_per_block: int) -> tuple[DataFrame, int]:
-    """The vectors dealt into blocks by their ids, so that copies spread too, and the number of blocks."""
-    count = math.ceil((vectors.selectExpr("sum(size(vector))").first()[0] or 1) / values_per_block)
-    dealt = vectors.groupBy(F.expr("size(vector) AS width"), F.expr(f"pmod(xxhash64(id), {count}) AS block"))
-    return dealt.agg(F.collect_list(F.struct("id", "vector")).alias("members")), count
+def _unpack(rows: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return rows["id"].to_numpy(), as_matrix(rows["vector"], width).astype(np.float64)
 
 
-def _unpack(members: pa.StructArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return members.field("id").to_numpy(), as_matrix(members.field("vector"), width).astype(np.float64)
+def _quantise(vectors: pa.Array) -> pa.Array:
+    places, parts = [], []
+    for width, rows in _by_width(pa.record_batch({"id": np.arange(len(vectors)), "vector": vectors})):
+        own_places, matrix = _unpack(rows, width)
+        codes, *figures = Quantised.of(matrix)
+        places.append(own_places)
+        parts.append(pa.StructArray.from_arrays([[row.tobytes() for row in codes], *figures], Quantised._fields))
+    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
 
 
-@dataclass(frozen=True)
-class Quantised:
+class Quantised(NamedTuple):
     """Vectors as int8 ``codes`` times ``steps``. The codes' ``lengths`` and ``errors`` are norms, in steps."""
 
     codes: np.ndarray
@@ -116,39 +175,53 @@ class Quantised:
         return (products - slack) * steps, (products + slack) * steps
 
 
-def _short_lists(queries: tuple, candidates: tuple, k: int) -> Iterator[pa.RecordBatch]:
-    """Every query's best ``k`` within one block of candidates, best first."""
-    ids, vectors = candidates
-    quantised, place = Quantised.of(vectors), max(len(ids) - k, 0)
-    height = max(CELLS_PER_TILE // len(ids), 1)
-    for top in range(0, len(queries[0]), height):
-        query_ids, query_vectors = (part[top : top + height] for part in queries)
-        lower, upper = Quantised.of(query_vectors).product_bounds(quantised)
-        others = query_ids[:, None] != ids
-        bar = np.partition(np.where(others, lower, -np.inf), place, axis=1)[:, place, None]
-        rows, columns = np.nonzero(others & (upper >= bar))
-
-        # Summing in the order of the components gives a pair the same score in any block.
-        scores = np.zeros(len(rows))
-        for own, theirs in zip(query_vectors.T, vectors.T):
-            scores += own[rows] * theirs[columns]
-
-        best = np.lexsort((ids[columns], -scores, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        offsets = np.searchsorted(rows[best], np.arange(len(query_ids) + 1))
-        lists = [as_lists(ids[columns[best]], offsets), as_lists(scores[best], offsets)]
-        yield pa.record_batch([pa.array(query_ids), *lists], schema=LISTS_ARROW)
-
-
-def _merge_lists(lists: Iterable[tuple], k: int) -> tuple[list[int], list[float]]:
-    """The best ``k`` of one query's short lists. A list is read only as far as it beats the heap's worst."""
-    heap: list[tuple[float, int]] = []
-    for _, ids, scores in lists:
-        for candidate, score in zip(ids, scores):
-            if len(heap) < k:
-                heapq.heappush(heap, (score, -candidate))
-            elif (score, -candidate) > heap[0]:
-                heapq.heapreplace(heap, (score, -candidate))
-            else:
-                break
-    heap.sort(reverse=True)
-    return [-negated for _, negated in heap], [score for score, _ in heap]
+class Search:
+    """Queries of one length, each with a heap of the best ``k`` candidates that it has met."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.ids, self.vectors, self.quantised, self.k = ids, vectors, Quantised.of(vectors), k
+        self.heaps: list[Heap] = [[] for _ in ids]
+        self.worst_kept = np.full(len(ids), -np.inf)
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray, quantised: Quantised) -> None:
+        """Offer a block of candidates to all queries, tile by tile."""
+        height, place = max(CELLS_PER_TILE // len(ids), 1), max(len(ids) - self.k, 0)
+        for top in range(0, len(self.ids), height):
+            tile = slice(top, top + height)
+            lower, upper = Quantised(*(part[tile] for part in self.quantised)).product_bounds(quantised)
+            others, bar = self.ids[tile, None] != ids, self.worst_kept[tile]
+            if len(ids) >= self.k:
+                bar = np.maximum(bar, np.partition(np.where(others, lower, -np.inf), place, axis=1)[:, place])
+            rows, columns = np.nonzero(others & (upper >= bar[:, None]))
+
+            # Summing in the order of the components gives a pair the same score in any block.
+            scores = np.zeros(len(rows))
+            for own, theirs in zip(self.vectors[tile].T, vectors.T):
+                scores += own[rows] * theirs[columns]
+
+            best = np.lexsort((ids[columns], -scores, rows))
+            asked, starts, counts = np.unique(rows, return_index=True, return_counts=True)
+            for row, start, count in zip(asked + top, starts, np.minimum(counts, self.k)):
+                own, heap = best[start : start + count], self.heaps[row]
+                _offer(heap, ids[columns[own]].tolist(), scores[own].tolist(), self.k)
+                if len(heap) == self.k:
+                    self.worst_kept[row] = heap[0][0]
+
+
+def _offer(heap: Heap, ids: list[int], scores: list[float], k: int) -> None:
+    """Merge a list, best first, into a heap of the best ``k``. It is read only as far as it beats the heap's worst."""
+    for candidate, score in zip(ids, scores):
+        if len(heap) < k:
+            heapq.heappush(heap, (score, -candidate))
+        elif (score, -candidate) > heap[0]:
+            heapq.heapreplace(heap, (score, -candidate))
+        else:
+            break
+
+
+def _as_lists(heaps: Iterable[tuple[int, Heap]]) -> Iterator[pa.RecordBatch]:
+    """Each query's heap as lists, best first."""
+    ordered = ((query, sorted(heap, reverse=True)) for query, heap in heaps if heap)
+    rows = ((query, [-negated for _, negated in best], [score for score, _ in best]) for query, best in ordered)
+    for some in batched(rows, QUERIES_PER_BATCH):
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=LISTS_ARROW)
