@@ -56,10 +56,10 @@ def learn_quality(measured: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality_model(measured.join(labels.select("doc_id", "quality").where(~held_out()), "doc_id"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every piece of every document with its place in a training sequence, and a checksum in place of its ids."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Every piece of every document with its place in a training sequence, its ids' checksum, and if asked its ids."""
     pieces = cut_into_pieces(docs, _tokenizer_file("byte_bpe_50k.json", tokenizer_dir), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:

@@ -1,8 +1,10 @@
 from functools import partial
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from matchframe.llm import queries
@@ -60,6 +62,31 @@ def test_a_copy_loses_its_lines_and_then_its_row(outputs):
     assert COPY not in ids_of(outputs["simhash_near_dedup"]) and len(texts) == len(set(texts))
 
 
+def test_every_stage_takes_the_odd_rows_directly(spark, small_tables, odd_docs):
+    jobs = {name: partial(stage, spark, odd_docs, small_tables) for name, stage in corpus_pipeline.STAGES}
+    languages, quality, lines, distinct, packed = (rows.result() for rows in run_together(jobs).values())
+    assert all(rows.column_names == odd_docs.columns for rows in (languages, quality, lines, distinct))
+    assert len(languages) == len(ODD_DOCUMENTS), "no row has a lang, so there is nothing to reject them by"
+    assert quality["doc_id"].to_pylist().count(50) in (0, 2)
+    assert len(lines) == len(ODD_DOCUMENTS) and lines["text"].null_count == 1
+    assert distinct["doc_id"].to_pylist().count(50) == 1 and not {-2, -1} & set(distinct["doc_id"].to_pylist())
+    assert set(packed["doc_id"].to_pylist()) == {doc_id for doc_id, _ in ODD_DOCUMENTS}
+
+
+def test_written_sequences_decode_to_cleaned_texts_and_leave_no_tables(spark, small_tables, tokenizer_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("matchframe/*"))
+    corpus_pipeline.write_sequences(spark, small_tables, f"{tmp_path}/sequences")
+    assert set(shared.glob("matchframe/*")) == before
+
+    sequences = pq.read_table(f"{tmp_path}/sequences").to_pylist()
+    pieces = [row["ids"][start:end] for row in sequences for start, end in pairwise([*row["offsets"], None])]
+    texts = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json").decode_batch([ids[:-1] for ids in pieces])
+    originals = set(pq.read_table(f"{small_tables}/documents.parquet")["text"].to_pylist())
+    assert max(len(row["ids"]) for row in sequences) <= 2048
+    assert len(texts) == len(set(texts)) and len(originals.intersection(texts)) > len(originals) / 2
+
+
 def test_the_pipeline_and_every_query_accept_empty_tables(spark, small_tables, tmp_path):
     for table in ("documents", "labels", "pages", "embeddings"):
         pq.write_table(pq.read_schema(f"{small_tables}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
