@@ -2,6 +2,7 @@
 
 A stage is a function of (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables.
 All but the last return rows with just the columns that they were given, and an empty table stays empty.
+Every stage reads whole texts, however long, and ignores columns that it doesn't name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +10,42 @@ from pyspark.sql import functions as F
 
 from matchframe.llm import queries
 from matchframe.llm.frames import stored, use_small_batches
+from matchframe.llm.language import UNDETERMINED
 from matchframe.llm.line_dedup import remove_repeated_lines
+from matchframe.llm.packing import assemble_sequences
 from matchframe.llm.quality import document_statistics
 from matchframe.llm.simhash import drop_near_duplicates
+from matchframe.session import temporary_scratch
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is ambiguous, which includes null texts and those without a letter.
 
-    The languages are learned from the documents' own ``lang``; if none has one, none is kept.
+    The languages are learned from the documents' own ``lang``; if there is nothing to learn from,
+    all rows stay. Repeated rows stay or go together.
     """
     use_small_batches(spark)
-    return docs.where(~queries.learn_languages(docs).identify("text")["ambiguous"])
+    model = queries.learn_languages(docs)
+    return docs if model.languages == (UNDETERMINED,) else docs.where(~model.identify("text")["ambiguous"])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score low by a model of the ``labels`` table. Without any labels, all stay.
 
-    A null text is scored as an empty one.
+    A null text is scored as an empty one, and repeated rows stay or go together.
     """
     use_small_batches(spark)
-    model = queries.learn_quality(queries.measure_documents(docs), queries.read_table(spark, sf_dir, "labels"))
+    labels = queries.read_table(spark, sf_dir, "labels")
+    labelled = docs.join(labels.where(~queries.held_out()), "doc_id", "left_semi")
+    model = queries.learn_quality(queries.measure_documents(labelled), labels)
     return docs.where(model.score(document_statistics("text")) >= queries.LEAST_QUALITY)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and recount ``n_chars``. Emptied and null texts stay."""
+    """Remove the lines that nearly repeat an earlier one, and recount ``n_chars``.
+
+    Emptied and null texts stay. Rows equal in id and text are one document, and get the same result.
+    """
     return remove_repeated_lines(docs, threshold=0.8).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -61,7 +72,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
+    return _after(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, target: str) -> None:
+    """Write the cleaned corpus as token sequences to train on, into a new Parquet table at ``target``.
+
+    A row has a ``sequence_id``, its token ``ids`` and the ``offsets`` at which its pieces start. The
+    stages' own tables are removed afterwards, also if the job fails.
+    """
+    with temporary_scratch(spark):
+        pieces = queries.pack_documents(_after(STAGES[:-1], spark, sf_dir), with_ids=True)
+        assemble_sequences(pieces).write.parquet(target)
+
+
+def _after(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
