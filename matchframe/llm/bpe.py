@@ -38,6 +38,7 @@ def encode(
     The ids don't depend on the chunking. A text of one chunk has no seams and is never shuffled.
     A text whose chunks fail to resynchronise, because a pre-token spans an overlap, is taken again as
     one chunk. A null text counts as empty; rows with null or repeated ids are encoded like others.
+    Other columns are ignored, and an empty table gives no rows.
 
     ``round_trip`` adds the ids' ``decoded`` bytes, without a second Python worker in each task.
     """

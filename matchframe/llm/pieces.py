@@ -124,6 +124,7 @@ def cut_into_pieces(
     id, its number ``piece`` from 0, the ``start`` and ``length`` of its ``ids`` within the document,
     and their checksum ``ids_crc32`` as little-endian 32-bit numbers. Special tokens in a text are
     ordinary text. A null text counts as empty; rows with null or repeated ids are cut like others.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(id_column, text_column)

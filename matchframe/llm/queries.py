@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchframe.llm import bpe
 from matchframe.llm.divergence import audit_sources
+from matchframe.llm.edit_sensitivity import edit_sensitivity
 from matchframe.llm.frames import stored, use_small_batches
 from matchframe.llm.html_text import main_text
 from matchframe.llm.importance import HashedNgrams, importance_ranks
@@ -106,6 +107,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to that of a copy with another ending and to the next one's."""
+    return edit_sensitivity(read_table(spark, data_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, one row per piece."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)

@@ -64,7 +64,8 @@ def near_duplicate_groups(
 
     That is the smallest id reachable over links of at most ``max_distance`` differing bits. Null and
     empty texts have fingerprint 0 and link like any other. Rows with null or repeated ids are
-    grouped by their own texts, and a group with only null ids has a null ``component_id``.
+    grouped by their own texts, and a group with only null ids has a null ``component_id``. Texts of
+    any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     members = _members(docs, shingle_words, id_column, text_column)
     components = _components(members, max_distance)
