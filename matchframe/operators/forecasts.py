@@ -15,6 +15,9 @@ from matchframe.settings import RuleThresholds, TierPlan
 
 TALLY = ("count(*) AS forecasts", "sum(is_draw) AS draws")
 
+# Doubles count whole units only up to here. Absurd odds return this much, so that their sums still fit a bigint.
+MOST_RETURN = 2**53
+
 
 def valid_forecasts(forecasts: DataFrame) -> DataFrame:
     """The forecasts that name a forecaster and a match and give a probability, each once."""
@@ -88,7 +91,7 @@ def ledger(bets: DataFrame, stake: int = 100) -> DataFrame:
     Returns are rounded to whole units, halves up, and the peak is never below the starting 0. Bets
     are summed per day first, so the calendar bounds each forecaster's window.
     """
-    profit = f"sum(IF(is_draw = 1, try_cast(round(odds_draw * {stake}) AS bigint), 0) - {stake}) AS profit"
+    profit = f"sum(IF(is_draw = 1, bigint(round(least(odds_draw * {stake}, {MOST_RETURN}))), 0) - {stake}) AS profit"
     figures = ("count(*) AS bets", "sum(is_draw) AS wins", profit)
     so_far = "OVER (PARTITION BY forecaster ORDER BY match_date)"
     days = bets.groupBy("forecaster", "match_date").agg(*map(F.expr, figures))
