@@ -9,18 +9,20 @@ The join follows PPJoin (Xiao, Wang, Lin and Yu, 2008) and uses built-in Spark f
    with several required tokens (Wang, Li and Feng, 2012) spares long ones. None can lose a match.
 4. Verify Jaccard similarity on the tokens themselves, and remove the later line of each match.
 
-One earlier match settles a line. Lines are therefore first tried against just the first holder of
-each widely shared token, which settles a crowd of near copies without pairing up its members.
+One earlier match settles a line, so a crowd of near copies need not be paired up. Each line is first
+tried against the first and the last earlier line that has the same two tokens side by side in its
+order. Where a token's holders are many, the lines still unsettled then meet growing samples of them.
+Only what is left meets all holders, in tiles of bounded size.
 """
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.llm.frames import document_key, stored
-from matchframe.operators.skew import salted_join
+from matchframe.operators import skew
 
 # A token is a 64-bit number: its frequency in half octaves, above this many bits of its hash.
 HASH_BITS = 56
@@ -28,11 +30,16 @@ HASH_BITS = 56
 # Similar lines must share one prefix token, and one more for every so many tokens of the shorter line.
 TOKENS_PER_WITNESS = 64
 
-# From this many holders, a token's lines are tried against its first holder before any other.
+# From this many holders, a token's lines are tried against their predecessors before any other.
 SHARED_FROM = 64
 
-# From this many holders, a token's lines are spread over lanes.
+# From this many holders, a token's settled lines no longer meet each other, and the rest is cut into tiles.
 CROWDED_FROM = 2048
+TILE_SIDE = 512
+
+# A token in more prefixes than this is first joined to samples of them: so many, then so many times more.
+LONG_LIST = 96
+SAMPLE_GROWTH = 16
 
 # Up to this many candidates, their places (under 200 bytes each) are broadcast to the texts, which are else shuffled.
 BROADCAST_CANDIDATES = 500_000
@@ -55,9 +62,10 @@ def remove_repeated_lines(
     runs between spaces, tabs and carriage returns. ``report_column`` receives the removed lines'
     numbers, from 0. Tokens are counted in ``counters`` hash slots, best a power of two; that affects speed only.
 
-    Every row and every other column stays. Null texts stay null, blank lines stay, and a text that
-    loses all its lines becomes empty. Null ids come last. Rows that share an id are ordered by a
-    hash of their texts, and rows equal in both are one document and get the same result.
+    Every row and every other column stays, and an empty table stays empty. Null texts stay null, blank
+    lines stay, and a text that loses all its lines becomes empty. Texts and lines of any length are
+    compared whole. Null ids come last. Rows that share an id are ordered by a hash of their texts,
+    and rows equal in both are one document and get the same result.
     """
     if not 0.1 <= threshold <= 1:
         raise ValueError("The threshold must lie between 0.1 and 1.")
@@ -66,9 +74,7 @@ def remove_repeated_lines(
     texts = docs.select(key, F.col(text_column).alias("text"))
 
     lines = stored(_with_prefixes(_token_sets(texts), counters, bar))
-    settled = _verified(_pairs_with_first_holders(lines, bar), lines, texts, bar)
-    matched = _verified(_remaining_pairs(lines, settled, bar), lines, texts, bar)
-    originals = lines.join(settled.union(matched), "line", "left_anti")
+    originals = lines.join(_matched_lines(lines, texts, bar), "line", "left_anti")
     kept = originals.groupBy("place.document").agg(F.collect_list("place.number").alias("kept"))
 
     split = docs.select(key, F.struct("*").alias("row")).join(kept.hint("shuffle_hash"), "document", "left")
@@ -83,6 +89,29 @@ def remove_repeated_lines(
     return judged.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def _matched_lines(lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFrame:
+    """Every ``line`` that matches an earlier one. The last join is exact; the steps before it only lighten it."""
+    settled = _verified(stored(_likeliest(_beside_predecessors(lines), bar)), lines, texts, bar)
+    long_lists = _postings(lines).where(_held_by(LONG_LIST)).groupBy("token").agg(F.count("*").alias("holders"))
+    long_lists = long_lists.where(f"holders > {LONG_LIST}").orderBy(F.desc("holders"), "token")
+    long_lists = stored(long_lists.limit(skew.HEAVY_KEYS))
+    shared = _postings(lines).join(F.broadcast(long_lists), "token", "left")
+    shared = stored(shared.where(f"holders IS NOT NULL OR {_held_by(CROWDED_FROM)}").drop("holders"))
+
+    sample, longest, line_count = SAMPLE_GROWTH, long_lists.agg(F.max("holders")).first()[0] or 0, lines.count()
+    while 4 * sample < longest:
+        tried = stored(_likeliest(_in_tiles(_signed(shared, settled), long_lists, bar, sample), bar))
+        # Verifying takes a pass over the texts, which pays only if the next sample would give more pairs than lines.
+        if (tried.agg(F.sum("pairs")).first()[0] or 0) * SAMPLE_GROWTH > line_count:
+            settled = stored(settled.union(_verified(tried, lines, texts, bar)).distinct())
+        sample *= SAMPLE_GROWTH
+
+    over_rare = _over_rare_tokens(_postings(_signed(lines, settled)).where(f"NOT {_held_by(CROWDED_FROM)}"), bar)
+    crowded = _signed(shared.where(_held_by(CROWDED_FROM)), settled)
+    joined = over_rare.unionByName(_in_tiles(crowded, long_lists, bar))
+    return settled.union(_verified(stored(_candidates(joined, bar)), lines, texts, bar))
+
+
 def _words(line: Column) -> Column:
     """A line's tokens, with repeats and empty strings. Splitting at one plain character avoids the regex engine."""
     spaced = F.when(line.contains("\t") | line.contains("\r"), F.translate(line, "\t\r", "  ")).otherwise(line)
@@ -116,19 +145,39 @@ def _frequency_classes(sets: DataFrame, counters: int) -> Column:
 
 
 def _with_prefixes(sets: DataFrame, counters: int, bar: Fraction) -> DataFrame:
-    """Each set as a positive ``line`` number with its ``place``, ``size``, ``prefix`` and bitmap."""
+    """Each set as a positive ``line`` number with its ``place``, ``size``, ``prefix``, ``marks`` and bitmap."""
     token = f"shiftleft(bigint(classes[int(h & {counters - 1})]), {HASH_BITS}) | (h >>> {64 - HASH_BITS})"
     size = "bigint(size(hashes))"
     least_overlap = f"({size} * {bar.numerator} + {bar.denominator - 1}) div {bar.denominator}"
-    length = f"int({size} - {least_overlap} + {_witnesses(size)})"
-    described = sets.withColumn("classes", _frequency_classes(sets, counters)).selectExpr(
+    ordered = sets.withColumn("classes", _frequency_classes(sets, counters)).selectExpr(
         "place",
+        "hashes",
         f"{size} AS size",
-        f"slice(sort_array(transform(hashes, h -> coalesce({token}, 0L))), 1, {length}) AS prefix",
-        "aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits ^ shiftleft(1L, int(h & 63)), bits)) AS low_bits",
-        "aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits, bits ^ shiftleft(1L, int(h & 63)))) AS high_bits",
+        f"int({size} - {least_overlap} + {_witnesses(size)}) AS length",
+        f"sort_array(transform(hashes, h -> coalesce({token}, 0L))) AS tokens",
+        "int(array_position(sort_array(hashes || array(0L)), 0L)) AS middle",
+    )
+    bitmap = "aggregate({}, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h & 63)))".format
+    return ordered.selectExpr(
+        "place",
+        "size",
+        "slice(tokens, 1, length) AS prefix",
+        f"array({_mark('length - 1')}, {_mark('length')}) AS marks",
+        f"{bitmap('slice(hashes, 1, middle - 1)')} AS low_bits",
+        f"{bitmap('slice(hashes, middle, int(size))')} AS high_bits",
+        "monotonically_increasing_id() + 1 AS line",
     )
-    return described.withColumn("line", F.monotonically_increasing_id() + 1)
+
+
+def _mark(position: str) -> str:
+    """A hash of a widely shared token and the next one. Near copies tend to share it, and other lines seldom do.
+
+    A token's frequency bounds how many lines can share it, and deals those of a very common one over lanes.
+    """
+    token = f"get(tokens, {position})"
+    lanes = f"ceil(pow(2, shiftright({token}, {HASH_BITS}) / 2) / {TILE_SIDE})"
+    mark = f"xxhash64({token}, get(tokens, {position} + 1), pmod(xxhash64(place), {lanes}))"
+    return f"CASE WHEN {_held_by(SHARED_FROM, token)} THEN {mark} END"
 
 
 def _witnesses(size: str) -> str:
@@ -138,12 +187,18 @@ def _witnesses(size: str) -> str:
 def _postings(lines: DataFrame) -> DataFrame:
     """One row per line and prefix token. ``rest`` counts the line's tokens after that one; ``id`` is its document's."""
     exploded = lines.select("*", "place.document.id", F.posexplode("prefix").alias("position", "token"))
-    return exploded.withColumn("rest", F.expr("size - position - 1")).select("token", "place", *POSTING_COLUMNS)
+    return exploded.withColumn("rest", F.expr("size - position - 1")).select("token", *POSTING_COLUMNS)
+
 
+def _signed(rows: DataFrame, settled: DataFrame) -> DataFrame:
+    """The rows with the numbers of the settled lines negated."""
+    marked = rows.join(settled.withColumn("settled", F.lit(True)), "line", "left")
+    return marked.withColumn("line", F.expr("if(settled, -line, line)")).drop("settled")
 
-def _held_by(holders: int) -> Column:
-    """Whether a posting's token may be in about this many sets, or more."""
-    return F.col("token") >= math.floor(2 * math.log2(holders)) << HASH_BITS
+
+def _held_by(holders: int, token: str = "token") -> str:
+    """Whether a token may be in about this many sets, or more."""
+    return f"{token} >= {math.floor(2 * math.log2(holders)) << HASH_BITS}"
 
 
 def _in_head(bar: Fraction) -> Column:
@@ -156,8 +211,8 @@ def _as_other(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"other_{name}" for name in POSTING_COLUMNS})
 
 
-def _candidates(joined: DataFrame, bar: Fraction) -> DataFrame:
-    """The pairs (``line``, ``other_line``) that pass all filters, from postings joined on their token.
+def _passing(joined: DataFrame, bar: Fraction) -> DataFrame:
+    """The pairs of postings that pass all filters, as the later ``line`` and the ``other_line``.
 
     A pair is worth trying only if the line that may be the later one has a positive number.
     """
@@ -167,42 +222,83 @@ def _candidates(joined: DataFrame, bar: Fraction) -> DataFrame:
     bitmap_filter = f"{differing} * {p + q} <= {sizes} * {q - p}"
     length_filter = f"least(size, other_size) * {q} >= greatest(size, other_size) * {p}"
     positional_filter = f"({witnesses} + least(rest, other_rest)) * {p + q} >= {sizes} * {p}"
-    later = "CASE WHEN id > other_id THEN line WHEN id < other_id THEN other_line ELSE greatest(line, other_line) END"
+    later = "CASE WHEN id > other_id THEN line WHEN id < other_id OR line < 0 THEN other_line ELSE line END"
     passing = joined.where(f"line <> other_line AND {bitmap_filter} AND {length_filter} AND {positional_filter}")
-    pairs = passing.where(f"{later} > 0").selectExpr(
-        f"{later} AS line", f"abs(line + other_line - {later}) AS other_line", f"{witnesses} AS needed"
+    return passing.where(f"{later} > 0").selectExpr(
+        f"{later} AS line",
+        f"abs(line + other_line - {later}) AS other_line",
+        f"{witnesses} AS needed",
+        f"{differing} AS differing",
     )
-    return pairs.groupBy(pairs.columns).count().where("count >= needed").select("line", "other_line")
 
 
-def _pairs_with_first_holders(lines: DataFrame, bar: Fraction) -> DataFrame:
-    """At most one candidate per posting of a widely shared token."""
-    shared = _postings(lines).where(_held_by(SHARED_FROM) & _in_head(bar))
-    firsts = shared.groupBy("token").agg(F.min_by(F.struct(*POSTING_COLUMNS), "place").alias("first"))
-    return _candidates(salted_join(shared, _as_other(firsts.select("token", "first.*")), ["token"], "line"), bar)
+def _candidates(joined: DataFrame, bar: Fraction) -> DataFrame:
+    """Every pair of lines that passes the filters on enough tokens."""
+    pairs = _passing(joined, bar).groupBy("line", "other_line", "needed").count()
+    return pairs.where("count >= needed").select("line", "other_line")
+
+
+def _likeliest(joined: DataFrame, bar: Fraction) -> DataFrame:
+    """Per line, the one partner whose bitmap is nearest, and the number of ``pairs`` that it was chosen from."""
+    nearest = F.min_by("other_line", "differing").alias("other_line")
+    return _passing(joined, bar).groupBy("line").agg(nearest, F.count("*").alias("pairs"))
+
 
+def _beside_predecessors(lines: DataFrame) -> DataFrame:
+    """Each line beside the first holder of each of its marks, likely the original, and the last earlier one."""
+    marked = lines.selectExpr("*", "place.document.id", "size AS rest", "explode(marks) AS mark").dropna(subset="mark")
+    other = F.struct(*(F.col(name).alias(f"other_{name}") for name in POSTING_COLUMNS))
+    in_order = Window.partitionBy("mark").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    beside = marked.withColumns({"first": F.nth_value(other, 1).over(so_far), "last": F.lag(other).over(in_order)})
+    return beside.where("last IS NOT NULL").select(*POSTING_COLUMNS, F.inline(F.array("first", "last")))
 
-def _remaining_pairs(lines: DataFrame, settled: DataFrame, bar: Fraction) -> DataFrame:
-    """Every candidate of the lines that aren't settled. Two postings meet only if one of them is in a head."""
-    marked = lines.join(settled.withColumn("settled", F.lit(True)), "line", "left")
-    postings = _postings(marked.withColumn("line", F.expr("if(settled, -line, line)"))).drop("place")
 
-    rare = postings.where(~_held_by(CROWDED_FROM)).repartition("token")
+def _over_rare_tokens(postings: DataFrame, bar: Fraction) -> DataFrame:
+    """Postings joined on their token, each to those of shorter lines that lie in the head."""
+    postings = postings.repartition("token")
     # Unlike a filter, a generator stays behind the shuffle, which can therefore serve both sides.
-    heads = rare.withColumn("head", F.explode(F.when(_in_head(bar), F.array(F.lit(True)))))
-    over_rare = rare.join(_as_other(heads).hint("merge"), "token")
-    over_rare = over_rare.where("if(size = other_size, line > other_line, size > other_size)")
+    heads = postings.withColumn("head", F.explode(F.when(_in_head(bar), F.array(F.lit(True)))))
+    joined = postings.join(_as_other(heads).hint("merge"), "token")
+    return joined.where("if(size = other_size, line > other_line, size > other_size)")
 
-    crowded = postings.where(_held_by(CROWDED_FROM)).withColumn("head", _in_head(bar))
-    parts_met = F.expr("if(head, array(true, false), array(true))")
-    unsettled = crowded.where("line > 0").withColumn("head", F.explode(parts_met))
-    over_crowded = salted_join(_as_other(crowded), unsettled, ["token", "head"], "other_line")
-    return _candidates(over_rare.unionByName(over_crowded.where("(id < other_id) IS NOT TRUE")), bar)
+
+def _in_tiles(postings: DataFrame, long_lists: DataFrame, bar: Fraction, sample: int | None = None) -> DataFrame:
+    """The unsettled postings joined to all of their token, or to about ``sample`` of them in the long lists alone.
+
+    Two postings meet only if one of them is in a head. A long list is a grid with its unsettled
+    lines down one side and all its lines along the other, and is cut both ways.
+    """
+    unsettled = postings.where("line > 0").join(F.broadcast(long_lists), "token").groupBy("token", "holders").count()
+    met = f"least(holders, {sample})" if sample else "holders"
+    shapes = unsettled.selectExpr(
+        "token", "holders", f"ceil(count / {TILE_SIDE}) AS down", f"ceil({met} / {TILE_SIDE}) AS across"
+    )
+    # A long list without an unsettled line has no tiles.
+    shapes = long_lists.join(shapes, ["token", "holders"], "left").fillna({"down": 0, "across": 1})
+    shaped = postings.join(F.broadcast(shapes), "token", "inner" if sample else "left").fillna(1, ["down", "across"])
+    shaped = shaped.where("down > 0").withColumn("head", _in_head(bar))
+
+    asking = shaped.where("line > 0").selectExpr(
+        "token",
+        *POSTING_COLUMNS,
+        "explode(if(head, array(true, false), array(true))) AS head",
+        "pmod(xxhash64(line), down) AS tile_row",
+        "explode(sequence(0, across - 1)) AS tile_column",
+    )
+    offered = shaped.where(f"pmod(xxhash64(token, abs(line)), holders) < {sample}" if sample else "true").selectExpr(
+        "token",
+        *POSTING_COLUMNS,
+        "head",
+        "explode(sequence(0, down - 1)) AS tile_row",
+        "pmod(xxhash64(line), across) AS tile_column",
+    )
+    joined = asking.join(_as_other(offered).hint("merge"), ["token", "head", "tile_row", "tile_column"])
+    return joined.where("(id < other_id) IS NOT TRUE").drop("tile_row", "tile_column")
 
 
 def _verified(candidates: DataFrame, lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFrame:
-    """The later ``line`` of the candidates that really are similar. Only their lines are tokenised again."""
-    candidates = stored(candidates)
+    """The later ``line`` of the stored candidates that really are similar. Only their lines are tokenised again."""
     involved = lines.join(candidates.selectExpr("explode(array(line, other_line)) AS line"), "line", "left_semi")
     wanted = involved.groupBy("place.document").agg(F.expr("collect_list(struct(line, size, place.number)) AS wanted"))
     if candidates.count() <= BROADCAST_CANDIDATES:
@@ -212,7 +308,7 @@ def _verified(candidates: DataFrame, lines: DataFrame, texts: DataFrame, bar: Fr
     found = stored(found.selectExpr("line", "size", "struct(document, number) AS place", "lines[number] AS text"))
 
     others = found.toDF(*(f"other_{name}" for name in found.columns))
-    pairs = salted_join(candidates, others, ["other_line"], "line").join(found, "line")
+    pairs = skew.salted_join(candidates, others, ["other_line"], "line").join(found, "line")
     overlap = F.size(F.array_remove(F.array_intersect(_words(F.col("text")), _words(F.col("other_text"))), ""))
     similar = overlap.cast("long") * (bar.numerator + bar.denominator) >= F.expr("size + other_size") * bar.numerator
     return stored(pairs.where(similar).selectExpr("if(place > other_place, line, other_line) AS line").distinct())
