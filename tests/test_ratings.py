@@ -51,6 +51,7 @@ def test_a_pool_too_large_for_a_task_is_cut_and_settles_on_the_same_ratings(spar
 
     monkeypatch.setattr(ratings, "_replayed", measured)
     rated = ratings.prematch_ratings(matches_of(spark, records), RatingSettings(meetings_per_task=200))
-    actual, expected = (np.array([row[2:] for row in sorted(rows)]) for rows in (tuples(rated), replayed_by_hand(records)))
+    both = tuples(rated), replayed_by_hand(records)
+    actual, expected = (np.array([row[2:] for row in sorted(rows)]) for rows in both)
     assert actual == pytest.approx(expected, abs=1e-8)
     assert len(largest) > 3 and max(largest) <= 400
