@@ -73,18 +73,26 @@ def test_every_stage_takes_the_odd_rows_directly(spark, small_tables, odd_docs):
     assert set(packed["doc_id"].to_pylist()) == {doc_id for doc_id, _ in ODD_DOCUMENTS}
 
 
-def test_written_sequences_decode_to_cleaned_texts_and_leave_no_tables(spark, small_tables, tokenizer_dir, tmp_path):
+def test_sequences_hold_the_cleaned_texts_and_leave_no_table(spark, small_tables, tokenizer_dir, tmp_path, monkeypatch):
+    pack, cleaned = queries.pack_documents, []
+
+    def watched(docs, **options):
+        cleaned.extend(row["text"] for row in dicts(docs))
+        return pack(docs, **options)
+
+    monkeypatch.setattr(queries, "pack_documents", watched)
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("matchframe/*"))
     corpus_pipeline.write_sequences(spark, small_tables, f"{tmp_path}/sequences")
     assert set(shared.glob("matchframe/*")) == before
 
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    encoded = [[*text.ids, 0] for text in tokenizer.encode_batch(cleaned, add_special_tokens=False)]
+    expected = [ids[max(end - 2048, 0) : end] for ids in encoded for end in range(len(ids), 0, -2048)]
     sequences = pq.read_table(f"{tmp_path}/sequences").to_pylist()
     pieces = [row["ids"][start:end] for row in sequences for start, end in pairwise([*row["offsets"], None])]
-    texts = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json").decode_batch([ids[:-1] for ids in pieces])
-    originals = set(pq.read_table(f"{small_tables}/documents.parquet")["text"].to_pylist())
+    assert len(cleaned) > 100 and sorted(pieces) == sorted(expected)
     assert max(len(row["ids"]) for row in sequences) <= 2048
-    assert len(texts) == len(set(texts)) and len(originals.intersection(texts)) > len(originals) / 2
 
 
 def test_the_pipeline_and_every_query_accept_empty_tables(spark, small_tables, tmp_path):
