@@ -35,8 +35,8 @@ def test_lanes_even_out_the_partitions_and_change_no_result(spark, monkeypatch,
         sizes = rows.repartition(PARTITIONS, *on).groupBy(F.spark_partition_id()).count()
         return sizes.selectExpr("coalesce(max(count) / sum(count), 0)").first()[0]
 
-    def measured_lanes(rows, summaries, on, row_id):
-        dealt, copied = in_lanes(rows, summaries, on, row_id)
+    def measured_lanes(rows, summaries, on, row_id, heavy):
+        dealt, copied = in_lanes(rows, summaries, on, row_id, heavy)
         if row_id == "match_id":
             largest_shares.append((largest_share(dealt, on), largest_share(dealt, [*on, "lane"])))
         return dealt, copied
