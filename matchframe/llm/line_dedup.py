@@ -45,6 +45,8 @@ SAMPLE_GROWTH = 16
 BROADCAST_CANDIDATES = 500_000
 
 POSTING_COLUMNS = ("id", "line", "size", "rest", "low_bits", "high_bits")
+FLAT_KEY = ["content", "id", "unnamed"]
+DIFFERING_BITS = "(double(bit_count(low_bits ^ other_low_bits)) + bit_count(high_bits ^ other_high_bits))"
 
 
 def remove_repeated_lines(
@@ -74,21 +76,31 @@ def remove_repeated_lines(
     texts = docs.select(key, F.col(text_column).alias("text"))
 
     lines = stored(_with_prefixes(_token_sets(texts), counters, bar))
-    originals = lines.join(_matched_lines(lines, texts, bar), "line", "left_anti")
-    kept = originals.groupBy("place.document").agg(F.collect_list("place.number").alias("kept"))
+    originals = lines.join(_matched_lines(lines, texts, bar), "line", "left_anti").select("place.*")
+    # A document's lines are scattered over all tasks, so there is nothing to gather before the shuffle.
+    numbers = _flat_keyed(originals).repartition(*FLAT_KEY)
+    kept = numbers.groupBy(*FLAT_KEY).agg(F.collect_list("number").alias("kept"))
 
-    split = docs.select(key, F.struct("*").alias("row")).join(kept.hint("shuffle_hash"), "document", "left")
+    split = _flat_keyed(docs.select(key, F.struct("*").alias("row"))).join(kept.hint("shuffle_hash"), FLAT_KEY, "left")
     split = split.select("row", "kept", F.split(F.col("row")[text_column], "\n").alias("lines"))
     worded = F.array_compact(F.transform("lines", lambda line, number: F.when(_has_tokens(line), number)))
     judged = split.withColumn("removed", F.array_except(worded, F.coalesce("kept", F.array())))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    changes = {text_column: F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")}
+    rejoined = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
+    changes = {text_column: F.when(F.size("removed") > 0, rejoined).otherwise(F.col("row")[text_column])}
     if report_column:
         changes[report_column] = F.coalesce("removed", F.array())
     columns = {name: F.col("row")[name] for name in docs.columns} | changes
     return judged.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def _flat_keyed(rows: DataFrame) -> DataFrame:
+    """The rows with their ``document`` as the plain columns of ``FLAT_KEY``, which sort far faster than a struct."""
+    # Any value can stand in for a null id, because ``unnamed`` tells the two apart.
+    name = F.coalesce(F.col("document.id").cast("string"), F.lit("")).alias("id")
+    return rows.select("*", "document.content", name, "document.unnamed").drop("document")
+
+
 def _matched_lines(lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFrame:
     """Every ``line`` that matches an earlier one. The last join is exact; the steps before it only lighten it."""
     settled = _verified(stored(_likeliest(_beside_predecessors(lines), bar)), lines, texts, bar)
@@ -100,9 +112,10 @@ def _matched_lines(lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFra
 
     sample, longest, line_count = SAMPLE_GROWTH, long_lists.agg(F.max("holders")).first()[0] or 0, lines.count()
     while 4 * sample < longest:
-        tried = stored(_likeliest(_in_tiles(_signed(shared, settled), long_lists, bar, sample), bar))
+        signed = _signed(shared, settled)
         # Verifying takes a pass over the texts, which pays only if the next sample would give more pairs than lines.
-        if (tried.agg(F.sum("pairs")).first()[0] or 0) * SAMPLE_GROWTH > line_count:
+        if _expected_pairs(signed, long_lists, bar, sample * SAMPLE_GROWTH) > line_count:
+            tried = stored(_likeliest(_in_tiles(signed, long_lists, bar, sample), bar))
             settled = stored(settled.union(_verified(tried, lines, texts, bar)).distinct())
         sample *= SAMPLE_GROWTH
 
@@ -112,6 +125,12 @@ def _matched_lines(lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFra
     return settled.union(_verified(stored(_candidates(joined, bar)), lines, texts, bar))
 
 
+def _expected_pairs(postings: DataFrame, long_lists: DataFrame, bar: Fraction, sample: int) -> int:
+    """About how many pairs would pass the filters in a join to ``sample`` holders, judged by a share of the lines."""
+    scouts = postings.where(f"pmod(xxhash64('scout', abs(line)), {SAMPLE_GROWTH}) = 0")
+    return _passing(_in_tiles(scouts, long_lists, bar, sample), bar).count() * SAMPLE_GROWTH**2
+
+
 def _words(line: Column) -> Column:
     """A line's tokens, with repeats and empty strings. Splitting at one plain character avoids the regex engine."""
     spaced = F.when(line.contains("\t") | line.contains("\r"), F.translate(line, "\t\r", "  ")).otherwise(line)
@@ -152,19 +171,20 @@ def _with_prefixes(sets: DataFrame, counters: int, bar: Fraction) -> DataFrame:
     ordered = sets.withColumn("classes", _frequency_classes(sets, counters)).selectExpr(
         "place",
         "hashes",
-        f"{size} AS size",
         f"int({size} - {least_overlap} + {_witnesses(size)}) AS length",
         f"sort_array(transform(hashes, h -> coalesce({token}, 0L))) AS tokens",
         "int(array_position(sort_array(hashes || array(0L)), 0L)) AS middle",
     )
+    # In a step of their own, the halves are cut by generated code and not by the lambdas' interpreter.
+    halves = ["slice(hashes, 1, middle - 1) AS low", "slice(hashes, middle, size(hashes)) AS high"]
     bitmap = "aggregate({}, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h & 63)))".format
-    return ordered.selectExpr(
+    return ordered.selectExpr("*", *halves).selectExpr(
         "place",
-        "size",
+        "bigint(size(low)) + size(high) AS size",
         "slice(tokens, 1, length) AS prefix",
         f"array({_mark('length - 1')}, {_mark('length')}) AS marks",
-        f"{bitmap('slice(hashes, 1, middle - 1)')} AS low_bits",
-        f"{bitmap('slice(hashes, middle, int(size))')} AS high_bits",
+        f"{bitmap('low')} AS low_bits",
+        f"{bitmap('high')} AS high_bits",
         "monotonically_increasing_id() + 1 AS line",
     )
 
@@ -211,6 +231,12 @@ def _as_other(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"other_{name}" for name in POSTING_COLUMNS})
 
 
+def _bitmap_filter(bar: Fraction) -> str:
+    """Whether two bitmaps are near enough. Doubles hold these counts exactly, and need no overflow check per pair."""
+    p, q = bar.numerator, bar.denominator
+    return f"{DIFFERING_BITS} * {p + q} <= (double(size) + other_size) * {q - p}"
+
+
 def _passing(joined: DataFrame, bar: Fraction) -> DataFrame:
     """The pairs of postings that pass all filters, as the later ``line`` and the ``other_line``.
 
@@ -218,17 +244,15 @@ def _passing(joined: DataFrame, bar: Fraction) -> DataFrame:
     """
     p, q = bar.numerator, bar.denominator
     sizes, witnesses = "(size + other_size)", _witnesses("least(size, other_size)")
-    differing = "(bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits))"
-    bitmap_filter = f"{differing} * {p + q} <= {sizes} * {q - p}"
     length_filter = f"least(size, other_size) * {q} >= greatest(size, other_size) * {p}"
     positional_filter = f"({witnesses} + least(rest, other_rest)) * {p + q} >= {sizes} * {p}"
     later = "CASE WHEN id > other_id THEN line WHEN id < other_id OR line < 0 THEN other_line ELSE line END"
-    passing = joined.where(f"line <> other_line AND {bitmap_filter} AND {length_filter} AND {positional_filter}")
+    passing = joined.where(f"{_bitmap_filter(bar)} AND line <> other_line AND {length_filter} AND {positional_filter}")
     return passing.where(f"{later} > 0").selectExpr(
         f"{later} AS line",
         f"abs(line + other_line - {later}) AS other_line",
         f"{witnesses} AS needed",
-        f"{differing} AS differing",
+        f"{DIFFERING_BITS} AS differing",
     )
 
 
@@ -239,16 +263,16 @@ def _candidates(joined: DataFrame, bar: Fraction) -> DataFrame:
 
 
 def _likeliest(joined: DataFrame, bar: Fraction) -> DataFrame:
-    """Per line, the one partner whose bitmap is nearest, and the number of ``pairs`` that it was chosen from."""
-    nearest = F.min_by("other_line", "differing").alias("other_line")
-    return _passing(joined, bar).groupBy("line").agg(nearest, F.count("*").alias("pairs"))
+    """Per line, the one partner whose bitmap is nearest."""
+    return _passing(joined, bar).groupBy("line").agg(F.min_by("other_line", "differing").alias("other_line"))
 
 
 def _beside_predecessors(lines: DataFrame) -> DataFrame:
     """Each line beside the first holder of each of its marks, likely the original, and the last earlier one."""
-    marked = lines.selectExpr("*", "place.document.id", "size AS rest", "explode(marks) AS mark").dropna(subset="mark")
+    marked = lines.selectExpr("*", "place.document.*", "place.number", "size AS rest", "explode(marks) AS mark")
+    marked = marked.dropna(subset="mark")
     other = F.struct(*(F.col(name).alias(f"other_{name}") for name in POSTING_COLUMNS))
-    in_order = Window.partitionBy("mark").orderBy("place")
+    in_order = Window.partitionBy("mark").orderBy(F.asc_nulls_last("id"), "content", "number")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     beside = marked.withColumns({"first": F.nth_value(other, 1).over(so_far), "last": F.lag(other).over(in_order)})
     return beside.where("last IS NOT NULL").select(*POSTING_COLUMNS, F.inline(F.array("first", "last")))
@@ -260,7 +284,8 @@ def _over_rare_tokens(postings: DataFrame, bar: Fraction) -> DataFrame:
     # Unlike a filter, a generator stays behind the shuffle, which can therefore serve both sides.
     heads = postings.withColumn("head", F.explode(F.when(_in_head(bar), F.array(F.lit(True)))))
     joined = postings.join(_as_other(heads).hint("merge"), "token")
-    return joined.where("if(size = other_size, line > other_line, size > other_size)")
+    # The bitmaps rule out nearly every pair, so they are asked first.
+    return joined.where(f"{_bitmap_filter(bar)} AND if(size = other_size, line > other_line, size > other_size)")
 
 
 def _in_tiles(postings: DataFrame, long_lists: DataFrame, bar: Fraction, sample: int | None = None) -> DataFrame:
