@@ -55,3 +55,21 @@ def salted_join(
     """
     dealt, copied = in_lanes(rows, summaries, on, row_id, heavy)
     return dealt.join(copied, [*on, "lane"]).drop("lane")
+
+
+class EvenJoin:
+    """Joins on one ``key`` whose heavy values are found once, from a stored table of each value's number of ``rows``.
+
+    Without a heavy value it is a plain join, so an algorithm that joins step after step pays for no lanes.
+    """
+
+    def __init__(self, sizes: DataFrame, key: str, rows: str):
+        heavy = heaviest(sizes, [key], F.col(rows) / ROWS_PER_LANE)
+        self._key, self._heavy = key, None if heavy.isEmpty() else heavy
+
+    def __call__(self, rows: DataFrame, summaries: DataFrame, how: str = "inner") -> DataFrame:
+        """The 'inner' or 'left' join of many rows per key to a few summaries per key."""
+        if self._heavy is None:
+            return rows.join(summaries, self._key, how)
+        dealt, copied = in_lanes(rows, summaries, [self._key], "*", self._heavy)
+        return dealt.join(copied, [self._key, "lane"], how).drop("lane")

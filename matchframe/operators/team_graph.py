@@ -1,4 +1,7 @@
-"""The graph whose nodes are teams and whose edges are their meetings."""
+"""The graph whose nodes are teams and whose edges are their meetings.
+
+One team may have met a large share of all others, and one pool may hold most teams. Joins on either are salted.
+"""
 
 from itertools import count
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.football import pair_key
 from matchframe.operators.history import team_games
+from matchframe.operators.skew import EvenJoin
 from matchframe.session import materialize
 
 
@@ -23,13 +27,15 @@ def team_strengths(matches: DataFrame, iterations: int = 10, prior_games: float
         .agg(F.expr("count(*) AS games"), F.expr("sum(greatest(gf, 0)) AS gf"), F.expr("sum(greatest(ga, 0)) AS ga"))
     )
     mean_goals = pairings.selectExpr("sum(gf) / sum(games)").first()[0]
+    teams = materialize(pairings.groupBy("team").agg(F.expr("sum(games) AS games"), F.expr("count(*) AS opponents")))
+    by_opponent = EvenJoin(teams.withColumnRenamed("team", "opponent"), "opponent", "opponents")
 
     def rate(goals: str, opposing: DataFrame) -> DataFrame:
-        faced = pairings.join(opposing.selectExpr("team AS opponent", "rating"), "opponent")
+        faced = by_opponent(pairings, opposing.selectExpr("team AS opponent", "rating"))
         rating = f"(sum({goals}) / {mean_goals}D + {prior_games}D) / (sum(games * rating) + {prior_games}D) AS rating"
         return materialize(faced.groupBy("team").agg(F.expr("sum(games) AS games"), F.expr(rating)))
 
-    attack = defence = pairings.groupBy("team").agg(F.expr("sum(games) AS games"), F.expr("1D AS rating"))
+    attack = defence = teams.selectExpr("team", "games", "1D AS rating")
     for _ in range(iterations if mean_goals else 0):
         attack = rate("gf", defence)
         defence = rate("ga", attack)
@@ -45,7 +51,9 @@ def team_pools(matches: DataFrame) -> DataFrame:
     links = pairings.selectExpr("first_team AS node", "second_team AS neighbour")
     members = materialize(connected_components(teams, links).withColumnRenamed("node", "team"))
     played = (
-        pairings.join(members.withColumnRenamed("team", "first_team"), "first_team")
+        pairings.groupBy(F.col("first_team").alias("team"), "league")
+        .agg(F.sum("matches").alias("matches"), F.min("lowest_id").alias("lowest_id"))
+        .join(members, "team")
         .groupBy("component")
         .agg(
             F.min("lowest_id").alias("pool_id"),
@@ -54,7 +62,8 @@ def team_pools(matches: DataFrame) -> DataFrame:
         )
     )
     pools = materialize(members.groupBy("component").agg(F.count("*").alias("pool_teams")).join(played, "component"))
-    return members.join(pools, "component").select("team", "pool_id", "pool_teams", "pool_matches", "pool_leagues")
+    by_pool = EvenJoin(pools, "component", "pool_teams")
+    return by_pool(members, pools).select("team", "pool_id", "pool_teams", "pool_matches", "pool_leagues")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -72,14 +81,18 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         own, other = (f"struct(xxhash64({step}, {end}) AS lot, {end} AS name)" for end in ("node", "neighbour"))
-        merge = materialize(links.groupBy("node").agg(F.expr(f"min(least({own}, {other})).name AS component")))
-        merges.append(merge)
+        lowest = F.expr(f"min(least({own}, {other})).name AS component")
+        merge = materialize(links.groupBy("node").agg(lowest, F.count("*").alias("degree")))
+        by_node, merge = EvenJoin(merge, "node", "degree"), merge.drop("degree")
+        merges.append((merge, by_node))
         for _ in range(2):
-            links = links.join(merge, "node").selectExpr("neighbour AS node", "component AS neighbour")
+            links = by_node(links, merge).selectExpr("neighbour AS node", "component AS neighbour")
 
-    steps = [nodes.selectExpr("node", "node AS component"), *merges]
-    labels = steps.pop()
-    for merge in reversed(steps):
-        later = labels.selectExpr("node AS component", "component AS final")
-        labels = merge.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
-    return labels
+    if not merges:
+        return nodes.selectExpr("node", "node AS component")
+    labels, _ = merges.pop()
+    final = "coalesce(component, node) AS component"
+    # Only its neighbours merge into a node, so a step's lanes also serve on the way back.
+    for merge, by_node in reversed(merges):
+        labels = by_node(merge.toDF("member", "node"), labels, "left").selectExpr("member AS node", final)
+    return nodes.select("node").join(labels, "node", "left").selectExpr("node", final)

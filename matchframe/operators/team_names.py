@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.operators.history import fixture_sides
+from matchframe.operators.skew import EvenJoin
 from matchframe.session import materialize
 
 
@@ -40,14 +41,26 @@ def link_names(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
 
 def respell(fixtures: DataFrame, links: DataFrame) -> DataFrame:
     """Rewrite ``home`` and ``away`` by the result of ``link_names``. Unlinked names stay."""
-    respelt = materialize(links.where("link = 'respelt'").select("team", "linked_team"))
+    names = materialize(links.select("team", "sides", "linked_team"))
     rewritten = fixtures
     for side in ("home", "away"):
-        joined = rewritten.join(respelt.withColumnRenamed("team", side), side, "left")
+        named = names.withColumnRenamed("team", side)
+        joined = EvenJoin(named, side, "sides")(rewritten, named.where(f"linked_team <> {side}").drop("sides"), "left")
         rewritten = joined.withColumn(side, F.coalesce("linked_team", side)).drop("linked_team")
     return rewritten.select(*fixtures.columns)
 
 
+def merge_spellings(matches: DataFrame) -> DataFrame:
+    """The matches with every club under the spelling that ``link_names`` gives it, so that its history is in one piece.
+
+    Otherwise a game recorded under a stray spelling is missing from the club's form, totals and head-to-head record.
+    """
+    known = materialize(fixture_sides(matches).groupBy("team").agg(F.count("*").alias("sides")))
+    keyed = known.withColumn("key", _spelling_key())
+    usual = keyed.groupBy("key").agg(F.expr("min(struct(-sides, team)).team AS linked_team"))
+    return respell(matches, keyed.join(usual, "key"))
+
+
 def _spelling_key() -> Column:
     return F.collate(F.trim(F.regexp_replace("team", r"[\s\p{Z}]+", " ")), "UNICODE_CI")
 

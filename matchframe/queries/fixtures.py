@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.operators import drift, features, fixtures
 from matchframe.operators.history import RECORD_COLUMNS, Timeline
 from matchframe.operators.season_preview import season_preview
-from matchframe.operators.team_names import link_names, respell
+from matchframe.operators.team_names import link_names, merge_spellings, respell
 from matchframe.plans.release import screen_fixtures
 from matchframe.queries import inputs
+from matchframe.session import materialize
 from matchframe.sources import fixture_files
 from matchframe.sources.documents import read_lists
 from matchframe.sources.store import set_aside
@@ -87,10 +88,14 @@ def link_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_names(inputs.accepted(spark, data_dir), inputs.matches(spark, data_dir))
 
 
-def linked_fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of every accepted fixture once its team names are respelt by ``link_team_names``."""
+def linked_fixture_features(spark: SparkSession, data_dir: str, whole_history: bool = False) -> DataFrame:
+    """The features of every accepted fixture once its team names are respelt by ``link_team_names``.
+
+    With ``whole_history``, the games recorded under a club's rarer spellings count as well.
+    """
     accepted, matches = inputs.accepted(spark, data_dir), inputs.matches(spark, data_dir)
-    rows = features.fixture_features(respell(accepted, link_names(accepted, matches)), matches)
+    history = materialize(merge_spellings(matches)) if whole_history else matches
+    rows = features.fixture_features(respell(accepted, link_names(accepted, matches)), history)
     return rows.select("fixture_id", "home", "away", "match_date", *features.FEATURE_COLUMNS)
 
 

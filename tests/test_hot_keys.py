@@ -10,6 +10,8 @@ from matchframe.operators.as_known import features_as_known
 from matchframe.operators.fixtures import with_league
 from matchframe.operators.splits import with_split
 from matchframe.operators.standings import table_positions
+from matchframe.operators.team_graph import team_pools, team_strengths
+from matchframe.operators.team_names import merge_spellings
 from matchframe.plans.training import store_training_table, update_training_table
 from matchframe.session import scratch_folder
 from tests.support import assert_same_rows, frame, matches_of, random_results, result, spark_conf
@@ -27,14 +29,15 @@ def refreshed(matches):
     return update_training_table(matches, matches.where(F.col("loaded_at") >= LAST_BUILD), folder)
 
 
+def largest_share(rows, on: list[str]) -> float:
+    sizes = rows.repartition(PARTITIONS, *on).groupBy(F.spark_partition_id()).count()
+    return sizes.selectExpr("coalesce(max(count) / sum(count), 0)").first()[0]
+
+
 @pytest.mark.parametrize("job", [features_as_known, table_positions, refreshed])
 def test_lanes_even_out_the_partitions_and_change_no_result(spark, monkeypatch, job):
     in_lanes, largest_shares = skew.in_lanes, []
 
-    def largest_share(rows, on: list[str]) -> float:
-        sizes = rows.repartition(PARTITIONS, *on).groupBy(F.spark_partition_id()).count()
-        return sizes.selectExpr("coalesce(max(count) / sum(count), 0)").first()[0]
-
     def measured_lanes(rows, summaries, on, row_id, heavy):
         dealt, copied = in_lanes(rows, summaries, on, row_id, heavy)
         if row_id == "match_id":
@@ -51,6 +54,30 @@ def test_lanes_even_out_the_partitions_and_change_no_result(spark, monkeypatch,
         assert with_lanes < 2 / PARTITIONS < 3 / PARTITIONS < without_lanes
 
 
+def first_strengths(matches):
+    return team_strengths(matches, iterations=1)
+
+
+@pytest.mark.parametrize("job", [first_strengths, team_pools, merge_spellings])
+def test_a_team_that_has_met_all_others_is_spread_over_lanes(spark, monkeypatch, job):
+    hub = [result(n, "2024-10-01", "House" if n % 9 else "HOUSE", f"Guest {n}", n % 4, n % 3) for n in range(900)]
+    matches = matches_of(spark, [*hub, result(1000, "2024-10-02", "Oak", "Elm", 1, 1)])
+    in_lanes, joins = skew.in_lanes, []
+
+    def recorded_lanes(rows, summaries, on, row_id, heavy):
+        dealt, copied = in_lanes(rows, summaries, on, row_id, heavy)
+        joins.append((dealt, on))
+        return dealt, copied
+
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unsplit = job(matches).toArrow()
+        monkeypatch.setattr(skew, "ROWS_PER_LANE", 3)
+        monkeypatch.setattr(skew, "in_lanes", recorded_lanes)
+        assert_same_rows(job(matches), unsplit)
+    dealt, on = joins[0]
+    assert largest_share(dealt, [*on, "lane"]) < 2 / PARTITIONS < 0.4 < largest_share(dealt, on)
+
+
 def test_the_split_never_shuffles_by_class(spark, capsys):
     with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         with_split(matches_of(spark, RECORDS)).explain()

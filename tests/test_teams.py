@@ -6,7 +6,7 @@ import pytest
 
 from matchframe.operators.standings import table_positions
 from matchframe.operators.team_graph import connected_components, team_pools, team_strengths
-from matchframe.operators.team_names import link_names, respell
+from matchframe.operators.team_names import link_names, merge_spellings, respell
 from tests import brute_force
 from tests.support import assert_same_rows, frame, matches_of, random_results, result, tuples
 
@@ -117,3 +117,13 @@ def test_respelling_rewrites_only_linked_names(named):
     respelt = [("Bréna Town", "Oak"), ("Bréna Town", "Bréna Town")]
     unchanged = [("Brena Town", "St Ives"), ("Elm", "Oak"), ("Bréna Twon", "St. Ivess")]
     assert_same_rows(respell(fixtures, link_names(fixtures, matches)).select("home", "away"), respelt + unchanged)
+
+
+def test_merging_spellings_gives_a_club_its_whole_history(named):
+    fixtures, matches = named
+    merged = merge_spellings(matches)
+    played = [("Bréna Town", "Oak"), ("Oak", "Bréna Town"), ("Bréna Town", "St. Ives"), ("Oak", "Oak B")]
+    assert_same_rows(merged.select("match_id", "home", "away"), [(n, *teams) for n, teams in enumerate(played)])
+    assert_same_rows(merged.drop("home", "away"), matches.drop("home", "away"))
+    links = link_names(fixtures, merged).where("link = 'respelt'")
+    assert_same_rows(links.select("linked_team", "games_linked").distinct(), [("Bréna Town", 3)])
