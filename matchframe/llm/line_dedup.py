@@ -107,28 +107,37 @@ def _matched_lines(lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFra
     long_lists = _postings(lines).where(_held_by(LONG_LIST)).groupBy("token").agg(F.count("*").alias("holders"))
     long_lists = long_lists.where(f"holders > {LONG_LIST}").orderBy(F.desc("holders"), "token")
     long_lists = stored(long_lists.limit(skew.HEAVY_KEYS))
-    shared = _postings(lines).join(F.broadcast(long_lists), "token", "left")
-    shared = stored(shared.where(f"holders IS NOT NULL OR {_held_by(CROWDED_FROM)}").drop("holders"))
 
     sample, longest, line_count = SAMPLE_GROWTH, long_lists.agg(F.max("holders")).first()[0] or 0, lines.count()
     while 4 * sample < longest:
-        signed = _signed(shared, settled)
+        signed = _signed(lines, settled)
         # Verifying takes a pass over the texts, which pays only if the next sample would give more pairs than lines.
-        if _expected_pairs(signed, long_lists, bar, sample * SAMPLE_GROWTH) > line_count:
-            tried = stored(_likeliest(_in_tiles(signed, long_lists, bar, sample), bar))
+        if _expected_candidates(signed, long_lists, bar, sample * SAMPLE_GROWTH) > line_count:
+            tried = stored(_likeliest(_beside_samples(signed, long_lists, bar, sample), bar))
             settled = stored(settled.union(_verified(tried, lines, texts, bar)).distinct())
         sample *= SAMPLE_GROWTH
 
-    over_rare = _over_rare_tokens(_postings(_signed(lines, settled)).where(f"NOT {_held_by(CROWDED_FROM)}"), bar)
-    crowded = _signed(shared.where(_held_by(CROWDED_FROM)), settled)
+    postings = _postings(_signed(lines, settled))
+    over_rare = _over_rare_tokens(postings.where(f"NOT {_held_by(CROWDED_FROM)}"), bar)
+    crowded = stored(postings.where(_held_by(CROWDED_FROM)))
     joined = over_rare.unionByName(_in_tiles(crowded, long_lists, bar))
     return settled.union(_verified(stored(_candidates(joined, bar)), lines, texts, bar))
 
 
-def _expected_pairs(postings: DataFrame, long_lists: DataFrame, bar: Fraction, sample: int) -> int:
-    """About how many pairs would pass the filters in a join to ``sample`` holders, judged by a share of the lines."""
-    scouts = postings.where(f"pmod(xxhash64('scout', abs(line)), {SAMPLE_GROWTH}) = 0")
-    return _passing(_in_tiles(scouts, long_lists, bar, sample), bar).count() * SAMPLE_GROWTH**2
+def _beside_samples(lines: DataFrame, long_lists: DataFrame, bar: Fraction, sample: int) -> DataFrame:
+    """The unsettled lines' postings in the long lists, each beside about ``sample`` others of its list."""
+    listed = stored(_postings(lines).join(F.broadcast(long_lists), "token", "left_semi"))
+    return _in_tiles(listed, long_lists, bar, sample)
+
+
+def _expected_candidates(lines: DataFrame, long_lists: DataFrame, bar: Fraction, sample: int) -> float:
+    """About how many candidates a join to ``sample`` holders could give, judged by a share of the lines.
+
+    It decides only whether a step that lightens the exact join is worth taking, and so changes no result.
+    """
+    scouts = lines.where(f"pmod(xxhash64('scout', place), {SAMPLE_GROWTH}) = 0")
+    found = _passing(_beside_samples(scouts, long_lists, bar, sample), bar).selectExpr("sum(1 / needed)").first()[0]
+    return (found or 0) * SAMPLE_GROWTH**2
 
 
 def _words(line: Column) -> Column:
