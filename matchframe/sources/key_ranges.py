@@ -1,9 +1,12 @@
-"""Finding a few keys in a large Parquet table by the statistics that Parquet keeps anyway.
+"""Finding a few keys in a large Parquet table, without opening most of its files or reading most of their pages.
 
 Rows are written in the order of their key and in small pages. Every file, row group and page then
 spans a narrow range of keys, and a filter that Spark can push down skips all that span no wanted key.
+A table of the files' spans spares a lookup even their footers.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -19,6 +22,9 @@ RANGES = 64
 # Spark hands Parquet each value of an IN list only up to ten values, and beyond that in effect just their span.
 FAN_OUT = 8
 
+# The lowest and the highest key of a range, as SQL.
+Bounds = tuple[str, str]
+
 
 def ordered_writer(rows: DataFrame, key: str) -> DataFrameWriter:
     """Writes the rows in the order of ``key``. The rows of a heavy key are spread over several files."""
@@ -26,17 +32,51 @@ def ordered_writer(rows: DataFrame, key: str) -> DataFrameWriter:
     return rows.orderBy(key, F.xxhash64(*plain)).write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
 
 
-def covering_filter(wanted: DataFrame, key: str) -> Column:
-    """A filter of bounded size that passes every value of ``key`` in ``wanted``, null included, and few others."""
-    keys = wanted.select(F.col(key).alias("key")).distinct()
-    ranges = _as_literals(keys.selectExpr("key AS low", "key AS high"), LISTED_KEYS + 1)
-    conditions = [f"`{key}` IS NULL"] if (None, None) in ranges else []
-    if len(ranges) > LISTED_KEYS:
-        slices = keys.dropna().repartitionByRange(RANGES, "key").groupBy(F.spark_partition_id())
-        ranges = _as_literals(slices.agg(F.min("key").alias("low"), F.max("key").alias("high")), RANGES)
-    conditions += _nested(f"`{key}`", [bounds for bounds in ranges if bounds != (None, None)])
-    # A lambda keeps the filter out of whole-stage code generation, which can't split so long a condition into methods.
-    return F.expr(f"({' OR '.join(conditions) or 'false'}) AND exists(array(`{key}`), key -> true)")
+def file_spans(scan: DataFrame, key: str, folder_name: str) -> DataFrame:
+    """Each ``file`` of a scan, by its path within the folder, with its ``low`` and ``high`` key and ``has_null``."""
+    keys = scan.select(F.col("_metadata.file_path").alias("url"), F.col(key).alias("key"))
+    figures = [F.min("key").alias("low"), F.max("key").alias("high"), F.bool_or(F.isnull("key")).alias("has_null")]
+    encoded = F.replace(F.substring_index("url", f"/{folder_name}/", -1), F.lit("+"), F.lit("%2B"))
+    return keys.groupBy("url").agg(*figures).withColumn("file", F.url_decode(encoded)).drop("url")
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """A bounded number of rising ranges that hold all wanted values of ``key``, and few others."""
+
+    key: str
+    ranges: Sequence[Bounds]
+    with_null: bool
+
+    @classmethod
+    def covering(cls, wanted: DataFrame, key: str) -> "KeyRanges":
+        keys = wanted.select(F.col(key).alias("key")).distinct()
+        ranges = _as_literals(keys.selectExpr("key AS low", "key AS high"), LISTED_KEYS + 1)
+        with_null = (None, None) in ranges
+        if len(ranges) > LISTED_KEYS:
+            slices = keys.dropna().repartitionByRange(RANGES, "key").groupBy(F.spark_partition_id())
+            ranges = _as_literals(slices.agg(F.min("key").alias("low"), F.max("key").alias("high")), RANGES)
+        return cls(key, [bounds for bounds in ranges if bounds != (None, None)], with_null)
+
+    def row_filter(self) -> Column:
+        """Passes the rows whose key lies in a range, in a form that Parquet can skip pages by."""
+        key = f"`{self.key}`"
+
+        def within(ranges: Sequence[Bounds]) -> list[str]:
+            if ranges and all(low == high for low, high in ranges):
+                return [f"{key} IN ({', '.join(low for low, _ in ranges)})"]
+            return [f"{key} >= {low} AND {key} <= {high}" for low, high in ranges]
+
+        # A lambda keeps the filter out of whole-stage code generation, which can't split so long a condition.
+        return self._any(within, f"{key} IS NULL") & F.expr(f"exists(array({key}), key -> true)")
+
+    def span_filter(self) -> Column:
+        """Passes the rows of ``file_spans`` whose file may hold a key that lies in a range."""
+        return self._any(lambda ranges: [f"high >= {low} AND low <= {high}" for low, high in ranges], "has_null")
+
+    def _any(self, meets: Callable[[Sequence[Bounds]], list[str]], meets_null: str) -> Column:
+        conditions = [*([meets_null] if self.with_null else []), *_nested(self.ranges, meets)]
+        return F.expr(" OR ".join(conditions) or "false")
 
 
 def _as_literals(ranges: DataFrame, most: int) -> list[tuple[str | None, str | None]]:
@@ -49,16 +89,14 @@ def _as_literals(ranges: DataFrame, most: int) -> list[tuple[str | None, str | N
     return [tuple(row) for row in ranges.orderBy("low").select(*literals).take(most)]
 
 
-def _nested(key: str, ranges: list[tuple[str, str]]) -> list[str]:
-    """Conditions of which one holds just for keys in the ranges. They nest like a tree, so a row meets few of them."""
-    if len(ranges) > FAN_OUT:
-        size = FAN_OUT
-        while size * FAN_OUT < len(ranges):
-            size *= FAN_OUT
-        return [
-            f"{key} >= {some[0][0]} AND {key} <= {some[-1][1]} AND ({' OR '.join(_nested(key, list(some)))})"
-            for some in batched(ranges, size)
-        ]
-    if ranges and all(low == high for low, high in ranges):
-        return [f"{key} IN ({', '.join(low for low, _ in ranges)})"]
-    return [f"{key} >= {low} AND {key} <= {high}" for low, high in ranges]
+def _nested(ranges: Sequence[Bounds], meets: Callable[[Sequence[Bounds]], list[str]]) -> list[str]:
+    """Conditions of which one holds just where a range is met. They nest like a tree, so a row is tried on few."""
+    if len(ranges) <= FAN_OUT:
+        return meets(ranges)
+    size = FAN_OUT
+    while size * FAN_OUT < len(ranges):
+        size *= FAN_OUT
+    return [
+        f"{meets([(some[0][0], some[-1][1])])[0]} AND ({' OR '.join(_nested(some, meets))})"
+        for some in batched(ranges, size)
+    ]

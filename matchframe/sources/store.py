@@ -9,7 +9,7 @@ has one writer at a time.
 import logging
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,20 +19,30 @@ from pyspark.sql.types import StructType
 from matchframe.session import hadoop_path
 from matchframe.sources.files import glob_literal
 from matchframe.sources.journal import Journal
-from matchframe.sources.key_ranges import covering_filter, ordered_writer
+from matchframe.sources.key_ranges import KeyRanges, file_spans, ordered_writer
 
 log = logging.getLogger(__name__)
 
 # Readers merge a table's changes; beyond this many, a writer folds the newer ones into one.
 MAX_CHANGES = 16
 
+# An ordered folder of more files than this gets a table of their key spans. Fewer are quicker opened than looked up.
+INDEXED_FROM = 64
+
+# A lookup names up to this many files of a folder. If it needs more, it reads the folder.
+NAMED_FILES = 4_096
+
 
 class Change(NamedTuple):
-    """The folder of the rows that a write brought, that of the keys it replaced if any, and its bytes."""
+    """The folder of the rows that a write brought, that of the keys it replaced if any, and its bytes.
+
+    Each of the two that is ``indexed`` has the key spans of its files in the folder ``spans-<its name>``.
+    """
 
     rows: str
     keys: str | None
     size: int
+    indexed: Sequence[str] = ()
 
 
 class Manifest(NamedTuple):
@@ -52,7 +62,7 @@ class StoredTable:
     holds, which makes a replayed batch harmless.
 
     A table that is created ``ordered`` writes every change in the order of its first key column, so
-    that a lookup reads only the pages that its keys fall in, however large the table has grown.
+    that a lookup reads only the files and pages that its keys fall in, however large the table has grown.
     """
 
     def __init__(
@@ -80,10 +90,12 @@ class StoredTable:
 
     def live_folders(self) -> set[str]:
         """The data folders that the current table is read from."""
-        names = {name for change in self._manifest().changes for name in (change.rows, change.keys) if name}
-        return {f"{self.path}/{name}" for name in names}
+        changes = self._manifest().changes
+        names = {name for change in changes for name in (change.rows, change.keys) if name}
+        spans = {f"spans-{name}" for change in changes for name in change.indexed}
+        return {f"{self.path}/{name}" for name in names | spans}
 
-    def read(self, keys: Column | None = None) -> DataFrame:
+    def read(self, keys: Column | KeyRanges | None = None) -> DataFrame:
         """The table as it is now, or what passes a filter on its key. Later changes don't alter the returned rows."""
         manifest = self._manifest()
         if not manifest.changes:
@@ -92,7 +104,7 @@ class StoredTable:
 
     def near(self, wanted: DataFrame) -> DataFrame:
         """All rows that share their first key column with ``wanted``, and in an ordered table few others."""
-        return self.read(covering_filter(wanted, self.key[0]) if self._ordered else None)
+        return self.read(KeyRanges.covering(wanted, self.key[0]) if self._ordered else None)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that share a key with ``wanted``."""
@@ -119,14 +131,17 @@ class StoredTable:
             self._add(change._replace(keys=change.keys or change.rows), rows.schema, batch)
 
     def _merged(
-        self, manifest: Manifest, changes: Sequence[Change], wanted: Column | None = None
+        self, manifest: Manifest, changes: Sequence[Change], wanted: Column | KeyRanges | None = None
     ) -> tuple[DataFrame, DataFrame | None]:
         """The rows of some consecutive changes that no later one of them replaces, and the keys they replace."""
         schema, key = StructType.fromJson(manifest.schema), manifest.key
+        ranges, passing = (wanted, wanted.row_filter()) if isinstance(wanted, KeyRanges) else (None, wanted)
 
+        @cache
         def scan(folder: str, number: int) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(glob_literal(f"{self.path}/{folder}"))
-            return (rows if wanted is None else rows.where(wanted)).withColumn("_change", F.lit(number))
+            files = self._files_meeting(ranges, folder) if ranges and folder in changes[number].indexed else None
+            rows = self._open(folder, schema, files)
+            return (rows if passing is None else rows.where(passing)).withColumn("_change", F.lit(number))
 
         rows = reduce(DataFrame.unionByName, (scan(change.rows, n) for n, change in enumerate(changes)))
         # The table's oldest change has nothing before it to replace.
@@ -140,6 +155,19 @@ class StoredTable:
         current = rows.alias("old").join(newest.alias("new"), F.expr(outdated), "left_anti")
         return current.select(*schema.names), newest.select(*key)
 
+    def _open(self, folder: str, schema: StructType, files: list[str] | None = None) -> DataFrame:
+        """The rows of a folder, or of just these files in it."""
+        reader, path = self.spark.read.schema(schema), f"{self.path}/{folder}"
+        if files is None:
+            return reader.parquet(glob_literal(path))
+        return reader.option("basePath", path).parquet(*(glob_literal(f"{path}/{file}") for file in files))
+
+    def _files_meeting(self, ranges: KeyRanges, folder: str) -> list[str] | None:
+        """The files of an indexed folder that may hold a key in the ranges, unless they are too many to name."""
+        spans = self.spark.read.parquet(glob_literal(f"{self.path}/spans-{folder}"))
+        files = [row.file for row in spans.where(ranges.span_filter()).select("file").take(NAMED_FILES + 1)]
+        return files if len(files) <= NAMED_FILES else None
+
     def _add(self, change: Change, schema: StructType, batch: int | None) -> None:
         manifest = self._manifest()
         stored = StructType.fromJson(manifest.schema) if manifest.schema else schema
@@ -160,17 +188,23 @@ class StoredTable:
         self._commit(manifest._replace(changes=[*changes[:spared], self._write(rows, keys if spared else None)]))
 
     def _write(self, rows: DataFrame, keys: DataFrame | None = None) -> Change:
-        def save(part: DataFrame, folder: str, partition_by: list[str]) -> None:
-            writer = ordered_writer(part, (self.key or self._manifest().key)[0]) if self._ordered else part.write
-            writer.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        name, indexed = uuid.uuid4().hex, []
+        order = (self.key or self._manifest().key)[0] if self._ordered else None
 
-        name = uuid.uuid4().hex
-        save(rows, f"rows-{name}", self.partition_by)
+        def save(part: DataFrame, folder: str, partition_by: list[str]) -> int:
+            writer = ordered_writer(part, order) if order else part.write
+            writer.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+            system, path = hadoop_path(self.spark, f"{self.path}/{folder}")
+            written = system.getContentSummary(path)
+            if order and written.getFileCount() > INDEXED_FROM:
+                file_spans(self._open(folder, part.schema), order, folder).write.parquet(f"{self.path}/spans-{folder}")
+                indexed.append(folder)
+            return written.getLength()
+
+        size = save(rows, f"rows-{name}", self.partition_by)
         if keys is not None:
             save(keys, f"keys-{name}", [])
-        system, folder = hadoop_path(self.spark, f"{self.path}/rows-{name}")
-        size = system.getContentSummary(folder).getLength()
-        return Change(f"rows-{name}", None if keys is None else f"keys-{name}", size)
+        return Change(f"rows-{name}", None if keys is None else f"keys-{name}", size, indexed)
 
     def _manifest(self) -> Manifest:
         manifest = Manifest(**(self._manifests.last() or {}))
