@@ -142,10 +142,13 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words every document loses to earlier passages of 50 words or more, and a digest of those left."""
+    """How many words every document loses to earlier passages of 50 words or more, and a digest of those left.
+
+    A null text has no words, like an empty one.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = remove_repeated_passages(docs, window=50, report_column="spans")
-    kept = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " ")).alias("kept")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " ")).alias("kept")
     removed = F.expr("aggregate(spans, 0L, (words, span) -> words + span.end - span.start) AS n_removed")
     return cleaned.select("doc_id", kept, removed).selectExpr(
         "doc_id",

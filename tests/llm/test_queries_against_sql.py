@@ -1,6 +1,10 @@
 """The corpus queries that have a plain SQL definition give its rows, columns and types."""
 
+import random
+
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from matchframe.llm import plain_sql, queries
@@ -13,12 +17,36 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def awkward_corpus(tmp_path_factory) -> str:
+    """Made-up texts that borrow from each other, full of letters and blanks that Unicode and ASCII rules tell apart."""
+    chance, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
+    stems = ["Ab", "aB", "É", "é", "İ", "\N{KELVIN SIGN}", "k", "😀", "\ufb01", "a1", "7", "x_y", "@[`{", "\x7f", "\0"]
+    gaps = [" "] * 12 + ["  ", "\t", "\r\n", "\v", "\f", "\x1c", "\x85", "\xa0", "\u2003"]
+    texts = [" \t\n", "", *(" ".join(map(str, range(words))) for words in (19, 20, 49, 49, 50, 50, 51))]
+    for _ in range(150):
+        own = "".join(chance.choice(gaps) + chance.choice(stems) for _ in range(chance.randrange(150)))
+        texts.append(own + chance.choice(gaps) + chance.choice(texts)[chance.randrange(40) :])
+    texts += [None, *texts[-5:]]
+    documents = {
+        "doc_id": [2**63 - 1, -(2**63), *chance.sample(range(-500, 500), len(texts) - 2)],
+        "text": texts,
+        "lang": chance.choices(["en", "", None, "rare"], [20, 5, 5, 1], k=len(texts)),
+        "source": chance.choices(["web", "Web", "", None, "😀", "\ufb01"], k=len(texts)),
+    }
+    pq.write_table(pa.table(documents), folder / "documents.parquet")
+    pq.write_table(pa.table({"text": [None, "", *texts[20:23], texts[20]]}), folder / "benchmark.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("query", DEFINITIONS)
-def test_query_gives_the_rows_of_its_sql(spark, medium_tables, query):
+@pytest.mark.parametrize("corpus", ["medium_tables", "awkward_corpus"])
+def test_query_gives_the_rows_of_its_sql(spark, request, corpus, query):
+    folder = request.getfixturevalue(corpus)
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{medium_tables}/{table}.parquet'")
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
         expected = connection.sql(DEFINITIONS[query]).to_arrow_table()
-    actual = query(spark, medium_tables).toArrow()
+    actual = query(spark, folder).toArrow()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
