@@ -76,7 +76,7 @@ def remove_repeated_lines(
     texts = docs.select(key, F.col(text_column).alias("text"))
 
     lines = stored(_with_prefixes(_token_sets(texts), counters, bar))
-    originals = lines.join(_matched_lines(lines, texts, bar), "line", "left_anti").select("place.*")
+    originals = _by_line(lines, _matched_lines(lines, texts, bar), "left_anti").select("place.*")
     # A document's lines are scattered over all tasks, so there is nothing to gather before the shuffle.
     numbers = _flat_keyed(originals).repartition(*FLAT_KEY)
     kept = numbers.groupBy(*FLAT_KEY).agg(F.collect_list("number").alias("kept"))
@@ -101,6 +101,11 @@ def _flat_keyed(rows: DataFrame) -> DataFrame:
     return rows.select("*", "document.content", name, "document.unnamed").drop("document")
 
 
+def _by_line(lines: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
+    """Join lines to some of their numbers. Those grow with the corpus, and hashing them spares sorting the lines."""
+    return lines.join(numbers.hint("shuffle_hash"), "line", how)
+
+
 def _matched_lines(lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFrame:
     """Every ``line`` that matches an earlier one. The last join is exact; the steps before it only lighten it."""
     settled = _verified(stored(_likeliest(_beside_predecessors(lines), bar)), lines, texts, bar)
@@ -117,9 +122,11 @@ def _matched_lines(lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFra
             settled = stored(settled.union(_verified(tried, lines, texts, bar)).distinct())
         sample *= SAMPLE_GROWTH
 
-    postings = _postings(_signed(lines, settled))
-    over_rare = _over_rare_tokens(postings.where(f"NOT {_held_by(CROWDED_FROM)}"), bar)
-    crowded = stored(postings.where(_held_by(CROWDED_FROM)))
+    signed = _signed(lines, settled)
+    over_rare = _over_rare_tokens(_postings(signed).where(f"NOT {_held_by(CROWDED_FROM)}"), bar)
+    # Only the lines with a crowded token in their prefix are shuffled a second time.
+    in_crowds = signed.where(_held_by(CROWDED_FROM, "array_max(prefix)"))
+    crowded = stored(_postings(in_crowds).where(_held_by(CROWDED_FROM)))
     joined = over_rare.unionByName(_in_tiles(crowded, long_lists, bar))
     return settled.union(_verified(stored(_candidates(joined, bar)), lines, texts, bar))
 
@@ -221,7 +228,7 @@ def _postings(lines: DataFrame) -> DataFrame:
 
 def _signed(rows: DataFrame, settled: DataFrame) -> DataFrame:
     """The rows with the numbers of the settled lines negated."""
-    marked = rows.join(settled.withColumn("settled", F.lit(True)), "line", "left")
+    marked = _by_line(rows, settled.withColumn("settled", F.lit(True)), "left")
     return marked.withColumn("line", F.expr("if(settled, -line, line)")).drop("settled")
 
 
@@ -333,7 +340,8 @@ def _in_tiles(postings: DataFrame, long_lists: DataFrame, bar: Fraction, sample:
 
 def _verified(candidates: DataFrame, lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFrame:
     """The later ``line`` of the stored candidates that really are similar. Only their lines are tokenised again."""
-    involved = lines.join(candidates.selectExpr("explode(array(line, other_line)) AS line"), "line", "left_semi")
+    numbers = candidates.selectExpr("explode(array(line, other_line)) AS line").distinct()
+    involved = _by_line(lines, numbers, "left_semi")
     wanted = involved.groupBy("place.document").agg(F.expr("collect_list(struct(line, size, place.number)) AS wanted"))
     if candidates.count() <= BROADCAST_CANDIDATES:
         wanted = F.broadcast(wanted)
