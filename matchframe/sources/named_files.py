@@ -7,7 +7,7 @@ Hadoop's own committer does. Either way a file is replaced in one step and no te
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import batched
@@ -104,13 +104,19 @@ def _write_through_hadoop(files: DataFrame, folder: str) -> None:
     try:
         line = F.regexp_replace(F.coalesce("text", F.lit("")), r"\n\z", "")
         files.withColumn("text", line).write.partitionBy("name").text(staging, compression="none", lineSep="\n")
-        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-            for some in batched(partitions(), 100 * RENAMES_AT_ONCE):
-                list(pool.map(move, some))
+        move_each(partitions(), move)
     finally:
         system.delete(staged, True)
 
 
+def move_each[File](files: Iterable[File], move: Callable[[File], None]) -> None:
+    """Move many files, several at a time, since a rename mostly waits for the file system."""
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        for some in batched(files, 100 * RENAMES_AT_ONCE):
+            for moving in [pool.submit(move, file) for file in some]:
+                moving.result()
+
+
 def move_over(spark: SparkSession, system: JavaObject, source: JavaObject, target: JavaObject) -> None:
     """Rename a file, replacing any that has its new name. That is one step wherever the file system allows."""
     if system.exists(target):

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from matchframe.session import hadoop_path
 from matchframe.sources.journal import Journal, write_text
-from matchframe.sources.named_files import move_over
+from matchframe.sources.named_files import move_each, move_over
 
 
 class FileSeries:
@@ -54,8 +54,8 @@ class FileSeries:
 
     def finish(self) -> None:
         """Move any files of the last committed series that aren't in their places yet."""
-        for name, staged in self._unmoved().items():
-            move_over(self._spark, self._system, self._path(staged), self._path(name))
+        staged = self._unmoved()
+        move_each(staged, lambda name: move_over(self._spark, self._system, self._path(staged[name]), self._path(name)))
 
     def _unmoved(self) -> dict[str, str]:
         commit = self._commits.last()
