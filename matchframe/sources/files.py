@@ -5,7 +5,7 @@ its format then joins up again, so that no task ever holds a whole long file.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count, pairwise
 
 import numpy as np
@@ -31,13 +31,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 class TextFiles:
-    """The one file that ``source`` names, or else the files with a suffix in that folder. A missing one has none."""
+    """The one file that ``source`` names, or else the files with a suffix in that folder. A missing one has none.
 
-    def __init__(self, spark: SparkSession, source: str, suffix: str):
+    ``numbers`` narrows a folder to the files named ``<number><suffix>``, and no other is opened.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, suffix: str, numbers: Sequence[int] | None = None):
         system, path = hadoop_path(spark, source)
+        stem = "*" if numbers is None else "{" + ",".join(map(str, numbers)) + "}"
         self._spark = spark
         self._paths = [glob_literal(source)] if system.exists(path) else []
-        self._pattern = "*" if system.isFile(path) else f"*{suffix}"
+        self._pattern = "*" if system.isFile(path) else stem + suffix
         self._files = self._load("binaryFile")
         self._is_long = F.col("_metadata.file_size") > SHORT_FILE_BYTES
 

@@ -2,7 +2,7 @@
 
 Rows are written in the order of their key and in small pages. Every file, row group and page then
 spans a narrow range of keys, and a filter that Spark can push down skips all that span no wanted key.
-A table of the files' spans spares a lookup even their footers.
+A table of the files' spans spares a lookup even their footers, however many keys it wants.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from matchframe.operators.ordering import with_running_sums
+
 ROWS_PER_PAGE = 256
 
 # Up to this many keys are looked up one by one. More are covered by a few ranges that hold equally many.
@@ -42,21 +44,26 @@ def file_spans(scan: DataFrame, key: str, folder_name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """A bounded number of rising ranges that hold all wanted values of ``key``, and few others."""
+    """A bounded number of rising ranges that hold all wanted values of ``key``.
+
+    Values too many to get a range each are also kept as the table ``unlisted``.
+    """
 
     key: str
     ranges: Sequence[Bounds]
     with_null: bool
+    unlisted: DataFrame | None = None
 
     @classmethod
     def covering(cls, wanted: DataFrame, key: str) -> "KeyRanges":
         keys = wanted.select(F.col(key).alias("key")).distinct()
         ranges = _as_literals(keys.selectExpr("key AS low", "key AS high"), LISTED_KEYS + 1)
-        with_null = (None, None) in ranges
+        with_null, unlisted = (None, None) in ranges, None
         if len(ranges) > LISTED_KEYS:
-            slices = keys.dropna().repartitionByRange(RANGES, "key").groupBy(F.spark_partition_id())
+            unlisted = keys.dropna()
+            slices = unlisted.repartitionByRange(RANGES, "key").groupBy(F.spark_partition_id())
             ranges = _as_literals(slices.agg(F.min("key").alias("low"), F.max("key").alias("high")), RANGES)
-        return cls(key, [bounds for bounds in ranges if bounds != (None, None)], with_null)
+        return cls(key, [bounds for bounds in ranges if bounds != (None, None)], with_null, unlisted)
 
     def row_filter(self) -> Column:
         """Passes the rows whose key lies in a range, in a form that Parquet can skip pages by."""
@@ -70,15 +77,33 @@ class KeyRanges:
         # A lambda keeps the filter out of whole-stage code generation, which can't split so long a condition.
         return self._any(within, f"{key} IS NULL") & F.expr(f"exists(array({key}), key -> true)")
 
-    def span_filter(self) -> Column:
-        """Passes the rows of ``file_spans`` whose file may hold a key that lies in a range."""
-        return self._any(lambda ranges: [f"high >= {low} AND low <= {high}" for low, high in ranges], "has_null")
+    def files_among(self, spans: DataFrame) -> DataFrame:
+        """Each ``file`` of ``file_spans`` that spans a wanted value."""
+        met = self._any(lambda ranges: [f"high >= {low} AND low <= {high}" for low, high in ranges], "has_null")
+        if self.unlisted is None:
+            return spans.where(met).select("file")
+        # A few stragglers, such as late results, stretch a range over many files that hold none of them.
+        for_null = spans.where(F.col("has_null") & F.lit(self.with_null)).select("file")
+        return _spanning(spans.where(met), self.unlisted).union(for_null).distinct()
 
     def _any(self, meets: Callable[[Sequence[Bounds]], list[str]], meets_null: str) -> Column:
         conditions = [*([meets_null] if self.with_null else []), *_nested(self.ranges, meets)]
         return F.expr(" OR ".join(conditions) or "false")
 
 
+def _spanning(spans: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each ``file`` that spans one of the keys.
+
+    Keys and the ends of the spans are put into one order, along which the keys are counted. A file
+    spans a key just if the count rises between its two ends, so no key is ever paired with a file.
+    """
+    ends = spans.where("low IS NOT NULL").selectExpr("stack(2, low, -1, high, 1) AS (key, side)", "file", "0 AS wanted")
+    points = keys.selectExpr("key", "0 AS side", "'' AS file", "1 AS wanted")
+    counted = with_running_sums(ends.union(points), ["key", "side", "file"], ["wanted"])
+    inside = counted.where("side <> 0").groupBy("file").agg(F.expr("sum(side * wanted_so_far) AS keys"))
+    return inside.where("keys > 0").select("file")
+
+
 def _as_literals(ranges: DataFrame, most: int) -> list[tuple[str | None, str | None]]:
     """The first ranges in rising order, with their bounds as SQL."""
     kind = ranges.schema["low"].dataType.simpleString()

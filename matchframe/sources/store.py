@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchframe.session import hadoop_path
+from matchframe.session import hadoop_path, temporary_scratch
 from matchframe.sources.files import glob_literal
 from matchframe.sources.journal import Journal
 from matchframe.sources.key_ranges import KeyRanges, file_spans, ordered_writer
@@ -163,9 +163,10 @@ class StoredTable:
         return reader.option("basePath", path).parquet(*(glob_literal(f"{path}/{file}") for file in files))
 
     def _files_meeting(self, ranges: KeyRanges, folder: str) -> list[str] | None:
-        """The files of an indexed folder that may hold a key in the ranges, unless they are too many to name."""
+        """The files of an indexed folder that span a wanted key, unless they are too many to name."""
         spans = self.spark.read.parquet(glob_literal(f"{self.path}/spans-{folder}"))
-        files = [row.file for row in spans.where(ranges.span_filter()).select("file").take(NAMED_FILES + 1)]
+        with temporary_scratch(self.spark):
+            files = [row.file for row in ranges.files_among(spans).take(NAMED_FILES + 1)]
         return files if len(files) <= NAMED_FILES else None
 
     def _add(self, change: Change, schema: StructType, batch: int | None) -> None:
