@@ -118,7 +118,9 @@ def _matched_lines(lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFra
         signed = _signed(lines, settled)
         # Verifying takes a pass over the texts, which pays only if the next sample would give more pairs than lines.
         if _expected_candidates(signed, long_lists, bar, sample * SAMPLE_GROWTH) > line_count:
-            tried = stored(_likeliest(_beside_samples(signed, long_lists, bar, sample), bar))
+            # Colliding bits make some false partners look nearest, so the few lines still left try several.
+            partners = math.isqrt(sample // SAMPLE_GROWTH)
+            tried = stored(_likeliest(_beside_samples(signed, long_lists, bar, sample), bar, partners))
             settled = stored(settled.union(_verified(tried, lines, texts, bar)).distinct())
         sample *= SAMPLE_GROWTH
 
@@ -278,9 +280,10 @@ def _candidates(joined: DataFrame, bar: Fraction) -> DataFrame:
     return pairs.where("count >= needed").select("line", "other_line")
 
 
-def _likeliest(joined: DataFrame, bar: Fraction) -> DataFrame:
-    """Per line, the one partner whose bitmap is nearest."""
-    return _passing(joined, bar).groupBy("line").agg(F.min_by("other_line", "differing").alias("other_line"))
+def _likeliest(joined: DataFrame, bar: Fraction, partners: int = 1) -> DataFrame:
+    """Per line, up to so many ``partners``: each has the nearest bitmap in its own share of the other lines."""
+    shares = _passing(joined, bar).groupBy("line", F.expr(f"pmod(xxhash64(other_line), {partners}) AS share"))
+    return shares.agg(F.min_by("other_line", "differing").alias("other_line")).drop("share")
 
 
 def _beside_predecessors(lines: DataFrame) -> DataFrame:
