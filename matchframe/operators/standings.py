@@ -5,16 +5,24 @@ day's results are logged as moves: a team leaves one standing and enters another
 then 1 plus the net moves, on earlier days, into better standings. "Earlier days" is covered by
 spans of 1, 2, 4, ... match days, as in a Fenwick tree, so the work grows with the number of games
 times the logarithm of the number of days, whatever the number of teams.
+
+A table that fits into a task is shuffled once and counted there, so its spans never reach the disk.
+Only the spans of a larger one are spread over the cluster.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators.history import both_sides, team_games
 from matchframe.operators.ordering import with_running_sums
-from matchframe.operators.skew import salted_join
-from matchframe.session import materialize
+from matchframe.operators.skew import heavy_keys, salted_join
+from matchframe.session import materialize, task_count
 
+TABLE = ["league", "season"]
 TABLE_DAY = ["table_id", "day_no"]
 # What orders a table, most important first, and what one game adds to each.
 STANDING = {"points": "points", "goal_difference": "bigint(gf) - ga", "goals": "gf"}
@@ -26,7 +34,80 @@ def table_positions(matches: DataFrame) -> DataFrame:
     A table lists only teams that have played in it. Equal teams share a position, and an unlisted
     team has none.
     """
-    numbered = materialize(_with_table_day(matches.where("league IS NOT NULL AND season IS NOT NULL")))
+    results = matches.where("league IS NOT NULL AND season IS NOT NULL").select(
+        "match_id", *TABLE, "match_date", "home", "away", "home_goals", "away_goals"
+    )
+    large = F.broadcast(materialize(heavy_keys(results, TABLE)))
+    if large.isEmpty():
+        return _within_tasks(results)
+    ordinary = _within_tasks(results.join(large, TABLE, "left_anti"))
+    return ordinary.union(_across_tasks(materialize(results.join(large, TABLE, "left_semi"))))
+
+
+def _within_tasks(results: DataFrame) -> DataFrame:
+    """Positions in tables that each fit into a task, which holds one batch and one unfinished table at a time."""
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()[0]
+            codes = [rows[name].dictionary_encode().indices.to_numpy() for name in TABLE]
+            table = np.diff(codes, prepend=0).any(axis=0).cumsum()
+            if finished := np.searchsorted(table, table[-1]):
+                yield _placed(rows[:finished], table[:finished])
+            held = [rows[finished:]]
+        yield from (_placed(rows, np.zeros(len(rows), np.int64)) for rows in held)
+
+    figures = (f"int(NULL) AS {name}" for name in ("table_size", "home_position", "away_position"))
+    in_order = results.repartition(task_count(results.sparkSession), *TABLE).sortWithinPartitions(*TABLE, "match_date")
+    placed = in_order.mapInArrow(place, results.selectExpr("match_id", *figures).schema)
+    return placed.selectExpr("*", "abs(home_position - away_position) AS position_gap")
+
+
+def _placed(rows: pa.RecordBatch, table: np.ndarray) -> pa.RecordBatch:
+    """Table sizes and positions for the matches of whole tables, given in order of ``table`` and day."""
+    days = (np.diff(rows["match_date"].cast(pa.int32()).to_numpy(), prepend=0) != 0).cumsum()
+    day_no = days - days[np.searchsorted(table, table)]
+    bits = int(day_no.max()).bit_length()
+    table_day = table << bits | day_no
+    team = pa.concat_arrays([rows["home"], rows["away"]]).dictionary_encode().indices.to_numpy()
+    member = np.tile(table, 2) * len(team) + team
+    team_days, game, place = np.unique(member << bits | np.tile(day_no, 2), return_index=True, return_inverse=True)
+    member, day = team_days >> bits, np.tile(table_day, 2)[game]
+    listed = np.diff(member, prepend=-1) == 0
+
+    scored = np.concatenate([rows["home_goals"].to_numpy(), rows["away_goals"].to_numpy()]).astype(np.int64)
+    lead = scored - np.roll(scored, len(rows))
+    daily = np.zeros((len(STANDING), len(day)), np.int64)
+    for sums, gain in zip(daily, (3 * (lead > 0) + (lead == 0), lead, scored)):
+        np.add.at(sums, place, gain)
+    evening = daily.cumsum(axis=1)
+    evening -= (evening - daily)[:, np.searchsorted(member, member)]
+    worst_first, standing = np.lexsort(evening[::-1]), np.zeros(len(day), np.int64)
+    standing[worst_first[1:]] = np.diff(evening[:, worst_first]).any(axis=0).cumsum()
+
+    position = pa.array(1 + _teams_ahead(day, standing, listed, bits), pa.int32(), mask=~listed).take(place)
+    debuts = np.sort(day[~listed])
+    size = (np.searchsorted(debuts, table_day) - np.searchsorted(debuts, table << bits)).astype(np.int32)
+    sides = {"home_position": position[: len(rows)], "away_position": position[len(rows) :]}
+    return pa.record_batch({"match_id": rows["match_id"], "table_size": size, **sides})
+
+
+def _teams_ahead(day: np.ndarray, evening: np.ndarray, listed: np.ndarray, bits: int) -> np.ndarray:
+    """Per team and day, the net earlier moves into standings above its morning's, by the spans of ``_positions``."""
+    morning, ahead = np.roll(evening, 1), np.zeros(len(day), np.int64)
+    for bit in range(bits):
+        is_one, span = day >> bit & 1 == 1, (day >> bit + 1) * len(day)
+        asks = np.flatnonzero(is_one & listed)
+        for moves, filed in ((1, (span + evening)[~is_one]), (-1, (span + morning)[~is_one & listed])):
+            better, end = np.searchsorted(np.sort(filed), [span[asks] + morning[asks] + 1, span[asks] + len(day)])
+            ahead[asks] += moves * (end - better)
+    return ahead
+
+
+def _across_tasks(results: DataFrame) -> DataFrame:
+    """Positions in tables of any size."""
+    numbered = materialize(_with_table_day(results))
     team_days = materialize(_team_days(numbered))
     debuts = team_days.groupBy(*TABLE_DAY).agg(F.expr("count_if(previous_day IS NULL) AS debuts"))
     sizes = debuts.selectExpr(*TABLE_DAY, "sum(debuts) OVER (PARTITION BY table_id ORDER BY day_no) - debuts AS size")
