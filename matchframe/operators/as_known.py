@@ -2,29 +2,73 @@
 
 A game counts from the day after it was both played and loaded. Totals follow from a ledger of
 such days. Form is harder, because a late game can enter the last five at any place.
+
+An ordinary team's games are shuffled once and answered in place. Those of a team too busy for one
+task are condensed to a few rows per day first, and the answers are joined back by day.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.dates import utc_date
-from matchframe.operators.features import feature_columns
-from matchframe.operators.history import TOTAL_MEASURES, Timeline, both_sides, form_of, latest_first, team_games
+from matchframe.functions.football import points
+from matchframe.operators.features import feature_columns, with_both_states
+from matchframe.operators.history import (
+    FORM_MEASURES,
+    STATE_COLUMNS,
+    TEAM_DAY,
+    TOTAL_MEASURES,
+    Timeline,
+    latest_first,
+    team_games,
+)
 from matchframe.operators.ordering import first_rows
+from matchframe.operators.skew import salted_join
+from matchframe.session import materialize
 from matchframe.settings import FeatureSettings
 
+FIGURES = ("unseen", *STATE_COLUMNS)
+
+# A game in a form by which later games are greater.
+CONTENDER = "struct(match_date, match_id, venue = 'A', points, gf, ga)"
+
 
 def features_as_known(matches: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Add the features known at 00:00 UTC of each match's day, and the number of earlier ``unseen_games``."""
     arrivals = matches.withColumn("known_on", F.greatest("match_date", utc_date(F.col("loaded_at"))))
-    games = team_games(arrivals, "known_on")
-    states = _with_known_form(_known_totals(games, settings), games, settings)
-    with_record = Timeline.of(arrivals.withColumn("match_date", F.col("known_on")), matches, settings).pair_records()
-    return with_record.join(both_sides(matches, "match_id", states, ["match_date"]), "match_id").selectExpr(
+    timeline = Timeline.of(arrivals.withColumn("match_date", F.col("known_on")), matches, settings)
+    games, is_busy = team_games(arrivals, "known_on").drop("opponent"), F.col("team").isin(timeline.busy_teams)
+    states = _states_in_place(games.where(~is_busy), settings)
+    if timeline.busy_teams:
+        busy = materialize(games.where(is_busy))
+        days = _with_known_form(_known_totals(busy, settings), busy, settings)
+        states = states.union(salted_join(busy, days, TEAM_DAY, "match_id").select(*states.columns))
+    return with_both_states(timeline.pair_records(), states, ["match_id"], FIGURES).selectExpr(
         *(f"`{name}`" for name in matches.columns), *feature_columns(), "home_unseen + away_unseen AS unseen_games"
     )
 
 
+def _states_in_place(games: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Each game's ``FIGURES``. It stands on its team's timeline twice: where it asks, and where it becomes known."""
+    by_team = games.drop("points").repartition("team").withColumn("points", points(F.col("gf"), F.col("ga")))
+    timeline = by_team.selectExpr("*", "stack(2, match_date, true, known_on, false) AS (day, asks)")
+    timeline = timeline.withColumn("contender", F.expr(f"IF(asks, NULL, {CONTENDER})"))
+    past, expired = (
+        f"OVER (PARTITION BY team ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING)"
+        for days in (1, settings.span_days + 1)
+    )
+    in_time = f"known_on < date_add(match_date, {settings.span_days})"
+    totals = (
+        f"nvl(sum(IF({in_time} AND NOT asks, {measure}, 0)) {past}, 0)"
+        f" - nvl(sum(IF({in_time} AND asks, {measure}, 0)) {expired}, 0) AS {name}"
+        for name, measure in TOTAL_MEASURES.items()
+    )
+    answered = _with_form(timeline, "day, asks DESC", settings).selectExpr(
+        "match_id", "venue", "asks", *FORM_MEASURES, f"nvl(sum(IF(asks, 1, -1)) {past}, 0) AS unseen", *totals
+    )
+    return answered.where("asks").select("match_id", "venue", *FIGURES)
+
+
 def _known_totals(games: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Per team and day played: the totals over the games known by then, and the number of the others."""
     expiry = f"date_add(match_date, {settings.span_days})"
@@ -47,21 +91,29 @@ def _known_totals(games: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def _with_known_form(days: DataFrame, games: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """Add the form over the latest games known on each of ``days``.
+    """Add the form over the latest games known on each of ``days``."""
+    newcomers = first_rows(games, ["team", "known_on"], latest_first(), settings.form_games, "place").selectExpr(
+        "team", "known_on AS day", "place", f"{CONTENDER} AS contender"
+    )
+    timeline = days.unionByName(newcomers, allowMissingColumns=True)
+    mornings = _with_form(timeline, "day, place", settings).where("place IS NULL")
+    return mornings.selectExpr("team", "day AS match_date", *FIGURES)
+
+
+def _with_form(timeline: DataFrame, order: str, settings: FeatureSettings) -> DataFrame:
+    """Add the form over the latest of the games that are the ``contender`` of a team's earlier rows.
 
     In order of arrival, the latest game so far is a running maximum. Whichever of it and a newcomer
     is the earlier competes for second place, which is again a running maximum, and so on.
     """
-    newcomers = first_rows(games, ["team", "known_on"], latest_first(), settings.form_games, "place").selectExpr(
-        "team", "known_on AS day", "place", "struct(match_date, match_id, venue = 'A', points, gf, ga) AS contender"
-    )
-    timeline = days.unionByName(newcomers, allowMissingColumns=True)
-    earlier = "OVER (PARTITION BY team ORDER BY day, place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"OVER (PARTITION BY team ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     holders = [f"holder_{place}" for place in range(settings.form_games)]
     for holder in holders:
         displaced = f"CASE WHEN contender < {holder} THEN contender WHEN contender > {holder} THEN {holder} END"
         timeline = timeline.selectExpr("*", f"max(contender) {earlier} AS {holder}")
         timeline = timeline.withColumn("contender", F.expr(displaced))
-    last_games = F.array_compact(F.array(*holders))
-    mornings = timeline.where("place IS NULL").withColumn("last_games", last_games)
-    return mornings.selectExpr("team", "day AS match_date", "unseen", *TOTAL_MEASURES, *form_of("last_games", settings))
+    games, form = " + ".join(f"int({holder} IS NOT NULL)" for holder in holders), {}
+    for name, measure in FORM_MEASURES.items():
+        total = " + ".join(f"nvl({holder}.{measure}, 0L)" for holder in holders)
+        form[name] = F.expr(f"nvl(try_divide({total}, {games}), {settings.form_prior}D)")
+    return timeline.withColumns(form).drop(*holders)
