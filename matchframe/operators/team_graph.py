@@ -20,6 +20,7 @@ def team_strengths(matches: DataFrame, iterations: int = 10, prior_games: float
     The two are fitted in turn, by scaling each team's goals against what its opponents would lead
     one to expect. ``prior_games`` average games pull teams with few games towards 1. A higher
     defence concedes more. Matches are summed per pairing once, so iterations never touch them.
+    Those know teams by number, and broadcast nothing: every step's ratings would pass the driver.
     """
     pairings = materialize(
         team_games(matches)
@@ -27,19 +28,26 @@ def team_strengths(matches: DataFrame, iterations: int = 10, prior_games: float
         .agg(F.expr("count(*) AS games"), F.expr("sum(greatest(gf, 0)) AS gf"), F.expr("sum(greatest(ga, 0)) AS ga"))
     )
     mean_goals = pairings.selectExpr("sum(gf) / sum(games)").first()[0]
-    teams = materialize(pairings.groupBy("team").agg(F.expr("sum(games) AS games"), F.expr("count(*) AS opponents")))
-    by_opponent = EvenJoin(teams.withColumnRenamed("team", "opponent"), "opponent", "opponents")
+    teams = pairings.groupBy("team").agg(F.expr("sum(games) AS games"), F.expr("count(*) AS opponents"))
+    teams = materialize(teams.withColumn("number", F.monotonically_increasing_id()))
+    by_name, by_number = (EvenJoin(teams, key, "opponents") for key in ("team", "number"))
+    numbers = teams.select("team", "number")
+    half_numbered = by_name(pairings, numbers.withColumnRenamed("number", "own"), shuffled=True).drop("team")
+    numbered = by_name(half_numbered.withColumnRenamed("opponent", "team"), numbers, shuffled=True)
+    numbered = materialize(numbered.drop("team"))
 
     def rate(goals: str, opposing: DataFrame) -> DataFrame:
-        faced = by_opponent(pairings, opposing.selectExpr("team AS opponent", "rating"))
+        faced = by_number(numbered.select("own", "number", "games", goals), opposing, shuffled=True)
         rating = f"(sum({goals}) / {mean_goals}D + {prior_games}D) / (sum(games * rating) + {prior_games}D) AS rating"
-        return materialize(faced.groupBy("team").agg(F.expr("sum(games) AS games"), F.expr(rating)))
+        return materialize(faced.groupBy(F.col("own").alias("number")).agg(F.expr(rating)))
 
-    attack = defence = teams.selectExpr("team", "games", "1D AS rating")
+    attack = defence = teams.selectExpr("number", "1D AS rating")
     for _ in range(iterations if mean_goals else 0):
         attack = rate("gf", defence)
         defence = rate("ga", attack)
-    return attack.withColumnRenamed("rating", "attack").join(defence.selectExpr("team", "rating AS defence"), "team")
+    for name, ratings in (("attack", attack), ("defence", defence)):
+        teams = teams.join(ratings.toDF("number", name).hint("merge"), "number")
+    return teams.select("team", "games", "attack", "defence")
 
 
 def team_pools(matches: DataFrame) -> DataFrame:
