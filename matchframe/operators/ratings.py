@@ -1,7 +1,8 @@
 """Elo ratings (Elo, 1978), replayed day by day.
 
 Every day builds on the one before, so the work is divided by teams and not by time. Teams that no
-chain of matches links never affect each other, and a task replays many such pools in one pass.
+chain of matches links never affect each other, and a task replays many such pools in one pass. Where a
+pool's matches fit into a task they are rated right there; others are first summed into meetings.
 
 A pool too large for a task is cut along its leagues. Each task then replays its own teams exactly,
 while their matches against other tasks' teams enter as one summary per team and day, worked out from
@@ -36,11 +37,50 @@ def prematch_ratings(matches: DataFrame, settings: RatingSettings = RatingSettin
     of 1, 0.5 or 0 by the goals, less the expected one. Repeated matches count each time.
     """
     matches = materialize(matches.select(*PLAYED_COLUMNS, "league"))
-    ratings, rated = daily_ratings(matches, settings), matches
-    for side in ("home", "away"):
-        rated = rated.join(ratings.toDF(side, "match_date", f"{side}_rating"), [side, "match_date"])
-    expectation = f"{_expectation('home_rating', 'away_rating', settings)} AS home_expectation"
-    return rated.selectExpr("match_id", "match_date", "home_rating", "away_rating", expectation)
+    hosts = _hosts(matches, settings.meetings_per_task)
+    by_host, crowded = skew.EvenJoin(hosts, "home", "hosted"), hosts.where("shard IS NULL").select("home")
+    results = matches.drop("league", "is_draw")
+    rated = _rated_in_place(by_host(results, hosts.where("shard IS NOT NULL").drop("hosted")), settings)
+    if not crowded.isEmpty():
+        rest = materialize(by_host(matches, materialize(crowded)))
+        ratings = daily_ratings(rest, settings)
+        for side in ("home", "away"):
+            rest = rest.join(ratings.toDF(side, "match_date", f"{side}_rating"), [side, "match_date"])
+        rated = rated.union(rest.select(*rated.columns))
+    return rated.selectExpr("*", f"{_expectation('home_rating', 'away_rating', settings)} AS home_expectation")
+
+
+def _hosts(matches: DataFrame, bound: int) -> DataFrame:
+    """Each ``home`` team with the matches it ``hosted``, and a ``shard`` unless its pool has over ``bound`` games."""
+    pairings = materialize(matches.groupBy("home", "away").agg(F.count("*").alias("hosted")))
+    hosts = materialize(pairings.groupBy("home").agg(F.sum("hosted").alias("hosted")))
+    links = pairings.selectExpr("home AS node", "away AS neighbour")
+    pools = connected_components(hosts.selectExpr("home AS node"), links).toDF("home", "pool")
+    pooled = materialize(hosts.join(pools, "home"))
+    sizes = pooled.groupBy("pool").agg(F.expr(f"IF(2 * sum(hosted) <= {bound}, 2 * sum(hosted), 0) AS load"))
+    per_shard = f"least({bound}, 1 + load_total DIV {task_count(matches.sparkSession)})"
+    shard = f"CASE WHEN load > 0 THEN (load_so_far - load) DIV {per_shard} END AS shard"
+    placed = with_running_sums(sizes, ["pool"], ["load"]).selectExpr("pool", shard)
+    return materialize(skew.salted_join(pooled, placed, ["pool"], "home").drop("pool"))
+
+
+def _rated_in_place(matches: DataFrame, settings: RatingSettings) -> DataFrame:
+    """Replay each ``shard`` of whole pools from its matches, which then need no join to get their ratings."""
+
+    def replay(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values(["day", "match_id"])
+        sides, score = pd.factorize(shard[["home", "away"]].to_numpy().ravel())[0], shard["score"].to_numpy()
+        opponents, scores = sides.reshape(-1, 2)[:, ::-1].ravel(), np.column_stack([score, 1 - score]).ravel()
+        games = pd.DataFrame({"day": shard["day"].to_numpy().repeat(2), "games": 1, "score": scores, "slope": 0})
+        mornings = _mornings(games, sides, opponents, settings)
+        return shard[["match_id", "day"]].assign(home_rating=mornings[::2], away_rating=mornings[1::2])
+
+    score = "(int(home_goals > away_goals) + int(home_goals >= away_goals)) / 2 AS score"
+    results = matches.selectExpr("shard", "match_id", "unix_date(match_date) AS day", "home", "away", score)
+    shards = results.repartition(task_count(matches.sparkSession), "shard").groupBy("shard")
+    schema = results.selectExpr("match_id", "day", "0D AS home_rating", "0D AS away_rating").schema
+    rated = shards.applyInPandas(replay, schema)
+    return rated.select("match_id", F.date_from_unix_date("day").alias("match_date"), "home_rating", "away_rating")
 
 
 def daily_ratings(matches: DataFrame, settings: RatingSettings = RatingSettings()) -> DataFrame:
@@ -111,17 +151,8 @@ def _replayed(rows: DataFrame, settings: RatingSettings) -> DataFrame:
 
     def replay(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["day", "team", "opponent"])
-        numbers, names = pd.factorize(pd.concat([shard["team"], shard["opponent"]]))
-        team, opponent = numbers.reshape(2, -1)
-        games, score, slope = (shard[name].to_numpy(float) for name in ("games", "score", "slope"))
-        gain = settings.step / shard.groupby(["day", team])["games"].transform("sum").to_numpy()
-        ratings, mornings = np.full(len(names), float(settings.start)), np.empty(len(shard))
-        for start, end in pairwise([0, *np.flatnonzero(np.diff(shard["day"])) + 1, len(shard)]):
-            day = slice(start, end)
-            own = mornings[day] = ratings[team[day]]
-            expected = games[day] / (1 + 10 ** ((ratings[opponent[day]] - own) / settings.scale))
-            surprise = score[day] - np.where(opponent[day] < 0, slope[day] * own, expected)
-            np.add.at(ratings, team[day], gain[day] * surprise)
+        team, opponent = pd.factorize(pd.concat([shard["team"], shard["opponent"]]))[0].reshape(2, -1)
+        mornings = _mornings(shard, team, opponent, settings)
         return shard[["team", "day"]].assign(rating=mornings).drop_duplicates(["team", "day"])
 
     days = rows.withColumn("day", F.unix_date("match_date")).drop("match_date")
@@ -130,5 +161,19 @@ def _replayed(rows: DataFrame, settings: RatingSettings) -> DataFrame:
     return replayed.select("team", F.date_from_unix_date("day").alias("match_date"), "rating")
 
 
+def _mornings(rows: pd.DataFrame, team: np.ndarray, opponent: np.ndarray, settings: RatingSettings) -> np.ndarray:
+    """For rows in order of day, the rating that morning of each one's ``team``. A summary's ``opponent`` is -1."""
+    games, score, slope = (rows[name].to_numpy(float) for name in ("games", "score", "slope"))
+    gain = settings.step / rows.groupby(["day", team])["games"].transform("sum").to_numpy()
+    ratings, mornings = np.full(1 + max(team.max(), opponent.max()), float(settings.start)), np.empty(len(rows))
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(rows["day"])) + 1, len(rows)]):
+        day = slice(start, end)
+        own = mornings[day] = ratings[team[day]]
+        expected = games[day] / (1 + 10 ** ((ratings[opponent[day]] - own) / settings.scale))
+        surprise = score[day] - np.where(opponent[day] < 0, slope[day] * own, expected)
+        np.add.at(ratings, team[day], gain[day] * surprise)
+    return mornings
+
+
 def _expectation(own: str, opposing: str, settings: RatingSettings) -> str:
     return f"1 / (1 + pow(10, ({opposing} - {own}) / {settings.scale}D))"
