@@ -93,7 +93,7 @@ def daily_ratings(matches: DataFrame, settings: RatingSettings = RatingSettings(
     if outer.isEmpty():
         return materialize(_replayed(inner, settings))
 
-    whole_pools = materialize(_replayed(inner.where("shard >= 0"), settings))
+    whole_pools = inner.where("shard >= 0")
     inner, outer = materialize(inner.where("shard < 0")), materialize(outer)
     guesses = outer.select(*TEAM_DAY).distinct().withColumn("rating", F.lit(float(settings.start)))
     while True:
@@ -101,7 +101,7 @@ def daily_ratings(matches: DataFrame, settings: RatingSettings = RatingSettings(
         ratings = materialize(_replayed(rows, settings))
         compared = ratings.join(guesses.withColumnRenamed("rating", "guess"), TEAM_DAY)
         if compared.where(f"abs(rating - guess) > {SETTLED}").isEmpty():
-            return whole_pools.union(ratings)
+            return ratings if whole_pools.isEmpty() else materialize(_replayed(whole_pools, settings)).union(ratings)
         guesses = ratings
 
 
