@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchframe.operators.features import training_table
-from matchframe.operators.history import GAME_COLUMNS, TOTAL_MEASURES, form_of, latest_first, team_games
+from matchframe.operators.features import MARKET_FEATURE, training_table, with_market
+from matchframe.operators.history import GAME_COLUMNS, PLAYED_COLUMNS, TOTAL_MEASURES, form_of, latest_first, team_games
 from matchframe.operators.ordering import first_rows
-from matchframe.operators.results import MATCH_COLUMNS, clean_matches
+from matchframe.operators.results import clean_matches
 from matchframe.plans.archive import ARCHIVE_COLUMNS, file_matches
 from matchframe.plans.training import update_training_table
 from matchframe.session import materialize
@@ -86,6 +86,7 @@ def follow_training_table(
     """Keep ``matches``, all results so far by team, and ``training``, which after each batch is their training table.
 
     A batch reads the matches of its own teams, which it may alter, and those of their opponents.
+    Every match is sorted and stored under both its teams, so it keeps only what a training row is made from.
     """
     matches = TeamIndex(records.sparkSession, f"{folder}/matches")
     training = StoredTable(records.sparkSession, f"{folder}/training", ["match_id"], ordered=True)
@@ -98,7 +99,7 @@ def follow_training_table(
         else:
             training.upsert(training_table(arrivals, settings), batch)
 
-    return each_batch(clean_matches(records).select(*MATCH_COLUMNS), folder, apply)
+    return each_batch(with_market(clean_matches(records)).select(*PLAYED_COLUMNS, MARKET_FEATURE), folder, apply)
 
 
 def follow_weekly_draw_rate(records: DataFrame, folder: str) -> DataStreamWriter:
