@@ -34,6 +34,14 @@ def test_result_dates_are_day_first_or_iso(spark):
     assert_maps(spark, dates.result_date, "string", {**readable, **dict.fromkeys(unreadable)})
 
 
+def test_outer_spaces_change_no_result_date(spark):
+    years = [*(f"{year:02}" for year in range(100)), "1999", "2000", "2024", "2099", "2100", "2262"]
+    texts = [(f"{day}/{year}",) for day in ("29/02", "31/12", "00/01", "01/13") for year in years]
+    read = (dates.result_date(F.concat(F.lit(pad), "text")) for pad in ("", " "))
+    days = spark.createDataFrame(texts, "text string").select(*read).collect()
+    assert [plain for plain, _ in days] == [padded for _, padded in days]
+
+
 def test_fixture_dates_are_exactly_iso(spark):
     unreadable = [" 2024-02-29", "2023-02-29", "2024-02-29T12:00", "29/02/2024", "２０２４-02-29"]
     assert_maps(spark, dates.iso_date, "string", {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(unreadable)})
