@@ -1,7 +1,9 @@
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 
-from matchframe.model import leagues
+from matchframe.model import leagues, trees
 from tests.support import QUICK_MODEL, assert_same_rows
 
 
@@ -14,3 +16,19 @@ def test_members_fitted_together_equal_those_fitted_alone(spark, monkeypatch):
     monkeypatch.setattr(leagues, "SMALL_LEAGUE", 0)
     assert len(together) == 10
     assert_same_rows(leagues.fit_league_models(rows, list(features), QUICK_MODEL), together)
+
+
+def test_members_of_equal_size_draw_once_and_keep_their_own_trees(monkeypatch):
+    generator, made = np.random.default_rng, []
+    values = [generator(number).random((size, 5)) for number, size in enumerate((60, 61, 60, 60))]
+    samples = [(own, (own[:, 0] + own[:, 3] > 1).astype(int), np.ones(len(own))) for own in values]
+    alone = [trees.boost(*sample, QUICK_MODEL.trees) for sample in samples]
+
+    def watched(seed: int) -> mock.Mock:
+        made.append(mock.Mock(wraps=generator(seed)))
+        return made[-1]
+
+    monkeypatch.setattr(np.random, "default_rng", watched)
+    together = trees.boost_together(samples, QUICK_MODEL.trees)
+    assert sum(chance.random.call_count for chance in made) == 2 * QUICK_MODEL.trees.trees
+    assert all(all(map(np.array_equal, *forests)) for forests in zip(together, alone))
