@@ -44,6 +44,10 @@ SAMPLE_GROWTH = 16
 # Up to this many candidates, their places (under 200 bytes each) are broadcast to the texts, which are else shuffled.
 BROADCAST_CANDIDATES = 500_000
 
+# A set of lines is a bitmap in pages of so many 64-bit words. Up to so many pages are broadcast, in under 100 MB.
+PAGE_WORDS = 16
+BROADCAST_PAGES = 500_000
+
 POSTING_COLUMNS = ("id", "line", "size", "rest", "low_bits", "high_bits")
 FLAT_KEY = ["content", "id", "unnamed"]
 DIFFERING_BITS = "(double(bit_count(low_bits ^ other_low_bits)) + bit_count(high_bits ^ other_high_bits))"
@@ -76,7 +80,7 @@ def remove_repeated_lines(
     texts = docs.select(key, F.col(text_column).alias("text"))
 
     lines = stored(_with_prefixes(_token_sets(texts), counters, bar))
-    originals = _by_line(lines, _matched_lines(lines, texts, bar), "left_anti").select("place.*")
+    originals = _looked_up(lines, _matched_lines(lines, texts, bar)).where("NOT listed").select("place.*")
     # A document's lines are scattered over all tasks, so there is nothing to gather before the shuffle.
     numbers = _flat_keyed(originals).repartition(*FLAT_KEY)
     kept = numbers.groupBy(*FLAT_KEY).agg(F.collect_list("number").alias("kept"))
@@ -101,9 +105,19 @@ def _flat_keyed(rows: DataFrame) -> DataFrame:
     return rows.select("*", "document.content", name, "document.unnamed").drop("document")
 
 
-def _by_line(lines: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
-    """Join lines to some of their numbers. Those grow with the corpus, and hashing them spares sorting the lines."""
-    return lines.join(numbers.hint("shuffle_hash"), "line", how)
+def _looked_up(lines: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The stored lines, each with whether it is ``listed`` among these ``line`` numbers.
+
+    The lines of one file are numbered consecutively, so any set of them takes about a bit per line.
+    That is small enough to bring to the lines, which a join on their numbers would copy to disk once more.
+    """
+    page = F.expr(f"line div {64 * PAGE_WORDS}").alias("page")
+    word, bit = f"int(line div 64 % {PAGE_WORDS})", "shiftleft(1L, int(line % 64))"
+    words = (F.expr(f"bit_or(if({word} = {place}, {bit}, 0L))") for place in range(PAGE_WORDS))
+    pages = stored(numbers.groupBy(page).agg(F.array(*words).alias("words")))
+    pages = pages.hint("broadcast" if pages.count() <= BROADCAST_PAGES else "shuffle_hash")
+    paged = lines.select("*", page).join(pages, "page", "left")
+    return paged.selectExpr(*lines.columns, f"(nvl(words[{word}], 0L) & {bit}) <> 0 AS listed")
 
 
 def _matched_lines(lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFrame:
@@ -228,10 +242,9 @@ def _postings(lines: DataFrame) -> DataFrame:
     return exploded.withColumn("rest", F.expr("size - position - 1")).select("token", *POSTING_COLUMNS)
 
 
-def _signed(rows: DataFrame, settled: DataFrame) -> DataFrame:
-    """The rows with the numbers of the settled lines negated."""
-    marked = _by_line(rows, settled.withColumn("settled", F.lit(True)), "left")
-    return marked.withColumn("line", F.expr("if(settled, -line, line)")).drop("settled")
+def _signed(lines: DataFrame, settled: DataFrame) -> DataFrame:
+    """The lines with the numbers of the settled ones negated."""
+    return _looked_up(lines, settled).withColumn("line", F.expr("if(listed, -line, line)")).drop("listed")
 
 
 def _held_by(holders: int, token: str = "token") -> str:
@@ -343,8 +356,7 @@ def _in_tiles(postings: DataFrame, long_lists: DataFrame, bar: Fraction, sample:
 
 def _verified(candidates: DataFrame, lines: DataFrame, texts: DataFrame, bar: Fraction) -> DataFrame:
     """The later ``line`` of the stored candidates that really are similar. Only their lines are tokenised again."""
-    numbers = candidates.selectExpr("explode(array(line, other_line)) AS line").distinct()
-    involved = _by_line(lines, numbers, "left_semi")
+    involved = _looked_up(lines, candidates.selectExpr("explode(array(line, other_line)) AS line")).where("listed")
     wanted = involved.groupBy("place.document").agg(F.expr("collect_list(struct(line, size, place.number)) AS wanted"))
     if candidates.count() <= BROADCAST_CANDIDATES:
         wanted = F.broadcast(wanted)
