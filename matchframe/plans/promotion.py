@@ -18,7 +18,11 @@ log = logging.getLogger(__name__)
 
 
 def promote_model(
-    matches: DataFrame, cut_off: date, model_dir: str, settings: ModelSettings = ModelSettings()
+    matches: DataFrame,
+    cut_off: date,
+    model_dir: str,
+    settings: ModelSettings = ModelSettings(),
+    built: tuple[DataFrame, list[str]] | None = None,
 ) -> DataFrame:
     """Fit a version on the usable matches before ``cut_off``, and let it challenge the serving one.
 
@@ -29,9 +33,11 @@ def promote_model(
     Returns the judged matches with their features, ``old_probability`` and ``new_probability``.
     Run again on the same results, it finds its version and its decision and adds neither, so it
     also resumes a stopped run and never undoes a rollback. Too few training rows raise ``TooFewRows``.
+
+    Several cut-offs can share their features: ``built`` is ``usable_rows`` of the same matches and settings.
     """
     shelf = ModelShelf(matches.sparkSession, model_dir)
-    usable, features = usable_rows(matches, settings.features)
+    usable, features = built or usable_rows(matches, settings.features)
     challenger = _version_of(usable.where(F.col("match_date") < cut_off), features, cut_off, shelf, settings)
     earlier = next((decision for decision in shelf.decisions if decision.challenger == challenger.number), None)
     incumbent = shelf.serving if earlier is None else earlier.incumbent and shelf.version(earlier.incumbent)
