@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from matchframe.operators import features
-from matchframe.queries import model
+from matchframe.queries import inputs, model
 from matchframe.settings import ModelSettings, SplitSettings, TreeSettings
 from tests import awkward_tables
 from tests.support import result
@@ -33,3 +33,11 @@ def test_both_versions_of_a_promotion_share_their_features(spark, data_dir, buil
     judged = model.promote_draw_model(spark, data_dir, TINY_MODEL)
     assert sorted(row.match_id for row in judged.dropna().collect()) == list(range(439, 460))
     assert builds.call_count == 1
+
+
+def test_attribution_takes_its_baseline_from_the_features_built_for_the_fit(spark, data_dir, builds):
+    attributed = model.attribute_fixture_scores(spark, data_dir, TINY_MODEL)
+    baseline = dict(attributed.select("feature_name", "baseline_value").collect())
+    assert builds.call_count == 1
+    usable, chosen = features.usable_rows(inputs.matches(spark, data_dir))
+    assert baseline == pytest.approx(usable.select(*chosen).toArrow().to_pandas().mean().to_dict())
