@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -81,3 +82,10 @@ def test_tuning_finds_planted_thresholds_and_keeps_the_rest(spark):
     for prefix, threshold in (("tuned", 0.8), ("current", 0.3)):
         flagged = [row["is_draw"] for row in rows if row["split_name"] == "test" and row["h2h_draw_rate"] >= threshold]
         assert (report[f"{prefix}_share"], report[f"{prefix}_draw_rate"]) == (len(flagged) / 1200, np.mean(flagged))
+
+
+def test_tuning_counts_rows_without_hashing_the_names_of_their_rules(spark, capsys):
+    values = (f"id / 10 AS {name}" for name in [*HISTORY_FEATURES, "raw_probability"])
+    tune_thresholds(spark.range(10).selectExpr(*values, "int(id % 2) AS is_draw", "'train' AS split_name")).explain()
+    by_step = [keys for keys in re.findall(r"keys=\[(.*?)\], functions", capsys.readouterr().out) if "sign#" in keys]
+    assert by_step and not any(re.search("rule#|feature_name#|fires_when#", keys) for keys in by_step)
